@@ -28,7 +28,8 @@ def merge_recipe_export(spark: SparkSession, recipe_export: str, catalog: str) -
 def refresh_onboarding_list(spark: SparkSession, onboarding: str, log: str, out: str) -> Results:
     """Recompute the starter ratings from the log and write the list as CSV to the new folder ``out``."""
     refreshed = materialize(refresh_onboarding(ONBOARDING.read(spark, onboarding), read_ratings(spark, log)))
-    write_csv(refreshed.drop("num_reviews").toDF(*ONBOARDING.schema.names), out, ONBOARDING.csv_headers)
+    new_list = refreshed.withColumnRenamed("average_rating", "sum_of_average_rating")
+    write_csv(ONBOARDING.conform(new_list), out, ONBOARDING.csv_headers)
     return {"onboarding": refreshed}
 
 

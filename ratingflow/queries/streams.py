@@ -57,8 +57,7 @@ STREAM_INTAKE_TO_LOG_SQL = f"""
 def stream_user_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest time and spice answers, kept up to date from the request stream."""
     inputs = _backfill(spark, data_dir, REQUESTS)
-    table = activity.stream_preferences(spark, out=new_path(spark, "preferences"), **inputs)["preferences"]
-    return table.select("user_id", "request_id", "requested_at", "cook_time", "spicy_pref", "request_count")
+    return activity.stream_preferences(spark, out=new_path(spark, "preferences"), **inputs)["preferences"]
 
 
 STREAM_USER_PREFERENCES_SQL = f"""

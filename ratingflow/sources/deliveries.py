@@ -49,8 +49,9 @@ def unpack_deliveries(archive: DataFrame, folder: str) -> int:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, text in zip(batch["file_name"], batch["csv_text"]):
+                # A leading _ or . would hide the file, and another ending could pass for a compression.
                 encoded = quote(name.as_py(), safe="")
-                visible = re.sub(r"^[_.]", lambda first: f"%{ord(first[0]):02X}", encoded)
+                visible = re.sub(r"^[_.]|\.(?!csv$)", lambda found: f"%{ord(found[0]):02X}", encoded)
                 draft = f"{root}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(text.as_buffer())

@@ -39,7 +39,8 @@ _DAILY_COUNTS = KeyedTable(
 
 def read_preferences(spark: SparkSession, path: str) -> DataFrame:
     """Each user's latest request and answers, and their number of requests."""
-    return _PREFERENCES.read(Store(spark, path)).select("user_id", "latest.*", "request_count")
+    latest = [f"latest.{name}" for name in ("request_id", "requested_at", "cook_time", "spicy_pref")]
+    return _PREFERENCES.read(Store(spark, path)).select("user_id", *latest, "request_count")
 
 
 def stream_preferences(

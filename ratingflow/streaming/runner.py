@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratingflow.operators.skew import estimated_bytes
 from ratingflow.operators.timeline import time_slices
 from ratingflow.sources.scratch import LoopState
-from ratingflow.sources.store import Marks, Store
+from ratingflow.sources.store import Marks, Store, empty_table
 from ratingflow.sources.tables import Table
 
 FILES_PER_BATCH = 1000
@@ -62,6 +62,10 @@ def run_stream(stream: DataFrame, name: str, out: str, handle: BatchHandler, eve
         query.awaitTermination()
     finally:
         query.stop()
+    store = Store(spark, out)
+    if not (store.root / f"_streams/{name}/commits").holds("[0-9]*"):
+        # Nothing has ever arrived. An empty batch sets up the job's tables, so that they can be read.
+        handle(empty_table(spark, stream.schema), store, {})
 
 
 def replay(rows: DataFrame, arrival_column: str, folder: str, batches: int) -> int:

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import awkward_rows, write_table
 from tests.support import session_settings
 
 
@@ -13,6 +14,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -42,3 +44,30 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     """Forbid automatic broadcasts, so that small tables take the plans meant for large ones."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, rows in awkward_rows():
+        write_table(folder, table, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table, _ in awkward_rows():
+        write_table(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["usual", "awkward"])
+def either_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+    """The usual tables, and then the awkward ones without broadcasts and in a zone that shifts its clocks."""
+    if request.param == "usual":
+        yield request.getfixturevalue("data_dir")
+    else:
+        request.getfixturevalue("nothing_is_small")
+        with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+            yield request.getfixturevalue("awkward_dir")

@@ -4,11 +4,15 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingflow.sources.files import Location
+
 NAN, INF = float("nan"), float("inf")
 
 
@@ -24,6 +28,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Stop a job at its ``number``-th commit, when the rows are written: just before it, or just after."""
+    create, calls = Location.create, count(1)
+
+    def create_or_stop(location: Location, text: str) -> None:
+        is_due = next(calls) == number
+        if after or not is_due:
+            create(location, text)
+        if is_due:
+            raise Stop("stopped on purpose")
+
+    with mock.patch.object(Location, "create", create_or_stop):
+        yield
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset in which NaN equals NaN."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -39,6 +63,10 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _hashable(row: tuple) -> tuple:
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
@@ -53,18 +81,20 @@ def _same(left: object, right: object) -> bool:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare two bags of rows, allowing doubles to differ in their last digits."""
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
-    left, right = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    got_bag, wanted_bag = (Counter(map(_hashable, rows)) for rows in (actual, expected))
+    left, right = (sorted(rest.elements(), key=_sort_key) for rest in (got_bag - wanted_bag, wanted_bag - got_bag))
     for got, wanted in zip(left, right):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(left) == len(right)
+    assert len(left) == len(right), f"extra: {left[len(right) :][:3]}, missing: {right[len(left) :][:3]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the column names, column types and rows of the SQL."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The result has the column names, column types and rows of the SQL. Returns the number of rows."""
     expected = database(data_dir).sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+    return actual.num_rows
 
 
 def physical_plan(rows: DataFrame) -> str:
