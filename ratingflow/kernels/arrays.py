@@ -1,10 +1,24 @@
-"""Conversions between Arrow list columns and NumPy matrices."""
+"""Helpers for Arrow batches and NumPy matrices."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def gather(batches: Iterator[pa.RecordBatch], rows: int, max_bytes: int = 1 << 25) -> Iterator[pa.Table]:
+    """Join small batches into tables of about ``rows`` rows, or fewer if the rows are large."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows or sum(each.nbytes for each in waiting) >= max_bytes:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix of doubles, one row per list."""
     return np.asarray(pc.list_flatten(lists), dtype=np.float64).reshape(len(lists), -1)

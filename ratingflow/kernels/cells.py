@@ -3,7 +3,7 @@
 import numpy as np
 
 from ratingflow.kernels.arrays import to_polar
-from ratingflow.kernels.search import Ranking, upper_bound, with_margin
+from ratingflow.kernels.search import Ranking, angular_loss, rounding_margin, upper_bound
 
 # Length counts for more than direction when cutting, since a score falls only slowly with the angle.
 _LENGTH_WEIGHT = 4.0
@@ -70,15 +70,14 @@ class CellTree:
         """(query index, cell) pairs for all cells but the home cell that might reach a query's floor."""
         directions, lengths = to_polar(queries)
         scale = 1 if self.ranking.cosine else np.where(lengths > 0, lengths, 1)
-        needed = with_margin(floors / scale, self.reach[1])
+        needed = floors / scale - rounding_margin(queries.shape[1]) * self.reach[1]
         rows = np.flatnonzero((lengths > 0) | np.isinf(floors))
         nodes = np.ones(len(rows), dtype=np.int32)
         for _ in range(self.depth):
             rows, nodes = np.concatenate([rows, rows]), np.concatenate([2 * nodes, 2 * nodes + 1])
-            headings = directions[rows]
-            gaps = headings - np.clip(headings, self.low[nodes], self.high[nodes])
+            loss = angular_loss(directions[rows].T, self.low[nodes].T, self.high[nodes].T)
             # A shorter target does better than the longest one where scores are negative.
-            bounds = np.maximum(upper_bound(gaps, self.reach[nodes], self.ranking.haste), 0)
+            bounds = np.maximum(upper_bound(loss, self.reach[nodes], self.ranking.haste), 0)
             worthwhile = (self.reach[nodes] >= 0) & (bounds >= needed[rows])
             rows, nodes = rows[worthwhile], nodes[worthwhile]
         elsewhere = nodes != self.home_of(queries)[rows]

@@ -2,7 +2,8 @@
 
 Queries are halved again and again into groups that point the same way. Scoring a few promising
 targets gives each query a *floor*, a score that its list is sure to reach. A target is dropped for a
-whole group once an upper bound shows that it stays below all of the group's floors.
+whole group once an upper bound shows that it stays below all of the group's floors. The pruning works
+in floats, with a margin; the few pairs that survive it are scored exactly.
 """
 
 from collections.abc import Iterator
@@ -37,18 +38,48 @@ class Ranking(NamedTuple):
     haste: float = 0.0
 
 
-def upper_bound(gaps: np.ndarray, reach: np.ndarray, haste: float) -> np.ndarray:
-    """The most that a unit query can score with a target of length ``reach``.
+def angular_loss(directions: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each unit column, how far its cosine with any unit vector in a box must stay below 1."""
+    gaps = directions - np.minimum(np.maximum(directions, low), high)
+    return np.einsum("ij,ij->j", gaps, gaps) / 2
 
-    ``gaps`` holds the least difference between their directions on each axis.
-    """
-    loss = np.einsum("ij,ij->i", gaps, gaps) / 2
-    return reach * (1 - loss) * (1 - np.minimum(haste * loss, MAX_LOSS))
 
+def upper_bound(loss: np.ndarray, reach: np.ndarray, haste: float = 0.0) -> np.ndarray:
+    """The most that a unit query can score with a target of length ``reach``, less what haste takes off."""
+    bound = reach * (1 - loss)
+    return bound * (1 - np.minimum(haste * loss, MAX_LOSS)) if haste else bound
+
+
+def rounding_margin(rank: int) -> float:
+    """More than floats can get wrong in a score of unit vectors. Pruning allows for it and loses no tie."""
+    return 2.5e-7 * (rank + 3)
+
+
+class _Candidates(NamedTuple):
+    """The targets still in the running, in floats: their places, unit directions and relative lengths."""
+
+    columns: np.ndarray
+    directions: np.ndarray
+    reach: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return len(self.columns)
+
+    def subset(self, chosen: np.ndarray) -> "_Candidates":
+        places = np.flatnonzero(chosen)
+        return _Candidates(*(values.take(places, axis=-1) for values in self))
+
+    def scores(self, queries: np.ndarray) -> np.ndarray:
+        return queries @ (self.directions * self.reach)
 
-def with_margin(floors: np.ndarray, longest: float) -> np.ndarray:
-    """Floors lowered by more than rounding can add to a score, so that no tie is lost."""
-    return floors - 2.5e-7 * np.abs(floors) - 2e-9 * longest
+    def probes(self, centre: np.ndarray, least: int, budget: int) -> np.ndarray:
+        """Mark some targets to try first: the best for a group's centre, and a spread for its edges."""
+        best = max(least, budget // 2)
+        chosen = np.zeros(self.size, dtype=bool)
+        chosen[np.argpartition(centre @ self.directions * self.reach, -best)[-best:]] = True
+        chosen[:: self.size // best + 1] = True
+        return chosen
 
 
 class TargetBlock:
@@ -59,18 +90,20 @@ class TargetBlock:
         self.ranking = ranking
         self.ids = targets["id"].to_numpy()
         self.vectors = to_matrix(targets["features"])
-        self.directions, self.lengths = to_polar(self.vectors)
-        self.points = self.directions if ranking.cosine else self.vectors
-        self.reach = np.ones_like(self.lengths) if ranking.cosine else self.lengths
-        self.longest = self.reach.max()
+        directions, self.lengths = to_polar(self.vectors)
+        reach = np.ones_like(self.lengths) if ranking.cosine else self.lengths
+        self.longest = reach.max() or 1.0
+        self.candidates = _Candidates(
+            np.arange(len(reach)), directions.T.astype(np.float32, order="C"), np.float32(reach / self.longest)
+        )
         # How many targets with the same vector have a lower id, and so always rank higher.
         order = np.lexsort(self.vectors.T)
         groups = np.cumsum(np.diff(self.vectors[order], axis=0, prepend=np.nan).any(axis=1))
         self.earlier_copies = np.empty_like(order)
         self.earlier_copies[order] = _place_in_run(groups)
 
-    def search(self, queries: pa.Table) -> pa.RecordBatch:
-        """One ``(id, matches)`` row per ``(id, features, floor, excluded)`` row, best match first.
+    def search(self, queries: pa.Table) -> pa.ListArray:
+        """One list of ``(id, score)`` per ``(features, floor, excluded)`` row, best match first.
 
         ``excluded`` lists ids of this block that the query must not get. Matches that score below
         ``floor`` may be left out.
@@ -78,7 +111,7 @@ class TargetBlock:
         vectors = to_matrix(queries["features"])
         directions, lengths = to_polar(vectors)
         scale = 1 if self.ranking.cosine else np.where(lengths > 0, lengths, 1)
-        floors = queries["floor"].to_numpy() / scale
+        directions, floors = np.float32(directions), np.float32(queries["floor"].to_numpy() / scale / self.longest)
         excluded = queries["excluded"].combine_chunks()
         owners = pc.list_parent_indices(excluded).to_numpy()
         banned = owners * len(self.ids) + np.searchsorted(self.ids, excluded.flatten().to_numpy())
@@ -99,45 +132,41 @@ class TargetBlock:
         order = np.argsort(rows, kind="stable")
         offsets = np.searchsorted(rows[order], np.arange(len(vectors) + 1)).astype(np.int32)
         entries = pa.StructArray.from_arrays([self.ids[columns[order]], scores[order]], ["id", "score"])
-        matches = pa.ListArray.from_arrays(offsets, entries)
-        return pa.record_batch({"id": queries["id"].combine_chunks(), "matches": matches})
+        return pa.ListArray.from_arrays(offsets, entries)
 
     def _shortlists(
         self, directions: np.ndarray, floors: np.ndarray, members: np.ndarray, depth: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield (query, target) index pairs that include the ``depth`` best targets of each member."""
+        margin = rounding_margin(directions.shape[1])
         # A zero query scores zero everywhere, so its best targets are simply the lowest ids.
         all_tie = not directions[members[0]].any()
         precedence = np.arange(len(self.ids)) if all_tie else self.earlier_copies
-        pending = [(members, np.flatnonzero(precedence < depth))]
+        pending = [(members, self.candidates.subset(precedence < depth))]
         while pending:
-            rows, columns = pending.pop()
+            rows, candidates = pending.pop()
             group = directions[rows]
-            low, high = group.min(axis=0), group.max(axis=0)
+            low, high = group.min(axis=0)[:, None], group.max(axis=0)[:, None]
             affordable = max(depth, _SCORES_AT_ONCE // len(rows))
-            if len(columns) > affordable:
-                points = self.points[columns]
-                count = max(depth, affordable // 2)
-                promising = np.argpartition(points @ group.mean(axis=0), -count)[-count:]
-                assured = np.maximum(floors[rows], _nth_largest(group @ points[promising].T, depth))
-                headings = self.directions[columns]
-                gaps = headings - np.clip(headings, low, high)
-                needed = with_margin(assured.min(), self.longest)
-                # Haste is used only where it finishes a group, so its losses never add up.
-                for haste in sorted({self.ranking.haste, 0.0}, reverse=True):
-                    kept = upper_bound(gaps, self.reach[columns], haste) >= needed
-                    kept[promising] |= haste > 0
-                    if kept.sum() <= affordable:
-                        break
-                columns = columns[kept]
-            if len(columns) > affordable and len(rows) > 1:
+            if candidates.size > affordable:
+                probes = candidates.probes(group.mean(axis=0), depth, affordable // 4)
+                assured = _nth_largest(candidates.subset(probes).scores(group), depth)
+                needed = np.maximum(floors[rows], assured).min() - margin
+                loss = angular_loss(candidates.directions, low, high)
+                kept = upper_bound(loss, candidates.reach) >= needed
+                if self.ranking.haste:
+                    # Haste is used only where it finishes a group, so its losses never add up.
+                    hasty = kept & (probes | (upper_bound(loss, candidates.reach, self.ranking.haste) >= needed))
+                    kept = hasty if hasty.sum() <= affordable else kept
+                candidates = candidates.subset(kept)
+            if candidates.size > affordable and len(rows) > 1:
                 ordered = rows[np.argsort(group[:, np.argmax(high - low)])]
-                pending += [(half, columns) for half in np.array_split(ordered, 2)]
-                continue
-            scores = group @ self.points[columns].T
-            cuts = with_margin(np.maximum(floors[rows], _nth_largest(scores, depth)), self.longest)
-            row_places, column_places = np.divmod(np.flatnonzero(scores >= cuts[:, None]), len(columns))
-            yield rows[row_places], columns[column_places]
+                pending += [(half, candidates) for half in np.array_split(ordered, 2)]
+            else:
+                scores = candidates.scores(group)
+                cuts = np.maximum(floors[rows], _nth_largest(scores, depth)) - margin
+                row_places, column_places = np.divmod(np.flatnonzero(scores >= cuts[:, None]), candidates.size)
+                yield rows[row_places], candidates.columns[column_places]
 
     def _best(
         self, vectors: np.ndarray, lengths: np.ndarray, rows: np.ndarray, columns: np.ndarray

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.config import REGULARISATION
-from ratingflow.operators.skew import hot_keys, join_lookup
+from ratingflow.operators.skew import fits_broadcast, hot_keys, join_lookup, spread_over_cores
 from ratingflow.sources.scratch import LoopState, materialize
 
 BIAS_ITERATIONS = 10
 
+# Iterations in one plan share their shuffles of the ratings, but lengthen the lineage.
+_ITERATIONS_PER_PLAN = 5
+
 
 def fit_biases(ratings: DataFrame, iterations: int = BIAS_ITERATIONS, reg: float = REGULARISATION) -> DataFrame:
     """``(side, id, rating_count, global_mean, bias)`` for the users and recipes of usable ratings.
@@ -16,7 +19,7 @@ def fit_biases(ratings: DataFrame, iterations: int = BIAS_ITERATIONS, reg: float
     Starting from zero, each iteration sets the recipes' biases and then the users' to the mean of what
     the global mean and the other side's biases leave unexplained, shrunk by ``1 + reg``.
     """
-    ratings = materialize(ratings)
+    ratings = materialize(spread_over_cores(ratings, "user_id"))
     mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
     hot = {key: hot_keys(ratings, key) for key in ("user_id", "recipe_id")}
     figures = [
@@ -26,12 +29,16 @@ def fit_biases(ratings: DataFrame, iterations: int = BIAS_ITERATIONS, reg: float
 
     def update(key: str, partners: DataFrame, partner_key: str) -> DataFrame:
         biased = join_lookup(ratings, partners.select(partner_key, "bias"), partner_key, hot=hot[partner_key])
-        return biased.groupBy(key).agg(*figures)
+        biases = biased.groupBy(key).agg(*figures)
+        # There are no more ids than ratings, which the optimizer loses sight of after a join.
+        return F.broadcast(biases) if fits_broadcast(ratings) else biases
 
     state = LoopState(ratings.sparkSession)
-    recipes = state.save(ratings.withColumn("bias", F.lit(0.0)).groupBy("recipe_id").agg(*figures))
-    for _ in range(iterations - 1):
-        recipes = state.save(update("recipe_id", update("user_id", recipes, "recipe_id"), "user_id"))
+    recipes = ratings.withColumn("bias", F.lit(0.0)).groupBy("recipe_id").agg(*figures)
+    for iteration in range(2, iterations + 1):
+        recipes = update("recipe_id", update("user_id", recipes, "recipe_id"), "user_id")
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            recipes = state.save(recipes)
     users = update("user_id", recipes, "recipe_id")
     both = users.select(F.lit("user"), "*").union(recipes.select(F.lit("recipe"), "*"))
     return both.toDF("side", "id", "rating_count", "bias").select(

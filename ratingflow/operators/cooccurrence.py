@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.config import LIKED_RATING, MIN_REVIEWS, NEIGHBOUR_COUNT
 from ratingflow.operators.selection import keep_popular
-from ratingflow.operators.skew import hot_keys, join_lookup
+from ratingflow.operators.skew import hot_keys, join_lookup, spread_over_cores
 from ratingflow.sources.scratch import materialize
 
 MIN_SHARED_FANS = 2
@@ -31,7 +31,7 @@ def also_liked(
 ) -> DataFrame:
     """Each recipe's ``k`` best partners by the Jaccard similarity of their fans in usable ratings."""
     liked = ratings.where(F.col("rating") >= LIKED_RATING).select("user_id", "recipe_id")
-    likes = materialize(keep_popular(liked.distinct(), min_fans).drop("num_reviews"))
+    likes = materialize(keep_popular(spread_over_cores(liked, "user_id").distinct(), min_fans))
     activity = likes.groupBy("user_id").agg(F.count("*").alias("likes"))
     prolific = _prolific_users(activity, tile_recipes)
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.config import MIN_REVIEWS, SIDE_KEYS
-from ratingflow.operators.skew import hot_keys, join_lookup
+from ratingflow.operators.skew import HotKeys, hot_keys, join_lookup
 from ratingflow.sources.scratch import LoopState, materialize
 
+# Keeping one hash for a few passes lets a hub's winning name reach all its neighbours.
+_PASSES_PER_HASH = 3
+
 
 def dense_core(ratings: DataFrame, min_ratings: int = MIN_REVIEWS) -> DataFrame:
     """The largest selection of usable ratings in which every user and recipe has ``min_ratings`` rows.
@@ -61,12 +64,12 @@ def _island_labels(links: DataFrame) -> DataFrame:
     """``(node, label)``, with one label per island, for all nodes that are linked to another.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of whichever of
-    itself and its neighbours hashes lowest. That merges a fixed share of the nodes in each pass, so the
-    number of passes is logarithmic even if an island is one long chain.
+    itself and its neighbours hashes lowest. That merges a fixed share of the nodes with each new hash,
+    so the number of passes is logarithmic even if an island is one long chain.
     """
     state = LoopState(links.sparkSession)
     merges = []
-    for attempt in count():
+    for step in count():
         links = links.where(F.col("node") != F.col("other"))
         ordered = links.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
         links = state.save(ordered.distinct())
@@ -75,7 +78,7 @@ def _island_labels(links: DataFrame) -> DataFrame:
         choices = links.union(links.select("other", "node")).select(
             "node", F.explode(F.array("node", "other")).alias("choice")
         )
-        lowest = F.min_by("choice", F.xxhash64(F.lit(attempt), "choice"))
+        lowest = F.min_by("choice", F.xxhash64(F.lit(step // _PASSES_PER_HASH), "choice"))
         merges.append(materialize(choices.groupBy("node").agg(lowest.alias("label"))))
         hot = {end: hot_keys(links, end) for end in ("node", "other")}
         for end in hot:
@@ -87,7 +90,7 @@ def _island_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame, hot: dict | None = None) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("new_name"))
     joined = join_lookup(rows, lookup, column, "left", hot)

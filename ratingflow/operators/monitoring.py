@@ -77,7 +77,7 @@ def ranking_quality(reviews: DataFrame, model: FactorModel, k: int = LIST_LENGTH
     liked = reviews.where(F.col("rating") >= LIKED_RATING).select("user_id", "recipe_id").distinct()
     lists = top_recipes(for_users(model, liked), k)
     users = (
-        liked.join(lists, ["user_id", "recipe_id"], "left")
+        liked.join(lists.hint("merge"), ["user_id", "recipe_id"], "left")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("liked"),

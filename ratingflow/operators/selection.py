@@ -29,13 +29,18 @@ def popular_recipe_count(rows: DataFrame, min_reviews: int = MIN_REVIEWS) -> Dat
 
 
 def keep_popular(rows: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
-    """The rows of popular recipes, each with its recipe's ``num_reviews``. Users face no threshold."""
+    """The rows of popular recipes. Users face no threshold."""
+    return join_lookup(rows, popular_recipes(rows, min_reviews), "recipe_id", "left_semi").select(*rows.columns)
+
+
+def popular_with_counts(rows: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """The rows of ``keep_popular``, each with its recipe's ``num_reviews``."""
     return join_lookup(rows, popular_recipes(rows, min_reviews), "recipe_id").select(*rows.columns, "num_reviews")
 
 
 def eligible_ratings(log: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """The input to training: the usable ratings of recipes that have enough of them."""
-    return keep_popular(usable_ratings(log), min_reviews).drop("num_reviews")
+    return keep_popular(usable_ratings(log), min_reviews)
 
 
 def split_by_pair(ratings: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:

@@ -14,7 +14,6 @@ from ratingflow.functions.preferences import label_class, preference_classes, su
 from ratingflow.kernels.search import Ranking
 from ratingflow.model import FactorModel
 from ratingflow.operators.catalog import DETAIL_COLUMNS
-from ratingflow.operators.scoring import for_users
 from ratingflow.operators.skew import fits_broadcast, join_lookup
 from ratingflow.operators.top_k import flatten_matches, top_matches
 from ratingflow.sources.scratch import materialize
@@ -23,8 +22,10 @@ from ratingflow.sources.scratch import materialize
 def _candidates(requests: DataFrame, model: FactorModel, single_precision: bool = False) -> DataFrame:
     """``(user_id, pos, recipe_id, rating)``: as many best recipes as any request of the user may take."""
     ranking = Ranking(max(CANDIDATES_BY_KIND.values()), single_precision=single_precision)
-    lists = top_matches(for_users(model, requests).users, model.recipes, ranking)
-    candidates = flatten_matches(lists, "user_id", "recipe_id", "rating")
+    needs = requests.groupBy(F.col("user_id").alias("id")).agg(F.max("k").alias("k"))
+    lists = top_matches(model.users.join(needs, "id"), model.recipes, ranking, carry=["k"])
+    needed = lists.withColumn("matches", F.slice("matches", 1, F.col("k")))
+    candidates = flatten_matches(needed, "user_id", "recipe_id", "rating")
     return candidates.withColumn("rating", F.col("rating").cast("float" if single_precision else "double"))
 
 
@@ -119,7 +120,7 @@ def answer_filter_first(
         ).withColumn("preference", F.lit(number))
         for number in range(len(asks))
     ]
-    lists = reduce(DataFrame.union, searches).withColumnRenamed("id", "user_id")
+    lists = materialize(reduce(DataFrame.union, searches)).withColumnRenamed("id", "user_id")
     answered = join_lookup(requests, lists, "user_id", also_on=["preference"])
     return _one_row_each(answered, F.col("matches").cast("array<struct<recipe_id: bigint, rating: double>>"))
 

@@ -26,7 +26,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast these rows by itself, under the session's size limit."""
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 
@@ -69,13 +69,13 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join whose left side may be skewed on ``key``.
 
-    A lookup within the session's broadcast limit is left to Spark. Otherwise the rows of each hot key
+    A lookup within the session's broadcast limit is broadcast. Otherwise the rows of each hot key
     are spread over several tasks, and only the lookup rows of those keys are copied to each of them.
     Pass ``hot`` when ``facts`` is costly to sample or is joined more than once.
     """
     keys = [key, *also_on]
-    if hot == {} or fits_broadcast(lookup):
-        return facts.join(lookup, keys, how)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, keys, how)

@@ -7,20 +7,22 @@ block of targets and one block of queries, however the vectors are distributed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ratingflow.config import SEED
 from ratingflow.functions.ratings import dot_product
-from ratingflow.kernels.arrays import to_matrix
+from ratingflow.kernels.arrays import gather, to_matrix
 from ratingflow.kernels.cells import LOWEST_IDS_CELL, CellTree
 from ratingflow.kernels.search import COSINE_STEPS, Ranking, TargetBlock
 from ratingflow.operators.skew import join_lookup, spread_over_cores
 from ratingflow.sources.scratch import materialize
+from ratingflow.sources.store import empty_table
 
 # The most targets that are broadcast or given to one task: about 10 MB at five floats each.
 BLOCK_ROWS = 300_000
@@ -28,7 +30,9 @@ BLOCK_ROWS = 300_000
 _MAX_DEPTH = 15
 _SAMPLES_PER_CELL = 32
 _QUERIES_ROUTED_AT_ONCE = 512
-_MATCHES = "id bigint, matches array<struct<id: bigint, score: double>>"
+_TARGETS_PER_QUERY = 4
+_MATCH = StructType().add("id", "long").add("score", "double")
+_LISTS = StructType().add("id", "long").add("matches", ArrayType(_MATCH))
 _NO_FLOOR = float("-inf")
 
 
@@ -38,20 +42,26 @@ def top_matches(
     ranking: Ranking,
     excluded: DataFrame | None = None,
     block_rows: int = BLOCK_ROWS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """``(id, matches)`` for each query that has any: its best targets as ``(id, score)``, best first.
 
     Both tables are ``(id, features)`` with one row per id; for cosines no vector may be zero.
-    ``excluded`` holds ``(id, match_id)`` pairs that are ruled out before ranking.
+    ``excluded`` holds ``(id, match_id)`` pairs that are ruled out before ranking, and ``carry`` names
+    columns of the queries to keep. The optimizer cannot know how much larger the result is than the
+    queries, so do not leave it free to broadcast the result in a join.
     """
     if not 1 <= ranking.k <= block_rows:
         raise ValueError(f"k must lie between 1 and {block_rows}, not {ranking.k}")
-    queries, targets = (side.select(F.col("id").cast("bigint"), "features") for side in (queries, targets))
+    queries = queries.select(F.col("id").cast("bigint"), "features", *carry)
+    targets = targets.select(F.col("id").cast("bigint"), "features")
+    schema = StructType([*_LISTS, *queries.select(*carry).schema])
     block = targets.limit(block_rows + 1).toArrow()
     if block.num_rows == 0:
-        return queries.sparkSession.createDataFrame([], _MATCHES)
+        return empty_table(queries.sparkSession, schema)
     if block.num_rows > block_rows:
-        return _CellSearch(targets, ranking, excluded, block_rows).run(queries)
+        lists = _CellSearch(targets, ranking, excluded, block_rows).run(queries.drop(*carry))
+        return lists.hint("merge").join(queries.drop("features"), "id") if carry else lists
 
     if excluded is not None:
         excluded = join_lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "left_semi")
@@ -61,16 +71,10 @@ def top_matches(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searchable = TargetBlock(shared.value, ranking)
         # Many queries at a time form tighter groups, and those prune more targets.
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= block_rows // 4:
-                yield searchable.search(pa.Table.from_batches(waiting))
-                waiting = []
-        if waiting:
-            yield searchable.search(pa.Table.from_batches(waiting))
-
-    lists = _with_exclusions(visits, excluded, ["id"]).mapInArrow(search, _MATCHES)
+        for many in gather(batches, block_rows // _TARGETS_PER_QUERY):
+            yield from many.select(["id", *carry]).add_column(1, "matches", searchable.search(many)).to_batches()
+
+    lists = _with_exclusions(visits, excluded, ["id"]).mapInArrow(search, schema)
     return lists.where(F.array_size("matches") > 0)
 
 
@@ -183,7 +187,7 @@ class _CellSearch:
     def _visit(self, visits: DataFrame) -> DataFrame:
         """Search each ``(id, features, floor, cell)`` row's cell; gives one list per shard."""
         ranking = self.ranking
-        lanes = visits.groupBy("cell").agg(F.ceil(4 * F.count("*") / self.block_rows).alias("lanes"))
+        lanes = visits.groupBy("cell").agg(F.ceil(_TARGETS_PER_QUERY * F.count("*") / self.block_rows).alias("lanes"))
         layout = F.broadcast(lanes.join(self.shards, "cell"))
         visitors = visits.join(layout, "cell").select(
             *visits.columns, _slice_of("lanes").alias("lane"), _every_slice("shards").alias("shard")
@@ -195,12 +199,12 @@ class _CellSearch:
         def search(queries: pa.Table, targets: pa.Table) -> pa.Table:
             if queries.num_rows == 0 or targets.num_rows == 0:
                 return pa.table({})
-            lists = TargetBlock(targets, ranking).search(queries)
-            return pa.Table.from_batches([lists]).append_column("cell", queries["cell"])
+            return queries.select(["id", "cell"]).add_column(1, "matches", TargetBlock(targets, ranking).search(queries))
 
         task = ["cell", "shard", "lane"]
         visitors = _with_exclusions(visitors, self.excluded, ["id", "cell", "shard"])
-        return visitors.groupBy(*task).cogroup(hosts.groupBy(*task)).applyInArrow(search, f"{_MATCHES}, cell int")
+        meetings = visitors.groupBy(*task).cogroup(hosts.groupBy(*task))
+        return meetings.applyInArrow(search, StructType([*_LISTS, visits.schema["cell"]]))
 
     def _merge(self, lists: DataFrame) -> DataFrame:
         score = F.col("entry.score")

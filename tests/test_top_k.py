@@ -66,7 +66,8 @@ def as_lists(table):
 def search_block(queries, targets, ranking, excluded):
     banned = pa.array([sorted(excluded.get(i, ())) for i in queries[0].tolist()], pa.list_(pa.int64()))
     visits = as_table(queries).append_column("floor", pa.array(np.full(len(banned), -np.inf)))
-    return as_lists(TargetBlock(as_table(targets), ranking).search(visits.append_column("excluded", banned)))
+    matches = TargetBlock(as_table(targets), ranking).search(visits.append_column("excluded", banned))
+    return as_lists(visits.append_column("matches", matches))
 
 
 @pytest.mark.parametrize("ranking", RANKINGS)
