@@ -13,6 +13,7 @@ from ratingflow.config import ModelSettings
 from ratingflow.plans import Results, catalog, ingest, intake, serving, training
 from ratingflow.queries.registry import all_queries
 from ratingflow.session import start_session
+from ratingflow.sources.keyed_table import read_table
 from ratingflow.sources.store import Store, publish
 from ratingflow.streaming import activity, log_feeds
 from ratingflow.streaming import serving as live_serving
@@ -30,7 +31,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, out: str | None = N
 def show_tables(spark: SparkSession, folder: str) -> Results:
     """Show the tables in a job's output folder."""
     store = Store(spark, folder)
-    return {name: store.read(name) for name in store.tables}
+    return {name: read_table(store, name) for name in store.tables}
 
 
 JOBS: tuple[Callable[..., Results], ...] = (

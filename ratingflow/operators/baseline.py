@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.config import REGULARISATION
-from ratingflow.operators.skew import fits_broadcast, hot_keys, join_lookup, spread_over_cores
-from ratingflow.sources.scratch import LoopState, materialize
+from ratingflow.operators.selection import stored_for_passes
+from ratingflow.operators.skew import fits_broadcast, hot_keys, join_lookup
+from ratingflow.sources.scratch import LoopState
 
 BIAS_ITERATIONS = 10
 
@@ -19,7 +20,7 @@ def fit_biases(ratings: DataFrame, iterations: int = BIAS_ITERATIONS, reg: float
     Starting from zero, each iteration sets the recipes' biases and then the users' to the mean of what
     the global mean and the other side's biases leave unexplained, shrunk by ``1 + reg``.
     """
-    ratings = materialize(spread_over_cores(ratings, "user_id"))
+    ratings = stored_for_passes(ratings)
     mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
     hot = {key: hot_keys(ratings, key) for key in ("user_id", "recipe_id")}
     figures = [

@@ -1,9 +1,17 @@
 """Upkeep of the hand-kept recipe catalog and onboarding list."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingflow.config import MILD_LABEL, MIN_REVIEWS, SHARED_NEWCOMER_ID, TIME_LABELS
+from ratingflow.config import (
+    HIGHEST_RATING,
+    LIST_LENGTH,
+    LOWEST_RATING,
+    MILD_LABEL,
+    MIN_REVIEWS,
+    SHARED_NEWCOMER_ID,
+    TIME_LABELS,
+)
 from ratingflow.functions.ratings import is_finite, total
 from ratingflow.functions.text import is_word, parse_integer
 from ratingflow.operators.selection import usable_ratings
@@ -97,6 +105,25 @@ def ratings_by_label(catalog: DataFrame, log: DataFrame, min_reviews: int = MIN_
     )
 
 
+def best_rated(catalog: DataFrame, log: DataFrame, n: int = LIST_LENGTH, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """The ``n`` best-rated popular recipes under each cooking-time label, ties to the lower id.
+
+    Each user counts once, with the mean of their ratings on the star scale. The ``score`` also counts
+    ``min_reviews`` middling ratings, so that a few raves do not outrank steady praise.
+    """
+    on_scale = usable_ratings(log).where(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
+    opinions = on_scale.groupBy("recipe_id", "user_id").agg(F.avg("rating").alias("stars"))
+    score = (F.sum("stars") + min_reviews * (LOWEST_RATING + HIGHEST_RATING) / 2) / (F.count("*") + min_reviews)
+    scored = opinions.groupBy("recipe_id").agg(F.count("*").alias("num_users"), score.alias("score"))
+    labelled = catalog.select("recipe_id", "time_to_cook").dropna().distinct()
+    best_first = Window.partitionBy("time_to_cook").orderBy(F.round("score", 9).desc(), "recipe_id")
+    return (
+        join_lookup(labelled, scored.where(F.col("num_users") >= min_reviews), "recipe_id")
+        .select("time_to_cook", F.row_number().over(best_first).alias("pos"), "recipe_id", "num_users", "score")
+        .where(F.col("pos") <= n)
+    )
+
+
 def refresh_onboarding(onboarding: DataFrame, log: DataFrame) -> DataFrame:
     """Each onboarding entry with its recipe's average rating in the log, or its old value if unrated.
 

@@ -31,7 +31,7 @@ def also_liked(
 ) -> DataFrame:
     """Each recipe's ``k`` best partners by the Jaccard similarity of their fans in usable ratings."""
     liked = ratings.where(F.col("rating") >= LIKED_RATING).select("user_id", "recipe_id")
-    likes = materialize(keep_popular(spread_over_cores(liked, "user_id").distinct(), min_fans))
+    likes = materialize(keep_popular(spread_over_cores(liked, *liked.columns).distinct(), min_fans))
     activity = likes.groupBy("user_id").agg(F.count("*").alias("likes"))
     prolific = _prolific_users(activity, tile_recipes)
 
@@ -96,7 +96,10 @@ def _count_pairs(likes: DataFrame, activity: DataFrame, tile_recipes: int) -> Da
         .withColumns({"row": F.least(band, crossed), "column": F.greatest(band, crossed)})
         .repartition(tasks, "user_id", "row", "column")
         .groupBy("user_id", "row", "column")
-        .agg(*[F.collect_list(F.when(band == F.col(axis), F.col("recipe_id"))).alias(f"{axis}s") for axis in ("row", "column")])
+        .agg(
+            F.collect_list(F.when(band == F.col("row"), F.col("recipe_id"))).alias("rows"),
+            F.collect_list(F.when(band == F.col("column"), F.col("recipe_id"))).alias("columns"),
+        )
     )
     cells = tiles.withColumn("recipe_id", F.explode("rows")).withColumn("other_id", F.explode("columns"))
     return _unordered(cells.where((F.col("row") < F.col("column")) | (F.col("recipe_id") < F.col("other_id"))), 1)

@@ -50,13 +50,17 @@ def _starter_recipes(onboarding: DataFrame) -> DataFrame:
     return starters.where(F.col("recipe_id").isNotNull() & is_finite(F.col("rating")))
 
 
-def starter_ratings(requests: DataFrame, onboarding: DataFrame) -> DataFrame:
-    """Let each parsed request's user rate every onboarding recipe of the cuisines that they chose.
+def match_cuisines(choices: DataFrame, onboarding: DataFrame) -> DataFrame:
+    """Pair each row with the ``recipe_id`` and starter ``rating`` of every recipe of its ``cuisines``.
 
-    Choosing a cuisine twice adds nothing, but a recipe under two chosen cuisines is rated twice.
+    Choosing a cuisine twice adds nothing, but a recipe under two chosen cuisines comes twice.
     """
-    matches = join_lookup(_chosen_cuisines(requests), _starter_recipes(onboarding), "cuisine")
-    return matches.select("request_id", "user_id", "recipe_id", "rating")
+    return join_lookup(_chosen_cuisines(choices), _starter_recipes(onboarding), "cuisine")
+
+
+def starter_ratings(requests: DataFrame, onboarding: DataFrame) -> DataFrame:
+    """Let each parsed request's user rate every onboarding recipe of the cuisines that they chose."""
+    return match_cuisines(requests, onboarding).select("request_id", "user_id", "recipe_id", "rating")
 
 
 def cuisine_demand(requests: DataFrame, onboarding: DataFrame) -> DataFrame:

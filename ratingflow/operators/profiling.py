@@ -172,12 +172,13 @@ def threshold_sweep(log: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS
     def outcome(threshold: int) -> Column:
         stays = F.col("reach") >= threshold
         recipe_count, user_count = F.count_if(stays & is_recipe), F.count_if(stays & ~is_recipe)
+        density = F.try_divide(F.sum(F.when(stays, F.col("pairs"))), user_count.cast("double") * recipe_count)
         return F.struct(
             F.lit(threshold).alias("min_reviews"),
             recipe_count.alias("recipe_count"),
             total(F.when(stays & is_recipe, F.col("reach"))).alias("rating_count"),
             user_count.alias("user_count"),
-            F.try_divide(F.sum(F.when(stays, F.col("pairs"))), user_count.cast("double") * recipe_count).alias("density"),
+            density.alias("density"),
         )
 
     return members.agg(F.array(*map(outcome, thresholds)).alias("outcomes")).select(F.inline("outcomes"))
@@ -185,14 +186,14 @@ def threshold_sweep(log: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS
 
 def monthly_activity(dated_ratings: DataFrame) -> DataFrame:
     """The profile figures of each calendar month, and how many users first rated in it."""
-    both_sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(key).alias("id")) for side, key in SIDE_KEYS.items()])
     active = (
-        dated_ratings.select(F.trunc("review_date", "month").alias("review_month"), "rating", F.inline(both_sides))
+        dated_ratings.select(F.trunc("review_date", "month").alias("review_month"), "*")
+        .unpivot(["review_month", "rating"], ["user_id", "recipe_id"], "side", "id")
         .groupBy("side", "id", "review_month")
         .agg(F.count("*").alias("rows"), F.sum("rating").alias("stars"))
         .withColumn("first_month", F.min("review_month").over(Window.partitionBy("side", "id")))
     )
-    is_user = F.col("side") == "user"
+    is_user = F.col("side") == "user_id"
     return active.groupBy("review_month").agg(
         F.sum(F.when(is_user, F.col("rows"))).alias("review_count"),
         F.count_if(is_user).alias("user_count"),

@@ -36,9 +36,9 @@ def normal_equations(rated: DataFrame, keys: list[str], settings: ModelSettings
     return rated.groupBy(*keys).agg(F.count("*").alias("rating_count"), *sums)
 
 
-def add_equations(settings: ModelSettings = DEFAULT_MODEL) -> list[Column]:
-    """The aggregates that merge several rows of normal equations into one."""
-    return [F.expr(f"sum({name}) AS {name}") for name in ("rating_count", *_equation_terms(settings))]
+def equation_columns(settings: ModelSettings = DEFAULT_MODEL) -> list[str]:
+    """The columns of ``normal_equations`` after its keys. Adding them up merges two sets of ratings."""
+    return ["rating_count", *_equation_terms(settings)]
 
 
 def solve_equations(

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.config import LIST_LENGTH, NEIGHBOUR_COUNT
+from ratingflow.config import LIKED_RATING, LIST_LENGTH, NEIGHBOUR_COUNT
 from ratingflow.functions.ratings import dot_product
-from ratingflow.kernels.search import Ranking
+from ratingflow.kernels.search import COSINE_STEPS, Ranking
 from ratingflow.model import FactorModel
 from ratingflow.operators.skew import hot_keys, join_lookup
 from ratingflow.operators.top_k import flatten_matches, top_matches
+from ratingflow.sources.scratch import materialize
 
 # The haste of approximate searches. See ``Ranking``.
 APPROXIMATE = 3.0
@@ -69,11 +70,38 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int = NEIGHBOUR_COUNT, h
 
     Zero vectors have no direction and take no part. A positive ``haste`` makes the lists approximate.
     """
-    directed = vectors.where((F.array_max("features") != 0) | (F.array_min("features") != 0))
+    directed = _directed(vectors)
     lists = top_matches(directed, directed, Ranking(k + 1, cosine=True, haste=haste))
     others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("id")), 1, k)
     return flatten_matches(lists.withColumn("matches", others), key, "similar_id", "similarity")
 
 
+def explain_suggestions(suggestions: DataFrame, ratings: DataFrame, model: FactorModel) -> DataFrame:
+    """For each suggested ``(user_id, recipe_id)``, the recipe most like it among those the user liked.
+
+    Adds ``because_of`` and the cosine ``similarity``, with ties going to the lower id. Both are null if
+    the user liked no recipe with a direction in the model. A user should have only a few suggestions.
+    """
+    vectors = _directed(model.recipes).withColumn("length", F.sqrt(dot_product("features", "features", model.rank)))
+    suggested = materialize(
+        join_lookup(materialize(suggestions), vectors.withColumnRenamed("id", "recipe_id"), "recipe_id", "left")
+    )
+    likes = ratings.where(F.col("rating") >= LIKED_RATING).select("user_id", F.col("recipe_id").alias("because_of"))
+    reasons = join_lookup(likes, vectors.toDF("because_of", "liked_features", "liked_length"), "because_of")
+    cosine = dot_product("features", "liked_features", model.rank) / (F.col("length") * F.col("liked_length"))
+    closest = F.min(F.struct(-F.rint(cosine * COSINE_STEPS), "because_of", cosine.alias("similarity")))
+    best = (
+        join_lookup(reasons, suggested.dropna(subset=["length"]), "user_id", hot=hot_keys(likes, "user_id"))
+        .groupBy("user_id", "recipe_id")
+        .agg(closest.alias("best"))
+    )
+    explained = suggested.join(best, ["user_id", "recipe_id"], "left")
+    return explained.select(*suggestions.columns, "best.because_of", "best.similarity")
+
+
+def _directed(vectors: DataFrame) -> DataFrame:
+    return vectors.where((F.array_max("features") != 0) | (F.array_min("features") != 0))
+
+
 def _pairs(rated: DataFrame | None, owner: str, match: str) -> DataFrame | None:
     return None if rated is None else rated.select(F.col(owner).alias("id"), F.col(match).alias("match_id"))

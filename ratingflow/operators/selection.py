@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ratingflow.config import MIN_REVIEWS, SEED, TRAIN_FRACTION
 from ratingflow.functions.ratings import is_finite, pair_bucket
-from ratingflow.operators.skew import join_lookup
+from ratingflow.operators.skew import join_lookup, spread_over_cores
+from ratingflow.sources.scratch import materialize
 
 
 def usable_ratings(log: DataFrame) -> DataFrame:
@@ -43,6 +44,11 @@ def eligible_ratings(log: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFram
     return keep_popular(usable_ratings(log), min_reviews)
 
 
+def stored_for_passes(ratings: DataFrame) -> DataFrame:
+    """Write ratings to scratch space, in at least one file per core, ahead of many passes over them."""
+    return materialize(spread_over_cores(ratings.select("user_id", "recipe_id", "rating"), "user_id", "recipe_id"))
+
+
 def split_by_pair(ratings: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:
     """Add a ``bucket`` from 0 to 99 and a ``split`` of train or test, both fixed by user and recipe.
 

@@ -19,13 +19,13 @@ from ratingflow.operators.top_k import flatten_matches, top_matches
 from ratingflow.sources.scratch import materialize
 
 
-def _candidates(requests: DataFrame, model: FactorModel, single_precision: bool = False) -> DataFrame:
-    """``(user_id, pos, recipe_id, rating)``: as many best recipes as any request of the user may take."""
+def _candidates(requests: DataFrame, model: FactorModel, key: str, single_precision: bool = False) -> DataFrame:
+    """``(key, pos, recipe_id, rating)``: for each vector that is asked for, as many recipes as are needed."""
     ranking = Ranking(max(CANDIDATES_BY_KIND.values()), single_precision=single_precision)
-    needs = requests.groupBy(F.col("user_id").alias("id")).agg(F.max("k").alias("k"))
+    needs = requests.groupBy(F.col(key).alias("id")).agg(F.max("k").alias("k"))
     lists = top_matches(model.users.join(needs, "id"), model.recipes, ranking, carry=["k"])
     needed = lists.withColumn("matches", F.slice("matches", 1, F.col("k")))
-    candidates = flatten_matches(needed, "user_id", "recipe_id", "rating")
+    candidates = flatten_matches(needed, key, "recipe_id", "rating")
     return candidates.withColumn("rating", F.col("rating").cast("float" if single_precision else "double"))
 
 
@@ -39,10 +39,10 @@ def attach_catalog(candidates: DataFrame, catalog: DataFrame, how: str = "inner"
     return join_lookup(candidates, catalog, "recipe_id", how)
 
 
-def _with_offers(requests: DataFrame, offers: DataFrame, columns: list[str], how: str) -> DataFrame:
+def _with_offers(requests: DataFrame, offers: DataFrame, key: str, columns: list[str], how: str) -> DataFrame:
     """Give each request its user's ``offers``, sorted by ``columns``, as far as its ``k`` reaches."""
     in_order = F.sort_array(F.collect_list(F.struct("pos", *columns)))
-    joined = join_lookup(requests, offers.groupBy("user_id").agg(in_order.alias("offers")), "user_id", how)
+    joined = join_lookup(requests, offers.groupBy(key).agg(in_order.alias("offers")), key, how)
     return joined.withColumn("offers", F.filter("offers", lambda offer: offer["pos"] <= F.col("k")))
 
 
@@ -65,17 +65,19 @@ def answer_requests(
     catalog: DataFrame,
     limit: int = LIST_LENGTH,
     single_precision: bool = False,
+    vector_key: str = "user_id",
 ) -> DataFrame:
     """Take each request's ``k`` best recipes, add catalog details, filter, and show the first ``limit``.
 
     Ranking comes first, so an answer can be short or empty. A recipe that the catalog lacks vanishes,
     one that it lists twice appears twice, and a user whom the model does not know gets nothing.
+    ``vector_key`` names the request column by which its vector is looked up.
     """
     # Of a recipe's rows that pass the same filters, no answer can show more than the first few.
     same_class = Window.partitionBy("recipe_id", *label_class()).orderBy(*DETAIL_COLUMNS)
     showable = catalog.withColumn("copy", F.row_number().over(same_class)).where(F.col("copy") <= limit)
-    offers = attach_catalog(_candidates(requests, model, single_precision), showable.drop("copy"))
-    offered = _with_offers(requests, offers, ["recipe_id", "rating", *DETAIL_COLUMNS], "inner")
+    offers = attach_catalog(_candidates(requests, model, vector_key, single_precision), showable.drop("copy"))
+    offered = _with_offers(requests, offers, vector_key, ["recipe_id", "rating", *DETAIL_COLUMNS], "inner")
     shown = F.slice(F.filter("offers", _suitable), 1, limit)
     return _one_row_each(offered, F.transform(shown, lambda offer: offer.dropFields("pos")))
 
@@ -85,8 +87,8 @@ def request_funnel(
 ) -> DataFrame:
     """For every request, how many rows are left after each step of ``answer_requests``."""
     classes = catalog.groupBy("recipe_id", *label_class()).agg(F.count("*").alias("rows"))
-    offers = attach_catalog(_candidates(requests, model), classes, "left").fillna({"rows": 0})
-    offered = _with_offers(requests, offers, ["time_to_cook", "spicy_or_no", "rows"], "left")
+    offers = attach_catalog(_candidates(requests, model, "user_id"), classes, "left").fillna({"rows": 0})
+    offered = _with_offers(requests, offers, "user_id", ["time_to_cook", "spicy_or_no", "rows"], "left")
 
     def rows_of(entries: Column) -> Column:
         return F.aggregate(entries, F.lit(0).cast("bigint"), lambda so_far, offer: so_far + offer["rows"])

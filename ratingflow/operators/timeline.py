@@ -1,8 +1,9 @@
 """Operators on event times."""
 
+from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.operators.skew import join_lookup
@@ -11,13 +12,29 @@ from ratingflow.operators.skew import join_lookup
 FOLLOW_UP_HOURS = 24
 
 
+def _timestamp(moment: datetime | None) -> Column:
+    """A literal without a zone. ``lit`` alone would read the moment in the machine's zone."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
+def time_span(rows: DataFrame, time: Column) -> tuple[datetime | None, datetime | None]:
+    """The earliest and the latest time in the rows."""
+    return tuple(rows.agg(F.min(time), F.max(time)).first())
+
+
+def is_near(time: Column, first: datetime | None, last: datetime | None, hours: int) -> Column:
+    """Whether a time lies in a ``time_span`` or at most ``hours`` outside it."""
+    margin = F.make_dt_interval(hours=F.lit(hours))
+    return time.between(_timestamp(first) - margin, _timestamp(last) + margin)
+
+
 def time_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Cut the rows into ``count`` equally long spans of a timestamp that is never null, oldest first."""
-    first, last = rows.agg(F.min(column), F.max(column)).first()
+    first, last = time_span(rows, F.col(column))
     if first is None:
         return [rows] * count
     moments = [first + (last - first) * i / count for i in range(count)]
-    reached = [F.col(column) >= F.lit(moment.isoformat()).cast("timestamp_ntz") for moment in moments]
+    reached = [F.col(column) >= _timestamp(moment) for moment in moments]
     return [rows.where(start & ~end) for start, end in pairwise([*reached, F.lit(False)])]
 
 

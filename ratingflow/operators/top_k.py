@@ -56,17 +56,17 @@ def top_matches(
     queries = queries.select(F.col("id").cast("bigint"), "features", *carry)
     targets = targets.select(F.col("id").cast("bigint"), "features")
     schema = StructType([*_LISTS, *queries.select(*carry).schema])
-    block = targets.limit(block_rows + 1).toArrow()
-    if block.num_rows == 0:
+    target_count = targets.count()
+    if target_count == 0:
         return empty_table(queries.sparkSession, schema)
-    if block.num_rows > block_rows:
+    if target_count > block_rows:
         lists = _CellSearch(targets, ranking, excluded, block_rows).run(queries.drop(*carry))
         return lists.hint("merge").join(queries.drop("features"), "id") if carry else lists
 
     if excluded is not None:
         excluded = join_lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "left_semi")
     visits = spread_over_cores(queries, "id").withColumn("floor", F.lit(_NO_FLOOR))
-    shared = queries.sparkSession.sparkContext.broadcast(block)
+    shared = queries.sparkSession.sparkContext.broadcast(targets.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searchable = TargetBlock(shared.value, ranking)
@@ -199,7 +199,8 @@ class _CellSearch:
         def search(queries: pa.Table, targets: pa.Table) -> pa.Table:
             if queries.num_rows == 0 or targets.num_rows == 0:
                 return pa.table({})
-            return queries.select(["id", "cell"]).add_column(1, "matches", TargetBlock(targets, ranking).search(queries))
+            matches = TargetBlock(targets, ranking).search(queries)
+            return queries.select(["id", "cell"]).add_column(1, "matches", matches)
 
         task = ["cell", "shard", "lane"]
         visitors = _with_exclusions(visitors, self.excluded, ["id", "cell", "shard"])

@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 
 from ratingflow.operators import cleaning, deliveries, profiling, sketches
 from ratingflow.plans import Results
+from ratingflow.sources.compaction import TARGET_FILE_BYTES, compact
 from ratingflow.sources.deliveries import read_deliveries
-from ratingflow.sources.rating_log import TARGET_FILE_BYTES, RatingLog, read_ratings
+from ratingflow.sources.rating_log import RatingLog, read_ratings
 from ratingflow.sources.store import publish
 from ratingflow.sources.tables import RAW_REVIEWS
 
@@ -70,7 +71,10 @@ def summarise_periods(spark: SparkSession, export: str, out: str) -> Results:
 
 
 def compact_log(spark: SparkSession, log: str, target_bytes: int = TARGET_FILE_BYTES) -> Results:
-    """Merge the many small files that appends leave in the log, without changing its rows."""
-    rating_log = RatingLog(spark, log)
-    rating_log.compact(target_bytes)
-    return {"log_preview": cleaning.preview(rating_log.read(), 20)}
+    """Merge the small files that appends leave in the log, or any output folder, without changing a row.
+
+    Lists the parts that are out of use afterwards. They can go once no job is using the folder.
+    """
+    store = RatingLog(spark, log).store
+    compact(store, target_bytes)
+    return {"unused_parts": spark.createDataFrame([(part,) for part in store.unused_parts()], "part string")}

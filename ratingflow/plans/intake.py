@@ -1,29 +1,37 @@
 """Jobs that take in requests and submitted reviews."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators import intake
 from ratingflow.operators.selection import usable_ratings
 from ratingflow.operators.timeline import time_slices
 from ratingflow.plans import Results
-from ratingflow.sources.keyed_table import KeyedTable
+from ratingflow.sources.keyed_table import KeyedTable, read_table, upsert
 from ratingflow.sources.models import load_model
 from ratingflow.sources.rating_log import RatingLog, ratings_from_rows, read_ratings
 from ratingflow.sources.scratch import materialize
 from ratingflow.sources.store import Store
 from ratingflow.sources.tables import CATALOG, ONBOARDING, RATINGS, REQUESTS, SUBMISSIONS
 
-# An opinion is (submitted_at, submission_id, rating). Nulls sort first, so any submission beats the log.
-CURRENT_RATINGS = KeyedTable("current_ratings", ("user_id", "recipe_id"), lambda: [F.max("opinion").alias("opinion")])
+# The newest submission wins. Ratings from the log have no time, and null sorts before any time.
+_CURRENT_RATINGS = KeyedTable(
+    "current_ratings",
+    ["user_id", "recipe_id"],
+    {
+        column: f"max(struct(submitted_at, submission_id, rating)).{column}"
+        for column in ("rating", "submission_id", "submitted_at")
+    },
+)
 
 
 def add_starter_ratings(spark: SparkSession, requests: str, onboarding: str, log: str) -> Results:
     """Append starter ratings for the new users' chosen cuisines to the log, once per request."""
     parsed = intake.parse_requests(REQUESTS.read(spark, requests))
-    starters = ONBOARDING.read(spark, onboarding)
-    RatingLog(spark, log).append_once(intake.starter_entries(parsed, starters))
-    return {"starter_ratings": intake.starter_ratings(parsed, starters)}
+    rating_log = RatingLog(spark, log)
+    rating_log.append_once(intake.starter_entries(parsed, ONBOARDING.read(spark, onboarding)))
+    logged = rating_log.appended().where(F.col("source") == "starter").drop("source")
+    return {"starter_ratings": logged.withColumnRenamed("source_id", "request_id")}
 
 
 def add_submitted_reviews(spark: SparkSession, submissions: str, log: str) -> Results:
@@ -47,7 +55,8 @@ def add_review(
 
 def screen_submissions(spark: SparkSession, submissions: str, catalog: str, out: str) -> Results:
     """Check submissions against the star scale and the catalog; store the accepted and the refused."""
-    judged = materialize(intake.validate_submissions(SUBMISSIONS.read(spark, submissions), CATALOG.read(spark, catalog)))
+    offered = SUBMISSIONS.read(spark, submissions)
+    judged = materialize(intake.validate_submissions(offered, CATALOG.read(spark, catalog)))
     passes = F.col("status") == "accepted"
     store = Store(spark, out)
     store.commit(
@@ -74,33 +83,22 @@ def assign_newcomer_ids(spark: SparkSession, requests: str, log: str, model: str
     return {"assignments": store.read("assignments")}
 
 
-def read_current_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """``(user_id, recipe_id, rating, submission_id)`` as ``update_current_ratings`` left it."""
-    table = CURRENT_RATINGS.read(Store(spark, path))
-    return table.select("user_id", "recipe_id", "opinion.rating", "opinion.submission_id")
-
-
 def update_current_ratings(spark: SparkSession, log: str, submissions: str, out: str, batches: int = 3) -> Results:
     """Keep one rating per user and recipe, merging in submissions so that the newest opinion wins.
 
     The table starts from each pair's mean in the log. Submissions are merged in ``batches`` spans of
     arrival time. As only the newest counts, neither their order nor merging one twice matters.
     """
-
-    def opinions(rows: DataFrame) -> DataFrame:
-        opinion = F.struct(
-            F.col("submitted_at").cast("timestamp_ntz").alias("submitted_at"),
-            F.col("submission_id").cast("bigint").alias("submission_id"),
-            F.col("rating").cast("double").alias("rating"),
-        )
-        return rows.select("user_id", "recipe_id", opinion.alias("opinion"))
-
     store = Store(spark, out)
-    if CURRENT_RATINGS.name not in store.tables:
-        means = usable_ratings(read_ratings(spark, log)).groupBy("user_id", "recipe_id").agg(F.avg("rating").alias("rating"))
-        undated = means.withColumns({"submitted_at": F.lit(None), "submission_id": F.lit(None)})
-        store.commit(append={CURRENT_RATINGS.name: opinions(undated)})
+    if _CURRENT_RATINGS.name not in store.tables:
+        logged = usable_ratings(read_ratings(spark, log)).groupBy("user_id", "recipe_id")
+        start = logged.agg(
+            F.avg("rating").alias("rating"),
+            F.lit(None).cast("bigint").alias("submission_id"),
+            F.lit(None).cast("timestamp_ntz").alias("submitted_at"),
+        )
+        upsert(store, [(_CURRENT_RATINGS, start)])
     for batch in time_slices(SUBMISSIONS.read(spark, submissions), "received_at", batches):
-        store.commit(append={CURRENT_RATINGS.name: opinions(intake.accepted_submissions(batch))})
-        CURRENT_RATINGS.settle(store)
-    return {"current_ratings": read_current_ratings(spark, out)}
+        reviews = intake.accepted_submissions(batch).withColumn("rating", F.col("rating").cast("double"))
+        upsert(store, [(_CURRENT_RATINGS, reviews.select(*_CURRENT_RATINGS.keys, *_CURRENT_RATINGS.merge))])
+    return {"current_ratings": read_table(store, _CURRENT_RATINGS.name).drop("submitted_at")}

@@ -86,6 +86,23 @@ RATINGS_BY_RECIPE_LABEL_SQL = f"""
     GROUP BY time_to_cook, spicy_or_no"""
 
 
+def best_rated_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best-rated recipes under each cooking-time label, as candidates for the onboarding list."""
+    return catalog.best_rated(CATALOG.load(spark, data_dir), RATINGS.load(spark, data_dir))
+
+
+BEST_RATED_RECIPES_SQL = f"""
+    SELECT time_to_cook,
+           row_number() OVER (PARTITION BY time_to_cook ORDER BY round(score, 9) DESC, recipe_id)::INT AS pos,
+           recipe_id, num_users, score
+    FROM (SELECT recipe_id, count(*) AS num_users, (sum(stars) + 5 * 3) / (count(*) + 5) AS score
+          FROM (SELECT recipe_id, avg(rating) AS stars FROM {USABLE_RATINGS}
+                WHERE rating BETWEEN 1 AND 5 GROUP BY recipe_id, user_id)
+          GROUP BY recipe_id HAVING count(*) >= 5)
+    JOIN (SELECT DISTINCT recipe_id, time_to_cook FROM recipes WHERE time_to_cook IS NOT NULL) USING (recipe_id)
+    QUALIFY pos <= 20"""
+
+
 def refresh_onboarding_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The onboarding list with its average ratings recomputed from the log."""
     out = new_path(spark, "onboarding")

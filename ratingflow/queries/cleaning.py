@@ -132,8 +132,7 @@ RECLEAN_KEEPING_APPENDS_SQL = f"""
 
 
 def _delivery_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = new_path(spark, "deliveries")
-    unpack_deliveries(REVIEW_FILES.load(spark, data_dir), folder)
+    folder, _ = unpack_deliveries(REVIEW_FILES.load(spark, data_dir))
     return folder
 
 

@@ -89,8 +89,8 @@ VALIDATE_SUBMISSIONS_SQL = f"""
 
 def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current rating per user and recipe, after the submissions have been merged in batch by batch."""
-    out = new_path(spark, "current-ratings")
-    return jobs.update_current_ratings(spark, RATINGS.path(data_dir), SUBMISSIONS.path(data_dir), out)["current_ratings"]
+    inputs = RATINGS.path(data_dir), SUBMISSIONS.path(data_dir)
+    return jobs.update_current_ratings(spark, *inputs, new_path(spark, "current-ratings"))["current_ratings"]
 
 
 UPSERT_CURRENT_RATINGS_SQL = f"""
@@ -103,5 +103,5 @@ UPSERT_CURRENT_RATINGS_SQL = f"""
 
 def assign_new_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unused id for each newcomer who came without one or with the shared one."""
-    out = new_path(spark, "assignments")
-    return jobs.assign_newcomer_ids(spark, REQUESTS.path(data_dir), RATINGS.path(data_dir), data_dir, out)["assignments"]
+    requests, log = REQUESTS.path(data_dir), RATINGS.path(data_dir)
+    return jobs.assign_newcomer_ids(spark, requests, log, data_dir, new_path(spark, "assignments"))["assignments"]

@@ -30,6 +30,14 @@ PROFILE_RATINGS_SQL = """
     FROM interactions"""
 
 
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A look at the log: its 40 usable rows with the lowest ratings, where odd values show first."""
+    return cleaning.preview(usable_ratings(RATINGS.load(spark, data_dir)), 40, ["rating", "user_id", "recipe_id"])
+
+
+PREVIEW_SQL = f"SELECT * FROM {USABLE_RATINGS} ORDER BY rating, user_id, recipe_id LIMIT 40"
+
+
 def review_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact mean, median and maximum number of reviews per user and per recipe."""
     return profiling.review_count_summary(RATINGS.load(spark, data_dir))

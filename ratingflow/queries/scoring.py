@@ -28,6 +28,17 @@ def top_recipes_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_RECIPES_PER_USER_SQL = f"SELECT * FROM {RANKED_SCORES} WHERE pos <= 20"
 
 
+def flatten_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's ``recommendations`` lists, whose scores are floats, as one row per entry."""
+    return scoring.flatten_recommendations(scoring.recommend(load_model(spark, data_dir)))
+
+
+FLATTEN_RECOMMENDATIONS_SQL = f"""
+    SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY rating::FLOAT DESC, recipe_id)::INT AS pos,
+           recipe_id, rating::FLOAT AS rating
+    FROM {ALL_SCORES} QUALIFY pos <= 20"""
+
+
 def approx_top_recipes_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly every user's 20 best recipes, from a search that prunes harder."""
     return scoring.top_recipes(load_model(spark, data_dir), haste=scoring.APPROXIMATE)
@@ -44,6 +55,23 @@ TOP_UNRATED_RECIPES_SQL = f"""
     FROM {ALL_SCORES} ANTI JOIN interactions USING (user_id, recipe_id) QUALIFY pos <= 20"""
 
 
+def explain_top_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Because you liked: every user's three best unrated recipes, each with the liked recipe most like it."""
+    model, log = load_model(spark, data_dir), RATINGS.load(spark, data_dir)
+    return scoring.explain_suggestions(scoring.top_recipes(model, 3, rated=log), usable_ratings(log), model)
+
+
+EXPLAIN_TOP_RECIPES_SQL = f"""
+    WITH directed AS (SELECT *, sqrt({dot_sql("r", "r")}) AS size FROM item_factors r WHERE size > 0),
+         suggested AS (FROM ({TOP_UNRATED_RECIPES_SQL}) WHERE pos <= 3)
+    SELECT * FROM suggested LEFT JOIN (
+        SELECT s.user_id, s.recipe_id, b.id AS because_of, {dot_sql("a", "b")} / (a.size * b.size) AS similarity
+        FROM suggested s JOIN {USABLE_RATINGS} liked ON liked.user_id = s.user_id AND liked.rating >= 4
+        JOIN directed a ON a.id = s.recipe_id JOIN directed b ON b.id = liked.recipe_id
+        QUALIFY row_number() OVER (PARTITION BY s.user_id, s.recipe_id ORDER BY round(similarity, 9) DESC, b.id) = 1
+    ) USING (user_id, recipe_id)"""
+
+
 def top_users_per_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every recipe, the 20 users most likely to love it who have not rated it."""
     return scoring.top_users(load_model(spark, data_dir), rated=RATINGS.load(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingflow.config import LIST_LENGTH
 from ratingflow.operators import selection, serving
 from ratingflow.operators.factorization import fit_als
+from ratingflow.operators.newcomers import answer_newcomers
 from ratingflow.operators.scoring import recommend
 from ratingflow.plans import serving as jobs
 from ratingflow.queries.common import (
@@ -83,6 +84,13 @@ SERVE_FROM_STORED_MODEL_SQL = f"""
     WHERE pos <= 20"""
 
 
+def serve_newcomers_by_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cold start without retraining: answer new users from vectors fitted to their starter ratings."""
+    requests, onboarding = usable_requests(spark, data_dir), ONBOARDING.load(spark, data_dir)
+    answers = answer_newcomers(requests, onboarding, load_model(spark, data_dir), CATALOG.load(spark, data_dir))
+    return answers.drop("user_kind")
+
+
 def serve_filter_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests with their preferences applied before ranking, so that every list is full."""
     requests, catalog = usable_requests(spark, data_dir), CATALOG.load(spark, data_dir)

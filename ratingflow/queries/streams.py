@@ -36,8 +36,7 @@ def _backfill(spark: SparkSession, data_dir: str, *tables: Table) -> dict:
 
 def stream_review_files_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new log after all delivered files have been streamed into it."""
-    folder = new_path(spark, "deliveries")
-    files = unpack_deliveries(REVIEW_FILES.load(spark, data_dir), folder)
+    folder, files = unpack_deliveries(REVIEW_FILES.load(spark, data_dir))
     files_per_batch = max(1, math.ceil(files / BACKFILL_BATCHES))
     return log_feeds.stream_deliveries(spark, folder, new_path(spark, "log"), files_per_batch)["log"]
 

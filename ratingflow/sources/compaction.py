@@ -1,0 +1,40 @@
+"""Merge the small files that frequent appends leave in a store."""
+
+import math
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from ratingflow.sources.store import Store
+
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def compact(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the parts that consist of small files as files of about ``target_bytes``.
+
+    Parts with large files are left alone and nothing is shuffled, so the cost follows what has been
+    appended. The new files take over only if their row count and checksum equal those of the old ones.
+    Old files that this ``store`` object wrote are then removed. Those of earlier runs may still have
+    readers, so they stay on disk and show up in ``Store.unused_parts``.
+    """
+    merged, retired = {}, []
+    for name in store.tables:
+        sizes = {part: (store.root / part).data_file_sizes() for part in store.parts(name)}
+        small = [part for part, files in sizes.items() if sum(files) < len(files) * target_bytes / 2]
+        old_files = [size for part in small for size in sizes[part]]
+        new_file_count = math.ceil(sum(old_files) / target_bytes)
+        if new_file_count < len(old_files):
+            rows = store.read_parts(name, small)
+            merged[name] = store.stage(rows.coalesce(new_file_count))
+            if _checksum(merged[name].rows) != _checksum(rows):
+                raise RuntimeError(f"Compacting {store.root.uri} changed the rows of {name}; the old files stay.")
+            retired += small
+    if merged:
+        store.commit(append=merged, retire=retired)
+        store.remove_own_unused_parts()
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """A digest of a bag of rows that ignores their order."""
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.sources.files import Location
+from ratingflow.sources.scratch import new_path
 
 
 def _as_files(texts: DataFrame) -> DataFrame:
@@ -36,12 +37,13 @@ def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int) ->
     return _as_files(reader.text(folder, wholetext=True))
 
 
-def unpack_deliveries(archive: DataFrame, folder: str) -> int:
-    """Restore archived ``(file_name, csv_text)`` rows as files in a shared folder; return their number.
+def unpack_deliveries(archive: DataFrame) -> tuple[str, int]:
+    """Restore archived ``(file_name, csv_text)`` rows as files; return the new folder and their number.
 
     Executors write each file under a hidden name and then rename it, so a retried task is harmless
     and a stream never sees half a file. Names are percent-encoded to keep them inside the folder.
     """
+    folder = new_path(archive.sparkSession, "deliveries")
     uri = re.sub("^s3[an]:", "s3:", Location(archive.sparkSession, folder).qualified_uri())
     file_system, root = fs.FileSystem.from_uri(uri)
     file_system.create_dir(root)
@@ -58,4 +60,4 @@ def unpack_deliveries(archive: DataFrame, folder: str) -> int:
                 file_system.move(draft, f"{root}/{visible}")
             yield batch.select(["file_name"])
 
-    return archive.select("file_name", "csv_text").mapInArrow(write_files, "file_name string").count()
+    return folder, archive.select("file_name", "csv_text").mapInArrow(write_files, "file_name string").count()

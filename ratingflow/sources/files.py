@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Spark skips the files whose names start with an underscore or a point.
+DATA_FILES = "[^_.]*"
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop settings and credentials."""
@@ -28,9 +31,13 @@ class Location:
         """Whether any entry of this folder matches the glob pattern."""
         return bool(self._fs.globStatus((self / pattern)._path))
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def names(self) -> list[str]:
+        """The names of this folder's entries."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus((self / "*")._path)]
+
+    def data_file_sizes(self) -> list[int]:
+        """The bytes in each file of this folder that Spark would read."""
+        return [entry.getLen() for entry in self._fs.globStatus((self / DATA_FILES)._path) if entry.isFile()]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -1,11 +1,12 @@
 """Upserts whose cost follows the size of the change, not the size of the table."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ratingflow.sources.store import Store
+from ratingflow.sources.store import Marks, Part, Store, Tables
 
 # Changes are folded into a table for good once it has this many parts.
 MAX_PARTS = 16
@@ -15,26 +16,40 @@ MAX_PARTS = 16
 class KeyedTable:
     """A stored table with one row per key.
 
-    A change is appended as rows of the same shape, and reading folds the rows of each key with the
-    aggregates that ``merge`` returns. These must give the same result in any order and grouping.
+    A change is appended as rows of the same shape, and reading folds the rows of each key. ``merge``
+    gives the SQL aggregate for each other column, which must not depend on the order of the changes.
     """
 
     name: str
-    keys: tuple[str, ...]
-    merge: Callable[[], list[Column]]
+    keys: Sequence[str]
+    merge: Mapping[str, str]
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*self.merge())
-
-    def read(self, store: Store) -> DataFrame:
-        return self.fold(store.read(self.name))
+        return rows.groupBy(*self.keys).agg(*[F.expr(f"{sql} AS {column}") for column, sql in self.merge.items()])
 
     def after(self, store: Store, change: DataFrame, scope: str) -> DataFrame:
         """The rows as they will be with the change, for the values of ``scope`` that it touches."""
         stored = store.read(self.name, if_missing=change.schema)
         return self.fold(stored.join(change.select(scope).distinct(), scope, "left_semi").unionByName(change))
 
-    def settle(self, store: Store) -> None:
-        """Rewrite the table in its folded form if enough changes have piled up."""
-        if len(store.parts(self.name)) >= MAX_PARTS:
-            store.commit(replace={self.name: self.read(store)})
+
+def upsert(
+    store: Store,
+    changes: Sequence[tuple[KeyedTable, DataFrame | Part]],
+    marks: Marks | None = None,
+    append: Tables | None = None,
+) -> None:
+    """Commit changes to keyed tables, in one step with any marks and plain appends."""
+    store.commit(
+        append={**{table.name: change for table, change in changes}, **(append or {})},
+        marks={**{f"keyed:{table.name}": asdict(table) for table, _ in changes}, **(marks or {})},
+    )
+    for table, _ in changes:
+        if len(store.parts(table.name)) >= MAX_PARTS:
+            store.commit(replace={table.name: read_table(store, table.name)})
+
+
+def read_table(store: Store, name: str) -> DataFrame:
+    """Scan any table of a store. One that is kept by ``upsert`` comes back with one row per key."""
+    definition = store.mark(f"keyed:{name}")
+    return KeyedTable(**definition).fold(store.read(name)) if definition else store.read(name)

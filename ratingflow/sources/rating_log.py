@@ -2,18 +2,15 @@
 
 import hashlib
 import json
-import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingflow.sources.store import LOOSE_FILES, Marks, Store
 from ratingflow.sources.tables import RATINGS
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-
 _IMPORTED, _APPENDED = "imported", "appended"
 _ORIGIN = ["source", "source_id"]
 _APPENDED_SCHEMA = T.StructType(
@@ -58,7 +55,8 @@ class RatingLog:
 
     def overwrite(self, ratings: DataFrame, marks: Marks | None = None) -> None:
         """Replace the whole log, appended ratings included."""
-        self.store.commit(replace={_IMPORTED: RATINGS.conform(ratings)}, drop=(_APPENDED,), marks=marks)
+        appends = self.store.parts(_APPENDED)
+        self.store.commit(replace={_IMPORTED: RATINGS.conform(ratings)}, retire=appends, marks=marks)
 
     def replace_import(self, ratings: DataFrame) -> None:
         """Replace the imported ratings and leave the appended ones untouched."""
@@ -85,25 +83,3 @@ class RatingLog:
         parts = self.store.parts(_IMPORTED) + self.store.parts(_APPENDED)
         loose = sorted(self.store.read(_IMPORTED).inputFiles()) if LOOSE_FILES in parts else []
         return hashlib.sha256(json.dumps(parts + loose).encode()).hexdigest()
-
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite the log as files of about ``target_bytes``, without a shuffle.
-
-        The new files take over only if their row count and checksum equal those of the old ones.
-        Old files that this object wrote are then removed. Those of earlier runs leave the log but
-        stay on disk, since other jobs may still be reading them.
-        """
-        merged = {}
-        for name in self.store.tables:
-            rows = self.store.read(name)
-            size = sum((self.store.root / part).size() for part in self.store.parts(name))
-            merged[name] = self.store.stage(rows.coalesce(max(1, math.ceil(size / target_bytes))))
-            if _checksum(merged[name].rows) != _checksum(rows):
-                raise RuntimeError(f"Compacting {self.store.root.uri} changed its rows; the old files stay.")
-        self.store.commit(replace=merged)
-        self.store.remove_own_unused_parts()
-
-
-def _checksum(rows: DataFrame) -> Row:
-    """A digest of a bag of rows that ignores their order."""
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()

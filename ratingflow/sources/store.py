@@ -13,7 +13,7 @@ in the same step as the rows, a restarted job can trust them.
 
 import copy
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingflow.sources.files import Location, OwnFolder
+from ratingflow.sources.files import DATA_FILES, Location, OwnFolder
 from ratingflow.sources.scratch import write_and_read
 
 Marks = Mapping[str, Any]
@@ -42,6 +42,9 @@ class Part:
     rows: DataFrame
 
 
+Tables = Mapping[str, DataFrame | Part]
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
@@ -74,7 +77,7 @@ class Store:
 
     def adopt_loose_files(self, name: str, schema: StructType) -> None:
         """Treat a plain Parquet folder that has no commits yet as holding the table ``name``."""
-        if not self.version and self.root.holds("[^_.]*"):
+        if not self.version and self.root.holds(DATA_FILES):
             self._state["tables"][name] = {"schema": schema.jsonValue(), "parts": [LOOSE_FILES]}
 
     @property
@@ -91,12 +94,15 @@ class Store:
     def read(self, name: str, if_missing: StructType | None = None) -> DataFrame:
         """Scan a table. One that was never written is an error, or empty under ``if_missing``."""
         if name in self.tables:
-            schema = StructType.fromJson(self._state["tables"][name]["schema"])
-            return self.spark.read.schema(schema).parquet(*[f"{self.root.uri}/{p}" for p in self.parts(name)])
+            return self.read_parts(name, self.parts(name))
         if if_missing is None:
             raise FileNotFoundError(f"{self.root.uri} has no table {name!r}; it has {self.tables}")
         return empty_table(self.spark, if_missing)
 
+    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["tables"][name]["schema"])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root.uri}/{part}" for part in parts])
+
     def stage(self, rows: DataFrame) -> Part:
         """Write rows without publishing them, so that they can be checked or reused before a commit."""
         folder = OwnFolder(self.spark, f"{self.root.uri}/_parts", "part")
@@ -106,15 +112,17 @@ class Store:
     def commit(
         self,
         *,
-        append: Mapping[str, DataFrame | Part] | None = None,
-        replace: Mapping[str, DataFrame | Part] | None = None,
-        drop: tuple[str, ...] = (),
+        append: Tables | None = None,
+        replace: Tables | None = None,
+        retire: Collection[str] = (),
         marks: Marks | None = None,
     ) -> None:
-        """Append to, replace and drop tables and set marks, as one step. No file is removed."""
+        """Append to and replace tables, retire parts and set marks, as one step. No file is removed."""
         state = copy.deepcopy(self._state)
         state["marks"].update(marks or {})
-        for name in (*drop, *(replace or {})):
+        for table in state["tables"].values():
+            table["parts"] = [part for part in table["parts"] if part not in retire]
+        for name in replace or {}:
             state["tables"].pop(name, None)
         for name, rows in (*(replace or {}).items(), *(append or {}).items()):
             part = rows if isinstance(rows, Part) else self.stage(rows)
@@ -129,10 +137,14 @@ class Store:
             raise ConcurrentChange(f"{self.root.uri} has changed since it was opened") from error
         self.version, self._state = self.version + 1, state
 
-    def remove_own_unused_parts(self) -> None:
-        """Remove the parts that this object wrote and no table lists. All others always stay."""
+    def unused_parts(self) -> list[str]:
+        """The parts on disk that no table lists: replaced, left by a stopped job, or still being written."""
         in_use = {part for name in self.tables for part in self.parts(name)}
-        for part in self._written.keys() - in_use:
+        return sorted({f"_parts/{name}" for name in (self.root / "_parts").names()} - in_use)
+
+    def remove_own_unused_parts(self) -> None:
+        """Remove the unused parts that this object wrote. All others always stay."""
+        for part in self._written.keys() & self.unused_parts():
             self._written.pop(part).remove()
 
 

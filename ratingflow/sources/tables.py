@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingflow.sources.csv_files import read_csv
+from ratingflow.sources.files import DATA_FILES
 from ratingflow.sources.store import Store
 
 _ID, _TEXT, _FLOAT, _TIME = T.LongType(), T.StringType(), T.FloatType(), T.TimestampNTZType()
@@ -35,7 +36,7 @@ class Table:
         store = Store(spark, path)
         if store.version:
             return self.conform(store.read(self.name))
-        if fnmatch(store.root.uri.rpartition("/")[2].lower(), "*.csv*") or store.root.holds("[^_.]*.csv*"):
+        if fnmatch(store.root.uri.rpartition("/")[2].lower(), "*.csv*") or store.root.holds(f"{DATA_FILES}.csv*"):
             return read_csv(spark, path, self.schema, self.csv_headers, multiline)
         return spark.read.schema(self.schema).parquet(path)
 

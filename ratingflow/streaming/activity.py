@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ratingflow.config import LIST_LENGTH, MIN_REVIEWS
 from ratingflow.operators.intake import accepted_submissions, parse_requests
 from ratingflow.operators.selection import reviews_per_recipe, usable_ratings
-from ratingflow.operators.timeline import reviews_after_requests
+from ratingflow.operators.timeline import FOLLOW_UP_HOURS, is_near, reviews_after_requests, time_span
 from ratingflow.plans import Results
-from ratingflow.sources.keyed_table import KeyedTable
+from ratingflow.sources.keyed_table import KeyedTable, read_table, upsert
 from ratingflow.sources.rating_log import read_ratings
 from ratingflow.sources.store import Marks, Store
 from ratingflow.sources.tables import REQUESTS, SUBMISSIONS
@@ -17,30 +17,38 @@ from ratingflow.streaming.runner import FILES_PER_BATCH, interleave, run_stream,
 # A submission that takes longer than this to arrive stays out of the daily chart.
 LATE_AFTER_HOURS = 24
 
+_LATEST_REQUEST = "max(struct(requested_at, request_id, cook_time, spicy_pref))"
 _PREFERENCES = KeyedTable(
     "preferences",
-    ("user_id",),
-    lambda: [F.max("latest").alias("latest"), F.sum("request_count").alias("request_count")],
+    ["user_id"],
+    {
+        **{name: f"{_LATEST_REQUEST}.{name}" for name in ("request_id", "requested_at", "cook_time", "spicy_pref")},
+        "request_count": "sum(request_count)",
+    },
 )
 _REVIEW_COUNTS = KeyedTable(
     "review_counts",
-    ("recipe_id", "logged_reviews"),
-    lambda: [
-        F.sum("new_reviews").alias("new_reviews"),
-        F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, MIN_REVIEWS).alias("earliest"),
-    ],
+    ["recipe_id", "logged_reviews"],
+    {
+        "new_reviews": "sum(new_reviews)",
+        "earliest": f"slice(sort_array(flatten(collect_list(earliest))), 1, {MIN_REVIEWS})",
+    },
+)
+# More submissions can only raise a recipe's count and bring its deciding moment forward.
+_NEWLY_POPULAR = KeyedTable(
+    "newly_popular",
+    ["recipe_id", "logged_reviews"],
+    {"new_reviews": "max(new_reviews)", "popular_at": "min(popular_at)"},
 )
 _DAILY_COUNTS = KeyedTable(
-    "daily_counts",
-    ("review_day", "recipe_id"),
-    lambda: [F.sum("review_count").alias("review_count"), F.sum("stars").alias("stars")],
+    "daily_counts", ["review_day", "recipe_id"], {"review_count": "sum(review_count)", "stars": "sum(stars)"}
+)
+# A day's chart never gets shorter, so a newer revision takes over every place of an older one.
+_CHART = KeyedTable(
+    "chart",
+    ["review_day", "pos"],
+    {name: f"max_by({name}, revision)" for name in ("recipe_id", "review_count", "mean_rating", "revision")},
 )
-
-
-def read_preferences(spark: SparkSession, path: str) -> DataFrame:
-    """Each user's latest request and answers, and their number of requests."""
-    latest = [f"latest.{name}" for name in ("request_id", "requested_at", "cook_time", "spicy_pref")]
-    return _PREFERENCES.read(Store(spark, path)).select("user_id", *latest, "request_count")
 
 
 def stream_preferences(
@@ -48,21 +56,11 @@ def stream_preferences(
 ) -> Results:
     """Keep each user's latest time and spice answers. A late request never overwrites a newer one."""
 
-    def upsert(asked: DataFrame, store: Store, marks: Marks) -> None:
-        latest = F.struct("requested_at", "request_id", "cook_time", "spicy_pref").alias("latest")
-        change = _PREFERENCES.fold(asked.select("user_id", latest, F.lit(1).alias("request_count")))
-        store.commit(append={_PREFERENCES.name: change}, marks=marks)
-        _PREFERENCES.settle(store)
+    def update(asked: DataFrame, store: Store, marks: Marks) -> None:
+        upsert(store, [(_PREFERENCES, _PREFERENCES.fold(asked.withColumn("request_count", F.lit(1))))], marks)
 
-    run_stream(parse_requests(watch(spark, REQUESTS, requests, files_per_batch)), "preferences", out, upsert, every)
-    return {"preferences": read_preferences(spark, out)}
-
-
-def read_newly_popular(spark: SparkSession, path: str) -> DataFrame:
-    """The recipes that submissions have made popular, and when the deciding one was typed."""
-    lacking = (MIN_REVIEWS - F.col("logged_reviews")).cast("int")
-    reached = _REVIEW_COUNTS.read(Store(spark, path)).where(F.col("new_reviews") >= lacking)
-    return reached.withColumn("popular_at", F.element_at("earliest", lacking)).drop("earliest")
+    run_stream(parse_requests(watch(spark, REQUESTS, requests, files_per_batch)), "preferences", out, update, every)
+    return {"preferences": read_table(Store(spark, out), _PREFERENCES.name)}
 
 
 def stream_newly_popular(
@@ -86,7 +84,7 @@ def stream_newly_popular(
     def count(reviews: DataFrame, store: Store, marks: Marks) -> None:
         place = F.row_number().over(Window.partitionBy("recipe_id").orderBy("submitted_at"))
         earliest = reviews.withColumn("place", place).where(F.col("place") <= MIN_REVIEWS)
-        change = (
+        change = store.stage(
             reviews.groupBy("recipe_id")
             .agg(F.count("*").alias("new_reviews"))
             .join(earliest.groupBy("recipe_id").agg(F.collect_list("submitted_at").alias("earliest")), "recipe_id")
@@ -94,12 +92,14 @@ def stream_newly_popular(
             .fillna({"logged_reviews": 0})
             .where(F.col("logged_reviews") < MIN_REVIEWS)
         )
-        store.commit(append={_REVIEW_COUNTS.name: change}, marks=marks)
-        _REVIEW_COUNTS.settle(store)
+        lacking = (MIN_REVIEWS - F.col("logged_reviews")).cast("int")
+        reached = _REVIEW_COUNTS.after(store, change.rows, "recipe_id").where(F.col("new_reviews") >= lacking)
+        popular = reached.withColumn("popular_at", F.element_at("earliest", lacking)).drop("earliest")
+        upsert(store, [(_REVIEW_COUNTS, change), (_NEWLY_POPULAR, popular)], marks)
 
     reviews = accepted_submissions(watch(spark, SUBMISSIONS, submissions, files_per_batch))
     run_stream(reviews, "newly_popular", out, count, every)
-    return {"newly_popular": read_newly_popular(spark, out)}
+    return {"newly_popular": read_table(Store(spark, out), _NEWLY_POPULAR.name)}
 
 
 def stream_daily_chart(
@@ -131,19 +131,13 @@ def stream_daily_chart(
             .select("review_day", pos.alias("pos"), "recipe_id", "review_count", mean.alias("mean_rating"))
             .where(F.col("pos") <= n)
         )
-        touched_days = change.rows.select("review_day").distinct()
-        other_days = store.read("chart", if_missing=ranked.schema).join(touched_days, "review_day", "left_anti")
-        store.commit(
-            append={_DAILY_COUNTS.name: change, "late": reviews.where(is_late)},
-            replace={"chart": other_days.unionByName(ranked)},
-            marks=marks,
-        )
-        _DAILY_COUNTS.settle(store)
+        chart = ranked.withColumn("revision", F.lit(store.version))
+        upsert(store, [(_DAILY_COUNTS, change), (_CHART, chart)], marks, append={"late": reviews.where(is_late)})
 
     reviews = accepted_submissions(watch(spark, SUBMISSIONS, submissions, files_per_batch))
     run_stream(reviews, "daily_chart", out, update, every)
     finished = Store(spark, out)
-    return {"chart": finished.read("chart"), "late": finished.read("late")}
+    return {"chart": read_table(finished, _CHART.name).drop("revision"), "late": finished.read("late")}
 
 
 def stream_follow_ups(
@@ -163,9 +157,12 @@ def stream_follow_ups(
     def match(events: DataFrame, store: Store, marks: Marks) -> None:
         new_requests, new_reviews = separate(events)
         old_requests, old_reviews = separate(store.read("events", if_missing=events.schema))
-        matches = reviews_after_requests(new_requests, old_reviews.union(new_reviews)).union(
-            reviews_after_requests(old_requests, new_reviews)
-        )
+        # Of the history, only the row groups within a day of this batch have to be read.
+        first, last = time_span(events, F.coalesce("request.requested_at", "submission.submitted_at"))
+        old_requests = old_requests.where(is_near(F.col("requested_at"), first, last, FOLLOW_UP_HOURS))
+        old_reviews = old_reviews.where(is_near(F.col("submitted_at"), first, last, FOLLOW_UP_HOURS))
+        of_new_requests = reviews_after_requests(new_requests, old_reviews.union(new_reviews))
+        matches = of_new_requests.union(reviews_after_requests(old_requests, new_reviews))
         store.commit(append={"events": events, "matches": matches}, marks=marks)
 
     asked = parse_requests(watch(spark, REQUESTS, requests, files_per_batch))

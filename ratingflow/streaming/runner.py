@@ -6,15 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.operators.skew import estimated_bytes
 from ratingflow.operators.timeline import time_slices
 from ratingflow.sources.scratch import LoopState
-from ratingflow.sources.store import Marks, Store, empty_table
+from ratingflow.sources.store import ConcurrentChange, Marks, Store, empty_table
 from ratingflow.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
-_REPLAY_FILE_BYTES = 128 * 1024 * 1024
+# How often a batch is tried while other jobs keep committing to the same folder.
+_ATTEMPTS = 10
 
 # Gets a batch, the opened output folder, and the marks that its commit to that folder must carry.
 BatchHandler = Callable[[DataFrame, Store, Marks], None]
@@ -52,9 +52,15 @@ def run_stream(stream: DataFrame, name: str, out: str, handle: BatchHandler, eve
     def on_batch(batch: DataFrame, number: int) -> None:
         # Even a repeated batch has to be computed in full, for Spark to update the stream's state.
         rows = inbox.save(batch)
-        store = Store(spark, out)
-        if number > store.mark(name, -1):
-            handle(rows, store, {name: number})
+        for attempt in range(1, _ATTEMPTS + 1):
+            store = Store(spark, out)
+            try:
+                if number > store.mark(name, -1):
+                    handle(rows, store, {name: number})
+                return
+            except ConcurrentChange:
+                if attempt == _ATTEMPTS:
+                    raise
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{out}/_streams/{name}")
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
@@ -73,7 +79,7 @@ def replay(rows: DataFrame, arrival_column: str, folder: str, batches: int) -> i
 
     Returns the ``files_per_batch`` that makes a stream take them in that many batches.
     """
-    files = max(1, math.ceil(estimated_bytes(rows) / batches / _REPLAY_FILE_BYTES))
     for arrivals in time_slices(rows, arrival_column, batches):
-        arrivals.repartition(files).write.mode("append").parquet(folder)
-    return files
+        arrivals.write.mode("append").parquet(folder)
+    files = rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles()
+    return math.ceil(len(files) / batches)

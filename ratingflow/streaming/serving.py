@@ -9,7 +9,7 @@ from ratingflow.operators.selection import usable_ratings
 from ratingflow.operators.serving import answer_requests
 from ratingflow.plans import Results
 from ratingflow.plans.serving import up_to_date_model
-from ratingflow.sources.keyed_table import KeyedTable
+from ratingflow.sources.keyed_table import KeyedTable, read_table, upsert
 from ratingflow.sources.models import load_model
 from ratingflow.sources.rating_log import RatingLog, read_ratings
 from ratingflow.sources.store import Marks, Store
@@ -18,9 +18,7 @@ from ratingflow.streaming.runner import FILES_PER_BATCH, interleave, run_stream,
 
 # A user's ratings only ever grow, so the vector fitted to the most of them is the newest.
 _USER_VECTORS = KeyedTable(
-    "user_vectors",
-    ("user_id",),
-    lambda: [F.max("rating_count").alias("rating_count"), F.max_by("features", "rating_count").alias("features")],
+    "user_vectors", ["user_id"], {"rating_count": "max(rating_count)", "features": "max_by(features, rating_count)"}
 )
 
 
@@ -43,11 +41,6 @@ def stream_answers(
     return {"answers": Store(spark, out).read("answers")}
 
 
-def read_user_vectors(spark: SparkSession, path: str) -> DataFrame:
-    """``(user_id, rating_count, features)`` for the users whom ``stream_user_vectors`` has refitted."""
-    return _USER_VECTORS.read(Store(spark, path))
-
-
 def stream_user_vectors(
     spark: SparkSession,
     submissions: str,
@@ -67,7 +60,7 @@ def stream_user_vectors(
     stored = load_model(spark, model)
     settings = ModelSettings(rank=start.mark("rank", stored.rank), reg=reg)
     recipes = start.read(RECIPE_FACTORS.name) if "equations" in start.tables else stored.recipes
-    sums = KeyedTable("equations", ("user_id",), lambda: refit.add_equations(settings))
+    sums = KeyedTable("equations", ["user_id"], {name: f"sum({name})" for name in refit.equation_columns(settings)})
 
     def equations_of(ratings: DataFrame) -> DataFrame:
         return refit.normal_equations(refit.with_partner_vectors(ratings, recipes, "recipe_id"), ["user_id"], settings)
@@ -79,13 +72,11 @@ def stream_user_vectors(
     def refresh(reviews: DataFrame, store: Store, marks: Marks) -> None:
         change = store.stage(equations_of(reviews))
         vectors = refit.solve_equations(sums.after(store, change.rows, "user_id"), settings)
-        store.commit(append={sums.name: change, _USER_VECTORS.name: vectors}, marks=marks)
-        sums.settle(store)
-        _USER_VECTORS.settle(store)
+        upsert(store, [(sums, change), (_USER_VECTORS, vectors)], marks)
 
     reviews = intake.accepted_submissions(watch(spark, SUBMISSIONS, submissions, files_per_batch))
     run_stream(reviews, "user_vectors", out, refresh, every)
-    return {"user_vectors": read_user_vectors(spark, out)}
+    return {"user_vectors": read_table(Store(spark, out), _USER_VECTORS.name)}
 
 
 def stream_service(

@@ -114,7 +114,11 @@ def awkward_rows() -> list[tuple[tables.Table, list[tuple]]]:
         for recipe in [*RECIPES[:-8], *RECIPES[5:25], None, None, 555, *[RECIPES[2]] * 150]
     ]
     onboarding = [
-        (mostly(cuisine, [None, "Thai", " greek"]), mostly(pick(RECIPES), [None, 777]), mostly(4.5, [None, NAN, INF, 9.5]))
+        (
+            mostly(cuisine, [None, "Thai", " greek"]),
+            mostly(pick(RECIPES), [None, 777]),
+            mostly(4.5, [None, NAN, INF, 9.5]),
+        )
         for cuisine in list(CUISINES.values())[1:] * 4
     ]
     export = [(id_text(USERS), id_text(RECIPES), date_text(), rating_text(), pick(NAMES)) for _ in range(900)]

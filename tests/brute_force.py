@@ -13,7 +13,8 @@ WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def fetch(data_dir, sql):
-    return database(data_dir).sql(sql).fetchall()
+    with database(data_dir) as connection:
+        return connection.execute(sql).fetchall()
 
 
 def stored_vectors(data_dir, table):
@@ -70,7 +71,7 @@ def rating(text):
 
 
 def cleaned(records):
-    typed = [(export_id(user), export_id(recipe), rating(stars)) for user, recipe, _, stars, _ in map(five_fields, records)]
+    typed = [(export_id(fields[0]), export_id(fields[1]), rating(fields[3])) for fields in map(five_fields, records)]
     return [row for row in typed if None not in row and row[2] != 0]
 
 

@@ -90,7 +90,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """The result has the column names, column types and rows of the SQL. Returns the number of rows."""
-    expected = database(data_dir).sql(sql).to_arrow_table()
+    with database(data_dir) as connection:
+        expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))

@@ -132,4 +132,5 @@ def test_refreshed_onboarding_list_can_be_loaded_again(spark, awkward_dir, tmp_p
 def test_recipe_lookup_matches_the_exact_text_in_a_csv_export(spark, tmp_path):
     path = tmp_path / "recipes.csv"
     path.write_text('name,id,minutes\n"stew, slow",27208,90\nother, 27208,5\nother,027208,5\n,27208,1\n')
-    assert bag(catalog.look_up_recipe(spark, str(path), "27208")["names"]) == bag([("27208", "stew, slow"), ("27208", None)])
+    names = catalog.look_up_recipe(spark, str(path), "27208")["names"]
+    assert bag(names) == bag([("27208", "stew, slow"), ("27208", None)])

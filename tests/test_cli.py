@@ -23,7 +23,8 @@ def test_clean_train_and_serve(spark, run, tiny_dir, tmp_path):
     assert "has_text_ratings" in run("clean-export", export=RAW_REVIEWS.path(tiny_dir), log=log)
     assert run("train-model", log=log, out=model, rank=3, iterations=2, show=0) == ""
     assert load_model(spark, str(model)).rank == 3
-    run("serve-from-model", requests=REQUESTS.path(tiny_dir), catalog=CATALOG.path(tiny_dir), model=model, out=out, show=0)
+    requests, catalog = REQUESTS.path(tiny_dir), CATALOG.path(tiny_dir)
+    run("serve-from-model", requests=requests, catalog=catalog, model=model, out=out, show=0)
     assert "https://" in run("show-tables", folder=out)
 
 

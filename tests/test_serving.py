@@ -29,7 +29,7 @@ from ratingflow.sources.csv_files import write_csv
 from ratingflow.sources.models import load_model
 from ratingflow.sources.rating_log import read_ratings
 from ratingflow.sources.store import Store
-from tests.brute_force import fetch
+from tests.brute_force import best_vectors, fetch, stored_vectors
 from tests.support import Stop, assert_matches_sql, bag, stop_at_commit
 
 QUICK = ModelSettings(iterations=2)
@@ -128,6 +128,21 @@ def test_returning_users_with_ratings_get_good_recipes(spark, data_dir):
     assert_lists_differ_and_favour_good_recipes(lists, ratings)
 
 
+def test_newcomers_are_answered_as_if_their_folded_in_vectors_were_stored(spark, either_dir, tmp_path):
+    starters = fetch(either_dir, f"SELECT request_id, recipe_id, rating FROM {STARTER_RATINGS}")
+    fits = best_vectors(starters, stored_vectors(either_dir, "item_factors"))
+    # Every request becomes a user of its own, whose stored vector is the one found by brute force.
+    inputs = {
+        "user_factors": spark.createDataFrame([(key, fit[1].tolist()) for key, fit in fits.items()], ["id", "features"]),
+        "requests": tables.REQUESTS.load(spark, either_dir).withColumn("user_id", F.col("request_id")),
+        **{table.name: table.load(spark, either_dir) for table in (tables.RECIPE_FACTORS, tables.CATALOG)},
+    }
+    for name, rows in inputs.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    answers = serving.serve_newcomers_by_fold_in(spark, either_dir).withColumn("user_id", F.col("request_id"))
+    assert assert_matches_sql(answers, serving.SERVE_FROM_STORED_MODEL_SQL, str(tmp_path)) > 0
+
+
 def test_most_of_a_mixed_batch_is_answered(spark, tiny_dir):
     rows = serving.serve_request_batch(spark, tiny_dir).collect()
     assert {row.user_kind for row in rows} == {"new", "returning"}

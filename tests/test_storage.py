@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratingflow.plans import catalog, ingest, intake
 from ratingflow.queries.common import STARTER_RATINGS, working_log
 from ratingflow.queries.intake import APPEND_SUBMITTED_REVIEWS_SQL, UPSERT_CURRENT_RATINGS_SQL
-from ratingflow.sources import keyed_table, rating_log, scratch
+from ratingflow.sources import compaction, keyed_table, scratch
 from ratingflow.sources.rating_log import RatingLog, ratings_from_rows, read_ratings
 from ratingflow.sources.store import ConcurrentChange, Store, publish
 from ratingflow.sources.tables import CATALOG, ONBOARDING, RATINGS, RAW_RECIPES, RAW_REVIEWS, REQUESTS, SUBMISSIONS
@@ -112,9 +112,9 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, awkward_dir, tmp_path)
     log = RatingLog(spark, str(tmp_path))
     log.overwrite(RATINGS.load(spark, awkward_dir).repartition(20))
     with stop_at_commit(1), pytest.raises(Stop):
-        log.compact()
+        compaction.compact(log.store)
     assert bag(read_ratings(spark, str(tmp_path))) == bag(rows_of(RATINGS, awkward_dir))
-    log.compact()
+    compaction.compact(log.store)
     assert len(parquet_files(tmp_path)) == 1
     intake.add_review(spark, str(tmp_path), 1, 2, 3, submission_id=1)
     ingest.compact_log(spark, str(tmp_path))
@@ -131,11 +131,23 @@ def test_compaction_never_removes_the_files_of_another_run(spark, awkward_dir, t
     assert before < parquet_files(log)
 
 
+def test_compaction_leaves_large_files_alone_and_lists_what_it_retired(spark, data_dir):
+    log = working_log(spark, data_dir)
+    large = set(read_ratings(spark, log).inputFiles())
+    for user in range(3):
+        intake.add_review(spark, log, user, 1, 5)
+    for _ in range(2):
+        assert ingest.compact_log(spark, log, target_bytes=20_000)["unused_parts"].count() == 3
+    files = set(read_ratings(spark, log).inputFiles())
+    assert large < files and len(files - large) == 1
+    assert Store(spark, log).version == 5
+
+
 def test_compaction_is_abandoned_if_the_rows_differ(spark, tmp_path):
     log = RatingLog(spark, str(tmp_path))
-    log.overwrite(ratings_from_rows(spark, [(1, 1, 1)]))
-    with mock.patch.object(rating_log, "_checksum", side_effect=[1, 2]), pytest.raises(RuntimeError):
-        log.compact()
+    log.overwrite(ratings_from_rows(spark, [(user, 1, 1) for user in range(9)]).repartition(3))
+    with mock.patch.object(compaction, "_checksum", side_effect=[1, 2]), pytest.raises(RuntimeError):
+        compaction.compact(log.store)
     assert Store(spark, str(tmp_path)).version == 1
 
 
@@ -149,7 +161,8 @@ def test_current_ratings_ignore_order_and_repeats_of_batches(spark, awkward_dir,
     monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
     log, out = RATINGS.path(awkward_dir), str(tmp_path / "out")
     by_time = sorted(rows_of(SUBMISSIONS, awkward_dir), key=lambda row: row[1])
-    newer, older = write_table(tmp_path, SUBMISSIONS, by_time[100:], "a"), write_table(tmp_path, SUBMISSIONS, by_time[:200])
+    newer = write_table(tmp_path, SUBMISSIONS, by_time[100:], "newer")
+    older = write_table(tmp_path, SUBMISSIONS, by_time[:200])
     with stop_at_commit(3), pytest.raises(Stop):
         intake.update_current_ratings(spark, log, newer, out, batches=2)
     intake.update_current_ratings(spark, log, newer, out, batches=2)

@@ -10,8 +10,10 @@ from ratingflow.queries.common import ACCEPTED_REVIEWS, PARSED_REQUESTS, working
 from ratingflow.queries.serving import SERVE_FROM_STORED_MODEL_SQL
 from ratingflow.sources.models import load_model
 from ratingflow.sources.rating_log import RatingLog, read_ratings
+from ratingflow.sources.store import Store
 from ratingflow.sources.tables import CATALOG, ONBOARDING, RATINGS, REQUESTS, SUBMISSIONS
 from ratingflow.streaming import activity, log_feeds, serving
+from ratingflow.streaming.runner import run_stream, watch
 from tests.awkward_tables import HEADER, write_table
 from tests.brute_force import fetch
 from tests.support import assert_matches_sql, bag, stop_at_commit
@@ -47,8 +49,8 @@ def out(tmp_path):
 
 
 def test_intake(spark, rough_run, awkward_dir):
-    log = working_log(spark, awkward_dir)
-    results = rough_run(log_feeds.stream_intake, [REQUESTS, SUBMISSIONS], onboarding=ONBOARDING.path(awkward_dir), log=log)
+    log, onboarding = working_log(spark, awkward_dir), ONBOARDING.path(awkward_dir)
+    results = rough_run(log_feeds.stream_intake, [REQUESTS, SUBMISSIONS], onboarding=onboarding, log=log)
     added = assert_matches_sql(results["appended"], streams.STREAM_INTAKE_TO_LOG_SQL, awkward_dir)
     assert read_ratings(spark, log).count() == RATINGS.load(spark, awkward_dir).count() + added
 
@@ -76,7 +78,8 @@ def test_follow_ups(rough_run, awkward_dir, out):
 
 
 def test_answers(rough_run, awkward_dir, out):
-    results = rough_run(serving.stream_answers, [REQUESTS], catalog=CATALOG.path(awkward_dir), model=awkward_dir, out=out)
+    catalog = CATALOG.path(awkward_dir)
+    results = rough_run(serving.stream_answers, [REQUESTS], catalog=catalog, model=awkward_dir, out=out)
     assert_matches_sql(results["answers"].drop("user_kind"), SERVE_FROM_STORED_MODEL_SQL, awkward_dir)
 
 
@@ -90,8 +93,9 @@ def test_user_vectors(spark, rough_run, awkward_dir, out):
 
 def test_whole_service_records_and_answers_everything_once(spark, rough_run, awkward_dir, out):
     log = working_log(spark, awkward_dir)
-    arguments = {"onboarding": ONBOARDING.path(awkward_dir), "catalog": CATALOG.path(awkward_dir), "log": log, "out": out}
-    results = rough_run(serving.stream_service, [REQUESTS, SUBMISSIONS], 2, settings=ModelSettings(iterations=2), **arguments)
+    arguments = {"onboarding": ONBOARDING.path(awkward_dir), "catalog": CATALOG.path(awkward_dir), "log": log}
+    quick = ModelSettings(iterations=2)
+    results = rough_run(serving.stream_service, [REQUESTS, SUBMISSIONS], 2, out=out, settings=quick, **arguments)
     assert_matches_sql(RatingLog(spark, log).appended(), streams.STREAM_INTAKE_TO_LOG_SQL, awkward_dir)
 
     places = bag(results["answers"].select("request_id", "pos"))
@@ -123,6 +127,18 @@ def test_each_delivered_file_reaches_the_log_once(spark, tmp_path):
         assert bag(log_feeds.stream_deliveries(spark, str(folder), log)["log"]) == {(1, 2, 5.0): 2}
 
 
+def test_a_batch_is_tried_again_if_another_job_commits_first(spark, awkward_dir, tmp_path, out):
+    write_table(tmp_path / "inbox", REQUESTS, fetch(awkward_dir, "FROM requests LIMIT 3"))
+
+    def append(rows, store, marks):
+        if store.version == 0:
+            Store(spark, out).commit(append={"requests": rows.limit(1)})
+        store.commit(append={"requests": rows}, marks=marks)
+
+    run_stream(watch(spark, REQUESTS, str(tmp_path / "inbox"), 1), "copy", out, append, every=None)
+    assert Store(spark, out).read("requests").count() == 4
+
+
 def test_a_stream_to_which_nothing_has_come_has_empty_results(spark, tmp_path, out):
     (tmp_path / "inbox").mkdir()
     results = activity.stream_daily_chart(spark, str(tmp_path / "inbox"), out)
