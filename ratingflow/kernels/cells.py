@@ -3,7 +3,7 @@
 import numpy as np
 
 from ratingflow.kernels.arrays import to_polar
-from ratingflow.kernels.search import Ranking, angular_loss, rounding_margin, upper_bound
+from ratingflow.kernels.search import Ranking, angular_loss, upper_bound
 
 # Length counts for more than direction when cutting, since a score falls only slowly with the angle.
 _LENGTH_WEIGHT = 4.0
@@ -70,7 +70,7 @@ class CellTree:
         """(query index, cell) pairs for all cells but the home cell that might reach a query's floor."""
         directions, lengths = to_polar(queries)
         scale = 1 if self.ranking.cosine else np.where(lengths > 0, lengths, 1)
-        needed = floors / scale - rounding_margin(queries.shape[1]) * self.reach[1]
+        needed = floors / scale
         rows = np.flatnonzero((lengths > 0) | np.isinf(floors))
         nodes = np.ones(len(rows), dtype=np.int32)
         for _ in range(self.depth):

@@ -23,6 +23,9 @@ MAX_LOSS = 0.05
 
 _SCORES_AT_ONCE = 1 << 18
 
+# Floats lose their relative precision below this size.
+_UNDERFLOW = 1e-36
+
 
 class Ranking(NamedTuple):
     """What "best" means: the ``k`` highest scores, ties going to the lower id.
@@ -41,7 +44,7 @@ class Ranking(NamedTuple):
 def angular_loss(directions: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """For each unit column, how far its cosine with any unit vector in a box must stay below 1."""
     gaps = directions - np.minimum(np.maximum(directions, low), high)
-    return np.einsum("ij,ij->j", gaps, gaps) / 2
+    return np.einsum("ij,ij->j", gaps, gaps) / 2 - rounding_margin(len(directions))
 
 
 def upper_bound(loss: np.ndarray, reach: np.ndarray, haste: float = 0.0) -> np.ndarray:
@@ -70,8 +73,10 @@ class _Candidates(NamedTuple):
         places = np.flatnonzero(chosen)
         return _Candidates(*(values.take(places, axis=-1) for values in self))
 
-    def scores(self, queries: np.ndarray) -> np.ndarray:
-        return queries @ (self.directions * self.reach)
+    def score_limits(self, queries: np.ndarray, side: int) -> np.ndarray:
+        """A lower (``side`` -1) or upper (1) limit on each true score, whatever the rounding."""
+        margins = np.full((len(queries), 1), side * rounding_margin(len(self.directions)), np.float32)
+        return np.hstack([queries, margins]) @ np.vstack([self.directions * self.reach, self.reach])
 
     def probes(self, centre: np.ndarray, least: int, budget: int) -> np.ndarray:
         """Mark some targets to try first: the best for a group's centre, and a spread for its edges."""
@@ -138,7 +143,6 @@ class TargetBlock:
         self, directions: np.ndarray, floors: np.ndarray, members: np.ndarray, depth: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield (query, target) index pairs that include the ``depth`` best targets of each member."""
-        margin = rounding_margin(directions.shape[1])
         # A zero query scores zero everywhere, so its best targets are simply the lowest ids.
         all_tie = not directions[members[0]].any()
         precedence = np.arange(len(self.ids)) if all_tie else self.earlier_copies
@@ -150,8 +154,8 @@ class TargetBlock:
             affordable = max(depth, _SCORES_AT_ONCE // len(rows))
             if candidates.size > affordable:
                 probes = candidates.probes(group.mean(axis=0), depth, affordable // 4)
-                assured = _nth_largest(candidates.subset(probes).scores(group), depth)
-                needed = np.maximum(floors[rows], assured).min() - margin
+                assured = _nth_largest(candidates.subset(probes).score_limits(group, -1), depth)
+                needed = np.maximum(floors[rows], assured).min() - _UNDERFLOW
                 loss = angular_loss(candidates.directions, low, high)
                 kept = upper_bound(loss, candidates.reach) >= needed
                 if self.ranking.haste:
@@ -163,9 +167,9 @@ class TargetBlock:
                 ordered = rows[np.argsort(group[:, np.argmax(high - low)])]
                 pending += [(half, candidates) for half in np.array_split(ordered, 2)]
             else:
-                scores = candidates.scores(group)
-                cuts = np.maximum(floors[rows], _nth_largest(scores, depth)) - margin
-                row_places, column_places = np.divmod(np.flatnonzero(scores >= cuts[:, None]), candidates.size)
+                cuts = np.maximum(floors[rows], _nth_largest(candidates.score_limits(group, -1), depth)) - _UNDERFLOW
+                contenders = np.flatnonzero(candidates.score_limits(group, 1) >= cuts[:, None])
+                row_places, column_places = np.divmod(contenders, candidates.size)
                 yield rows[row_places], candidates.columns[column_places]
 
     def _best(

@@ -1,13 +1,17 @@
 """Exact top-k search between two tables of vectors, without scoring every pair.
 
-Targets that pass a size check are broadcast, and the queries stream past them. Larger ones are cut
-into cells of similar vectors. Each query first visits its most promising cell, which gives it a
-score to beat, and then only those other cells that could beat it. A task never holds more than one
-block of targets and one block of queries, however the vectors are distributed.
+1. Targets that pass a size check are broadcast, and the queries stream past them without a shuffle.
+2. Of more targets, one block of the longest is broadcast. A dot product cannot exceed the product of
+   the lengths, which proves for most queries that no shorter target would have got into their list.
+3. For the remaining queries, and for cosines, the targets are cut into cells of similar vectors. A query
+   visits its most promising cell, which gives it a score to beat, and then only the cells that might.
+
+A task never holds more than one block of targets and one of queries, however the vectors are distributed.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,7 +23,7 @@ from ratingflow.config import SEED
 from ratingflow.functions.ratings import dot_product
 from ratingflow.kernels.arrays import gather, to_matrix
 from ratingflow.kernels.cells import LOWEST_IDS_CELL, CellTree
-from ratingflow.kernels.search import COSINE_STEPS, Ranking, TargetBlock
+from ratingflow.kernels.search import COSINE_STEPS, Ranking, TargetBlock, rounding_margin
 from ratingflow.operators.skew import join_lookup, spread_over_cores
 from ratingflow.sources.scratch import materialize
 from ratingflow.sources.store import empty_table
@@ -28,6 +32,7 @@ from ratingflow.sources.store import empty_table
 BLOCK_ROWS = 300_000
 
 _MAX_DEPTH = 15
+_SAMPLES_PER_BLOCK = 1000
 _SAMPLES_PER_CELL = 32
 _QUERIES_ROUTED_AT_ONCE = 512
 _TARGETS_PER_QUERY = 4
@@ -36,6 +41,15 @@ _LISTS = StructType().add("id", "long").add("matches", ArrayType(_MATCH))
 _NO_FLOOR = float("-inf")
 
 
+class _Search(NamedTuple):
+    """The options of one call of ``top_matches``."""
+
+    ranking: Ranking
+    excluded: DataFrame | None
+    block_rows: int
+    carry: tuple[str, ...]
+
+
 def top_matches(
     queries: DataFrame,
     targets: DataFrame,
@@ -55,26 +69,16 @@ def top_matches(
         raise ValueError(f"k must lie between 1 and {block_rows}, not {ranking.k}")
     queries = queries.select(F.col("id").cast("bigint"), "features", *carry)
     targets = targets.select(F.col("id").cast("bigint"), "features")
-    schema = StructType([*_LISTS, *queries.select(*carry).schema])
+    search = _Search(ranking, excluded, block_rows, tuple(carry))
     target_count = targets.count()
     if target_count == 0:
-        return empty_table(queries.sparkSession, schema)
-    if target_count > block_rows:
-        lists = _CellSearch(targets, ranking, excluded, block_rows).run(queries.drop(*carry))
-        return lists.hint("merge").join(queries.drop("features"), "id") if carry else lists
-
-    if excluded is not None:
-        excluded = join_lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "left_semi")
-    visits = spread_over_cores(queries, "id").withColumn("floor", F.lit(_NO_FLOOR))
-    shared = queries.sparkSession.sparkContext.broadcast(targets.toArrow())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searchable = TargetBlock(shared.value, ranking)
-        # Many queries at a time form tighter groups, and those prune more targets.
-        for many in gather(batches, block_rows // _TARGETS_PER_QUERY):
-            yield from many.select(["id", *carry]).add_column(1, "matches", searchable.search(many)).to_batches()
-
-    lists = _with_exclusions(visits, excluded, ["id"]).mapInArrow(search, schema)
+        return empty_table(queries.sparkSession, _list_schema(queries, carry))
+    if target_count <= block_rows:
+        lists = _search_block(queries, targets, search)
+    elif ranking.cosine:
+        lists = _CellSearch(targets, search).run(queries)
+    else:
+        lists = _search_longest_first(queries, targets, search)
     return lists.where(F.array_size("matches") > 0)
 
 
@@ -88,6 +92,50 @@ def flatten_matches(lists: DataFrame, owner: str, match: str, score: str) -> Dat
     )
 
 
+def _list_schema(queries: DataFrame, carry: Sequence[str]) -> StructType:
+    return StructType([*_LISTS, *queries.select(*carry).schema])
+
+
+def _search_block(queries: DataFrame, targets: DataFrame, search: _Search) -> DataFrame:
+    """A list, perhaps empty, for every query. The caller has counted the targets: they fill at most a block."""
+    ranking, excluded, block_rows, carry = search
+    if excluded is not None:
+        excluded = join_lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "left_semi")
+    visits = spread_over_cores(queries, "id").withColumn("floor", F.lit(_NO_FLOOR))
+    shared = queries.sparkSession.sparkContext.broadcast(targets.toArrow())
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TargetBlock(shared.value, ranking)
+        # Many queries at a time form tighter groups, and those prune more targets.
+        for many in gather(batches, block_rows // _TARGETS_PER_QUERY):
+            yield from many.select(["id", *carry]).add_column(1, "matches", block.search(many)).to_batches()
+
+    return _with_exclusions(visits, excluded, ["id"]).mapInArrow(search_partition, _list_schema(queries, carry))
+
+
+def _search_longest_first(queries: DataFrame, targets: DataFrame, search: _Search) -> DataFrame:
+    """Search one block of the longest targets, and all of them only for the queries that it cannot settle.
+
+    The block also holds the lowest ids, which are the whole answer for a zero query.
+    """
+    rank = targets.select(F.array_size("features")).first()[0]
+    length = F.sqrt(dot_product("features", "features", rank))
+    sampled = min(_SAMPLES_PER_BLOCK, search.block_rows)
+    sample = targets.sample(sampled / search.block_rows, SEED).select("id", length.alias("length"))
+    short = F.lit(sample.orderBy(F.desc("length")).limit(sampled // 2).agg(F.min("length")).first()[0])
+    low_id = F.lit(sample.orderBy("id").limit(sampled // 8).agg(F.max("id")).first()[0])
+    block = targets.where((length > short) | (F.col("id") <= low_id))
+    if not 0 < block.count() <= search.block_rows:
+        return _CellSearch(targets, search).run(queries)
+
+    lists = materialize(_search_block(queries, block, search._replace(carry=("features", *search.carry))))
+    last = F.get("matches", search.ranking.k - 1)
+    out_of_reach = last["score"] > length * short * (1 + rounding_margin(rank))
+    settled = F.when(length == 0, last["id"] <= low_id).otherwise(out_of_reach).eqNullSafe(True)
+    answered, unsettled = lists.where(settled).drop("features"), lists.where(~settled).drop("matches")
+    return answered if unsettled.isEmpty() else answered.union(_CellSearch(targets, search).run(unsettled))
+
+
 def _with_exclusions(visits: DataFrame, excluded: DataFrame | None, keys: list[str]) -> DataFrame:
     """Give each visit its excluded ids. They all lie in the visited block, which bounds their number."""
     if excluded is None:
@@ -111,7 +159,8 @@ class _CellSearch:
     sample and one row per cell are ever collected or broadcast; ``_MAX_DEPTH`` bounds both.
     """
 
-    def __init__(self, targets: DataFrame, ranking: Ranking, excluded: DataFrame | None, block_rows: int):
+    def __init__(self, targets: DataFrame, search: _Search) -> None:
+        ranking, excluded, block_rows, self.carry = search
         self.ranking, self.block_rows = ranking, block_rows
         self.context = targets.sparkSession.sparkContext
         if excluded is None:
@@ -167,10 +216,11 @@ class _CellSearch:
     def run(self, queries: DataFrame) -> DataFrame:
         tree, k = self.tree, self.ranking.k
         home_of = F.arrow_udf(lambda features: pa.array(tree.value.home_of(to_matrix(features))), "int")
-        queries = materialize(queries.withColumns({"floor": F.lit(_NO_FLOOR), "cell": home_of("features")}))
+        homeward = {"floor": F.lit(_NO_FLOOR), "cell": home_of("features")}
+        visits = materialize(queries.select("id", "features").withColumns(homeward))
         # A zero query that cannot fill its list from the lowest ids starts afresh in the real cells.
         usable = (F.col("cell") != LOWEST_IDS_CELL) | (F.array_size("matches") == k)
-        at_home = materialize(self._visit(queries).where(usable))
+        at_home = materialize(self._visit(visits).where(usable))
         floors = at_home.groupBy("id").agg(F.max(F.get("matches", k - 1)["score"]).alias("floor"))
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,9 +230,10 @@ class _CellSearch:
                     rows, cells = tree.value.rivals_of(to_matrix(some["features"]), some["floor"].to_numpy())
                     yield some.take(rows).append_column("cell", pa.array(cells))
 
-        with_floors = queries.select("id", "features").join(floors, "id", "left").fillna({"floor": _NO_FLOOR})
-        elsewhere = self._visit(materialize(with_floors.mapInArrow(route, queries.schema)))
-        return self._merge(at_home.union(elsewhere))
+        with_floors = visits.select("id", "features").join(floors, "id", "left").fillna({"floor": _NO_FLOOR})
+        elsewhere = self._visit(materialize(with_floors.mapInArrow(route, visits.schema)))
+        lists = self._merge(at_home.union(elsewhere))
+        return lists.hint("merge").join(queries.drop("features"), "id") if self.carry else lists
 
     def _visit(self, visits: DataFrame) -> DataFrame:
         """Search each ``(id, features, floor, cell)`` row's cell; gives one list per shard."""
@@ -205,16 +256,19 @@ class _CellSearch:
         task = ["cell", "shard", "lane"]
         visitors = _with_exclusions(visitors, self.excluded, ["id", "cell", "shard"])
         meetings = visitors.groupBy(*task).cogroup(hosts.groupBy(*task))
-        return meetings.applyInArrow(search, StructType([*_LISTS, visits.schema["cell"]]))
+        return meetings.applyInArrow(search, _list_schema(visits, ["cell"]))
 
     def _merge(self, lists: DataFrame) -> DataFrame:
-        score = F.col("entry.score")
-        merit = F.rint(score * COSINE_STEPS) if self.ranking.cosine else score
-        best_first = Window.partitionBy("id").orderBy(merit.desc(), "entry.id")
+        """One list per query out of one per shard that it visited."""
+
+        def keyed(match: Column) -> Column:
+            merit = F.rint(match["score"] * COSINE_STEPS) if self.ranking.cosine else match["score"]
+            return F.struct(-merit, match.alias("match"))
+
+        best = F.slice(F.sort_array(F.transform(F.flatten("lists"), keyed)), 1, self.ranking.k)["match"]
         return (
-            lists.select("id", F.explode("matches").alias("entry"))
-            .withColumn("pos", F.row_number().over(best_first))
-            .where(F.col("pos") <= self.ranking.k)
+            lists.where(F.array_size("matches") > 0)
             .groupBy("id")
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "entry")))["entry"].alias("matches"))
+            .agg(F.collect_list("matches").alias("lists"))
+            .select("id", F.when(F.array_size("lists") == 1, F.col("lists")[0]).otherwise(best).alias("matches"))
         )

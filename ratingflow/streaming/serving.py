@@ -1,7 +1,6 @@
 """Streams that answer requests and keep the model fresh."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingflow.config import DEFAULT_MODEL, REGULARISATION, ModelSettings
 from ratingflow.operators import intake, refit

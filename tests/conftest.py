@@ -71,3 +71,9 @@ def either_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[
         request.getfixturevalue("nothing_is_small")
         with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
             yield request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture
+def has_tastes(either_dir: str, data_dir: str) -> bool:
+    """Whether ``either_dir`` has ratings that can be learned. The awkward ones are drawn at random."""
+    return either_dir == data_dir

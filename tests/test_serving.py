@@ -132,8 +132,9 @@ def test_newcomers_are_answered_as_if_their_folded_in_vectors_were_stored(spark,
     starters = fetch(either_dir, f"SELECT request_id, recipe_id, rating FROM {STARTER_RATINGS}")
     fits = best_vectors(starters, stored_vectors(either_dir, "item_factors"))
     # Every request becomes a user of its own, whose stored vector is the one found by brute force.
+    vectors = [(request, vector.tolist()) for request, (_, vector) in fits.items()]
     inputs = {
-        "user_factors": spark.createDataFrame([(key, fit[1].tolist()) for key, fit in fits.items()], ["id", "features"]),
+        "user_factors": spark.createDataFrame(vectors, ["id", "features"]),
         "requests": tables.REQUESTS.load(spark, either_dir).withColumn("user_id", F.col("request_id")),
         **{table.name: table.load(spark, either_dir) for table in (tables.RECIPE_FACTORS, tables.CATALOG)},
     }
@@ -174,20 +175,21 @@ def test_a_restarted_batch_appends_once_and_answers_from_the_saved_model(spark,
     assert assert_matches_sql(answers.drop("user_kind"), in_floats, used) > 0
 
 
-def test_every_trained_user_gets_a_full_list(spark, data_dir):
-    ratings = fetch(data_dir, f"FROM {ELIGIBLE_RATINGS}")
-    scores = {user: dict(entries) for user, entries in serving.recommend_all_users(spark, data_dir).collect()}
+def test_every_trained_user_gets_a_full_list(spark, either_dir, has_tastes):
+    ratings = fetch(either_dir, f"FROM {ELIGIBLE_RATINGS}")
+    scores = {user: dict(entries) for user, entries in serving.recommend_all_users(spark, either_dir).collect()}
     assert scores.keys() == {row[0] for row in ratings}
     for entries in scores.values():
         assert len(entries) == 20 and list(entries) == sorted(entries, key=lambda recipe: (-entries[recipe], recipe))
-    assert_lists_differ_and_favour_good_recipes({user: tuple(entries) for user, entries in scores.items()}, ratings)
-    errors = [scores[user][recipe] - stars for user, recipe, stars, _ in ratings if recipe in scores[user]]
-    assert np.mean(np.square(errors)) < 1
+    if has_tastes:
+        assert_lists_differ_and_favour_good_recipes({user: tuple(each) for user, each in scores.items()}, ratings)
+        errors = [scores[user][recipe] - stars for user, recipe, stars, _ in ratings if recipe in scores[user]]
+        assert np.mean(np.square(errors)) < 1
 
 
-def test_interest_alone_finds_held_out_reviews(spark, data_dir):
+def test_interest_alone_finds_held_out_reviews(spark, either_dir, has_tastes):
     pairs = fetch(
-        data_dir,
+        either_dir,
         f"SELECT user_id, recipe_id, {PAIR_HASH} % 100 < 80 AS trains FROM {TYPED_EXPORT} WHERE trains IS NOT NULL",
     )
     recipes = {recipe for recipe, n in Counter(row[1] for row in pairs if row[2]).items() if n >= 5}
@@ -195,7 +197,7 @@ def test_interest_alone_finds_held_out_reviews(spark, data_dir):
     for user, recipe, trains in pairs:
         if recipe in recipes:
             (seen if trains else held_out)[user].add(recipe)
-    lists = ranked_lists(serving.recommend_from_implicit_feedback(spark, data_dir).collect(), "user_id", "score")
+    lists = ranked_lists(serving.recommend_from_implicit_feedback(spark, either_dir).collect(), "user_id", "score")
     assert lists.keys() == {user for user in seen if seen[user] != recipes}
     hits = by_chance = 0
     for user, entries in lists.items():
@@ -203,7 +205,8 @@ def test_interest_alone_finds_held_out_reviews(spark, data_dir):
         assert len(set(entries) & candidates) == len(entries) == min(20, len(candidates))
         hits += len(held_out[user] & set(entries))
         by_chance += len(held_out[user]) * len(entries) / len(candidates)
-    assert len(set(lists.values())) > 1 and hits > by_chance
+    if has_tastes:
+        assert len(set(lists.values())) > 1 and hits > by_chance
 
 
 def test_rebuild_lists_good_recipes_for_every_trained_user(spark, data_dir):

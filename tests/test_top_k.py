@@ -23,6 +23,8 @@ def make_vectors(random, count, shape, nonzero):
         vectors[::3] = vectors[0] + 1
     elif shape == "long tail":
         vectors *= random.lognormal(0, 3, (count, 1))
+    elif shape == "extremes":
+        vectors *= 10.0 ** random.choice([-30, -25, 15], (count, 1), p=[0.5, 0.498, 0.002])
     vectors[5::17] = 0
     if nonzero:
         vectors = vectors[vectors.any(axis=1)]
@@ -71,7 +73,7 @@ def search_block(queries, targets, ranking, excluded):
 
 
 @pytest.mark.parametrize("ranking", RANKINGS)
-@pytest.mark.parametrize("shape", ["plain", "signed", "coarse", "copies", "long tail"])
+@pytest.mark.parametrize("shape", ["plain", "signed", "coarse", "copies", "long tail", "extremes"])
 @pytest.mark.parametrize("exclude", [False, True])
 def test_block_search_equals_brute_force(monkeypatch, ranking, shape, exclude):
     monkeypatch.setattr(search, "_SCORES_AT_ONCE", 512)
@@ -124,6 +126,18 @@ def test_distributed_search_equals_brute_force(spark, ranking, shape, exclude, b
     assert ("CoGroups" in physical_plan(lists)) == (block_rows == 64)
 
 
+@pytest.mark.parametrize("k, needs_cells", [(3, False), (30, True)])
+def test_the_longest_targets_settle_short_lists(spark, k, needs_cells):
+    random = np.random.default_rng(5)
+    queries, targets = make_vectors(random, 200, "plain", False), make_vectors(random, 700, "long tail", False)
+    tagged = spark.createDataFrame(as_table(queries).append_column("tag", pa.array(-queries[0])))
+    lists = top_matches(tagged, spark.createDataFrame(as_table(targets)), Ranking(k), block_rows=64, carry=["tag"])
+    table = lists.toArrow()
+    assert as_lists(table) == brute_force(queries, targets, Ranking(k), {})
+    assert (table["tag"].to_numpy() == -table["id"].to_numpy()).all()
+    assert ("CoGroups" in physical_plan(lists)) == needs_cells
+
+
 def test_empty_sides_give_no_lists(spark):
     vectors = spark.createDataFrame([(1, [1.0, 2.0])], "id bigint, features array<float>")
     assert top_matches(vectors, vectors.limit(0), Ranking(3)).count() == 0

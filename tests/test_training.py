@@ -114,29 +114,31 @@ def test_no_ratings_give_no_model_and_no_errors(spark, empty_dir):
     assert tuple(training.evaluate_holdout(spark, empty_dir).first()) == (0, 0, 0, None, None, None, None)
 
 
-def test_model_beats_the_mean_on_held_out_ratings(spark, data_dir):
-    split = fetch(data_dir, training.SPLIT_RATINGS_STABLE_SQL)
+def test_model_beats_the_mean_on_held_out_ratings(spark, either_dir, has_tastes):
+    split = fetch(either_dir, training.SPLIT_RATINGS_STABLE_SQL)
     train, test = ([row[:3] for row in split if row[4] == side] for side in ("train", "test"))
-    results = jobs.evaluate_model(spark, RATINGS.path(data_dir))
+    results = jobs.evaluate_model(spark, RATINGS.path(either_dir))
     report, predictions = results["report"].first(), results["predictions"].collect()
     assert bag(row[:3] for row in predictions) == bag(predictable(train, test))
     assert report[:4] == (len(train), len(test), len(predictions), pytest.approx(baseline_rmse(train, test)))
     errors = [row.prediction - row.rating for row in predictions]
     assert (report.rmse, report.mae) == pytest.approx((rmse(errors), np.abs(errors).mean()))
-    assert report.train_rmse < report.rmse < 0.9 * report.baseline_rmse
+    if has_tastes:
+        assert report.train_rmse < report.rmse < 0.9 * report.baseline_rmse
 
 
-def test_backtest_predicts_only_later_reviews(spark, data_dir):
-    dated = fetch(data_dir, f"FROM {CLEAN_EXPORT} WHERE review_date IS NOT NULL ORDER BY review_date")
+def test_backtest_predicts_only_later_reviews(spark, either_dir, has_tastes):
+    dated = fetch(either_dir, f"FROM {CLEAN_EXPORT} WHERE review_date IS NOT NULL ORDER BY review_date")
     cutoff = dated[-(-4 * len(dated) // 5) - 1][3]
     early, later = [row for row in dated if row[3] <= cutoff], [row for row in dated if row[3] > cutoff]
     reviews = Counter(row[1] for row in early)
     expected = predictable([row for row in early if reviews[row[1]] >= 5], later)
-    results = jobs.backtest_export(spark, RAW_REVIEWS.path(data_dir))
+    results = jobs.backtest_export(spark, RAW_REVIEWS.path(either_dir))
     rows = results["predictions"].collect()
     assert bag((row.user_id, row.recipe_id, row.rating, row.review_date) for row in rows) == bag(expected)
     assert results["report"].first()[:3] == (cutoff, len(later) - len(rows), len(rows))
-    assert 0.25 < np.corrcoef([row.rating for row in rows], [row.prediction for row in rows])[0, 1] < 0.9
+    if has_tastes:
+        assert 0.25 < np.corrcoef([row.rating for row in rows], [row.prediction for row in rows])[0, 1] < 0.9
 
 
 def test_tuning_marks_the_setting_with_the_least_error(spark, tiny_dir):
