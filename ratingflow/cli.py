@@ -14,18 +14,18 @@ from ratingflow.plans import Results, catalog, ingest, intake, serving, training
 from ratingflow.queries.registry import all_queries
 from ratingflow.session import start_session
 from ratingflow.sources.keyed_table import read_table
-from ratingflow.sources.store import Store, publish
+from ratingflow.sources.scratch import write_and_read
+from ratingflow.sources.store import Store
 from ratingflow.streaming import activity, log_feeds
 from ratingflow.streaming import serving as live_serving
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, out: str | None = None) -> Results:
-    """Run one of the ready-made queries on a data folder, and store its result in ``out`` if given."""
+def run_query(spark: SparkSession, name: str, data_dir: str) -> Results:
+    """Run one of the ready-made queries on a data folder."""
     queries = all_queries()
     if name not in queries:
         raise ValueError(f"There is no query {name!r}. Choose from: {', '.join(sorted(queries))}")
-    result = queries[name](spark, data_dir)
-    return {name: publish(result, out, name) if out else result}
+    return {name: queries[name](spark, data_dir)}
 
 
 def show_tables(spark: SparkSession, folder: str) -> Results:
@@ -108,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _job_parameters(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--show", type=int, default=40, help="rows to print of each result (default: 40)")
+        command.add_argument("--save-to", metavar="DIR", help="also write each result to a new DIR/<name>.parquet")
     return parser
 
 
@@ -127,7 +128,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["settings"] = ModelSettings(**{f.name: options[f.name] for f in dataclasses.fields(ModelSettings)})
     arguments = {parameter.name: options[parameter.name] for parameter in _job_parameters(job)}
     results = job(start_session(f"ratingflow {job.__name__}"), **arguments)
-    if options["show"] > 0:
-        for name, rows in results.items():
+    for name, rows in results.items():
+        if options["save_to"]:
+            rows = write_and_read(rows.sparkSession, rows, f"{options['save_to']}/{name}.parquet")
+        if options["show"] > 0:
             print(name)
             _in_reading_order(rows).show(options["show"], truncate=80)

@@ -18,7 +18,7 @@ def clean_export(spark: SparkSession, export: str, log: str, by_line: bool = Fal
     but tears apart the reviews that hold line breaks.
     """
     raw = RAW_REVIEWS.read(spark, export, multiline=not by_line)
-    rating_log = RatingLog(spark, log)
+    rating_log = RatingLog(spark, log, create=True)
     rating_log.overwrite(cleaning.clean_ratings(raw))
     return {
         "raw_preview": cleaning.preview(raw, 40),
@@ -29,7 +29,7 @@ def clean_export(spark: SparkSession, export: str, log: str, by_line: bool = Fal
 
 def clean_deliveries_by_line(spark: SparkSession, folder: str, log: str) -> Results:
     """Replace the rating log with the ratings on the physical lines of a folder of delivered CSV files."""
-    rating_log = RatingLog(spark, log)
+    rating_log = RatingLog(spark, log, create=True)
     rating_log.overwrite(cleaning.clean_ratings(deliveries.reviews_by_line(read_deliveries(spark, folder))))
     return {"log_preview": cleaning.preview(rating_log.read(), 20)}
 

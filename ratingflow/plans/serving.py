@@ -121,7 +121,7 @@ def rebuild(
     The profile, the model and the lists are saved in ``out``. Each stage notes ``run_id`` together
     with its output, and a second run with the same id skips the stages that are finished.
     """
-    rating_log = RatingLog(spark, log)
+    rating_log = RatingLog(spark, log, create=True)
     if rating_log.store.mark("cleaned") != run_id:
         rating_log.overwrite(cleaning.clean_ratings(RAW_REVIEWS.read(spark, export)), {"cleaned": run_id})
 

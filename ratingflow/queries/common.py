@@ -11,7 +11,7 @@ from ratingflow.sources.tables import RATINGS, REQUESTS
 def working_log(spark: SparkSession, data_dir: str) -> str:
     """The path of a fresh copy of the data folder's rating log, for a job to change."""
     path = new_path(spark, "log")
-    RatingLog(spark, path).overwrite(RATINGS.load(spark, data_dir))
+    RatingLog(spark, path, create=True).overwrite(RATINGS.load(spark, data_dir))
     return path
 
 

@@ -25,8 +25,9 @@ def ratings_from_rows(spark: SparkSession, rows: Iterable[tuple[int, int, float]
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Scan a rating log with all its appends, or a plain Parquet file or folder of ratings."""
-    log = RatingLog(spark, path)
-    return log.read() if log.store.version else spark.read.schema(RATINGS.schema).parquet(path)
+    if Store(spark, path).version:
+        return RatingLog(spark, path).read()
+    return spark.read.schema(RATINGS.schema).parquet(path)
 
 
 class RatingLog:
@@ -37,9 +38,12 @@ class RatingLog:
     A plain folder of Parquet files can be opened as a log; its rows count as imported.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, create: bool = False) -> None:
+        """Open the log at ``path``. Only with ``create`` may it be missing, so a typo starts no new one."""
         self.store = Store(spark, path)
         self.store.adopt_loose_files(_IMPORTED, RATINGS.schema)
+        if not (create or self.store.tables):
+            raise FileNotFoundError(f"{path} is not a folder that holds a rating log")
 
     def appended(self) -> DataFrame:
         """The appended ratings, each after its ``source`` and ``source_id``."""

@@ -19,7 +19,7 @@ def stream_deliveries(
     """Clean CSV files as they are delivered and append their ratings to the log, each file once."""
 
     def append(ratings: DataFrame, _: Store, marks: Marks) -> None:
-        RatingLog(spark, log).append(ratings, "delivery", marks)
+        RatingLog(spark, log, create=True).append(ratings, "delivery", marks)
 
     ratings = clean_ratings(whole_reviews(watch_deliveries(spark, folder, files_per_batch)))
     run_stream(ratings, "deliveries", log, append, every)

@@ -28,8 +28,9 @@ def test_clean_train_and_serve(spark, run, tiny_dir, tmp_path):
     assert "https://" in run("show-tables", folder=out)
 
 
-def test_queries_run_by_name(run, tiny_dir):
-    assert "out_of_range" in run("run-query", name="rating_distribution", data_dir=tiny_dir)
+def test_queries_run_by_name(spark, run, tiny_dir, tmp_path):
+    assert "out_of_range" in run("run-query", name="rating_distribution", data_dir=tiny_dir, save_to=tmp_path)
+    assert spark.read.parquet(f"{tmp_path}/rating_distribution.parquet").count() == 8
     with pytest.raises(ValueError, match="rating_distribution"):
         run("run-query", name="nonsense", data_dir=tiny_dir)
 

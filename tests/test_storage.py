@@ -73,7 +73,7 @@ def test_a_stopped_cleaning_leaves_the_old_log_whole(spark, awkward_dir, job):
 
 
 def test_overwriting_drops_appends_but_replacing_the_import_keeps_them(spark, tmp_path):
-    log = RatingLog(spark, str(tmp_path))
+    log = RatingLog(spark, str(tmp_path), create=True)
     log.append(spark.createDataFrame([(1, 1, 1.0)], "user_id int, recipe_id int, rating double"))
     log.replace_import(ratings_from_rows(spark, [(2, 2, 2)]))
     assert bag(log.read_with_source()) == bag([(1, 1, 1.0, "review"), (2, 2, 2.0, "import")])
@@ -108,8 +108,13 @@ def test_single_reviews_are_appended_to_a_plain_parquet_folder(spark, tmp_path):
     assert ingest.profile_log(spark, log)["profile"].first().review_count == 4
 
 
+def test_a_mistyped_path_starts_no_new_log(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="rating log"):
+        intake.add_review(spark, str(tmp_path / "lgo"), 1, 2, 3)
+
+
 def test_compaction_keeps_every_row_in_fewer_files(spark, awkward_dir, tmp_path):
-    log = RatingLog(spark, str(tmp_path))
+    log = RatingLog(spark, str(tmp_path), create=True)
     log.overwrite(RATINGS.load(spark, awkward_dir).repartition(20))
     with stop_at_commit(1), pytest.raises(Stop):
         compaction.compact(log.store)
@@ -144,7 +149,7 @@ def test_compaction_leaves_large_files_alone_and_lists_what_it_retired(spark, da
 
 
 def test_compaction_is_abandoned_if_the_rows_differ(spark, tmp_path):
-    log = RatingLog(spark, str(tmp_path))
+    log = RatingLog(spark, str(tmp_path), create=True)
     log.overwrite(ratings_from_rows(spark, [(user, 1, 1) for user in range(9)]).repartition(3))
     with mock.patch.object(compaction, "_checksum", side_effect=[1, 2]), pytest.raises(RuntimeError):
         compaction.compact(log.store)

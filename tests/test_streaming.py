@@ -16,7 +16,7 @@ from ratingflow.streaming import activity, log_feeds, serving
 from ratingflow.streaming.runner import run_stream, watch
 from tests.awkward_tables import HEADER, write_table
 from tests.brute_force import fetch
-from tests.support import assert_matches_sql, bag, stop_at_commit
+from tests.support import assert_matches_sql, bag, session_settings, stop_at_commit
 
 
 @pytest.fixture
@@ -40,7 +40,8 @@ def rough_run(spark, awkward_dir, tmp_path):
             start()
         return start()
 
-    return run
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield run
 
 
 @pytest.fixture
