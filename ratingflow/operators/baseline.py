@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 
 from ratingflow.config import REGULARISATION
 from ratingflow.operators.selection import stored_for_passes
-from ratingflow.operators.skew import fits_broadcast, hot_keys, join_lookup
+from ratingflow.operators.skew import RepeatedJoins, fits_broadcast
 from ratingflow.sources.scratch import LoopState
 
 BIAS_ITERATIONS = 10
 
-# Iterations in one plan share their shuffles of the ratings, but lengthen the lineage.
-_ITERATIONS_PER_PLAN = 5
-
 
 def fit_biases(ratings: DataFrame, iterations: int = BIAS_ITERATIONS, reg: float = REGULARISATION) -> DataFrame:
     """``(side, id, rating_count, global_mean, bias)`` for the users and recipes of usable ratings.
@@ -22,25 +19,19 @@ def fit_biases(ratings: DataFrame, iterations: int = BIAS_ITERATIONS, reg: float
     """
     ratings = stored_for_passes(ratings)
     mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
-    hot = {key: hot_keys(ratings, key) for key in ("user_id", "recipe_id")}
     figures = [
         F.count("*").alias("rating_count"),
         (F.avg(F.col("rating") - mean - F.col("bias")) / (1 + reg)).alias("bias"),
     ]
-
-    def update(key: str, partners: DataFrame, partner_key: str) -> DataFrame:
-        biased = join_lookup(ratings, partners.select(partner_key, "bias"), partner_key, hot=hot[partner_key])
-        biases = biased.groupBy(key).agg(*figures)
-        # There are no more ids than ratings, which the optimizer loses sight of after a join.
-        return F.broadcast(biases) if fits_broadcast(ratings) else biases
-
-    state = LoopState(ratings.sparkSession)
-    recipes = ratings.withColumn("bias", F.lit(0.0)).groupBy("recipe_id").agg(*figures)
-    for iteration in range(2, iterations + 1):
-        recipes = update("recipe_id", update("user_id", recipes, "recipe_id"), "user_id")
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            recipes = state.save(recipes)
-    users = update("user_id", recipes, "recipe_id")
+    user_state, recipe_state = LoopState(ratings.sparkSession), LoopState(ratings.sparkSession)
+    with RepeatedJoins(ratings) as rated:
+        users = None
+        for _ in range(iterations):
+            with_user_bias = ratings.withColumn("bias", F.lit(0.0)) if users is None else rated.join(users, "user_id")
+            recipes = recipe_state.save(with_user_bias.groupBy("recipe_id").agg(*figures))
+            users = rated.join(recipes, "recipe_id").groupBy("user_id").agg(*figures)
+            # There are no more users than ratings, so few ratings need no write to prove the users few.
+            users = F.broadcast(users) if fits_broadcast(ratings) else user_state.save(users)
     both = users.select(F.lit("user"), "*").union(recipes.select(F.lit("recipe"), "*"))
     return both.toDF("side", "id", "rating_count", "bias").select(
         "side", "id", "rating_count", mean.alias("global_mean"), "bias"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.config import LIKED_RATING, MIN_REVIEWS, NEIGHBOUR_COUNT
 from ratingflow.operators.selection import keep_popular
-from ratingflow.operators.skew import hot_keys, join_lookup, spread_over_cores
+from ratingflow.operators.skew import join_lookup, spread_over_cores
 from ratingflow.sources.scratch import materialize
 
 MIN_SHARED_FANS = 2
@@ -43,8 +43,8 @@ def also_liked(
     counts = pairs.groupBy("recipe_id", "other_id").agg(F.sum("shared_fans").alias("shared_fans"))
     counts = counts.where(F.col("shared_fans") + len(prolific) >= MIN_SHARED_FANS)
 
-    hot = hot_keys(likes, "recipe_id")
-    sized = join_lookup(join_lookup(counts, recipes, "recipe_id", hot=hot), _as_other(recipes), "other_id", hot=hot)
+    sized = join_lookup(counts, recipes, "recipe_id", like=likes)
+    sized = join_lookup(sized, _as_other(recipes), "other_id", like=likes.withColumnRenamed("recipe_id", "other_id"))
     shared = F.col("shared_fans")
     both_ways = F.array(
         F.struct("recipe_id", "other_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.config import MIN_REVIEWS, SIDE_KEYS
-from ratingflow.operators.skew import HotKeys, hot_keys, join_lookup
+from ratingflow.operators.skew import RepeatedJoins, join_lookup
 from ratingflow.sources.scratch import LoopState, materialize
 
 # Keeping one hash for a few passes lets a hub's winning name reach all its neighbours.
@@ -19,12 +19,9 @@ def dense_core(ratings: DataFrame, min_ratings: int = MIN_REVIEWS) -> DataFrame:
     The ratings are never rewritten. A table holds the rows left to each user and recipe, and in every
     pass those below the minimum leave it and take their rows away from their partners.
     """
-    hot = {key: hot_keys(ratings, key) for key in SIDE_KEYS.values()}
 
-    def rated_by(rows: DataFrame, members: DataFrame, side: str) -> DataFrame:
-        key = SIDE_KEYS[side]
-        ids = members.where(F.col("side") == side).select(F.col("id").alias(key))
-        return join_lookup(rows, ids, key, "left_semi", hot[key])
+    def ids(members: DataFrame, side: str) -> DataFrame:
+        return members.where(F.col("side") == side).select(F.col("id").alias(SIDE_KEYS[side]))
 
     def tally(rows: DataFrame, side: str, each: int) -> DataFrame:
         return rows.select(F.lit(side), SIDE_KEYS[side], F.lit(each).cast("bigint")).toDF("side", "id", "rows")
@@ -36,11 +33,15 @@ def dense_core(ratings: DataFrame, min_ratings: int = MIN_REVIEWS) -> DataFrame:
     state = LoopState(ratings.sparkSession)
     members = state.save(add_up(tally(ratings, "user", 1).union(tally(ratings, "recipe", 1))))
     stays = F.col("rows") >= min_ratings
-    while not (leaving := members.where(~stays)).isEmpty():
-        recipe_losses = tally(rated_by(ratings, leaving, "user"), "recipe", -1)
-        user_losses = tally(rated_by(ratings, leaving, "recipe"), "user", -1)
-        members = state.save(add_up(members.where(stays).union(recipe_losses).union(user_losses)))
-    return rated_by(rated_by(ratings, members, "recipe"), members, "user").select(*ratings.columns)
+    with RepeatedJoins(ratings) as rated:
+        while not (leaving := members.where(~stays)).isEmpty():
+            recipe_losses = tally(rated.join(ids(leaving, "user"), "user_id", "left_semi"), "recipe", -1)
+            user_losses = tally(rated.join(ids(leaving, "recipe"), "recipe_id", "left_semi"), "user", -1)
+            members = state.save(add_up(members.where(stays).union(recipe_losses).union(user_losses)))
+    core = ratings
+    for side, key in SIDE_KEYS.items():
+        core = join_lookup(core, ids(members, side), key, "left_semi", like=ratings)
+    return core.select(*ratings.columns)
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
@@ -80,9 +81,7 @@ def _island_labels(links: DataFrame) -> DataFrame:
         )
         lowest = F.min_by("choice", F.xxhash64(F.lit(step // _PASSES_PER_HASH), "choice"))
         merges.append(materialize(choices.groupBy("node").agg(lowest.alias("label"))))
-        hot = {end: hot_keys(links, end) for end in ("node", "other")}
-        for end in hot:
-            links = _renamed(links, end, merges[-1], hot[end])
+        links = _renamed(_renamed(links, "node", merges[-1]), "other", merges[-1], like=links)
 
     labels = merges.pop() if merges else links.toDF("node", "label")
     for merge in reversed(merges):
@@ -90,8 +89,8 @@ def _island_labels(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, labels: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("new_name"))
-    joined = join_lookup(rows, lookup, column, "left", hot)
+    joined = join_lookup(rows, lookup, column, "left", like)
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

@@ -22,7 +22,7 @@ def _with_taste(requests: DataFrame) -> DataFrame:
 def _taste_vectors(requests: DataFrame, onboarding: DataFrame, model: FactorModel, reg: float) -> DataFrame:
     tastes = requests.select("taste", F.sort_array(F.array_distinct("cuisines")).alias("cuisines")).distinct()
     starters = match_cuisines(tastes, onboarding)
-    return fold_in(starters, ["taste"], model.recipes, "recipe_id", ModelSettings(model.rank, reg=reg))
+    return fold_in(starters, "taste", model.recipes, "recipe_id", ModelSettings(model.rank, reg=reg))
 
 
 def fold_in_newcomers(

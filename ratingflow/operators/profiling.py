@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratingflow.config import HIGHEST_RATING, LIST_LENGTH, LOWEST_RATING, MIN_REVIEWS, SIDE_KEYS
 from ratingflow.functions.ratings import is_finite, total
 from ratingflow.operators.selection import reviews_per_recipe, usable_ratings
-from ratingflow.operators.skew import hot_keys, join_lookup
+from ratingflow.operators.skew import join_lookup
 
 SWEEP_THRESHOLDS = (1, 2, 3, 5, 10, 20, 50, 100)
 
@@ -153,7 +153,7 @@ def repeated_pairs(log: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     by_repeats = (F.count("*") >= min_reviews) & (F.count_distinct("user_id") < min_reviews)
     inflated = ratings.groupBy("recipe_id").agg(by_repeats.alias("popular_by_repeats")).where("popular_by_repeats")
     return (
-        join_lookup(pairs.where(F.col("row_count") > 1), inflated, "recipe_id", "left", hot_keys(ratings, "recipe_id"))
+        join_lookup(pairs.where(F.col("row_count") > 1), inflated, "recipe_id", "left", like=ratings)
         .fillna({"popular_by_repeats": False})
         .select(*pairs.columns, "popular_by_repeats")
     )

@@ -5,82 +5,86 @@ Spark adds those up on the map side, so an id with a billion ratings is no harde
 sums from different batches can simply be added. Only the small solves run in NumPy.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from ratingflow.config import DEFAULT_MODEL, ModelSettings
+from ratingflow.config import ModelSettings
 from ratingflow.kernels.arrays import to_lists, to_matrix
 from ratingflow.kernels.least_squares import solve_packed
-from ratingflow.operators.skew import HotKeys, hot_keys, join_lookup
+from ratingflow.operators.skew import RepeatedJoins, join_lookup
 
 
-def _product_terms(rank: int) -> dict[str, str]:
-    return {f"g{i}_{j}": f"double(features[{i}]) * features[{j}]" for i in range(rank) for j in range(i, rank)}
+def _product_terms(rank: int) -> list[str]:
+    return [f"double(features[{i}]) * features[{j}]" for i in range(rank) for j in range(i, rank)]
 
 
-def _equation_terms(settings: ModelSettings) -> dict[str, str]:
+def _equation_terms(settings: ModelSettings) -> list[str]:
     """What one rating adds to each sum, as SQL over ``rating`` and its partner's ``features``."""
     products, target = _product_terms(settings.rank), "double(rating)"
     if settings.implicit:
         trust = f"double({settings.alpha!r}) * abs(rating)"
-        products = {name: f"{trust} * {term}" for name, term in products.items()}
+        products = [f"{trust} * {term}" for term in products]
         target = f"if(rating > 0, 1 + {trust}, 0)"
-    return products | {f"b{i}": f"{target} * features[{i}]" for i in range(settings.rank)}
+    return products + [f"{target} * features[{i}]" for i in range(settings.rank)]
+
+
+def _array_of_sums(terms: Iterable[str]) -> str:
+    return "array(" + ", ".join(f"sum({term})" for term in terms) + ")"
 
 
-def normal_equations(rated: DataFrame, keys: list[str], settings: ModelSettings = DEFAULT_MODEL) -> DataFrame:
-    """Per key, the ``rating_count`` and sums of rows that carry a ``rating`` and partner ``features``."""
-    sums = [F.expr(f"sum({term}) AS {name}") for name, term in _equation_terms(settings).items()]
-    return rated.groupBy(*keys).agg(F.count("*").alias("rating_count"), *sums)
+def _keyed_by(vectors: DataFrame, key: str) -> DataFrame:
+    return vectors.select(F.col("id").alias(key), "features")
+
+
+def with_partner_vectors(ratings: DataFrame, vectors: DataFrame, partner_key: str) -> DataFrame:
+    """The ratings whose ``partner_key`` has a vector, each with that vector as ``features``."""
+    return join_lookup(ratings, _keyed_by(vectors, partner_key), partner_key)
 
 
-def equation_columns(settings: ModelSettings = DEFAULT_MODEL) -> list[str]:
-    """The columns of ``normal_equations`` after its keys. Adding them up merges two sets of ratings."""
-    return ["rating_count", *_equation_terms(settings)]
+def normal_equations(rated: DataFrame, key: str, settings: ModelSettings) -> DataFrame:
+    """``(key, rating_count, sums)`` of rows that carry a ``rating`` and their partner's ``features``."""
+    sums = F.expr(_array_of_sums(_equation_terms(settings)))
+    return rated.groupBy(key).agg(F.count("*").alias("rating_count"), sums.alias("sums"))
 
 
-def solve_equations(
-    equations: DataFrame, settings: ModelSettings = DEFAULT_MODEL, shared_sums: np.ndarray | float = 0.0
-) -> DataFrame:
-    """Replace each row's sums by the ``features`` that minimise its regularised squared error."""
+def equation_totals(settings: ModelSettings) -> dict[str, str]:
+    """For each column of ``normal_equations``, the SQL aggregate that merges several sets of ratings."""
+    places = range(len(_equation_terms(settings)))
+    return {"rating_count": "sum(rating_count)", "sums": _array_of_sums(f"sums[{i}]" for i in places)}
+
+
+def solve_equations(equations: DataFrame, settings: ModelSettings, shared_sums: np.ndarray | float = 0.0) -> DataFrame:
+    """Replace each row's ``sums`` by the ``features`` that minimise its regularised squared error."""
     rank, reg, nonnegative = settings.rank, settings.reg, settings.nonnegative
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(ArrayType(DoubleType()))
     def solve(counts: pa.Array, sums: pa.Array) -> pa.Array:
         return to_lists(solve_packed(to_matrix(sums) + shared_sums, reg * counts.to_numpy(), rank, nonnegative))
 
-    names = list(_equation_terms(settings))
-    sums = F.expr(f"array({', '.join(names)})")
-    return equations.withColumn("features", solve("rating_count", sums)).drop(*names)
-
-
-def with_partner_vectors(
-    ratings: DataFrame, vectors: DataFrame, partner_key: str, hot: HotKeys | None = None
-) -> DataFrame:
-    """The ratings whose ``partner_key`` has a vector, each with that vector as ``features``."""
-    return join_lookup(ratings, vectors.select(F.col("id").alias(partner_key), "features"), partner_key, hot=hot)
+    return equations.withColumn("features", solve("rating_count", "sums")).drop("sums")
 
 
-def fold_in(
-    ratings: DataFrame, keys: list[str], vectors: DataFrame, partner_key: str, settings: ModelSettings
-) -> DataFrame:
-    """``(*keys, rating_count, features)``: each key's best vector against its partners' fixed ones."""
+def fold_in(ratings: DataFrame, key: str, vectors: DataFrame, partner_key: str, settings: ModelSettings) -> DataFrame:
+    """``(key, rating_count, features)``: each key's best vector against its partners' fixed ones."""
     rated = with_partner_vectors(ratings, vectors, partner_key)
-    return solve_equations(normal_equations(rated, keys, settings), settings)
+    return solve_equations(normal_equations(rated, key, settings), settings)
 
 
-class Alternation:
+class Alternation(RepeatedJoins):
     """The two half-steps of alternating least squares over one stored table of usable ratings."""
 
-    def __init__(self, ratings: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> None:
-        self.ratings, self.settings = ratings, settings
-        self._hot = {key: hot_keys(ratings, key) for key in ("user_id", "recipe_id")}
+    def __init__(self, ratings: DataFrame, settings: ModelSettings) -> None:
+        super().__init__(ratings)
+        self.settings = settings
 
     def starting_users(self, known: DataFrame | None, default: Column) -> DataFrame:
         """A vector for every user with ratings: their ``known`` one, or else ``default``."""
-        users = self.ratings.select(F.col("user_id").alias("id")).distinct()
+        users = self.facts.select(F.col("user_id").alias("id")).distinct()
         if known is None:
             return users.withColumn("features", default)
         return users.join(known, "id", "left").withColumn("features", F.coalesce("features", default))
@@ -95,8 +99,7 @@ class Alternation:
         shared_sums = 0.0
         if self.settings.implicit:
             # Every partner, rated or not, counts once as lack of interest.
-            products = vectors.selectExpr(*[f"sum({t})" for t in _product_terms(self.settings.rank).values()])
-            shared_sums = np.append(products.first(), np.zeros(self.settings.rank))
-        rated = with_partner_vectors(self.ratings, vectors, partner_key, self._hot[partner_key])
-        solved = solve_equations(normal_equations(rated, [key], self.settings), self.settings, shared_sums)
-        return solved.select(F.col(key).alias("id"), "features")
+            (products,) = vectors.selectExpr(_array_of_sums(_product_terms(self.settings.rank))).first()
+            shared_sums = np.append(products, np.zeros(self.settings.rank))
+        equations = normal_equations(self.join(_keyed_by(vectors, partner_key), partner_key), key, self.settings)
+        return solve_equations(equations, self.settings, shared_sums).select(F.col(key).alias("id"), "features")

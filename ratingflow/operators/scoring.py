@@ -7,7 +7,7 @@ from ratingflow.config import LIKED_RATING, LIST_LENGTH, NEIGHBOUR_COUNT
 from ratingflow.functions.ratings import dot_product
 from ratingflow.kernels.search import COSINE_STEPS, Ranking
 from ratingflow.model import FactorModel
-from ratingflow.operators.skew import hot_keys, join_lookup
+from ratingflow.operators.skew import join_lookup
 from ratingflow.operators.top_k import flatten_matches, top_matches
 from ratingflow.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def predict(pairs: DataFrame, model: FactorModel, keep_unknown: bool = False) ->
     joined = pairs
     for key, vectors in (("user_id", model.users), ("recipe_id", model.recipes)):
         lookup = vectors.select(F.col("id").alias(key), F.col("features").alias(f"{key}_vector"))
-        joined = join_lookup(joined, lookup, key, "left" if keep_unknown else "inner", hot_keys(pairs, key))
+        joined = join_lookup(joined, lookup, key, "left" if keep_unknown else "inner", like=pairs)
     prediction = dot_product("user_id_vector", "recipe_id_vector", model.rank)
     return joined.select(*pairs.columns, prediction.alias("prediction"))
 
@@ -91,7 +91,7 @@ def explain_suggestions(suggestions: DataFrame, ratings: DataFrame, model: Facto
     cosine = dot_product("features", "liked_features", model.rank) / (F.col("length") * F.col("liked_length"))
     closest = F.min(F.struct(-F.rint(cosine * COSINE_STEPS), "because_of", cosine.alias("similarity")))
     best = (
-        join_lookup(reasons, suggested.dropna(subset=["length"]), "user_id", hot=hot_keys(likes, "user_id"))
+        join_lookup(reasons, suggested.dropna(subset=["length"]), "user_id", like=likes)
         .groupBy("user_id", "recipe_id")
         .agg(closest.alias("best"))
     )

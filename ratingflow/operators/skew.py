@@ -7,7 +7,9 @@ here are aggregates by the join key and so never qualify. Hot keys are salted in
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +56,7 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(_MAX_HOT_KEYS + 1)
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    loads = {row[key]: 2 * partitions * row["rows"] / heaviest[0]["rows"] for row in heaviest[1:]}
+    loads = {row[key]: 2 * _shuffle_partitions(rows) * row["rows"] / heaviest[0]["rows"] for row in heaviest[1:]}
     return {value: 2 ** math.ceil(math.log2(load)) for value, load in loads.items() if load > 1}
 
 
@@ -64,26 +65,63 @@ def join_lookup(
     lookup: DataFrame,
     key: str,
     how: str = "inner",
-    hot: HotKeys | None = None,
+    like: DataFrame | None = None,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join whose left side may be skewed on ``key``.
 
     A lookup within the session's broadcast limit is broadcast. Otherwise the rows of each hot key
     are spread over several tasks, and only the lookup rows of those keys are copied to each of them.
-    Pass ``hot`` when ``facts`` is costly to sample or is joined more than once.
+    If ``facts`` is costly to compute, hot keys are looked for in the cheaper table that it is ``like``.
     """
     keys = [key, *also_on]
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    hot = hot_keys(facts, key) if hot is None else hot
+    hot = hot_keys(facts if like is None else like, key)
     if not hot:
         return facts.join(lookup, keys, how)
-    slices = _slice_count(F.col(key), hot)
+    return _salted(facts, key, hot).join(_copied(lookup, key, hot), [*keys, "_slice"], how).drop("_slice")
+
+
+class RepeatedJoins(AbstractContextManager):
+    """``join_lookup`` for a loop that joins the same stored facts again and again.
+
+    The first time that a lookup is too large to broadcast, the facts are salted, partitioned and sorted
+    by its key and cached on disk. From then on only lookups are shuffled. A lost cache block is rebuilt
+    from the facts, and leaving the ``with`` block frees the cache.
+    """
+
+    def __init__(self, facts: DataFrame) -> None:
+        self.facts = facts
+        self._layouts: dict[str, tuple[DataFrame, HotKeys]] = {}
+
+    def join(self, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        if fits_broadcast(lookup) or fits_broadcast(self.facts):
+            return join_lookup(self.facts, lookup, key, how)
+        if key not in self._layouts:
+            hot = hot_keys(self.facts, key)
+            laid_out = _salted(self.facts, key, hot).repartition(_shuffle_partitions(self.facts), key, "_slice")
+            self._layouts[key] = laid_out.sortWithinPartitions(key, "_slice").persist(StorageLevel.DISK_ONLY), hot
+        layout, hot = self._layouts[key]
+        return layout.join(_copied(lookup, key, hot), [key, "_slice"], how).drop("_slice")
+
+    def __exit__(self, *error: object) -> None:
+        while self._layouts:
+            _, (layout, _) = self._layouts.popitem()
+            layout.unpersist()
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted(facts: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     # The input partition makes a salt that also parts identical rows and is the same on a retry.
-    salted = facts.withColumn("_slice", F.spark_partition_id() % slices)
-    copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copied, [*keys, "_slice"], how).drop("_slice")
+    return facts.withColumn("_slice", F.spark_partition_id() % _slice_count(F.col(key), hot))
+
+
+def _copied(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    return lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), _slice_count(F.col(key), hot) - 1)))
 
 
 def _slice_count(key: Column, hot: HotKeys) -> Column:

@@ -59,10 +59,10 @@ def stream_user_vectors(
     stored = load_model(spark, model)
     settings = ModelSettings(rank=start.mark("rank", stored.rank), reg=reg)
     recipes = start.read(RECIPE_FACTORS.name) if "equations" in start.tables else stored.recipes
-    sums = KeyedTable("equations", ["user_id"], {name: f"sum({name})" for name in refit.equation_columns(settings)})
+    sums = KeyedTable("equations", ["user_id"], refit.equation_totals(settings))
 
     def equations_of(ratings: DataFrame) -> DataFrame:
-        return refit.normal_equations(refit.with_partner_vectors(ratings, recipes, "recipe_id"), ["user_id"], settings)
+        return refit.normal_equations(refit.with_partner_vectors(ratings, recipes, "recipe_id"), "user_id", settings)
 
     if sums.name not in start.tables:
         history = equations_of(usable_ratings(read_ratings(spark, log)))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.operators import profiling, selection
-from ratingflow.operators.skew import hot_keys, join_lookup
+from ratingflow.operators.skew import RepeatedJoins, hot_keys, join_lookup
 from ratingflow.queries.serving import serve_popular_fallback
 from ratingflow.sources.tables import RATINGS
 from tests.support import bag, physical_plan, session_settings
@@ -42,6 +42,17 @@ def test_identical_rows_of_a_hot_recipe_are_spread_over_tasks(spark, skewed_log,
     assert len(tasks) >= 4 and max(tasks) < sum(tasks) / 2
 
 
+def test_a_loop_shuffles_its_facts_only_once(spark, skewed_log, nothing_is_small):
+    lookup = spark.createDataFrame([(1, "a"), (4, "c")], "recipe_id bigint, label string")
+    with RepeatedJoins(skewed_log) as joins:
+        for _ in range(2):
+            joined = joins.join(lookup, "recipe_id")
+            assert bag(joined) == bag(skewed_log.join(lookup, "recipe_id"))
+        above_the_cache, cache, _ = physical_plan(joined).partition("InMemoryTableScan")
+        assert cache and "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+    assert "InMemoryTableScan" not in physical_plan(joined.select("label"))
+
+
 def test_per_group_rankings_are_trimmed_before_their_shuffle(spark, data_dir):
     assert "20, Partial" in physical_plan(serve_popular_fallback(spark, data_dir))
 
