@@ -40,5 +40,6 @@ def fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's value: outer quotes removed, doubled quotes halved, and null if nothing is left."""
-    inner = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    quoted, stray = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    value = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), stray)
+    return F.when(field.isin("", '"', '""'), None).when(field.startswith('"'), value).otherwise(field)

@@ -14,7 +14,7 @@ from ratingflow.functions.preferences import label_class, preference_classes, su
 from ratingflow.kernels.search import Ranking
 from ratingflow.model import FactorModel
 from ratingflow.operators.catalog import DETAIL_COLUMNS
-from ratingflow.operators.skew import fits_broadcast, join_lookup
+from ratingflow.operators.skew import fits_broadcast, join_lookup, spread_over_cores
 from ratingflow.operators.top_k import flatten_matches, top_matches
 from ratingflow.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def _candidates(requests: DataFrame, model: FactorModel, key: str, single_precis
     """``(key, pos, recipe_id, rating)``: for each vector that is asked for, as many recipes as are needed."""
     ranking = Ranking(max(CANDIDATES_BY_KIND.values()), single_precision=single_precision)
     needs = requests.groupBy(F.col(key).alias("id")).agg(F.max("k").alias("k"))
-    lists = top_matches(model.users.join(needs, "id"), model.recipes, ranking, carry=["k"])
+    lists = top_matches(spread_over_cores(model.users, "id").join(needs, "id"), model.recipes, ranking, carry=["k"])
     needed = lists.withColumn("matches", F.slice("matches", 1, F.col("k")))
     candidates = flatten_matches(needed, key, "recipe_id", "rating")
     return candidates.withColumn("rating", F.col("rating").cast("float" if single_precision else "double"))

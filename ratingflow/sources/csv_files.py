@@ -32,6 +32,7 @@ def read_csv(
 
     With ``multiline``, quoted line breaks stay inside their record, and each file is read by one
     task. Without it, every line is a record and a large file is split between many tasks.
+    Spark's parser drops a NUL character that stands next to a quote or a line break.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
     if schema is None:

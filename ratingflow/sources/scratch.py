@@ -6,12 +6,16 @@ to choose joins by. Everything here lies in one folder that goes when the applic
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.sources.files import OwnFolder
 
 _application_folders: dict[str, str] = {}
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -33,7 +37,18 @@ def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
         root = OwnFolder(spark, checkpoint_folder(spark), "ratingflow")
         root.remove_at_exit()
         _application_folders.setdefault(application, root.uri)
-    return OwnFolder(spark, _application_folders[application], label)
+    folder = OwnFolder(spark, _application_folders[application], label)
+    if cleanup := _scope.get():
+        cleanup.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what this thread puts in scratch space at the end of the block, not of the application."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def new_path(spark: SparkSession, label: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.timeline import time_slices
-from ratingflow.sources.scratch import LoopState
+from ratingflow.sources.scratch import LoopState, scratch_scope
 from ratingflow.sources.store import ConcurrentChange, Marks, Store, empty_table
 from ratingflow.sources.tables import Table
 
@@ -56,7 +56,8 @@ def run_stream(stream: DataFrame, name: str, out: str, handle: BatchHandler, eve
             store = Store(spark, out)
             try:
                 if number > store.mark(name, -1):
-                    handle(rows, store, {name: number})
+                    with scratch_scope():
+                        handle(rows, store, {name: number})
                 return
             except ConcurrentChange:
                 if attempt == _ATTEMPTS:

@@ -1,6 +1,7 @@
 """Parsing and cleaning, case by case. The malformed values are made up for these tests."""
 
 import datetime
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,19 @@ def test_master_tables_survive_a_trip_through_csv(spark, awkward_dir, tmp_path):
         assert bag(table.read(spark, out)) == bag(table.load(spark, awkward_dir).replace("", None))
 
 
+def test_random_text_survives_a_trip_through_csv(spark, tmp_path):
+    chance = random.Random(7)
+    # NUL is missing from the pieces because Spark's parser can drop it, as read_csv says.
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "a", " ", "\t", "\\", "#", "\ufeff", "\u2028", "😀", "null"]
+
+    def some_text():
+        return "".join(chance.choices(pieces, k=chance.randrange(5))) or None
+
+    rows = [(chance.choice([None, n]), some_text(), some_text(), some_text(), some_text()) for n in range(3000)]
+    write_csv(spark.createDataFrame(rows, CATALOG.schema), str(tmp_path / "catalog"))
+    assert bag(CATALOG.read(spark, str(tmp_path / "catalog"))) == bag(rows)
+
+
 def test_refreshed_onboarding_list_can_be_loaded_again(spark, awkward_dir, tmp_path):
     out = str(tmp_path / "list")
     results = catalog.refresh_onboarding_list(spark, ONBOARDING.path(awkward_dir), RATINGS.path(awkward_dir), out)

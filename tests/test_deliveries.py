@@ -1,6 +1,7 @@
 """Delivered CSV files against a character-by-character reader."""
 
 import datetime
+import random
 import re
 
 from ratingflow.operators import deliveries
@@ -87,6 +88,15 @@ def test_types_are_inferred_from_all_values(spark, either_dir):
     assert bag(cleaning.infer_review_column_types(spark, either_dir)) == bag(expected)
 
 
+def test_random_text_is_split_like_the_slow_reader_splits_it(spark):
+    chance = random.Random(6)
+    pieces = ['"', '""', ",", ",", "\n", "\r\n", "\r", "1", "a", " ", "\\", "\0", "\u2028", "😀"]
+    texts = {str(n): "".join(chance.choices(pieces, k=chance.randrange(30))) for n in range(2000)}
+    files = spark.createDataFrame(list(texts.items()), "file_name string, csv_text string")
+    expected = [(name, *brute_force.five_fields(record)) for name in texts for record in records_of(texts[name])]
+    assert bag(deliveries.whole_reviews(files)) == bag(expected)
+
+
 def test_broken_quotes_stay_within_their_file(spark):
     # The broken files are made up for this test.
     files = spark.createDataFrame(

@@ -204,6 +204,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert not first_file.exists()
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
+    before = scratch.materialize(spark.range(2))
+    with scratch.scratch_scope():
+        (inside,) = scratch.materialize(before.coalesce(1)).inputFiles()
+    assert not Path(inside.removeprefix("file://")).exists()
+    assert before.count() == scratch.materialize(before).count() == 2
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

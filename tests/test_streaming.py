@@ -1,5 +1,8 @@
 """Streams give the batch result whatever the order of arrival, and across stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -140,6 +143,25 @@ def test_a_batch_is_tried_again_if_another_job_commits_first(spark, awkward_dir,
     assert Store(spark, out).read("requests").count() == 4
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path):
+    folder, log = tmp_path / "deliveries", str(tmp_path / "log")
+    folder.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(log_feeds.stream_deliveries, spark, str(folder), log, every="200 milliseconds")
+        try:
+            for number in (1, 2):
+                (folder / ".draft").write_text(f"{HEADER}\n{number},2,,5,\n")
+                (folder / ".draft").rename(folder / f"{number}.csv")
+                deadline = time.monotonic() + 120
+                while Store(spark, log).version < number and time.monotonic() < deadline and not job.done():
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert bag(job.result()["log"]) == bag([(1, 2, 5.0), (2, 2, 5.0)])
+
+
 def test_a_stream_to_which_nothing_has_come_has_empty_results(spark, tmp_path, out):
     (tmp_path / "inbox").mkdir()
     results = activity.stream_daily_chart(spark, str(tmp_path / "inbox"), out)
