@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.config import LIKED_RATING, MIN_REVIEWS, NEIGHBOUR_COUNT
 from ratingflow.operators.selection import keep_popular
-from ratingflow.operators.skew import join_lookup, spread_over_cores
+from ratingflow.operators.skew import join_lookup, join_summary, spread_over_cores
 from ratingflow.sources.scratch import materialize
 
 MIN_SHARED_FANS = 2
@@ -90,7 +90,7 @@ def _count_pairs(likes: DataFrame, activity: DataFrame, tile_recipes: int) -> Da
     bands = activity.select("user_id", F.ceil(F.col("likes") / tile_recipes).alias("bands"))
     band, crossed = F.col("band"), F.col("crossed")
     tiles = (
-        join_lookup(likes, bands, "user_id")
+        join_summary(likes, bands, "user_id")
         .withColumn("band", F.pmod(F.xxhash64("recipe_id"), F.col("bands")))
         .withColumn("crossed", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
         .withColumns({"row": F.least(band, crossed), "column": F.greatest(band, crossed)})

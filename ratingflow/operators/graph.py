@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.config import MIN_REVIEWS, SIDE_KEYS
-from ratingflow.operators.skew import RepeatedJoins, join_lookup
+from ratingflow.operators.skew import RepeatedJoins, join_lookup, join_summary
 from ratingflow.sources.scratch import LoopState, materialize
 
 # Keeping one hash for a few passes lets a hub's winning name reach all its neighbours.
@@ -58,7 +58,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
         F.count_if(~is_recipe).alias("component_users"),
         F.count_if(is_recipe).alias("component_recipes"),
     )
-    return join_lookup(members, islands, "node").drop("node")
+    return join_summary(members, islands, "node").drop("node")
 
 
 def _island_labels(links: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def _island_labels(links: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else links.toDF("node", "label")
     for merge in reversed(merges):
         labels = _renamed(merge, "label", labels)
-    return labels
+    return materialize(labels)
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame, like: DataFrame | None = None) -> DataFrame:

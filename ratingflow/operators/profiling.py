@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ratingflow.config import HIGHEST_RATING, LIST_LENGTH, LOWEST_RATING, MIN_REVIEWS, SIDE_KEYS
 from ratingflow.functions.ratings import is_finite, total
 from ratingflow.operators.selection import reviews_per_recipe, usable_ratings
-from ratingflow.operators.skew import join_lookup
+from ratingflow.operators.skew import join_summary
+from ratingflow.sources.scratch import materialize
 
 SWEEP_THRESHOLDS = (1, 2, 3, 5, 10, 20, 50, 100)
 
@@ -110,7 +111,7 @@ def user_stats(log: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
         F.avg("rating").alias("recipe_mean"), (F.count("*") >= min_reviews).alias("is_popular")
     )
     return (
-        join_lookup(ratings, recipes, "recipe_id")
+        join_summary(ratings, recipes, "recipe_id")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("num_reviews"),
@@ -150,20 +151,19 @@ def repeated_pairs(log: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
-    by_repeats = (F.count("*") >= min_reviews) & (F.count_distinct("user_id") < min_reviews)
-    inflated = ratings.groupBy("recipe_id").agg(by_repeats.alias("popular_by_repeats")).where("popular_by_repeats")
-    return (
-        join_lookup(pairs.where(F.col("row_count") > 1), inflated, "recipe_id", "left", like=ratings)
-        .fillna({"popular_by_repeats": False})
-        .select(*pairs.columns, "popular_by_repeats")
-    )
+    repeated = materialize(pairs.where(F.col("row_count") > 1))
+    # A recipe's rows less its repeats are its users, which saves shuffling every pair once more.
+    repeats = repeated.groupBy("recipe_id").agg(F.sum(F.col("row_count") - 1).alias("repeats"))
+    by_repeats = (F.col("num_reviews") >= min_reviews) & (F.col("num_reviews") - F.col("repeats") < min_reviews)
+    verdicts = reviews_per_recipe(ratings).join(repeats, "recipe_id").withColumn("popular_by_repeats", by_repeats)
+    return join_summary(repeated, verdicts, "recipe_id").select(*pairs.columns, "popular_by_repeats")
 
 
 def threshold_sweep(log: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS) -> DataFrame:
     """For each minimum review count, the recipes, ratings and users that it would leave for training."""
     ratings = usable_ratings(log)
     recipes = reviews_per_recipe(ratings)
-    users = join_lookup(ratings, recipes, "recipe_id").groupBy("user_id").agg(F.max("num_reviews").alias("reach"))
+    users = join_summary(ratings, recipes, "recipe_id").groupBy("user_id").agg(F.max("num_reviews").alias("reach"))
     partners = ratings.groupBy("recipe_id").agg(F.count("*").alias("reach"), F.count_distinct("user_id").alias("pairs"))
     # A user lasts as long as their most reviewed recipe. Only the recipes' rows have a number of pairs.
     members = partners.select("reach", "pairs").unionByName(users.select("reach"), True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.config import MIN_REVIEWS, SEED, TRAIN_FRACTION
 from ratingflow.functions.ratings import is_finite, pair_bucket
-from ratingflow.operators.skew import join_lookup, spread_over_cores
+from ratingflow.operators.skew import join_summary, spread_over_cores
 from ratingflow.sources.scratch import materialize
 
 
@@ -31,12 +31,12 @@ def popular_recipe_count(rows: DataFrame, min_reviews: int = MIN_REVIEWS) -> Dat
 
 def keep_popular(rows: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """The rows of popular recipes. Users face no threshold."""
-    return join_lookup(rows, popular_recipes(rows, min_reviews), "recipe_id", "left_semi").select(*rows.columns)
+    return join_summary(rows, popular_recipes(rows, min_reviews), "recipe_id", "left_semi").select(*rows.columns)
 
 
 def popular_with_counts(rows: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """The rows of ``keep_popular``, each with its recipe's ``num_reviews``."""
-    return join_lookup(rows, popular_recipes(rows, min_reviews), "recipe_id").select(*rows.columns, "num_reviews")
+    return join_summary(rows, popular_recipes(rows, min_reviews), "recipe_id").select(*rows.columns, "num_reviews")
 
 
 def eligible_ratings(log: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:

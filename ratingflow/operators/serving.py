@@ -4,6 +4,7 @@ Each user is scored once however often they ask. Their list then travels as one
 or recipe that occurs in a third of all rows is never gathered in a window or a single task.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from ratingflow.functions.preferences import label_class, preference_classes, su
 from ratingflow.kernels.search import Ranking
 from ratingflow.model import FactorModel
 from ratingflow.operators.catalog import DETAIL_COLUMNS
-from ratingflow.operators.skew import fits_broadcast, join_lookup, spread_over_cores
+from ratingflow.operators.skew import fits_broadcast, join_lookup, join_summary, spread_over_cores
 from ratingflow.operators.top_k import flatten_matches, top_matches
 from ratingflow.sources.scratch import materialize
 
@@ -29,14 +30,18 @@ def _candidates(requests: DataFrame, model: FactorModel, key: str, single_precis
     return candidates.withColumn("rating", F.col("rating").cast("float" if single_precision else "double"))
 
 
-def attach_catalog(candidates: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each scored candidate with every catalog row of its recipe.
+def attach_catalog(
+    candidates: DataFrame, catalog: DataFrame, condense: Callable[[DataFrame], DataFrame], how: str = "inner"
+) -> DataFrame:
+    """Pair each scored candidate with the few rows that ``condense`` makes of its recipe's catalog rows.
 
-    The best recipes are on nearly everyone's list, which makes this the most skewed join of all.
+    The same recipes are on nearly everyone's list. That makes this the most skewed join of all, but it
+    also means that the part of a large catalog which is needed is usually small enough to broadcast.
     """
     if not fits_broadcast(catalog):
         candidates = materialize(candidates)
-    return join_lookup(candidates, catalog, "recipe_id", how)
+        catalog = join_summary(catalog, candidates.select("recipe_id").distinct(), "recipe_id", "left_semi")
+    return join_summary(candidates, condense(catalog), "recipe_id", how)
 
 
 def _with_offers(requests: DataFrame, offers: DataFrame, key: str, columns: list[str], how: str) -> DataFrame:
@@ -73,10 +78,13 @@ def answer_requests(
     one that it lists twice appears twice, and a user whom the model does not know gets nothing.
     ``vector_key`` names the request column by which its vector is looked up.
     """
-    # Of a recipe's rows that pass the same filters, no answer can show more than the first few.
-    same_class = Window.partitionBy("recipe_id", *label_class()).orderBy(*DETAIL_COLUMNS)
-    showable = catalog.withColumn("copy", F.row_number().over(same_class)).where(F.col("copy") <= limit)
-    offers = attach_catalog(_candidates(requests, model, vector_key, single_precision), showable.drop("copy"))
+
+    def showable(rows: DataFrame) -> DataFrame:
+        """Of a recipe's rows that pass the same filters, no answer can show more than the first few."""
+        same_class = Window.partitionBy("recipe_id", *label_class()).orderBy(*DETAIL_COLUMNS)
+        return rows.withColumn("copy", F.row_number().over(same_class)).where(F.col("copy") <= limit).drop("copy")
+
+    offers = attach_catalog(_candidates(requests, model, vector_key, single_precision), catalog, showable)
     offered = _with_offers(requests, offers, vector_key, ["recipe_id", "rating", *DETAIL_COLUMNS], "inner")
     shown = F.slice(F.filter("offers", _suitable), 1, limit)
     return _one_row_each(offered, F.transform(shown, lambda offer: offer.dropFields("pos")))
@@ -86,8 +94,11 @@ def request_funnel(
     requests: DataFrame, model: FactorModel, catalog: DataFrame, limit: int = LIST_LENGTH
 ) -> DataFrame:
     """For every request, how many rows are left after each step of ``answer_requests``."""
-    classes = catalog.groupBy("recipe_id", *label_class()).agg(F.count("*").alias("rows"))
-    offers = attach_catalog(_candidates(requests, model, "user_id"), classes, "left").fillna({"rows": 0})
+
+    def classes(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("recipe_id", *label_class()).agg(F.count("*").alias("rows"))
+
+    offers = attach_catalog(_candidates(requests, model, "user_id"), catalog, classes, "left").fillna({"rows": 0})
     offered = _with_offers(requests, offers, "user_id", ["time_to_cook", "spicy_or_no", "rows"], "left")
 
     def rows_of(entries: Column) -> Column:

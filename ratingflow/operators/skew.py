@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.config import SEED
+from ratingflow.sources.scratch import materialize
 
 # For each hot key, the number of slices that its rows are spread over.
 HotKeys = Mapping[Hashable, int]
@@ -83,6 +84,18 @@ def join_lookup(
     return _salted(facts, key, hot).join(_copied(lookup, key, hot), [*keys, "_slice"], how).drop("_slice")
 
 
+def join_summary(
+    facts: DataFrame, summary: DataFrame, key: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """``join_lookup`` with an aggregate, which the optimizer takes to be as large as its input.
+
+    Writing the aggregate first shows its true size. If that is small, the facts are not shuffled at all.
+    """
+    if not fits_broadcast(summary) and not fits_broadcast(facts if like is None else like):
+        summary = materialize(summary)
+    return join_lookup(facts, summary, key, how, like)
+
+
 class RepeatedJoins(AbstractContextManager):
     """``join_lookup`` for a loop that joins the same stored facts again and again.
 

@@ -133,7 +133,7 @@ def rebuild(
         save_model(fit_als(selection.split_sides(labelled)[0], settings), out, {"trained": run_id})
     if progress.mark("published") != run_id:
         lists = scoring.flatten_recommendations(scoring.recommend(load_model(spark, out), k))
-        named = serving.attach_catalog(lists, display_names(CATALOG.read(spark, catalog)), "left")
+        named = serving.attach_catalog(lists, CATALOG.read(spark, catalog), display_names, "left")
         publish(named.select(*lists.columns, "name"), out, "lists", {"published": run_id})
 
     finished = Store(spark, out)

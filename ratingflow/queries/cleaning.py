@@ -3,25 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.operators import cleaning, deliveries
-from ratingflow.operators.intake import review_entries, starter_entries
 from ratingflow.operators.profiling import diff_ratings
 from ratingflow.operators.selection import usable_ratings
 from ratingflow.plans import ingest
-from ratingflow.queries.common import (
-    ACCEPTED_REVIEWS,
-    CLEAN_EXPORT,
-    STARTER_RATINGS,
-    TYPED_EXPORT,
-    USABLE_RATINGS,
-    export_id_sql,
-    rating_sql,
-    usable_requests,
-    working_log,
-)
+from ratingflow.queries.common import CLEAN_EXPORT, TYPED_EXPORT, USABLE_RATINGS, export_id_sql, rating_sql
 from ratingflow.sources.deliveries import read_deliveries, unpack_deliveries
-from ratingflow.sources.rating_log import RatingLog, read_ratings
+from ratingflow.sources.rating_log import read_ratings
 from ratingflow.sources.scratch import new_path
-from ratingflow.sources.tables import ONBOARDING, RATINGS, RAW_REVIEWS, REVIEW_FILES, SUBMISSIONS
+from ratingflow.sources.tables import RATINGS, RAW_REVIEWS, REVIEW_FILES
 
 
 def clean_reviews_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,20 +106,6 @@ DIFF_EXPORT_AGAINST_LOG_SQL = f"""
     GROUP BY recipe_id"""
 
 
-def reclean_keeping_appends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log after taking in starter ratings and reviews and then redoing its import."""
-    log = working_log(spark, data_dir)
-    starters = starter_entries(usable_requests(spark, data_dir), ONBOARDING.load(spark, data_dir))
-    RatingLog(spark, log).append_once(starters.union(review_entries(SUBMISSIONS.load(spark, data_dir))))
-    return ingest.reclean_export(spark, RAW_REVIEWS.path(data_dir), log)["log"]
-
-
-RECLEAN_KEEPING_APPENDS_SQL = f"""
-    SELECT user_id, recipe_id, rating, 'import' AS source FROM {CLEAN_EXPORT}
-    UNION ALL SELECT user_id, recipe_id, rating, 'starter' FROM {STARTER_RATINGS}
-    UNION ALL SELECT user_id, recipe_id, rating, 'review' FROM {ACCEPTED_REVIEWS}"""
-
-
 def _delivery_folder(spark: SparkSession, data_dir: str) -> str:
     folder, _ = unpack_deliveries(REVIEW_FILES.load(spark, data_dir))
     return folder

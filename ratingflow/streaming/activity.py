@@ -84,11 +84,12 @@ def stream_newly_popular(
     def count(reviews: DataFrame, store: Store, marks: Marks) -> None:
         place = F.row_number().over(Window.partitionBy("recipe_id").orderBy("submitted_at"))
         earliest = reviews.withColumn("place", place).where(F.col("place") <= MIN_REVIEWS)
+        logged = store.read("logged").join(reviews.select("recipe_id").distinct(), "recipe_id", "left_semi")
         change = store.stage(
             reviews.groupBy("recipe_id")
             .agg(F.count("*").alias("new_reviews"))
             .join(earliest.groupBy("recipe_id").agg(F.collect_list("submitted_at").alias("earliest")), "recipe_id")
-            .join(store.read("logged"), "recipe_id", "left")
+            .join(logged, "recipe_id", "left")
             .fillna({"logged_reviews": 0})
             .where(F.col("logged_reviews") < MIN_REVIEWS)
         )

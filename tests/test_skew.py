@@ -42,6 +42,12 @@ def test_identical_rows_of_a_hot_recipe_are_spread_over_tasks(spark, skewed_log,
     assert len(tasks) >= 4 and max(tasks) < sum(tasks) / 2
 
 
+def test_a_large_log_is_not_shuffled_if_its_recipes_turn_out_to_be_few(spark, data_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        plan = physical_plan(selection.eligible_ratings(RATINGS.load(spark, data_dir)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_a_loop_shuffles_its_facts_only_once(spark, skewed_log, nothing_is_small):
     lookup = spark.createDataFrame([(1, "a"), (4, "c")], "recipe_id bigint, label string")
     with RepeatedJoins(skewed_log) as joins:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.plans import catalog, ingest, intake
+from ratingflow.queries.cleaning import CLEAN_REVIEWS_TO_LOG_SQL
 from ratingflow.queries.common import STARTER_RATINGS, working_log
 from ratingflow.queries.intake import APPEND_SUBMITTED_REVIEWS_SQL, UPSERT_CURRENT_RATINGS_SQL
 from ratingflow.sources import compaction, keyed_table, scratch
@@ -81,6 +82,15 @@ def test_overwriting_drops_appends_but_replacing_the_import_keeps_them(spark, tm
     assert bag(log.read()) == bag([(3, 3, 3.0)])
 
 
+def test_recleaning_twice_keeps_the_appends_once(spark, awkward_dir):
+    log = working_log(spark, awkward_dir)
+    intake.add_review(spark, log, 1, 2, 3)
+    for _ in range(2):
+        results = ingest.reclean_export(spark, RAW_REVIEWS.path(awkward_dir), log)
+    imported = [(*row, "import") for row in fetch(awkward_dir, CLEAN_REVIEWS_TO_LOG_SQL)]
+    assert bag(results["log"]) == bag([*imported, (1, 2, 3.0, "review")])
+
+
 def test_overlapping_and_repeated_intake_appends_nothing_twice(spark, awkward_dir, tmp_path):
     log = working_log(spark, awkward_dir)
     some_submissions = write_table(tmp_path, SUBMISSIONS, rows_of(SUBMISSIONS, awkward_dir)[::2])
