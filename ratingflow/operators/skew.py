@@ -129,8 +129,10 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _salted(facts: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    # The input partition makes a salt that also parts identical rows and is the same on a retry.
-    return facts.withColumn("_slice", F.spark_partition_id() % _slice_count(F.col(key), hot))
+    """Salt by a row's ids and, to part identical rows, its input partition. A retry finds the same salt."""
+    ids = [name for name, data_type in facts.dtypes if data_type == "bigint"]
+    salt = F.hash(key, *ids).cast("bigint") + F.spark_partition_id()
+    return facts.withColumn("_slice", F.pmod(salt, _slice_count(F.col(key), hot)).cast("int"))
 
 
 def _copied(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.sources.files import OwnFolder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,9 +32,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
-    application = spark.sparkContext.applicationId
+    shared = checkpoint_folder(spark)
+    application = spark.sparkContext.applicationId, shared
     if application not in _application_folders:
-        root = OwnFolder(spark, checkpoint_folder(spark), "ratingflow")
+        root = OwnFolder(spark, shared, "ratingflow")
         root.remove_at_exit()
         _application_folders.setdefault(application, root.uri)
     folder = OwnFolder(spark, _application_folders[application], label)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratingflow.operators import profiling, selection
 from ratingflow.operators.skew import RepeatedJoins, hot_keys, join_lookup
 from ratingflow.queries.serving import serve_popular_fallback
+from ratingflow.sources.scratch import materialize
 from ratingflow.sources.tables import RATINGS
 from tests.support import bag, physical_plan, session_settings
 
@@ -35,7 +36,10 @@ def test_salting_does_not_change_a_join(spark, skewed_log, nothing_is_small, how
     assert bag(salted) == bag(skewed_log.join(lookup, "recipe_id", how))
 
 
-def test_identical_rows_of_a_hot_recipe_are_spread_over_tasks(spark, skewed_log, nothing_is_small):
+@pytest.mark.parametrize("one_input_partition", [False, True])
+def test_a_hot_recipe_is_spread_over_tasks(spark, skewed_log, nothing_is_small, one_input_partition):
+    if one_input_partition:
+        skewed_log = materialize(skewed_log.withColumn("user_id", F.monotonically_increasing_id()).coalesce(1))
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         eligible = selection.eligible_ratings(skewed_log).select("recipe_id", F.spark_partition_id())
         tasks = [rows for (recipe, _), rows in bag(eligible).items() if recipe == 1]
