@@ -1,69 +1,82 @@
 """Recipes that share fans, straight from the log and without a model.
 
-Counting shared fans is a sparse matrix product, and a user's part in it grows with the square of the
-recipes they like. Two measures keep that in hand without leaving anybody out:
+Pairs of a user's recipes never become rows. Recipes are dealt into blocks, each block is sent the lists
+of its recipes' fans, and a task tallies those lists and keeps each recipe's best partners. Nobody is left
+out, however skewed the log:
 
-* The few most prolific users are never expanded into pairs. Each recipe gets a *signature* with one
-  bit for each of them, and the shared ones are counted by comparing signatures.
-* Everybody else's recipes are cut into tiles of bounded size, which spread over the cluster.
+* A recipe with too many fans for one task is split by fan, and its partial tallies are added up.
+* The lists of the few most prolific users are not sent at all. Each recipe gets a *signature* with one
+  bit for each of them, and those that two recipes share are counted by comparing signatures.
 """
 
 import math
 from itertools import takewhile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.config import LIKED_RATING, MIN_REVIEWS, NEIGHBOUR_COUNT
+from ratingflow.kernels.shared_fans import count_partners
 from ratingflow.operators.selection import keep_popular
 from ratingflow.operators.skew import join_lookup, join_summary, spread_over_cores
 from ratingflow.sources.scratch import materialize
 
 MIN_SHARED_FANS = 2
-TILE_RECIPES = 1000
+
+# The most recipes of a user's list that travel in one row. A user with fewer is never prolific.
+BAND_RECIPES = 1000
+
+# The list entries that one task should tally at most.
+TASK_ENTRIES = 4_000_000
 
 _SIGNATURE_BITS = 16
-_PAIRS_PER_TASK = 5_000_000
 
 
 def also_liked(
-    ratings: DataFrame, k: int = NEIGHBOUR_COUNT, min_fans: int = MIN_REVIEWS, tile_recipes: int = TILE_RECIPES
+    ratings: DataFrame,
+    k: int = NEIGHBOUR_COUNT,
+    min_fans: int = MIN_REVIEWS,
+    band_recipes: int = BAND_RECIPES,
+    task_entries: int = TASK_ENTRIES,
 ) -> DataFrame:
     """Each recipe's ``k`` best partners by the Jaccard similarity of their fans in usable ratings."""
     liked = ratings.where(F.col("rating") >= LIKED_RATING).select("user_id", "recipe_id")
-    likes = materialize(keep_popular(spread_over_cores(liked, *liked.columns).distinct(), min_fans))
-    activity = likes.groupBy("user_id").agg(F.count("*").alias("likes"))
-    prolific = _prolific_users(activity, tile_recipes)
+    likes = keep_popular(materialize(spread_over_cores(liked, *liked.columns).distinct()), min_fans)
+    likes = materialize(join_summary(likes, likes.groupBy("user_id").agg(F.count("*").alias("likes")), "user_id"))
 
+    prolific = _prolific_users(likes, band_recipes)
     bit = F.coalesce(*[F.when(F.col("user_id") == user, 1 << i) for i, user in enumerate(prolific)], F.lit(0))
-    recipes = materialize(likes.groupBy("recipe_id").agg(F.count("*").alias("fans"), F.bit_or(bit).alias("signature")))
-    pairs = _count_pairs(likes, activity.where(~F.col("user_id").isin(prolific)), tile_recipes)
+    recipes = materialize(
+        likes.groupBy("recipe_id").agg(
+            F.count("*").alias("fans"),
+            F.bit_or(bit).alias("signature"),
+            F.sum(F.when(bit == 0, F.col("likes"))).alias("entries"),
+        )
+    )
+    pairs = _tally_lists(likes.where(bit == 0), recipes, k, band_recipes, task_entries)
     if len(prolific) >= MIN_SHARED_FANS:
-        pairs = pairs.union(_signature_partners(recipes, k))
+        pairs = pairs.union(_signature_partners(recipes, k).withColumn("shared_fans", F.lit(0)))
     counts = pairs.groupBy("recipe_id", "other_id").agg(F.sum("shared_fans").alias("shared_fans"))
-    counts = counts.where(F.col("shared_fans") + len(prolific) >= MIN_SHARED_FANS)
 
     sized = join_lookup(counts, recipes, "recipe_id", like=likes)
     sized = join_lookup(sized, _as_other(recipes), "other_id", like=likes.withColumnRenamed("recipe_id", "other_id"))
     shared = F.col("shared_fans")
-    both_ways = F.array(
-        F.struct("recipe_id", "other_id"),
-        F.struct(F.col("other_id").alias("recipe_id"), F.col("recipe_id").alias("other_id")),
-    )
     best_first = Window.partitionBy("recipe_id").orderBy(F.desc("jaccard"), "other_id")
     return (
         sized.withColumn("shared_fans", shared + _overlap())
         .where(shared >= MIN_SHARED_FANS)
-        .select(F.inline(both_ways), shared, (shared / (F.col("fans") + F.col("other_fans") - shared)).alias("jaccard"))
+        .withColumn("jaccard", shared / (F.col("fans") + F.col("other_fans") - shared))
         .select("recipe_id", F.row_number().over(best_first).alias("pos"), "other_id", "shared_fans", "jaccard")
         .where(F.col("pos") <= k)
     )
 
 
-def _prolific_users(activity: DataFrame, tile_recipes: int) -> list[int]:
-    """The most active users, for as long as one more bit of signature costs less than their pairs."""
-    busiest = activity.where(F.col("likes") > tile_recipes).orderBy(F.desc("likes")).take(_SIGNATURE_BITS)
-    worthwhile = takewhile(lambda entry: entry[1]["likes"] > 4 << entry[0], enumerate(busiest))
+def _prolific_users(likes: DataFrame, band_recipes: int) -> list[int]:
+    """The most active users, for as long as one more bit of signature costs less than tallying their list."""
+    busy = likes.where(F.col("likes") > band_recipes).select("user_id", "likes").distinct()
+    busiest = enumerate(busy.orderBy(F.desc("likes")).take(_SIGNATURE_BITS))
+    worthwhile = takewhile(lambda entry: entry[1]["likes"] > (band_recipes << entry[0]) / 8, busiest)
     return [row["user_id"] for _, row in worthwhile]
 
 
@@ -75,34 +88,30 @@ def _overlap() -> Column:
     return F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature")))
 
 
-def _unordered(pairs: DataFrame, shared_fans: int) -> DataFrame:
-    return pairs.select(
-        F.least("recipe_id", "other_id").alias("recipe_id"),
-        F.greatest("recipe_id", "other_id").alias("other_id"),
-        F.lit(shared_fans).alias("shared_fans"),
+def _tally_lists(likes: DataFrame, recipes: DataFrame, k: int, band_recipes: int, task_entries: int) -> DataFrame:
+    """``(recipe_id, other_id, shared_fans)`` over the given likes, for the partners that might be listed."""
+    all_entries = recipes.agg(F.sum("entries")).first()[0] or 0
+    blocks = max(likes.sparkSession.sparkContext.defaultParallelism, math.ceil(all_entries / task_entries))
+    slices, bands = F.ceil(F.col("entries") / task_entries), F.ceil(F.col("likes") / band_recipes)
+    described = join_lookup(likes, recipes, "recipe_id")
+
+    block = F.pmod(F.xxhash64("recipe_id", F.pmod(F.xxhash64("user_id"), slices)), F.lit(blocks))
+    fans = described.withColumns({"block": block.cast("int"), "whole": slices == 1})
+    routes = fans.select("user_id", "likes", "block").distinct()
+    routes = routes.select("user_id", "block", F.explode(F.sequence(F.lit(0), bands - 1)).alias("band"))
+    lists = (
+        described.groupBy("user_id", F.pmod(F.xxhash64("recipe_id"), bands).alias("band"))
+        .agg(F.collect_list(F.struct("recipe_id", "fans", "signature")).alias("liked"))
+        .join(routes, ["user_id", "band"])
+        .select("block", "user_id", "liked.recipe_id", "liked.fans", "liked.signature")
+        .toDF("block", "user_id", "ids", "sizes", "signatures")
     )
 
+    def tally(block_fans: pa.Table, block_lists: pa.Table) -> pa.Table:
+        return count_partners(block_fans, block_lists, k, MIN_SHARED_FANS)
 
-def _count_pairs(likes: DataFrame, activity: DataFrame, tile_recipes: int) -> DataFrame:
-    """One shared fan for each two recipes that a user in ``activity`` likes, made tile by tile."""
-    work = activity.agg(F.sum(F.pow("likes", 2)) / 2).first()[0] or 0
-    tasks = max(likes.sparkSession.sparkContext.defaultParallelism, math.ceil(work / _PAIRS_PER_TASK))
-    bands = activity.select("user_id", F.ceil(F.col("likes") / tile_recipes).alias("bands"))
-    band, crossed = F.col("band"), F.col("crossed")
-    tiles = (
-        join_summary(likes, bands, "user_id")
-        .withColumn("band", F.pmod(F.xxhash64("recipe_id"), F.col("bands")))
-        .withColumn("crossed", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        .withColumns({"row": F.least(band, crossed), "column": F.greatest(band, crossed)})
-        .repartition(tasks, "user_id", "row", "column")
-        .groupBy("user_id", "row", "column")
-        .agg(
-            F.collect_list(F.when(band == F.col("row"), F.col("recipe_id"))).alias("rows"),
-            F.collect_list(F.when(band == F.col("column"), F.col("recipe_id"))).alias("columns"),
-        )
-    )
-    cells = tiles.withColumn("recipe_id", F.explode("rows")).withColumn("other_id", F.explode("columns"))
-    return _unordered(cells.where((F.col("row") < F.col("column")) | (F.col("recipe_id") < F.col("other_id"))), 1)
+    left, right = (side.repartitionById(blocks, "block").groupBy("block") for side in (fans, lists))
+    return left.cogroup(right).applyInArrow(tally, "recipe_id bigint, other_id bigint, shared_fans bigint")
 
 
 def _signature_partners(recipes: DataFrame, k: int) -> DataFrame:
@@ -125,4 +134,4 @@ def _signature_partners(recipes: DataFrame, k: int) -> DataFrame:
     meetings = join_lookup(per_bit(signed.select("signature").distinct(), "signature"), contenders, "bit")
     partners = smallest(meetings.where(_overlap() >= MIN_SHARED_FANS).drop("bit").distinct(), "signature", _overlap())
     pairs = join_lookup(signed, partners, "signature")
-    return _unordered(pairs.where(F.col("recipe_id") != F.col("other_id")), 0)
+    return pairs.where(F.col("recipe_id") != F.col("other_id")).select("recipe_id", "other_id")

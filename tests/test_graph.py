@@ -49,11 +49,15 @@ def test_graphs_without_ratings_are_empty(spark, empty_dir):
         assert operator(ratings).count() == 0
 
 
-@pytest.mark.parametrize("appetites", [[1.0], [1.0, 1.0], [0.9, 0.8, 0.7, 0.6, 0.5, 0.3, 0.2]])
-def test_prolific_fans_count_exactly(spark, tmp_path, appetites):
+@pytest.mark.parametrize(
+    "appetites, task_entries",
+    [([1.0], 10_000), ([1.0, 1.0], 200), ([0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.4, 0.3, 0.3, 0.2], 500)],
+)
+def test_prolific_fans_and_hot_recipes_count_exactly(spark, tmp_path, appetites, task_entries):
     chance = random.Random(2)
     rows = [(user, chance.randrange(150), 5.0) for user in range(400) for _ in range(chance.randint(1, 4))]
+    rows += [(user, user % 2, 5.0) for user in range(400)]
     for user, share in enumerate(appetites, 1000):
         rows += [(user, recipe, 4.0) for recipe in range(150) if chance.random() < share]
-    result = cooccurrence.also_liked(stored(spark, tmp_path, rows), tile_recipes=8)
+    result = cooccurrence.also_liked(stored(spark, tmp_path, rows), band_recipes=8, task_entries=task_entries)
     assert assert_matches_sql(result, ALSO_LIKED_RECIPES_SQL, str(tmp_path)) > 500
