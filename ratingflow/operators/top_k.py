@@ -31,11 +31,19 @@ from ratingflow.sources.store import empty_table
 # The most targets that are broadcast or given to one task: about 10 MB at five floats each.
 BLOCK_ROWS = 300_000
 
+# A block of queries is this many times smaller, since each query grows into a list.
+_TARGETS_PER_QUERY = 4
+
+# At most 2^15 cells are cut, from a sample of about a million vectors.
 _MAX_DEPTH = 15
-_SAMPLES_PER_BLOCK = 1000
 _SAMPLES_PER_CELL = 32
+
+# Enough to tell, within a few percent, how long a vector must be to get into the block of the longest.
+_SAMPLES_PER_BLOCK = 1000
+
+# Bounds the memory for routing even if every query has to visit every cell.
 _QUERIES_ROUTED_AT_ONCE = 512
-_TARGETS_PER_QUERY = 4
+
 _MATCH = StructType().add("id", "long").add("score", "double")
 _LISTS = StructType().add("id", "long").add("matches", ArrayType(_MATCH))
 _NO_FLOOR = float("-inf")

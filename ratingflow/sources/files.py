@@ -31,9 +31,9 @@ class Location:
         """Whether any entry of this folder matches the glob pattern."""
         return bool(self._fs.globStatus((self / pattern)._path))
 
-    def names(self) -> list[str]:
-        """The names of this folder's entries."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus((self / "*")._path)]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of this folder's entries that match the glob pattern."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus((self / pattern)._path)]
 
     def data_file_sizes(self) -> list[int]:
         """The bytes in each file of this folder that Spark would read."""

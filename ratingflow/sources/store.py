@@ -138,9 +138,10 @@ class Store:
         self.version, self._state = self.version + 1, state
 
     def unused_parts(self) -> list[str]:
-        """The parts on disk that no table lists: replaced, left by a stopped job, or still being written."""
+        """The data on disk that no table lists: replaced, left by a stopped job, or still being written."""
         in_use = {part for name in self.tables for part in self.parts(name)}
-        return sorted({f"_parts/{name}" for name in (self.root / "_parts").names()} - in_use)
+        loose = [] if LOOSE_FILES in in_use or not self.version else self.root.names(f"{DATA_FILES}.parquet")
+        return sorted({f"_parts/{name}" for name in (self.root / "_parts").names()} - in_use) + loose
 
     def remove_own_unused_parts(self) -> None:
         """Remove the unused parts that this object wrote. All others always stay."""

@@ -141,9 +141,10 @@ def test_compaction_never_removes_the_files_of_another_run(spark, awkward_dir, t
     log = str(tmp_path / "log")
     RATINGS.load(spark, awkward_dir).repartition(8).write.parquet(log)
     before = parquet_files(log)
-    ingest.compact_log(spark, log, target_bytes=sum(path.stat().st_size for path in before) * 2 // 3)
+    results = ingest.compact_log(spark, log, target_bytes=sum(path.stat().st_size for path in before) * 2 // 3)
     assert len(read_ratings(spark, log).inputFiles()) == 2
     assert before < parquet_files(log)
+    assert {Path(log, row.part) for row in results["unused_parts"].collect()} == before
 
 
 def test_compaction_leaves_large_files_alone_and_lists_what_it_retired(spark, data_dir):
