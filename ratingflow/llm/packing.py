@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ratingflow.llm.corpus import doc_id, text_bytes
 from ratingflow.llm.kernels.batches import text_chunks
 from ratingflow.llm.staging import stage
-from ratingflow.llm.tokenizer import SharedTokenizer
+from ratingflow.llm.tokenizer import shared_tokenizer
 from ratingflow.operators.skew import spread_over_cores
 
 # The leftovers of this many tasks are packed together.
@@ -89,7 +89,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for chunk in text_chunks(batches):
-            ids, offsets = tokenizer.encoder().encode(chunk["text"], end_id)
+            ids, offsets = worker_encoder().encode(chunk["text"], end_id)
             for document, first, last in zip(chunk["doc_id"].to_pylist(), offsets.tolist(), offsets[1:].tolist()):
                 for start in range(first, last, capacity):
                     part = ids[start : min(start + capacity, last)]
@@ -110,7 +110,7 @@ def pack_documents(
 
     schema = from_arrow_schema(_SCHEMA)
     texts = spread_over_cores(docs.select(doc_id(), text_bytes()), "doc_id")
-    with SharedTokenizer(docs.sparkSession, tokenizer_file) as tokenizer:
+    with shared_tokenizer(docs.sparkSession, tokenizer_file) as worker_encoder:
         packed = stage(texts.mapInArrow(pack_partition, schema))
     pooled = packed.where(F.col("pool").isNotNull()).repartition("pool")
     longest_first = pooled.select(*Piece._fields).sortWithinPartitions(F.desc("length"), *Piece._fields)

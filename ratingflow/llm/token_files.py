@@ -18,7 +18,7 @@ from ratingflow.llm.kernels.batches import binary_column, text_blocks, text_chun
 from ratingflow.llm.kernels.range_coder import CorruptBlock, decode_block, encode_block
 from ratingflow.llm.prefix_sums import with_total_before
 from ratingflow.llm.staging import LARGE_ROW_OPTIONS, freeing_shuffles
-from ratingflow.llm.tokenizer import SharedTokenizer
+from ratingflow.llm.tokenizer import shared_tokenizer
 from ratingflow.operators.skew import join_summary
 
 # ``block`` rises through the files, with gaps. ``lengths`` gives the number of ids of each of the ``doc_ids``.
@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
         for number, block in enumerate(text_blocks(batches, block_bytes), first):
-            encoder = tokenizer.encoder()
+            encoder = worker_encoder()
             chunks = [encoder.encode(chunk["text"], end_id) for chunk in text_chunks([block])]
             ids = np.concatenate([ids for ids, _ in chunks])
             yield pa.record_batch(
@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     ordered = docs.select(doc_id(), text_bytes()).repartitionByRange(*order).sortWithinPartitions(*order)
-    with SharedTokenizer(docs.sparkSession, tokenizer_file) as tokenizer, freeing_shuffles(docs.sparkSession):
+    with shared_tokenizer(docs.sparkSession, tokenizer_file) as worker_encoder, freeing_shuffles(docs.sparkSession):
         blocks = ordered.mapInArrow(encode_partition, FILE_SCHEMA)
         blocks.write.options(**LARGE_ROW_OPTIONS).parquet(path, compression="none")
 

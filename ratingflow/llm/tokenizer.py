@@ -1,10 +1,13 @@
 """Bring a tokenizer to the executors."""
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from ratingflow.llm.kernels.encoder import Encoder
+from ratingflow.llm.staging import shared
 from ratingflow.sources.files import Location
 
 
@@ -13,25 +16,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class SharedTokenizer:
-    """A JSON file of the tokenizers library, read once and broadcast. Its size depends on the vocabulary alone.
+@contextmanager
+def shared_tokenizer(spark: SparkSession, path: str) -> Iterator[Callable[[], Encoder]]:
+    """Broadcast a JSON file of the tokenizers library, and give the function by which a task gets its encoder.
 
-    A path without a scheme is a local file of the submitting machine. Leaving the ``with`` block frees the copies.
+    The file's size depends on the vocabulary alone. A path without a scheme lies on the submitting machine.
+    The encoder lives with the broadcast, so a worker's later tasks profit from the words that it has met.
     """
+    uri = path if "://" in path else f"file://{os.path.abspath(path)}"
+    with shared(spark, {"definition": Location(spark, uri).read_text()}) as state:
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        uri = path if "://" in path else f"file://{os.path.abspath(path)}"
-        self._shared = spark.sparkContext.broadcast({"definition": Location(spark, uri).read_text()})
+        def worker_encoder() -> Encoder:
+            if "encoder" not in state.value:
+                state.value["encoder"] = Encoder(state.value["definition"])
+            return state.value["encoder"]
 
-    def encoder(self) -> Encoder:
-        """The encoder of this worker. It lives with the broadcast, so later tasks profit from the words it knows."""
-        state = self._shared.value
-        if "encoder" not in state:
-            state["encoder"] = Encoder(state["definition"])
-        return state["encoder"]
-
-    def __enter__(self) -> "SharedTokenizer":
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._shared.destroy()
+        yield worker_encoder
