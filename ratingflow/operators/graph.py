@@ -51,7 +51,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     links = join_lookup(ratings, anchors, "user_id").select("node", F.col("recipe_id").alias("other"))
     users = anchors.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "node")
     recipes = ratings.select("recipe_id").distinct().select(F.lit("recipe"), "recipe_id", "recipe_id")
-    members = materialize(_renamed(users.union(recipes), "node", _island_labels(links)))
+    members = materialize(_renamed(users.union(recipes), "node", component_labels(links)))
     is_recipe = F.col("side") == "recipe"
     islands = members.groupBy("node").agg(
         F.min(F.when(is_recipe, F.col("id"))).alias("component_id"),
@@ -61,7 +61,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return join_summary(members, islands, "node").drop("node")
 
 
-def _island_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
     """``(node, label)``, with one label per island, for all nodes that are linked to another.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of whichever of
