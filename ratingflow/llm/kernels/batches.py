@@ -59,6 +59,14 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of 64-bit integers. Sorting keys with their index attached is many times faster, if both fit."""
+    index_bits = len(keys).bit_length()
+    if len(keys) < 2 or (int(keys.max()) - (lowest := int(keys.min()))).bit_length() + index_bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort((keys - lowest) << index_bits | np.arange(len(keys))) & (1 << index_bits) - 1
+
+
 def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each index ``i`` repeated ``counts[i]`` times, and beside it the numbers from 0 to ``counts[i] - 1``."""
     owners = np.repeat(np.arange(len(counts)), counts)
@@ -79,14 +87,22 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def pack_ascending(values: np.ndarray) -> bytes:
-    """Compress sorted 64-bit integers: their gaps, one byte plane after another."""
-    planes = np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T
+def pack_small(values: np.ndarray) -> bytes:
+    """Compress 64-bit integers that are mostly small, one byte plane after another."""
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T
     return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def unpack_ascending(packed: bytes) -> np.ndarray:
-    """The inverse of ``pack_ascending``."""
+def unpack_small(packed: bytes) -> np.ndarray:
     count = int.from_bytes(packed[:8], "little")
     planes = np.frombuffer(pa.decompress(packed[8:], 8 * count, "zstd"), np.uint8).reshape(8, count)
-    return np.cumsum(np.stack(list(planes), axis=1).view("<i8").ravel())
+    return np.stack(list(planes), axis=1).view("<i8").ravel()
+
+
+def pack_ascending(values: np.ndarray) -> bytes:
+    """Compress sorted 64-bit integers by their gaps."""
+    return pack_small(np.diff(values, prepend=0))
+
+
+def unpack_ascending(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack_small(packed))
