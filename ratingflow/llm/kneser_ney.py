@@ -68,7 +68,11 @@ def train_language_model(trusted: DataFrame, order: int = 3, vocabulary_bits: in
         frequent = words.where(F.col("count") >= _MIN_WORD_COUNT).orderBy(F.desc("count"), "gram")
         vocabulary = np.sort(stage(frequent.limit((1 << vocabulary_bits) - FIRST_WORD)).toArrow()["gram"].to_numpy())
 
-        counts = [stage(_tally(texts, lambda chunk: grams_of(chunk["text"], folds_of(chunk), vocabulary, layout)[0]))]
+        def predicted_grams(chunk: pa.RecordBatch) -> np.ndarray:
+            grams, lengths = grams_of(chunk["text"], folds_of(chunk), vocabulary, layout)
+            return np.delete(grams, np.cumsum(lengths) - lengths)
+
+        counts = [stage(_tally(texts, predicted_grams))]
         for length in range(order, 1, -1):
             # A shorter n-gram counts once for each different token that has come before it.
             counts.insert(0, stage(counts[0].groupBy(_shorter(layout, length).alias("gram")).count()))
