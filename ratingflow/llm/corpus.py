@@ -41,6 +41,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), F.struct("*").alias("row"))
 
 
+def per_document(results: DataFrame) -> DataFrame:
+    """Mark narrow results for their join with the texts. They grow with the corpus and so are never broadcast.
+
+    Hashing them in each partition also spares the texts from being sorted.
+    """
+    return results.hint("shuffle_hash")
+
+
 def with_keys(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is in the ``doc`` column of ``chosen``."""
-    return keyed_rows(docs).join(chosen.select("doc"), "doc", "left_semi").select("row.*")
+    return keyed_rows(docs).join(per_document(chosen.select("doc")), "doc", "left_semi").select("row.*")

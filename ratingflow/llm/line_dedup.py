@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts
+from ratingflow.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, per_document
 from ratingflow.llm.kernels import bloom
 from ratingflow.llm.kernels.batches import text_chunks
 from ratingflow.llm.staging import shared, stage, workspace
@@ -129,7 +129,7 @@ def _confirm(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataF
 
 
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    split = keyed_rows(docs).join(dropped, "doc", "left")
+    split = keyed_rows(docs).join(per_document(dropped), "doc", "left")
     split = split.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
