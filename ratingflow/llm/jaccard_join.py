@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.corpus import keyed_rows
+from ratingflow.llm.corpus import keyed_rows, per_document
 from ratingflow.llm.kernels.batches import binary_column, bounded_ranges, flat_bytes, run_bounds, spread, whole_groups
 from ratingflow.llm.kernels.shingles import PROFILE_CLASSES, PairFilter, is_similar, prefix_length, suffix_profiles
 from ratingflow.llm.shingle_order import BLOCK_BYTES, rare_first_sets
@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Of rows that agree in id and text, one stays.
     """
     firsts = link_near_duplicates(docs, width, percent).where("is_first").select("doc")
-    return keyed_rows(docs).dropDuplicates(["doc"]).join(firsts, "doc", "left_semi").select("row.*")
+    return keyed_rows(docs).dropDuplicates(["doc"]).join(per_document(firsts), "doc", "left_semi").select("row.*")
 
 
 def _seat_classes(sets: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _filter_pairs(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _verify(candidates: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """``(slot, root, links)``, per pair of cells: a class that this one is connected to, and its links there."""
     own_cell = F.shiftright("slot", _SEAT_BITS)
-    members = candidates.join(classes.select("slot", "size", "copies", "shared"), "slot")
+    members = classes.select("slot", "size", "copies", "shared").join(per_document(candidates), "slot")
     members = members.withColumns({"low": F.least(own_cell, "cell"), "high": F.greatest(own_cell, "cell")})
     ordered = members.repartition("low", "high").sortWithinPartitions("low", "high", "slot")
     return stage(ordered.mapInArrow(partial(_verify_cells, percent), "slot bigint, root bigint, links bigint"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.config import SEED
-from ratingflow.llm.corpus import doc_key, group_key
+from ratingflow.llm.corpus import doc_key, group_key, per_document
 from ratingflow.llm.prefix_sums import with_total_before
 from ratingflow.llm.staging import stage, workspace
 from ratingflow.llm.text_statistics import text_statistics
@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     taken = stage(_plan(docs, recipe).where(F.col("copies") > 0).select(*keys, "copies"))
     rows = docs.select(doc_key(), group_key("source").alias("source_key"), F.struct("*").alias("row"))
     copies = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.dropDuplicates(keys).join(taken, keys).select("row", copies).select("row.*")
+    return rows.dropDuplicates(keys).join(per_document(taken), keys).select("row", copies).select("row.*")
 
 
 def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:

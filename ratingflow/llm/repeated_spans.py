@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.corpus import keyed_texts
+from ratingflow.llm.corpus import keyed_texts, per_document
 from ratingflow.llm.kernels.anchors import PieceCutter
 from ratingflow.llm.kernels.batches import flat_bytes, text_chunks
 from ratingflow.llm.kernels.induced_sort import MAX_PREFIX, descending_suffixes
@@ -53,7 +53,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
         packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("start") + F.col("length")
         ranges = keep(repeats.groupBy("doc").agg(F.collect_set(packed).alias("ranges")))
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    return texts.join(ranges, "doc", "left").select("doc.doc_id", "text", "ranges").mapInArrow(_cut_out, schema)
+    marked = texts.join(per_document(ranges), "doc", "left")
+    return marked.select("doc.doc_id", "text", "ranges").mapInArrow(_cut_out, schema)
 
 
 def _find_repeats(texts: DataFrame, search: _Search) -> DataFrame:
@@ -81,8 +82,9 @@ def _compare_variants(variants: DataFrame, texts: DataFrame, search: _Search) ->
     crowded = stage(loads.where((F.col("load") > search.shard_bytes) & can_split))
     wanted = variants.groupBy("at.doc").agg(F.collect_list(F.struct("anchor", "digest", "at.start", "at.length")).alias("all"))
     content = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
-    fetched = texts.join(stage(wanted), "doc").select("text", F.inline("all")).select("anchor", "digest", content)
-    fetched = stage(join_lookup(fetched.dropDuplicates(["anchor", "digest"]), crowded, "anchor", "left", like=variants))
+    fetched = texts.join(per_document(stage(wanted)), "doc").select("text", F.inline("all"))
+    fetched = fetched.select("anchor", "digest", content).dropDuplicates(["anchor", "digest"])
+    fetched = stage(join_lookup(fetched, crowded, "anchor", "left", like=variants))
 
     (total,) = variants.agg(F.sum("at.length")).first()
     shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / search.shard_bytes))

@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.corpus import doc_id, doc_key, keyed_rows, text_bytes
+from ratingflow.llm.corpus import doc_id, doc_key, keyed_rows, per_document, text_bytes
 from ratingflow.llm.prefix_sums import with_total_before
 from ratingflow.llm.staging import stage, workspace
 from ratingflow.operators.skew import join_lookup
@@ -64,7 +64,7 @@ def assign_shards(
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write ``(slot, document)`` rows to a new folder, with one subfolder for each shard of ``assign_shards``."""
-    rows = keyed_rows(docs).dropDuplicates(["doc"]).join(assignment.select("doc", "shard", "slot"), "doc")
+    rows = keyed_rows(docs).dropDuplicates(["doc"]).join(per_document(assignment.select("doc", "shard", "slot")), "doc")
     rows = rows.select("shard", "slot", F.col("row").alias("document")).repartitionByRange("shard", "slot")
     rows.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
