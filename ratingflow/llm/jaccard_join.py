@@ -38,8 +38,9 @@ def link_near_duplicates(
     """``(doc_id, n_shingles, component_id, n_links, is_first, doc)`` for every row; ``doc`` is its key.
 
     A document's set holds its distinct runs of ``width`` words with A to Z in lower case, or all its words as one if it
-    has fewer. Two documents link if their sets' intersection is at least ``percent`` of their union. ``component_id`` is
-    the lowest id that links lead to, ``is_first`` marks that document, and ``n_links`` counts direct links.
+    has fewer. Two documents link if their sets' intersection is at least ``percent`` of their union.
+    ``component_id`` is the lowest id that links lead to, ``is_first`` marks that document, and ``n_links`` counts
+    direct links.
 
     A text that is null or has no words links with nothing. A null id names a component only if it has no other.
     Repeated rows link with each other, other columns are ignored, and no rows give no rows.
@@ -90,9 +91,11 @@ def _seat_classes(sets: DataFrame) -> DataFrame:
     """
     eldest = F.min(F.struct(F.col("doc.doc_id").isNull().alias("nameless"), "doc")).alias("eldest")
     with workspace(sets.sparkSession) as keep:
-        classes = stage(sets.groupBy("digest", "size").agg(F.count("*").alias("copies"), eldest, F.first("shared").alias("shared")))
+        figures = F.count("*").alias("copies"), eldest, F.first("shared").alias("shared")
+        classes = stage(sets.groupBy("digest", "size").agg(*figures))
         order = F.array_min("shared"), "digest"
-        return keep(classes.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("slot", F.monotonically_increasing_id()))
+        ordered = classes.repartitionByRange(*order).sortWithinPartitions(*order)
+        return keep(ordered.withColumn("slot", F.monotonically_increasing_id()))
 
 
 def _candidates(classes: DataFrame, percent: int, tile_rows: int) -> DataFrame:
@@ -145,7 +148,8 @@ def _filter_pairs(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             left, right = filters.survivors(left[left != right], right[left != right])
             cells, bits = slots[right] >> _SEAT_BITS, 1 << (slots[right] & _SEAT_MASK)
             runs = run_bounds(left, cells)[:-1]
-            yield pa.record_batch({"slot": slots[left[runs]], "cell": cells[runs], "seats": np.bitwise_or.reduceat(bits, runs)})
+            seats = np.bitwise_or.reduceat(bits, runs)
+            yield pa.record_batch({"slot": slots[left[runs]], "cell": cells[runs], "seats": seats})
 
 
 def _verify(candidates: DataFrame, classes: DataFrame, percent: int) -> DataFrame:

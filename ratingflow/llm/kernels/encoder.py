@@ -144,7 +144,8 @@ def _is_wordwise(parts: dict) -> bool:
         _steps(parts["pre_tokenizer"]) in (_SPLIT_KEEPING_SPACES, _SPLIT_DROPPING_SPACES)
         and all(step in _NORMALIZERS for step in _steps(parts["normalizer"]))
         and all(
-            re.fullmatch(r"<[|/\w]+>", token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            re.fullmatch(r"<[|/\w]+>", token["content"])
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in parts["added_tokens"]
         )
         and not parts["model"].get("dropout")

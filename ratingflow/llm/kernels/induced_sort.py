@@ -87,7 +87,8 @@ class _Level:
         slots, queue = disk.zeros(len(text) // 2 + 1, np.uint32), DiskQueue(disk)
         for part in disk.blocks(len(valleys)):
             starts = valleys[part].astype(np.int64)
-            slots[starts >> 1] = np.diff(starts, append=valleys[part.stop] if part.stop < len(valleys) else len(text)) + 1
+            following = valleys[part.stop] if part.stop < len(valleys) else len(text)
+            slots[starts >> 1] = np.diff(starts, append=following) + 1
             queue.push(self.seed_rows(starts, 0, _UP))
 
         def sorted_valleys() -> Iterator[np.ndarray]:
@@ -158,7 +159,8 @@ class _Level:
             for start, stop in bounded_ranges(lengths, self._disk.block) if too_many else [(0, len(sources))]:
                 if len(some := sources[start:stop]):
                     queue.push(self._run_rows(positions, pushed, prefixes, some, max_prefix))
-            yield positions, prefixes, (keys[:count] + 1) // self._keys_per_symbol == keys[:count] // self._keys_per_symbol
+            symbols = keys[:count] // self._keys_per_symbol
+            yield positions, prefixes, (keys[:count] + 1) // self._keys_per_symbol == symbols
 
     def _run_rows(
         self, positions: np.ndarray, keys: np.ndarray, prefixes: np.ndarray, sources: np.ndarray, max_prefix: int

@@ -63,7 +63,9 @@ def token_ids(words: Words, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(repeats > 0, END + np.minimum(repeats, _MAX_REPEATS), ids)
 
 
-def grams_of(texts: pa.Array, folds: np.ndarray, vocabulary: np.ndarray, layout: GramLayout) -> tuple[np.ndarray, np.ndarray]:
+def grams_of(
+    texts: pa.Array, folds: np.ndarray, vocabulary: np.ndarray, layout: GramLayout
+) -> tuple[np.ndarray, np.ndarray]:
     """The full-order n-grams of all texts in a row, and how many each text has.
 
     A text has one for each word, one for its end, and ahead of those one of nothing but starts.

@@ -79,7 +79,8 @@ def train_language_model(trusted: DataFrame, order: int = 3, vocabulary_bits: in
 
         levels = []
         for length, (table, discounts) in enumerate(zip(counts, _discounts(counts)), 1):
-            levels.append(stage(_interpolate(table, levels[-1] if levels else None, discounts, layout, length, vocabulary)))
+            lower = levels[-1] if levels else None
+            levels.append(stage(_interpolate(table, lower, discounts, layout, length, vocabulary)))
         return LanguageModel(layout, vocabulary, keep(_weights(levels, layout)))
 
 
@@ -91,7 +92,8 @@ def _tally(texts: DataFrame, extract: Callable[[pa.RecordBatch], np.ndarray]) ->
             values = np.concatenate([extract(chunk) for chunk in text_chunks([block])])
             yield pa.record_batch(list(np.unique(values, return_counts=True)), ["gram", "count"])
 
-    return texts.mapInArrow(count_blocks, "gram bigint, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
+    by_block = texts.mapInArrow(count_blocks, "gram bigint, count bigint")
+    return by_block.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 def _shorter(layout: GramLayout, length: int) -> Column:
@@ -102,7 +104,7 @@ def _shorter(layout: GramLayout, length: int) -> Column:
 
 def _discounts(counts: list[DataFrame]) -> list[tuple[float, ...]]:
     """For each length, what is taken off counts of 1, 2 and more, from how many n-grams have counts of 1 to 4."""
-    tagged = (table.select(F.lit(index).alias("index"), F.col("count").alias("n")) for index, table in enumerate(counts))
+    tagged = (table.select(F.lit(index), "count").toDF("index", "n") for index, table in enumerate(counts))
     rare = reduce(DataFrame.union, tagged).where(F.col("n") <= 4).groupBy("index", "n").count()
     having = np.zeros((len(counts), 5))
     for index, count, grams in rare.collect():

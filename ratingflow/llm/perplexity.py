@@ -124,7 +124,8 @@ def _score(docs: DataFrame, total_bytes: int, model: LanguageModel, hot_grams: i
 def _pack_shard(rows: pa.Table) -> pa.Table:
     grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
     order = stable_order(grams)
-    return pa.table({"shard": rows["shard"][:1], "grams": [pack_ascending(grams[order])], "weights": [pack_small(weights[order])]})
+    packed = {"grams": [pack_ascending(grams[order])], "weights": [pack_small(weights[order])]}
+    return pa.table({"shard": rows["shard"][:1], **packed})
 
 
 def _request(
@@ -136,7 +137,9 @@ def _request(
     """
     task = TaskContext.get().partitionId()
 
-    def request(shard: int, docs: pa.Array, figures: np.ndarray, postings: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    def request(
+        shard: int, docs: pa.Array, figures: np.ndarray, postings: np.ndarray, counts: np.ndarray
+    ) -> pa.RecordBatch:
         lists = (pa.ListArray.from_arrays([0, len(docs)], values) for values in (docs, *figures))
         columns = [[shard], [task % lanes], *lists, [pack_ascending(postings)], [pack_small(counts)]]
         return pa.record_batch(columns, ["shard", "lane", "docs", "tokens", "weights", "postings", "counts"])
@@ -184,4 +187,5 @@ def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
         found, _ = weights_of(postings >> _DOC_BITS, grams, weights)
         np.add.at(sums, first + (postings & _DOC_MASK), found * unpack_small(counts.as_py()))
         first += len(docs)
-    return pa.table({"doc": pc.list_flatten(requests["docs"]), "tokens": pc.list_flatten(requests["tokens"]), "weight": sums})
+    docs, tokens = pc.list_flatten(requests["docs"]), pc.list_flatten(requests["tokens"])
+    return pa.table({"doc": docs, "tokens": tokens, "weight": sums})

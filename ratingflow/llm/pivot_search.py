@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ratingflow.kernels.arrays import to_lists, to_matrix
@@ -30,7 +30,9 @@ _FIRST_BATCH = 32
 _ROUNDING = 1e-6
 
 
-def quantize(embeddings: DataFrame, scale: int = 256, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
+def quantize(
+    embeddings: DataFrame, scale: int = 256, id_column: str = "vec_id", column: str = "embedding"
+) -> DataFrame:
     """``(id, vector)`` with each component ``x`` as the integer ``floor(scale * x)``.
 
     Left out are rows with a null id, and vectors that are null, hold a null or non-finite component, or are so
@@ -43,7 +45,9 @@ def quantize(embeddings: DataFrame, scale: int = 256, id_column: str = "vec_id",
     return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, pivots: int = 32, block_rows: int = 8192) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, candidates: DataFrame, k: int, pivots: int = 32, block_rows: int = 8192
+) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates, or all if there are fewer.
 
     Both tables are results of ``quantize``. A query never gets its own id, and ties go to the lower id. Shorter vectors
@@ -60,8 +64,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, pivots
     lanes = max(1, math.ceil(queries.count() * _CANDIDATES_PER_QUERY / block_rows))
     blocks = max(1, math.ceil(candidates.count() / block_rows))
 
-    def dealt(table: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        places = {own: F.pmod(F.hash("row"), F.lit(own_count)), other: F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))}
+    def dealt(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
+        every_other = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
+        places = {own: F.pmod(F.hash("row"), F.lit(own_count)), other: every_other}
         return table.withColumns(places).groupBy("lane", "block")
 
     meetings = dealt(queries, "lane", lanes, "block", blocks).cogroup(dealt(candidates, "block", blocks, "lane", lanes))
@@ -70,7 +75,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, pivots
         if not len(some_queries) or not len(block):
             return pa.table({})
         table = PivotTable(block["id"].to_numpy(), _padded(block["vector"], width), to_matrix(block["distances"]))
-        asked = some_queries["id"].to_numpy(), _padded(some_queries["vector"], width), to_matrix(some_queries["distances"])
+        vectors, distances = _padded(some_queries["vector"], width), to_matrix(some_queries["distances"])
+        asked = some_queries["id"].to_numpy(), vectors, distances
         ids, scores, _ = zip(*(table.search(*query, k) for query in zip(*asked)))
         askers = some_queries.select(["row", "id"]).take(np.repeat(np.arange(len(ids)), list(map(len, ids))))
         return askers.append_column("vec_id", [np.concatenate(ids)]).append_column("score", [np.concatenate(scores)])
@@ -102,10 +108,13 @@ class PivotTable:
         self._distances, self._farthest = distances.T.astype(np.float32, order="C"), distances.max()
         self._squared_lengths = np.square(vectors, dtype=np.float64).sum(axis=1)
 
-    def search(self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    def search(
+        self, own_id: int, query: np.ndarray, distances: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best ``k`` candidates, and how many candidates had to be scored."""
         gaps = self._distances - distances.astype(np.float32)[:, None]
-        least_distances = np.maximum(np.abs(gaps, out=gaps).max(axis=0) - _ROUNDING * (self._farthest + distances.max()), 0)
+        margin = _ROUNDING * (self._farthest + distances.max())
+        least_distances = np.maximum(np.abs(gaps, out=gaps).max(axis=0) - margin, 0)
         lengths = (self._squared_lengths + np.square(query, dtype=np.float64).sum()) * (1 + _ROUNDING)
         caps = (lengths - np.square(least_distances, dtype=np.float64)) / 2
         order = np.argsort(-caps)

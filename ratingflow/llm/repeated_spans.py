@@ -63,16 +63,19 @@ def _find_repeats(texts: DataFrame, search: _Search) -> DataFrame:
     schema = f"doc {doc_type}, start int, length int, anchor bigint, digest bigint"
     with workspace(texts.sparkSession) as keep:
         pieces = stage(texts.mapInArrow(partial(_cut_into_pieces, search), schema))
-        anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") < F.max("digest")).alias("mixed"))
+        differ = (F.min("digest") < F.max("digest")).alias("mixed")
+        anchors = pieces.groupBy("anchor").agg(F.count("*").alias("n"), differ)
         pieces = keep(join_lookup(pieces, stage(anchors.where(F.col("n") > 1).drop("n")), "anchor"))
 
     # A variant stands for all pieces with the same bytes.
     mixed, place = pieces.where("mixed"), ["doc", "start", "length"]
-    variants = stage(mixed.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("at")))
+    example = F.min(F.struct(*place)).alias("at")
+    variants = stage(mixed.groupBy("anchor", "digest").agg(F.count("*").alias("n"), example))
     copied = variants.where(F.col("n") > 1).select("anchor", "digest", F.lit(0).alias("start"), "at.length")
     repeats = stage(copied.union(_compare_variants(variants, texts, search)))
     inside = join_lookup(mixed, repeats.toDF("anchor", "digest", "skip", "span"), "digest", also_on=["anchor"])
-    return pieces.where(~F.col("mixed")).select(*place).union(inside.select("doc", F.col("start") + F.col("skip"), "span"))
+    all_alike = pieces.where(~F.col("mixed")).select(*place)
+    return all_alike.union(inside.select("doc", F.col("start") + F.col("skip"), "span"))
 
 
 def _compare_variants(variants: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
@@ -80,7 +83,8 @@ def _compare_variants(variants: DataFrame, texts: DataFrame, search: _Search) ->
     loads = variants.groupBy("anchor").agg(F.sum("at.length").alias("load"))
     can_split = F.lit(search.anchor_bytes < search.min_bytes)
     crowded = stage(loads.where((F.col("load") > search.shard_bytes) & can_split))
-    wanted = variants.groupBy("at.doc").agg(F.collect_list(F.struct("anchor", "digest", "at.start", "at.length")).alias("all"))
+    places = F.collect_list(F.struct("anchor", "digest", "at.start", "at.length"))
+    wanted = variants.groupBy("at.doc").agg(places.alias("all"))
     content = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
     fetched = texts.join(per_document(stage(wanted)), "doc").select("text", F.inline("all"))
     fetched = fetched.select("anchor", "digest", content).dropDuplicates(["anchor", "digest"])
@@ -89,7 +93,8 @@ def _compare_variants(variants: DataFrame, texts: DataFrame, search: _Search) ->
     (total,) = variants.agg(F.sum("at.length")).first()
     shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / search.shard_bytes))
     dealt = fetched.where(F.col("load").isNull()).drop("load").repartition(shards, "anchor")
-    found = dealt.mapInArrow(partial(_sort_shard, search.min_bytes), "anchor bigint, digest bigint, start int, length int")
+    schema = "anchor bigint, digest bigint, start int, length int"
+    found = dealt.mapInArrow(partial(_sort_shard, search.min_bytes), schema)
     if crowded.isEmpty():
         return found
     # A passage with countless different surroundings would overload its shard. Longer anchors tell those apart.

@@ -39,7 +39,7 @@ def assign_shards(
     max_rounds: int = 10,
     carry: Sequence[Column] = (),
 ) -> DataFrame:
-    """``(doc_id, size, *carry, shard, slot, doc)`` for every row; ``doc`` is its key and ``slot`` its place in the shard.
+    """``(doc_id, size, *carry, shard, slot, doc)`` for every row; ``slot`` is its place there and ``doc`` its key.
 
     ``links`` holds ``(doc_id, other_id)`` pairs in either direction; those with an unknown or null id are ignored.
     Under the law ``rows`` the shards' counts are at most one apart. Under ``bytes`` each shard is within one document
@@ -72,7 +72,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
 def _propagate(rows: DataFrame, links: DataFrame, quotas: list[int], max_rounds: int) -> DataFrame:
     """``(node, weight, degree, shard)`` for the linked ids that have found a place within the quotas."""
     ends = links.select(doc_id().alias("node"), F.col("other_id").cast("bigint").alias("other"))
-    both_ways = F.inline(F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))))
+    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    both_ways = F.inline(F.array(F.struct("node", "other"), backwards))
     edges = stage(ends.where("node <> other").select(both_ways).distinct())
     facts = rows.select("node", "weight", F.lit(0).alias("degree")).union(edges.select("node", F.lit(0), F.lit(1)))
     nodes = facts.groupBy("node").agg(F.sum("weight").alias("weight"), F.sum("degree").alias("degree"))
@@ -102,8 +103,12 @@ def _wishes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     neighbours = nodes.select(F.col("node").alias("other"), "shard", "degree")
     theirs = join_lookup(edges, neighbours, "other").withColumn("links", F.lit(1))
     own = nodes.withColumns({"other": F.col("node"), "links": F.lit(0)})
-    tallies = own.unionByName(theirs, allowMissingColumns=True).groupBy("node", "shard").agg(
-        F.sum("degree").alias("pull"), F.min("other").alias("eldest"), F.sum("links").alias("links"), F.max("weight").alias("weight")
+    votes = own.unionByName(theirs, allowMissingColumns=True)
+    tallies = votes.groupBy("node", "shard").agg(
+        F.sum("degree").alias("pull"),
+        F.min("other").alias("eldest"),
+        F.sum("links").alias("links"),
+        F.max("weight").alias("weight"),
     )
     best = F.min(F.struct(-F.col("pull"), "eldest", "pull", "shard", "links")).alias("best")
     at_home = F.max(F.when(F.col("weight").isNotNull(), F.col("links"))).alias("at_home")

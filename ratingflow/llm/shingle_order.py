@@ -35,6 +35,8 @@ from ratingflow.llm.staging import stage, workspace
 BLOCK_BYTES = 6 << 20
 
 _BLOCKS_PER_TASK = 1 << 32
+_BLOCKS = "block bigint, bytes bigint, texts binary"
+_COUNTS = "block bigint, keys binary, counts binary"
 
 
 def rare_first_sets(docs: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -44,16 +46,17 @@ def rare_first_sets(docs: DataFrame, width: int, percent: int, block_bytes: int
     document's alone that it cannot be ``percent`` similar to any other.
     """
     with workspace(docs.sparkSession) as keep:
-        packed = keyed_texts(docs).mapInArrow(partial(_pack_blocks, block_bytes), "block bigint, bytes bigint, texts binary")
+        packed = keyed_texts(docs).mapInArrow(partial(_pack_blocks, block_bytes), _BLOCKS)
         blocks = stage(packed)
         total = blocks.agg(F.sum("bytes")).first()[0] or 1
         # Shingles are counted by their leading bits only. The few that then coincide merely seem more frequent.
         shift, shards = max(0, 60 - total.bit_length()), math.ceil(total / block_bytes)
-        asked = blocks.mapInArrow(partial(_ask, width, shift, shards), "shard bigint, block bigint, keys binary, counts binary")
-        told = stage(asked.groupBy("shard").applyInArrow(_count, "block bigint, keys binary, counts binary"))
+        asked = blocks.mapInArrow(partial(_ask, width, shift, shards), f"shard bigint, {_COUNTS}")
+        told = stage(asked.groupBy("shard").applyInArrow(_count, _COUNTS))
         news = told.groupBy("block").agg(F.collect_list(F.struct("keys", "counts")).alias("news"))
         schema = f"doc {KEY_TYPE}, size bigint, digest string, shared array<bigint>"
-        return keep(blocks.join(news.hint("merge"), "block", "left").mapInArrow(partial(_order, width, shift, percent), schema))
+        informed = blocks.join(news.hint("merge"), "block", "left")
+        return keep(informed.mapInArrow(partial(_order, width, shift, percent), schema))
 
 
 def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +110,8 @@ def _order(width: int, shift: int, percent: int, batches: Iterator[pa.RecordBatc
     for batch in batches:
         for packed, news in zip(batch["texts"], batch["news"]):
             docs, sets = _open_block(packed, width)
-            frequencies = np.split(_frequencies(np.concatenate(sets) >> shift, news.as_py() or []), np.cumsum(list(map(len, sets))))
+            frequencies = _frequencies(np.concatenate(sets) >> shift, news.as_py() or [])
+            frequencies = np.split(frequencies, np.cumsum(list(map(len, sets))))
             shared = [_rare_first(*each, percent) for each in zip(sets, frequencies)]
             yield pa.record_batch(
                 {

@@ -15,7 +15,7 @@ def by_brute_force(docs: list[Doc], width: int = 5, percent: int = 80) -> list[t
         return both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
 
     texts = [(doc.text or "").encode().lower().split() for doc in docs]
-    sets = [{b" ".join(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words} for words in texts]
+    sets = [{b" ".join(text[i : i + width]) for i in range(max(len(text) - width + 1, 1)) if text} for text in texts]
     links = [[j for j, b in enumerate(sets) if i != j and similar(a, b)] for i, a in enumerate(sets)]
     groups = [{i} for i in range(len(docs))]
     for i, partners in enumerate(links):
