@@ -28,11 +28,6 @@ def filled_line_count(text: Column) -> Column:
     return F.array_size(F.array_remove(F.split(text, r"\r?\n"), ""))
 
 
-def after_first_line(text: Column) -> Column:
-    """The text that follows the first LF, or the empty text if there is none."""
-    return F.regexp_replace(text, r"\A[^\n]*+\n?", "")
-
-
 def fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))

@@ -35,11 +35,10 @@ def reviews_by_line(files: DataFrame) -> DataFrame:
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file, count its lines and records and the records that span lines or have the wrong width."""
-    bodies = files.select("file_name", csv_text.after_first_line(F.col("csv_text")).alias("body"))
-    split = bodies.select(
+    split = files.select(
         "file_name",
-        csv_text.filled_line_count(F.col("body")).alias("lines"),
-        csv_text.records(F.col("body")).alias("records"),
+        F.greatest(csv_text.filled_line_count(F.col("csv_text")) - 1, F.lit(0)).alias("lines"),
+        _without_header(csv_text.records(F.col("csv_text"))).alias("records"),
     ).withColumn("widths", F.transform("records", lambda record: F.array_size(csv_text.fields(record))))
     counts = {
         "line_count": F.col("lines"),

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from ratingflow.operators.catalog import merge_names, recipe_name, refresh_onboarding
 from ratingflow.plans import Results
 from ratingflow.sources.csv_files import write_csv
+from ratingflow.sources.plain_folder import PlainFolder
 from ratingflow.sources.rating_log import read_ratings
 from ratingflow.sources.scratch import materialize
 from ratingflow.sources.store import Store, publish
@@ -19,17 +20,23 @@ def load_master_tables(spark: SparkSession, catalog: str, onboarding: str, out:
     return {name: store.read(name) for name in tables}
 
 
-def merge_recipe_export(spark: SparkSession, recipe_export: str, catalog: str) -> Results:
-    """Update changed names in the stored catalog and insert the recipes that it lacks."""
+def merge_recipe_export(spark: SparkSession, recipe_export: str, catalog: str, out: str) -> Results:
+    """Update changed names in the catalog and insert the recipes that it lacks.
+
+    The result is stored in ``out``, which may be the folder of a stored catalog itself.
+    """
     merged = merge_names(CATALOG.read(spark, catalog), RAW_RECIPES.read(spark, recipe_export))
-    return {"catalog": publish(merged, catalog, CATALOG.name)}
+    return {"catalog": publish(merged, out, CATALOG.name)}
 
 
 def refresh_onboarding_list(spark: SparkSession, onboarding: str, log: str, out: str) -> Results:
-    """Recompute the starter ratings from the log and write the list as CSV to the new folder ``out``."""
+    """Recompute the starter ratings from the log and write the list as CSV to ``out``, in place of an earlier run's."""
     refreshed = materialize(refresh_onboarding(ONBOARDING.read(spark, onboarding), read_ratings(spark, log)))
     new_list = refreshed.withColumnRenamed("average_rating", "sum_of_average_rating")
-    write_csv(ONBOARDING.conform(new_list), out, ONBOARDING.csv_headers)
+    folder = PlainFolder(spark, out)
+    staged = folder.store.new_part()
+    write_csv(ONBOARDING.conform(new_list), staged.uri, ONBOARDING.csv_headers)
+    folder.change(staged, ONBOARDING.name, retire=folder.root.names(f"{ONBOARDING.name}-*"))
     return {"onboarding": refreshed}
 
 

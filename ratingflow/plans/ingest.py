@@ -4,9 +4,8 @@ from pyspark.sql import SparkSession
 
 from ratingflow.operators import cleaning, deliveries, profiling, sketches
 from ratingflow.plans import Results
-from ratingflow.sources.compaction import TARGET_FILE_BYTES, compact
 from ratingflow.sources.deliveries import read_deliveries
-from ratingflow.sources.rating_log import RatingLog, read_ratings
+from ratingflow.sources.rating_log import TARGET_FILE_BYTES, RatingLog, read_ratings
 from ratingflow.sources.store import publish
 from ratingflow.sources.tables import RAW_REVIEWS
 
@@ -14,8 +13,7 @@ from ratingflow.sources.tables import RAW_REVIEWS
 def clean_export(spark: SparkSession, export: str, log: str, by_line: bool = False) -> Results:
     """Turn the raw review export into the rating log, replacing the whole earlier log.
 
-    ``by_line`` takes each line of a CSV export as a record. That lets many tasks share one huge file,
-    but tears apart the reviews that hold line breaks.
+    ``by_line`` takes each line of a CSV export as a record, which tears apart the reviews that hold line breaks.
     """
     raw = RAW_REVIEWS.read(spark, export, multiline=not by_line)
     rating_log = RatingLog(spark, log, create=True)
@@ -36,7 +34,7 @@ def clean_deliveries_by_line(spark: SparkSession, folder: str, log: str) -> Resu
 
 def inspect_deliveries(spark: SparkSession, folder: str) -> Results:
     """Read a folder of delivered CSV files as whole reviews, audit the files and infer their types."""
-    files = read_deliveries(spark, folder)
+    files = read_deliveries(spark, folder, with_empty=True)
     return {
         "reviews": deliveries.whole_reviews(files),
         "audit": deliveries.audit_files(files),
@@ -71,10 +69,10 @@ def summarise_periods(spark: SparkSession, export: str, out: str) -> Results:
 
 
 def compact_log(spark: SparkSession, log: str, target_bytes: int = TARGET_FILE_BYTES) -> Results:
-    """Merge the small files that appends leave in the log, or any output folder, without changing a row.
+    """Merge the small files that appends leave in the log, without changing a row.
 
-    Lists the parts that are out of use afterwards. They can go once no job is using the folder.
+    The old files are moved to the log's ``_retired`` folder, which no reader looks into. It can be emptied at any time.
     """
-    store = RatingLog(spark, log).store
-    compact(store, target_bytes)
-    return {"unused_parts": spark.createDataFrame([(part,) for part in store.unused_parts()], "part string")}
+    rating_log = RatingLog(spark, log)
+    rating_log.compact(target_bytes)
+    return {"log": rating_log.read()}

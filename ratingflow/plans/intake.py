@@ -7,7 +7,7 @@ from ratingflow.operators import intake
 from ratingflow.operators.selection import usable_ratings
 from ratingflow.operators.timeline import time_slices
 from ratingflow.plans import Results
-from ratingflow.sources.keyed_table import KeyedTable, read_table, upsert
+from ratingflow.sources.keyed_table import KeyedTable, limit_parts, read_table, upsert
 from ratingflow.sources.models import load_model
 from ratingflow.sources.rating_log import RatingLog, ratings_from_rows, read_ratings
 from ratingflow.sources.scratch import materialize
@@ -30,8 +30,8 @@ def add_starter_ratings(spark: SparkSession, requests: str, onboarding: str, log
     parsed = intake.parse_requests(REQUESTS.read(spark, requests))
     rating_log = RatingLog(spark, log)
     rating_log.append_once(intake.starter_entries(parsed, ONBOARDING.read(spark, onboarding)))
-    logged = rating_log.appended().where(F.col("source") == "starter").drop("source")
-    return {"starter_ratings": logged.withColumnRenamed("source_id", "request_id")}
+    logged = rating_log.appended().where(F.col("source") == "starter").withColumnRenamed("source_id", "request_id")
+    return {"starter_ratings": logged.drop("source").join(parsed, "request_id", "left_semi")}
 
 
 def add_submitted_reviews(spark: SparkSession, submissions: str, log: str) -> Results:
@@ -101,4 +101,5 @@ def update_current_ratings(spark: SparkSession, log: str, submissions: str, out:
     for batch in time_slices(SUBMISSIONS.read(spark, submissions), "received_at", batches):
         reviews = intake.accepted_submissions(batch).withColumn("rating", F.col("rating").cast("double"))
         upsert(store, [(_CURRENT_RATINGS, reviews.select(*_CURRENT_RATINGS.keys, *_CURRENT_RATINGS.merge))])
+        limit_parts(store)
     return {"current_ratings": read_table(store, _CURRENT_RATINGS.name).drop("submitted_at")}

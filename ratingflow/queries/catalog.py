@@ -37,7 +37,7 @@ def merge_recipe_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the catalog after the recipe export has been merged into it."""
     stored = new_path(spark, "catalog")
     publish(CATALOG.load(spark, data_dir), stored, CATALOG.name)
-    return merge_recipe_export(spark, RAW_RECIPES.path(data_dir), stored)["catalog"]
+    return merge_recipe_export(spark, RAW_RECIPES.path(data_dir), stored, stored)["catalog"]
 
 
 MERGE_RECIPE_NAMES_SQL = f"""

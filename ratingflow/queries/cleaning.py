@@ -7,7 +7,7 @@ from ratingflow.operators.profiling import diff_ratings
 from ratingflow.operators.selection import usable_ratings
 from ratingflow.plans import ingest
 from ratingflow.queries.common import CLEAN_EXPORT, TYPED_EXPORT, USABLE_RATINGS, export_id_sql, rating_sql
-from ratingflow.sources.deliveries import read_deliveries, unpack_deliveries
+from ratingflow.sources.deliveries import read_deliveries, unpack_deliveries, with_archived_names
 from ratingflow.sources.rating_log import read_ratings
 from ratingflow.sources.scratch import new_path
 from ratingflow.sources.tables import RATINGS, RAW_REVIEWS, REVIEW_FILES
@@ -113,7 +113,8 @@ def _delivery_folder(spark: SparkSession, data_dir: str) -> str:
 
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole records of the delivered files, as raw text."""
-    return deliveries.whole_reviews(read_deliveries(spark, _delivery_folder(spark, data_dir)))
+    files = read_deliveries(spark, _delivery_folder(spark, data_dir))
+    return deliveries.whole_reviews(with_archived_names(files, REVIEW_FILES.load(spark, data_dir)))
 
 
 def clean_review_files_by_line(spark: SparkSession, data_dir: str) -> DataFrame:

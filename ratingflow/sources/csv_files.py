@@ -1,12 +1,25 @@
-"""CSV files with a header, read under a declared schema and written without damage to their text."""
+"""CSV files with a header, read under a declared schema and written without damage to their text.
 
-from collections.abc import Mapping
+Spark reads a file whose values may hold line breaks in a single task, since a task in its middle cannot tell whether
+it starts inside quotes. Here a first pass works out both cases for every split. Chaining these few results gives
+each split its true start, and all of them can then put their lines together into records at the same time.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
+from ratingflow.functions import csv_text
 from ratingflow.functions.text import parse_export_id
+from ratingflow.kernels.quotes import by_split, ends_quoted
+from ratingflow.sources.scratch import share
 
 # Quotes are escaped by doubling, backslashes are ordinary and white space is part of a value.
 _DIALECT = {
@@ -16,6 +29,20 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The most of a record that may reach over from one split into the next.
+_MAX_OVERHANG_BYTES = 1 << 20
+
+_SURVEY = pa.schema(
+    {
+        "file": pa.int64(),
+        "start": pa.int64(),
+        "first": pa.binary(),
+        "ends": pa.list_(pa.bool_()),
+        "overhang": pa.binary(),
+        "closed": pa.bool_(),
+    }
+)
+
 
 def read_csv(
     spark: SparkSession,
@@ -24,27 +51,95 @@ def read_csv(
     headers: Mapping[str, str] | None = None,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, inferring the types only if no schema is given.
+    """Read a CSV file, or a folder of them. Only without a schema does Spark's own reader infer the types.
 
     The schema's columns are found by header, so the files may hold others too, in any order.
     ``headers`` gives the header of each column that is named differently there. Empty text and
     values that do not fit their type become null.
 
-    With ``multiline``, quoted line breaks stay inside their record, and each file is read by one
-    task. Without it, every line is a record and a large file is split between many tasks.
-    Spark's parser drops a NUL character that stands next to a quote or a line break.
+    With ``multiline``, quoted line breaks stay inside their record. Without it, every line is a record.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    columns = []
-    for field in schema:
-        text = F.col(f"`{(headers or {}).get(field.name, field.name)}`")
-        value = parse_export_id(text) if field.dataType == LongType() else text.try_cast(field.dataType)
-        columns.append(value.alias(field.name))
-    return reader.csv(path).select(*columns)
+        return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path, inferSchema=True)
+    wanted = [(headers or {}).get(field.name, field.name).lower() for field in schema]
+    found, records = _read_records(spark, path, multiline)
+    names = {tuple(next(csv.reader([header.decode(errors="replace").lower()]))) for header in found} or {tuple(wanted)}
+    if len(names) > 1 or not set(wanted) <= set(min(names)):
+        raise ValueError(f"The files in {path} must share one header with the columns {wanted}, but have {names}")
+    texts = [csv_text.unquote(F.get("fields", min(names).index(name))) for name in wanted]
+    split = records.select(csv_text.fields(F.col("record").cast("string")).alias("fields"))
+    return split.select(*map(_typed, texts, schema))
 
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Write the rows to a new folder of CSV files that ``read_csv`` reads back unchanged."""
     rows.withColumnsRenamed(dict(headers or {})).write.options(**_DIALECT, quoteAll=True).csv(path)
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    return (parse_export_id(text) if field.dataType == LongType() else text.try_cast(field.dataType)).alias(field.name)
+
+
+def _read_records(spark: SparkSession, path: str, multiline: bool) -> tuple[set[bytes], DataFrame]:
+    """The files' headers, and every other ``record`` that is not empty. A header is a file's first filled line."""
+    lines = spark.read.text(path, lineSep="\n" if multiline else None).select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").cast("binary").alias("line"),
+    )
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per split: its first filled line, how it ends from either start, and its share of a record begun earlier."""
+        for (file, start), arrays in by_split(batches):
+            first, quoted, overhang, closed = None, np.array([False, True]), b"", False
+            for some in arrays:
+                first = first or next(filter(None, (line.as_py().removesuffix(b"\r") for line in some)), None)
+                states = ends_quoted(some, quoted) & multiline
+                if not closed and len(overhang) <= _MAX_OVERHANG_BYTES:
+                    closed = not states[1].all()
+                    overhang = b"\n".join([overhang, *some[: states[1].argmin() + 1 if closed else None].to_pylist()])
+                quoted = states[:, -1]
+            overhang = overhang if start and len(overhang) <= _MAX_OVERHANG_BYTES else None
+            yield pa.record_batch([[value] for value in (file, start, first, quoted, overhang, closed)], schema=_SURVEY)
+
+    splits = lines.mapInArrow(survey, from_arrow_schema(_SURVEY))
+    headers, plans = _chain(sorted(splits.collect(), key=lambda split: split[:2]), path)
+    shared = share(spark, plans)
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def filled(records: pa.Array) -> pa.RecordBatch:
+            records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
+            return pa.record_batch({"record": records.filter(pc.not_equal(pc.binary_length(records), 0))})
+
+        for split, arrays in by_split(batches):
+            plan, unfinished = shared.value[split], []
+            quoted, foreign, header = plan["quoted"], int(plan["quoted"]), int(plan["header"])
+            for some in arrays:
+                (states,) = ends_quoted(some, np.array([quoted])) & multiline
+                some, quoted = pa.concat_arrays([*unfinished, some]), states[-1]
+                ends = np.append(0, np.flatnonzero(~states) + 1 + len(some) - len(states))
+                unfinished = [some[ends[-1] :]]
+                if len(ends) > 1:
+                    records = filled(pc.binary_join(pa.ListArray.from_arrays(ends, some), b"\n")[foreign:])
+                    yield records[header:]
+                    foreign, header = 0, int(header and not len(records))
+            if quoted and not foreign:
+                yield filled(pa.array([b"\n".join(unfinished[0].to_pylist()) + plan["rest"]]))
+
+    return headers, lines.mapInArrow(join_lines, "record binary")
+
+
+def _chain(splits: list, path: str) -> tuple[set[bytes], dict[tuple[int, int], dict]]:
+    """The headers, and per split: whether it starts ``quoted`` or with a ``header``, and its last record's ``rest``."""
+    headers, quoted, plans, owner = {}, {}, {}, None
+    for split in splits:
+        inside = quoted.get(split.file, False)
+        plan = plans[split.file, split.start] = {"quoted": inside, "header": not headers.get(split.file), "rest": b""}
+        if inside and split.overhang is None:
+            raise ValueError(f"A quote in {path} stays open for too long after byte {split.start}.")
+        if inside:
+            owner["rest"] += split.overhang
+        if split.closed or not inside:
+            owner = plan
+        headers[split.file], quoted[split.file] = headers.get(split.file) or split.first, split.ends[inside]
+    return {bytes(header) for header in headers.values() if header}, plans

@@ -7,11 +7,10 @@ is read with ``RAW_REVIEWS.read`` instead.
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.sources.files import Location
@@ -19,16 +18,17 @@ from ratingflow.sources.scratch import new_path
 
 
 def _as_files(texts: DataFrame) -> DataFrame:
-    """Name each text after its file. Spark's own percent-encoding and that of unpacking are undone."""
-    name = F.col("_metadata.file_name")
-    for _ in range(2):
-        name = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    """Name each text after its file, undoing Spark's percent-encoding."""
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return texts.select(name.alias("file_name"), F.col("value").alias("csv_text"))
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that are in the folder now."""
-    return _as_files(spark.read.text(folder, wholetext=True))
+def read_deliveries(spark: SparkSession, folder: str, with_empty: bool = False) -> DataFrame:
+    """The files that are in the folder now. A scan skips empty ones, so ``with_empty`` adds them from a listing."""
+    files = _as_files(spark.read.text(folder, wholetext=True))
+    sizes = Location(spark, folder).file_sizes() if with_empty else {}
+    empty = [(name, "") for name, size in sizes.items() if size == 0]
+    return files.union(spark.createDataFrame(empty, files.schema)) if empty else files
 
 
 def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -37,11 +37,16 @@ def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int) ->
     return _as_files(reader.text(folder, wholetext=True))
 
 
+def _unpacked_name() -> Column:
+    """A name that any file system takes, however long or strange the archived one is."""
+    return F.concat(F.sha2("file_name", 256), F.lit(".csv"))
+
+
 def unpack_deliveries(archive: DataFrame) -> tuple[str, int]:
     """Restore archived ``(file_name, csv_text)`` rows as files; return the new folder and their number.
 
     Executors write each file under a hidden name and then rename it, so a retried task is harmless
-    and a stream never sees half a file. Names are percent-encoded to keep them inside the folder.
+    and a stream never sees half a file. ``with_archived_names`` leads back to the names in the archive.
     """
     folder = new_path(archive.sparkSession, "deliveries")
     uri = re.sub("^s3[an]:", "s3:", Location(archive.sparkSession, folder).qualified_uri())
@@ -50,14 +55,18 @@ def unpack_deliveries(archive: DataFrame) -> tuple[str, int]:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, text in zip(batch["file_name"], batch["csv_text"]):
-                # A leading _ or . would hide the file, and another ending could pass for a compression.
-                encoded = quote(name.as_py(), safe="")
-                visible = re.sub(r"^[_.]|\.(?!csv$)", lambda found: f"%{ord(found[0]):02X}", encoded)
+            for name, text in zip(batch["name"], batch["csv_text"]):
                 draft = f"{root}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(text.as_buffer())
-                file_system.move(draft, f"{root}/{visible}")
-            yield batch.select(["file_name"])
+                file_system.move(draft, f"{root}/{name}")
+            yield batch.select(["name"])
+
+    named = archive.select(_unpacked_name().alias("name"), "csv_text")
+    return folder, named.mapInArrow(write_files, "name string").count()
+
 
-    return folder, archive.select("file_name", "csv_text").mapInArrow(write_files, "file_name string").count()
+def with_archived_names(files: DataFrame, archive: DataFrame) -> DataFrame:
+    """Give the files that ``unpack_deliveries`` has made their names from the archive again."""
+    names = archive.select(_unpacked_name().alias("unpacked"), "file_name")
+    return files.withColumnRenamed("file_name", "unpacked").join(names, "unpacked").select(*files.columns)

@@ -35,9 +35,16 @@ class Location:
         """The names of this folder's entries that match the glob pattern."""
         return [entry.getPath().getName() for entry in self._fs.globStatus((self / pattern)._path)]
 
-    def data_file_sizes(self) -> list[int]:
-        """The bytes in each file of this folder that Spark would read."""
-        return [entry.getLen() for entry in self._fs.globStatus((self / DATA_FILES)._path) if entry.isFile()]
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes in each file of this folder that Spark would read, by name."""
+        entries = self._fs.globStatus((self / DATA_FILES)._path)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+    def move_once(self, target: "Location") -> None:
+        """Rename this file, unless an earlier attempt or another job has done so already."""
+        self._fs.mkdirs(target._path.getParent())
+        if self.exists() and not target.exists() and not self._fs.rename(self._path, target._path) and self.exists():
+            raise OSError(f"Cannot move {self.uri} to {target.uri}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

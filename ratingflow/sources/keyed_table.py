@@ -6,9 +6,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.sources.store import Marks, Part, Store, Tables
+from ratingflow.sources.store import Marks, Part, Store, Tables, narrowed, worth_merging
 
-# Changes are folded into a table for good once it has this many parts.
 MAX_PARTS = 16
 
 
@@ -30,7 +29,7 @@ class KeyedTable:
     def after(self, store: Store, change: DataFrame, scope: str) -> DataFrame:
         """The rows as they will be with the change, for the values of ``scope`` that it touches."""
         stored = store.read(self.name, if_missing=change.schema)
-        return self.fold(stored.join(change.select(scope).distinct(), scope, "left_semi").unionByName(change))
+        return self.fold(narrowed(stored, change, scope).unionByName(change))
 
 
 def upsert(
@@ -44,9 +43,25 @@ def upsert(
         append={**{table.name: change for table, change in changes}, **(append or {})},
         marks={**{f"keyed:{table.name}": asdict(table) for table, _ in changes}, **(marks or {})},
     )
-    for table, _ in changes:
-        if len(store.parts(table.name)) >= MAX_PARTS:
-            store.commit(replace={table.name: read_table(store, table.name)})
+
+
+def limit_parts(store: Store) -> None:
+    """Merge the smaller parts of each table that has too many, folding the changes to a keyed one.
+
+    What this ``store`` has written and an earlier call has replaced is removed, so readers get time to finish.
+    """
+    crowded = [name for name in store.tables if len(store.parts(name)) >= MAX_PARTS]
+    if crowded:
+        store.remove_own_unused_parts()
+    for name in crowded:
+        parts = worth_merging({part: sum((store.root / part).file_sizes().values()) for part in store.parts(name)})
+        rows = store.read_parts(name, parts)
+        if definition := store.mark(f"keyed:{name}"):
+            folded = KeyedTable(**definition).fold(rows).sortWithinPartitions(*definition["keys"])
+            merged = folded.select(*(F.col(field.name).cast(field.dataType) for field in rows.schema))
+        else:
+            merged = rows.hint("rebalance")
+        store.commit(append={name: merged}, retire=parts)
 
 
 def read_table(store: Store, name: str) -> DataFrame:

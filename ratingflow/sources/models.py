@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from ratingflow.config import DEFAULT_MODEL
 from ratingflow.model import FactorModel
-from ratingflow.sources.store import Marks, Store
+from ratingflow.sources.store import Marks, Store, Tables
 from ratingflow.sources.tables import RECIPE_FACTORS, USER_FACTORS
 
 
+def model_tables(model: FactorModel) -> Tables:
+    """A model as the two tables that a store keeps. Its ``rank`` belongs in the marks of the same commit."""
+    return {USER_FACTORS.name: model.users, RECIPE_FACTORS.name: model.recipes}
+
+
 def save_model(model: FactorModel, path: str, marks: Marks | None = None) -> FactorModel:
     """Replace the model at ``path``, both sides at once, and return it as read back."""
     spark = model.users.sparkSession
-    Store(spark, path).commit(
-        replace={USER_FACTORS.name: model.users, RECIPE_FACTORS.name: model.recipes},
-        marks={"rank": model.rank, "trained_on": None, **(marks or {})},
-    )
+    marks = {"rank": model.rank, "trained_on": None, **(marks or {})}
+    Store(spark, path).commit(replace=model_tables(model), marks=marks)
     return load_model(spark, path)
 
 

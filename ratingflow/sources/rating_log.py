@@ -2,20 +2,28 @@
 
 import hashlib
 import json
+import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from ratingflow.sources.store import LOOSE_FILES, Marks, Store
+from ratingflow.sources.files import DATA_FILES
+from ratingflow.sources.plain_folder import PlainFolder
+from ratingflow.sources.store import Marks, Part, empty_table, narrowed, worth_merging
 from ratingflow.sources.tables import RATINGS
 
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+# Streams merge the small files of their appends once there are this many.
+MAX_SMALL_FILES = 32
+
+# File names start with one of these. Files of other programs count as imported.
 _IMPORTED, _APPENDED = "imported", "appended"
+
 _ORIGIN = ["source", "source_id"]
-_APPENDED_SCHEMA = T.StructType(
-    [*RATINGS.schema, T.StructField("source", T.StringType()), T.StructField("source_id", T.LongType())]
-)
+_STORED = StructType([*RATINGS.schema]).add("source", "string").add("source_id", "long").add("version", "long")
 
 
 def ratings_from_rows(spark: SparkSession, rows: Iterable[tuple[int, int, float]]) -> DataFrame:
@@ -24,66 +32,103 @@ def ratings_from_rows(spark: SparkSession, rows: Iterable[tuple[int, int, float]
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a rating log with all its appends, or a plain Parquet file or folder of ratings."""
-    if Store(spark, path).version:
-        return RatingLog(spark, path).read()
-    return spark.read.schema(RATINGS.schema).parquet(path)
+    """Scan a rating log, or any other Parquet file or folder of ratings."""
+    return RatingLog(spark, path, create=True).read()
 
 
-class RatingLog:
-    """A bag of ``(user_id, recipe_id, rating)`` rows in a folder. Each change is all or nothing.
+class RatingLog(PlainFolder):
+    """A bag of ``(user_id, recipe_id, rating)`` rows, kept as an ordinary folder of Parquet files.
 
-    Imported ratings are kept apart from appended ones, so an import can be redone on its own. Beside
-    each appended rating the log notes the request or submission behind it, to never take one twice.
-    A plain folder of Parquet files can be opened as a log; its rows count as imported.
+    Imported and appended ratings lie in different files, so an import can be redone on its own. Beside each
+    rating the log notes the request or submission behind it, to never take one twice, and the commit that added it.
     """
 
     def __init__(self, spark: SparkSession, path: str, create: bool = False) -> None:
         """Open the log at ``path``. Only with ``create`` may it be missing, so a typo starts no new one."""
-        self.store = Store(spark, path)
-        self.store.adopt_loose_files(_IMPORTED, RATINGS.schema)
-        if not (create or self.store.tables):
+        super().__init__(spark, path)
+        self._spark = spark
+        if not (create or self.root.holds(DATA_FILES)):
             raise FileNotFoundError(f"{path} is not a folder that holds a rating log")
 
-    def appended(self) -> DataFrame:
-        """The appended ratings, each after its ``source`` and ``source_id``."""
-        return self.store.read(_APPENDED, _APPENDED_SCHEMA).select(*_ORIGIN, *RATINGS.schema.names)
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(RATINGS.schema).parquet(self.root.uri)
 
     def read_with_source(self) -> DataFrame:
         """All ratings, with ``source`` saying whether each is an import, a starter or a review."""
-        imported = self.store.read(_IMPORTED, RATINGS.schema).withColumn("source", F.lit("import"))
-        return imported.unionByName(self.appended().drop("source_id"))
+        stored = self._spark.read.schema(_STORED).parquet(self.root.uri)
+        return RATINGS.conform(stored, "source").fillna({"source": "import"})
 
-    def read(self) -> DataFrame:
-        return self.read_with_source().drop("source")
+    def appended(self, after_version: int = 0) -> DataFrame:
+        """The ratings appended by later commits than ``after_version``, each after its ``source`` and ``source_id``."""
+        stored = self._scan(self.root.names(f"{_APPENDED}-*"))
+        return stored.where(F.col("version") > after_version).select(*_ORIGIN, *RATINGS.schema.names)
 
     def overwrite(self, ratings: DataFrame, marks: Marks | None = None) -> None:
         """Replace the whole log, appended ratings included."""
-        appends = self.store.parts(_APPENDED)
-        self.store.commit(replace={_IMPORTED: RATINGS.conform(ratings)}, retire=appends, marks=marks)
+        self.change(self._stage(_from(ratings, "import")).folder, _IMPORTED, self.root.file_sizes(), marks)
 
     def replace_import(self, ratings: DataFrame) -> None:
         """Replace the imported ratings and leave the appended ones untouched."""
-        self.store.commit(replace={_IMPORTED: RATINGS.conform(ratings)})
+        self.change(self._stage(_from(ratings, "import")).folder, _IMPORTED, self._files(_IMPORTED))
 
     def append(self, ratings: DataFrame, source: str = "review", marks: Marks | None = None) -> None:
         """Add ratings that have no id of their own. Rating a recipe again replaces nothing."""
-        rows = ratings.withColumns({"source": F.lit(source), "source_id": F.lit(None).cast("bigint")})
-        self.store.commit(append={_APPENDED: RATINGS.conform(rows, *_ORIGIN)}, marks=marks)
+        self.change(self._stage(_from(ratings, source)).folder, _APPENDED, marks=marks)
 
     def append_once(self, ratings: DataFrame) -> None:
         """Add the ratings whose ``source`` and ``source_id`` the log has not seen before."""
-        rows = RATINGS.conform(ratings.withColumn("source_id", F.col("source_id").cast("bigint")), *_ORIGIN)
-        # Narrowing the history to the offered ids first keeps a small batch from shuffling all of it.
-        seen = self.appended().select(*_ORIGIN).join(rows.select(*_ORIGIN), _ORIGIN, "left_semi")
-        fresh = self.store.stage(rows.join(seen, _ORIGIN, "left_anti").select(*rows.columns))
+        if self.root.holds(f"{_APPENDED}-*"):
+            seen = narrowed(self.appended().select(*_ORIGIN), ratings, "source_id")
+            ratings = ratings.join(seen, _ORIGIN, "left_anti")
+        fresh = self._stage(ratings)
         if fresh.rows.isEmpty():
             fresh.folder.remove()
         else:
-            self.store.commit(append={_APPENDED: fresh})
-
-    def fingerprint(self) -> str:
-        """A value that changes whenever the log's rows may have changed."""
-        parts = self.store.parts(_IMPORTED) + self.store.parts(_APPENDED)
-        loose = sorted(self.store.read(_IMPORTED).inputFiles()) if LOOSE_FILES in parts else []
-        return hashlib.sha256(json.dumps(parts + loose).encode()).hexdigest()
+            self.change(fresh.folder, _APPENDED)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge all small files into files of about ``target_bytes``. Large ones stay, and nothing is shuffled."""
+        for kind in (_IMPORTED, _APPENDED):
+            self._merge(kind, self._files(kind, under=target_bytes / 2), target_bytes)
+
+    def limit_small_files(self) -> None:
+        """Merge some of the appended files if there are too many, at a cost that follows what was appended lately."""
+        small = self._files(_APPENDED, under=TARGET_FILE_BYTES / 2)
+        if len(small) >= MAX_SMALL_FILES:
+            self._merge(_APPENDED, {name: small[name] for name in worth_merging(small)}, TARGET_FILE_BYTES)
+
+    def fingerprint(self, appends: bool = True) -> str:
+        """A value that changes whenever the log's rows, or without ``appends`` its imported ones, may have changed."""
+        files = self.root.file_sizes() if appends else self._files(_IMPORTED)
+        return hashlib.sha256(json.dumps(files, sort_keys=True).encode()).hexdigest()
+
+    def _files(self, kind: str, under: float = math.inf) -> dict[str, int]:
+        sizes, appended = self.root.file_sizes().items(), kind == _APPENDED
+        return {name: size for name, size in sizes if name.startswith(f"{_APPENDED}-") == appended and size < under}
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root.uri}/{name}" for name in names]
+        return self._spark.read.schema(_STORED).parquet(*paths) if paths else empty_table(self._spark, _STORED)
+
+    def _stage(self, ratings: DataFrame) -> Part:
+        numbered = ratings.withColumn("version", F.lit(self.store.version + 1))
+        return self.store.stage(numbered.select(*(F.col(field.name).cast(field.dataType) for field in _STORED)))
+
+    def _merge(self, kind: str, sizes: dict[str, int], target_bytes: int) -> None:
+        """The new files take over only if their row count and checksum equal those of the old ones."""
+        file_count = math.ceil(sum(sizes.values()) / target_bytes)
+        if file_count < len(sizes):
+            rows = self._scan(sizes)
+            merged = self.store.stage(rows.coalesce(file_count))
+            if _checksum(merged.rows) != _checksum(rows):
+                raise RuntimeError(f"Compacting {self.root.uri} changed its rows; the old files stay.")
+            self.change(merged.folder, kind, retire=sizes)
+
+
+def _from(ratings: DataFrame, source: str) -> DataFrame:
+    return ratings.withColumns({"source": F.lit(source), "source_id": F.lit(None)})
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """A digest of a bag of rows that ignores their order."""
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()

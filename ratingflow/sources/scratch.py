@@ -4,12 +4,15 @@ A written table outlives any executor, cuts the plan's lineage and gives the opt
 to choose joins by. Everything here lies in one folder that goes when the application ends.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingflow.sources.files import OwnFolder
@@ -26,6 +29,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ratingflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -57,6 +61,17 @@ def new_path(spark: SparkSession, label: str) -> str:
     return _own_folder(spark, label).uri
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value for as long as a scratch table would last.
+
+    Executors unpickle it without the library, so it must hold only arrays, tables and built-in types.
+    """
+    shared = spark.sparkContext.broadcast(value)
+    if cleanup := _scope.get():
+        cleanup.callback(shared.destroy)
+    return shared
+
+
 def write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a path that does not exist yet and read them back in ``spark``."""
     rows.write.parquet(path)

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingflow.sources.files import DATA_FILES, Location, OwnFolder
+from ratingflow.sources.files import Location, OwnFolder
 from ratingflow.sources.scratch import write_and_read
 
 Marks = Mapping[str, Any]
 
-# The part name for Parquet files that lay directly in the folder before its first commit.
-LOOSE_FILES = "."
+PARTS = "_parts"
+
+_MAX_FILTER_KEYS = 200
 
 
 class ConcurrentChange(RuntimeError):
@@ -75,10 +76,11 @@ class Store:
                 step //= 2
         return version
 
-    def adopt_loose_files(self, name: str, schema: StructType) -> None:
-        """Treat a plain Parquet folder that has no commits yet as holding the table ``name``."""
-        if not self.version and self.root.holds(DATA_FILES):
-            self._state["tables"][name] = {"schema": schema.jsonValue(), "parts": [LOOSE_FILES]}
+    def reopened(self) -> "Store":
+        """The folder as it is now, still knowing which parts this object has written."""
+        store = Store(self.spark, self.root.uri)
+        store._written = self._written
+        return store
 
     @property
     def tables(self) -> list[str]:
@@ -103,10 +105,15 @@ class Store:
         schema = StructType.fromJson(self._state["tables"][name]["schema"])
         return self.spark.read.schema(schema).parquet(*[f"{self.root.uri}/{part}" for part in parts])
 
+    def new_part(self) -> OwnFolder:
+        """An unused, hidden place to write to."""
+        folder = OwnFolder(self.spark, f"{self.root.uri}/{PARTS}", "part")
+        self._written[f"{PARTS}/{folder.name}"] = folder
+        return folder
+
     def stage(self, rows: DataFrame) -> Part:
         """Write rows without publishing them, so that they can be checked or reused before a commit."""
-        folder = OwnFolder(self.spark, f"{self.root.uri}/_parts", "part")
-        self._written[f"_parts/{folder.name}"] = folder
+        folder = self.new_part()
         return Part(folder, write_and_read(self.spark, rows, folder.uri))
 
     def commit(
@@ -130,25 +137,44 @@ class Store:
             expected = StructType.fromJson(table["schema"]).simpleString()
             if part.rows.schema.simpleString() != expected:
                 raise ValueError(f"Cannot append {part.rows.schema.simpleString()} to {name}: {expected}")
-            table["parts"].append(f"_parts/{part.folder.name}")
+            table["parts"].append(f"{PARTS}/{part.folder.name}")
         try:
             self._commit_file(self.version + 1).create(json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.root.uri} has changed since it was opened") from error
         self.version, self._state = self.version + 1, state
 
-    def unused_parts(self) -> list[str]:
-        """The data on disk that no table lists: replaced, left by a stopped job, or still being written."""
-        in_use = {part for name in self.tables for part in self.parts(name)}
-        loose = [] if LOOSE_FILES in in_use or not self.version else self.root.names(f"{DATA_FILES}.parquet")
-        return sorted({f"_parts/{name}" for name in (self.root / "_parts").names()} - in_use) + loose
-
     def remove_own_unused_parts(self) -> None:
-        """Remove the unused parts that this object wrote. All others always stay."""
-        for part in self._written.keys() & self.unused_parts():
+        """Remove the parts that this object wrote and that no table lists. All others always stay."""
+        for part in self._written.keys() - {part for name in self.tables for part in self.parts(name)}:
             self._written.pop(part).remove()
 
 
+def worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    """The smaller half of some parts or files, and any further one that is no larger than those before it together.
+
+    A large one thus stays until as much again has come, and a row is rewritten only a logarithmic number of times.
+    """
+    names = sorted(sizes, key=sizes.get)
+    chosen = names[: max(2, len(names) // 2)]
+    for name in names[len(chosen) :]:
+        if sizes[name] <= sum(map(sizes.get, chosen)):
+            chosen.append(name)
+    return chosen
+
+
+def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in ``wanted``.
+
+    A few keys become a filter, which lets a Parquet scan skip all pages that cannot hold them.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    few = keys.take(_MAX_FILTER_KEYS + 1)
+    if len(few) > _MAX_FILTER_KEYS:
+        return stored.join(keys, key, "left_semi").select(*stored.columns)
+    return stored.where(F.col(key).isin([value for (value,) in few]))
+
+
 def publish(rows: DataFrame, path: str, name: str, marks: Marks | None = None) -> DataFrame:
     """Replace one table of the store at ``path`` and return it as read back."""
     store = Store(rows.sparkSession, path)

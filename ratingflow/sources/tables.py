@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ratingflow.sources.csv_files import read_csv
 from ratingflow.sources.files import DATA_FILES
-from ratingflow.sources.store import Store
+from ratingflow.sources.plain_folder import PlainFolder
 
 _ID, _TEXT, _FLOAT, _TIME = T.LongType(), T.StringType(), T.FloatType(), T.TimestampNTZType()
 
@@ -33,8 +33,8 @@ class Table:
 
     def read(self, spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
         """Scan the table at a path: a job's output folder, ``.csv`` files or else Parquet files."""
-        store = Store(spark, path)
-        if store.version:
+        store = PlainFolder(spark, path).store
+        if store.tables:
             return self.conform(store.read(self.name))
         if fnmatch(store.root.uri.rpartition("/")[2].lower(), "*.csv*") or store.root.holds(f"{DATA_FILES}.csv*"):
             return read_csv(spark, path, self.schema, self.csv_headers, multiline)

@@ -40,6 +40,8 @@ REVIEW_FILES = {
     "long.csv": f'{HEADER}\n1,2,2024-01-01,5,"' + 'ab,""\n' * 5000 + '"\n3,4,,2' + "," * 25000,
     "header only.csv": f"{HEADER}\n",
     "numbers for a header.csv": "1,2,3,4,5\n6,7,8,9,10",
+    "blank lines first.csv": f"\n\r\n{HEADER}\n1,2,,3,x\n",
+    f"{'料理' * 50}.csv": f"{HEADER}\n1,2,,3,a name too long for a file\n",
     "empty.csv": "",
 }
 

@@ -54,6 +54,11 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple("NaN" if value != value else value for value in row) for row in rows)
 
 
+def seen_from_outside(spark: SparkSession, log: str) -> Counter:
+    """The ratings that a job finds which knows only that the log is a Parquet folder."""
+    return bag(spark.read.parquet(log).select("user_id", "recipe_id", "rating"))
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with each table of a data folder as a view."""
     connection = duckdb.connect()

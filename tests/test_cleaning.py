@@ -12,6 +12,7 @@ from ratingflow.plans import catalog, ingest
 from ratingflow.sources.csv_files import read_csv, write_csv
 from ratingflow.sources.rating_log import read_ratings
 from ratingflow.sources.tables import CATALOG, ONBOARDING, RATINGS, RAW_REVIEWS
+from tests.brute_force import csv_records, five_fields
 from tests.support import bag, physical_plan, session_settings
 
 DIRTY_EXPORT = """user_id,recipe_id,date,rating,review
@@ -124,8 +125,7 @@ def test_master_tables_survive_a_trip_through_csv(spark, awkward_dir, tmp_path):
 
 def test_random_text_survives_a_trip_through_csv(spark, tmp_path):
     chance = random.Random(7)
-    # NUL is missing from the pieces because Spark's parser can drop it, as read_csv says.
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "a", " ", "\t", "\\", "#", "\ufeff", "\u2028", "😀", "null"]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "a", " ", "\t", "\\", "#", "\ufeff", "\u2028", "😀", "null", "\0"]
 
     def some_text():
         return "".join(chance.choices(pieces, k=chance.randrange(5))) or None
@@ -135,9 +135,31 @@ def test_random_text_survives_a_trip_through_csv(spark, tmp_path):
     assert bag(CATALOG.read(spark, str(tmp_path / "catalog"))) == bag(rows)
 
 
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    chance = random.Random(8)
+    # The text is made up: stray quotes, a review that spans several splits, and a last quote that never closes.
+    noise = "".join(chance.choices(['"', '""', ',"', ",", "\n", "\r\n", "\r", "1", "a", " ", "😀"], k=12_000))
+    long_review = '1,2,,5,"' + "3,4,,5,x\n" * 300 + '"\n'
+    text = "\n" * 600 + f'user_id,recipe_id,date,rating,review\r\n{long_review}{noise}\n,"open\nend'
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    small = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, small):
+        reviews = RAW_REVIEWS.read(spark, str(tmp_path / "export.csv"))
+        assert reviews.rdd.getNumPartitions() > 20
+        assert bag(reviews) == bag(map(five_fields, csv_records(text)[1:]))
+
+
+def test_files_with_other_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    (tmp_path / "b.csv").write_text("name,id\nx,1\n")
+    with pytest.raises(ValueError, match="one header"):
+        catalog.look_up_recipe(spark, str(tmp_path), "1")
+
+
 def test_refreshed_onboarding_list_can_be_loaded_again(spark, awkward_dir, tmp_path):
     out = str(tmp_path / "list")
-    results = catalog.refresh_onboarding_list(spark, ONBOARDING.path(awkward_dir), RATINGS.path(awkward_dir), out)
+    for _ in range(2):
+        results = catalog.refresh_onboarding_list(spark, ONBOARDING.path(awkward_dir), RATINGS.path(awkward_dir), out)
     assert read_csv(spark, out).columns == ["Cuisine", "recipe_id", "Sum of average_rating"]
     expected = results["onboarding"].select("cuisine", "recipe_id", F.col("average_rating").cast("float"))
     assert bag(ONBOARDING.read(spark, out)) == bag(expected)

@@ -5,6 +5,7 @@ import random
 import re
 
 from ratingflow.operators import deliveries
+from ratingflow.plans import ingest
 from ratingflow.queries import cleaning, streams
 from tests import brute_force
 from tests.awkward_tables import HEADER
@@ -68,7 +69,7 @@ def test_audit_counts_lines_and_ragged_records(spark, either_dir):
         expected.append(
             (
                 name,
-                sum(map(bool, re.split("\r?\n", text)[1:])),
+                len(list(filter(None, re.split("\r?\n", text)))[1:]),
                 len(records),
                 sum("\n" in "".join(record) for record in records),
                 sum(len(record) < 5 for record in records),
@@ -110,3 +111,13 @@ def test_broken_quotes_stay_within_their_file(spark):
     assert bag(deliveries.whole_reviews(files).where("file_name = 'sound'")) == bag([("sound", *"12345")])
     lines = deliveries.audit_files(files).select("file_name", "line_count")
     assert dict(lines.collect()) == {"unclosed": 2, "stray": 2, "sound": 1}
+
+
+def test_a_folder_is_inspected_under_its_real_names_with_its_empty_files(spark, tmp_path):
+    texts = {"a%20b.csv": f"{HEADER}\n1,2,,3,\n", "a b.csv": f"{HEADER}\n", "a+b.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    results = ingest.inspect_deliveries(spark, str(tmp_path))
+    records = dict(results["audit"].select("file_name", "record_count").collect())
+    assert records == {"a%20b.csv": 1, "a b.csv": 0, "a+b.csv": 0}
+    assert results["column_types"].count() == 15

@@ -1,5 +1,6 @@
 """Stored tables stay whole when a job stops, and jobs can be run again."""
 
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -10,17 +11,18 @@ from ratingflow.plans import catalog, ingest, intake
 from ratingflow.queries.cleaning import CLEAN_REVIEWS_TO_LOG_SQL
 from ratingflow.queries.common import STARTER_RATINGS, working_log
 from ratingflow.queries.intake import APPEND_SUBMITTED_REVIEWS_SQL, UPSERT_CURRENT_RATINGS_SQL
-from ratingflow.sources import compaction, keyed_table, scratch
+from ratingflow.sources import keyed_table, rating_log, scratch
+from ratingflow.sources.files import Location
 from ratingflow.sources.rating_log import RatingLog, ratings_from_rows, read_ratings
-from ratingflow.sources.store import ConcurrentChange, Store, publish
+from ratingflow.sources.store import ConcurrentChange, Store
 from ratingflow.sources.tables import CATALOG, ONBOARDING, RATINGS, RAW_RECIPES, RAW_REVIEWS, REQUESTS, SUBMISSIONS
 from tests.awkward_tables import write_table
 from tests.brute_force import fetch
-from tests.support import NAN, Stop, assert_matches_sql, bag, stop_at_commit
+from tests.support import NAN, Stop, assert_matches_sql, bag, seen_from_outside, stop_at_commit
 
 
 def parquet_files(folder):
-    return set(Path(folder).rglob("*.parquet"))
+    return set(Path(folder).glob("*.parquet"))
 
 
 def rows_of(table, data_dir):
@@ -123,53 +125,88 @@ def test_a_mistyped_path_starts_no_new_log(spark, tmp_path):
         intake.add_review(spark, str(tmp_path / "lgo"), 1, 2, 3)
 
 
-def test_compaction_keeps_every_row_in_fewer_files(spark, awkward_dir, tmp_path):
+def test_other_readers_see_the_same_log_after_every_change(spark, awkward_dir, tmp_path):
+    export, onboarding = RAW_REVIEWS.path(awkward_dir), ONBOARDING.path(awkward_dir)
+    foreign, new = str(tmp_path / "foreign"), str(tmp_path / "new")
+    RATINGS.load(spark, awkward_dir).write.parquet(foreign)
+    for log, change in [
+        (foreign, partial(intake.add_submitted_reviews, spark, SUBMISSIONS.path(awkward_dir))),
+        (foreign, partial(ingest.reclean_export, spark, export)),
+        (foreign, partial(ingest.clean_export, spark, export)),
+        (new, partial(ingest.clean_export, spark, export)),
+        (new, partial(intake.add_starter_ratings, spark, REQUESTS.path(awkward_dir), onboarding)),
+    ]:
+        change(log)
+        assert seen_from_outside(spark, log) == bag(read_ratings(spark, log))
+    assert seen_from_outside(spark, foreign) == bag(fetch(awkward_dir, CLEAN_REVIEWS_TO_LOG_SQL))
+
+
+@pytest.mark.parametrize("moves_done", [0, 2, 4])
+def test_a_stop_among_the_renames_is_finished_by_the_next_reader(spark, tmp_path, moves_done):
+    old, new = ([(user, recipe, 1.0) for user in range(9)] for recipe in (1, 2))
     log = RatingLog(spark, str(tmp_path), create=True)
-    log.overwrite(RATINGS.load(spark, awkward_dir).repartition(20))
-    with stop_at_commit(1), pytest.raises(Stop):
-        compaction.compact(log.store)
-    assert bag(read_ratings(spark, str(tmp_path))) == bag(rows_of(RATINGS, awkward_dir))
-    compaction.compact(log.store)
-    assert len(parquet_files(tmp_path)) == 1
-    intake.add_review(spark, str(tmp_path), 1, 2, 3, submission_id=1)
-    ingest.compact_log(spark, str(tmp_path))
-    intake.add_review(spark, str(tmp_path), 1, 2, 3, submission_id=1)
-    assert bag(read_ratings(spark, str(tmp_path))) == bag([*rows_of(RATINGS, awkward_dir), (1, 2, 3.0)])
+    log.overwrite(ratings_from_rows(spark, old).repartitionByRange(3, "user_id"))
+    outcomes = iter([Location.move_once] * moves_done + [mock.Mock(side_effect=Stop)])
+    with mock.patch.object(Location, "move_once", lambda *paths: next(outcomes)(*paths)), pytest.raises(Stop):
+        log.overwrite(ratings_from_rows(spark, new).repartitionByRange(3, "user_id"))
+    assert bag(read_ratings(spark, str(tmp_path))) == bag(new) == seen_from_outside(spark, str(tmp_path))
 
 
-def test_compaction_never_removes_the_files_of_another_run(spark, awkward_dir, tmp_path):
+def test_compaction_keeps_every_row_in_fewer_files(spark, awkward_dir, tmp_path):
+    log = str(tmp_path / "log")
+    RATINGS.load(spark, awkward_dir).repartition(20).write.parquet(log)
+    with stop_at_commit(1), pytest.raises(Stop):
+        ingest.compact_log(spark, log)
+    assert seen_from_outside(spark, log) == bag(rows_of(RATINGS, awkward_dir))
+    ingest.compact_log(spark, log)
+    assert len(parquet_files(log)) == 1
+    for user in (1, 2):
+        intake.add_review(spark, log, user, 2, 3, submission_id=user)
+    ingest.compact_log(spark, log)
+    intake.add_review(spark, log, 1, 2, 3, submission_id=1)
+    assert seen_from_outside(spark, log) == bag([*rows_of(RATINGS, awkward_dir), (1, 2, 3.0), (2, 2, 3.0)])
+
+
+def test_compaction_never_deletes_the_files_of_another_run(spark, awkward_dir, tmp_path):
     log = str(tmp_path / "log")
     RATINGS.load(spark, awkward_dir).repartition(8).write.parquet(log)
-    before = parquet_files(log)
-    results = ingest.compact_log(spark, log, target_bytes=sum(path.stat().st_size for path in before) * 2 // 3)
-    assert len(read_ratings(spark, log).inputFiles()) == 2
-    assert before < parquet_files(log)
-    assert {Path(log, row.part) for row in results["unused_parts"].collect()} == before
+    before = {path.name: path.read_bytes() for path in parquet_files(log)}
+    ingest.compact_log(spark, log, target_bytes=sum(map(len, before.values())) * 2 // 3)
+    assert len(parquet_files(log)) == 2
+    assert {path.name: path.read_bytes() for path in Path(log, "_retired").rglob("*.parquet")} == before
 
 
-def test_compaction_leaves_large_files_alone_and_lists_what_it_retired(spark, data_dir):
+def test_compaction_leaves_large_files_alone(spark, data_dir):
     log = working_log(spark, data_dir)
-    large = set(read_ratings(spark, log).inputFiles())
+    large = parquet_files(log)
     for user in range(3):
         intake.add_review(spark, log, user, 1, 5)
     for _ in range(2):
-        assert ingest.compact_log(spark, log, target_bytes=20_000)["unused_parts"].count() == 3
-    files = set(read_ratings(spark, log).inputFiles())
-    assert large < files and len(files - large) == 1
+        ingest.compact_log(spark, log, target_bytes=20_000)
+    assert large < parquet_files(log) and len(parquet_files(log) - large) == 1
     assert Store(spark, log).version == 5
 
 
 def test_compaction_is_abandoned_if_the_rows_differ(spark, tmp_path):
     log = RatingLog(spark, str(tmp_path), create=True)
     log.overwrite(ratings_from_rows(spark, [(user, 1, 1) for user in range(9)]).repartition(3))
-    with mock.patch.object(compaction, "_checksum", side_effect=[1, 2]), pytest.raises(RuntimeError):
-        compaction.compact(log.store)
+    with mock.patch.object(rating_log, "_checksum", side_effect=[1, 2]), pytest.raises(RuntimeError):
+        log.compact()
     assert Store(spark, str(tmp_path)).version == 1
 
 
+def test_a_batch_of_requests_returns_only_its_own_starter_ratings(spark, awkward_dir, tmp_path):
+    log, requests = working_log(spark, awkward_dir), rows_of(REQUESTS, awkward_dir)
+    for parity in (0, 1):
+        batch = write_table(tmp_path, REQUESTS, [row for row in requests if row[0] % 2 == parity], f"batch{parity}")
+        added = intake.add_starter_ratings(spark, batch, ONBOARDING.path(awkward_dir), log)["starter_ratings"]
+        assert assert_matches_sql(added, f"FROM {STARTER_RATINGS} WHERE request_id % 2 = {parity}", awkward_dir) > 0
+
+
 def test_merging_the_same_export_again_changes_nothing(spark, awkward_dir, tmp_path):
-    publish(CATALOG.load(spark, awkward_dir), str(tmp_path), CATALOG.name)
-    first, second = (catalog.merge_recipe_export(spark, RAW_RECIPES.path(awkward_dir), str(tmp_path)) for _ in "12")
+    export, out = RAW_RECIPES.path(awkward_dir), str(tmp_path)
+    first = catalog.merge_recipe_export(spark, export, CATALOG.path(awkward_dir), out)
+    second = catalog.merge_recipe_export(spark, export, out, out)
     assert bag(second["catalog"]) == bag(first["catalog"].withColumn("action", F.lit("unchanged")))
 
 
@@ -219,7 +256,10 @@ def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
     before = scratch.materialize(spark.range(2))
     with scratch.scratch_scope():
         (inside,) = scratch.materialize(before.coalesce(1)).inputFiles()
+        broadcast = scratch.share(spark, [1])
     assert not Path(inside.removeprefix("file://")).exists()
+    with pytest.raises(FileNotFoundError):
+        assert broadcast.value
     assert before.count() == scratch.materialize(before).count() == 2
 
 
