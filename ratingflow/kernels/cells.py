@@ -3,7 +3,7 @@
 import numpy as np
 
 from ratingflow.kernels.arrays import to_polar
-from ratingflow.kernels.search import Ranking, angular_loss, upper_bound
+from ratingflow.kernels.search import angular_loss
 
 # Length counts for more than direction when cutting, since a score falls only slowly with the angle.
 _LENGTH_WEIGHT = 4.0
@@ -18,9 +18,9 @@ class CellTree:
     Node ``n`` has the children ``2n`` and ``2n + 1``, and the leaves are the cells.
     """
 
-    def __init__(self, sample: np.ndarray, depth: int, ranking: Ranking) -> None:
-        self.depth, self.ranking = depth, ranking
-        self.length_weight = 0 if ranking.cosine else _LENGTH_WEIGHT / (to_polar(sample)[1].mean() or 1)
+    def __init__(self, sample: np.ndarray, depth: int, cosine: bool) -> None:
+        self.depth, self.cosine = depth, cosine
+        self.length_weight = 0 if cosine else _LENGTH_WEIGHT / (to_polar(sample)[1].mean() or 1)
         self.axes = np.zeros(1 << depth, dtype=np.int64)
         self.cuts = np.full(1 << depth, np.inf)
         self.low = np.full((2 << depth, sample.shape[1]), 1.0)
@@ -37,6 +37,13 @@ class CellTree:
                 above = values > self.cuts[node]
                 pending += [(2 * node, points[~above]), (2 * node + 1, points[above])]
 
+    @classmethod
+    def from_fields(cls, fields: dict) -> "CellTree":
+        """Rebuild a tree from its ``vars``, the plain numbers and arrays in which it is broadcast."""
+        tree = cls.__new__(cls)
+        vars(tree).update(fields)
+        return tree
+
     def _coordinates(self, vectors: np.ndarray) -> np.ndarray:
         directions, lengths = to_polar(vectors)
         return np.column_stack([directions, lengths * self.length_weight])
@@ -53,14 +60,14 @@ class CellTree:
     def home_of(self, queries: np.ndarray) -> np.ndarray:
         """The most promising cell of each query: the one with the longest targets in its direction."""
         points = self._coordinates(queries)
-        if not self.ranking.cosine:
+        if not self.cosine:
             points[:, -1] = np.inf
         return np.where(queries.any(axis=1), self._descend(points), LOWEST_IDS_CELL)
 
     def set_extents(self, cells: np.ndarray, low: np.ndarray, high: np.ndarray, longest: np.ndarray) -> None:
         """Record the box around the directions, and the greatest length, of all targets in each cell."""
         self.low[cells], self.high[cells] = low, high
-        self.reach[cells] = 1 if self.ranking.cosine else longest
+        self.reach[cells] = 1 if self.cosine else longest
         for level in reversed(range(self.depth)):
             nodes = np.arange(1 << level, 2 << level)
             for values, widest in ((self.low, np.minimum), (self.high, np.maximum), (self.reach, np.maximum)):
@@ -69,7 +76,7 @@ class CellTree:
     def rivals_of(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(query index, cell) pairs for all cells but the home cell that might reach a query's floor."""
         directions, lengths = to_polar(queries)
-        scale = 1 if self.ranking.cosine else np.where(lengths > 0, lengths, 1)
+        scale = 1 if self.cosine else np.where(lengths > 0, lengths, 1)
         needed = floors / scale
         rows = np.flatnonzero((lengths > 0) | np.isinf(floors))
         nodes = np.ones(len(rows), dtype=np.int32)
@@ -77,7 +84,7 @@ class CellTree:
             rows, nodes = np.concatenate([rows, rows]), np.concatenate([2 * nodes, 2 * nodes + 1])
             loss = angular_loss(directions[rows].T, self.low[nodes].T, self.high[nodes].T)
             # A shorter target does better than the longest one where scores are negative.
-            bounds = np.maximum(upper_bound(loss, self.reach[nodes], self.ranking.haste), 0)
+            bounds = np.maximum(self.reach[nodes] * (1 - loss), 0)
             worthwhile = (self.reach[nodes] >= 0) & (bounds >= needed[rows])
             rows, nodes = rows[worthwhile], nodes[worthwhile]
         elsewhere = nodes != self.home_of(queries)[rows]

@@ -18,9 +18,6 @@ from ratingflow.kernels.arrays import row_dots, to_matrix, to_polar
 # Cosines are ranked in steps of one billionth, so that parallel vectors tie.
 COSINE_STEPS = 1e9
 
-# An approximate search never passes over a target that beats a list's last by more than this share.
-MAX_LOSS = 0.05
-
 _SCORES_AT_ONCE = 1 << 18
 
 # Floats lose their relative precision below this size.
@@ -31,14 +28,12 @@ class Ranking(NamedTuple):
     """What "best" means: the ``k`` highest scores, ties going to the lower id.
 
     The score is the dot product or the cosine, and is cut to a float before ranking if
-    ``single_precision`` is set. A positive ``haste`` treats targets as that much further away from a
-    group than they are, which prunes more of them and makes the search approximate.
+    ``single_precision`` is set.
     """
 
     k: int
     cosine: bool = False
     single_precision: bool = False
-    haste: float = 0.0
 
 
 def angular_loss(directions: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -47,12 +42,6 @@ def angular_loss(directions: np.ndarray, low: np.ndarray, high: np.ndarray) -> n
     return np.einsum("ij,ij->j", gaps, gaps) / 2 - rounding_margin(len(directions))
 
 
-def upper_bound(loss: np.ndarray, reach: np.ndarray, haste: float = 0.0) -> np.ndarray:
-    """The most that a unit query can score with a target of length ``reach``, less what haste takes off."""
-    bound = reach * (1 - loss)
-    return bound * (1 - np.minimum(haste * loss, MAX_LOSS)) if haste else bound
-
-
 def rounding_margin(rank: int) -> float:
     """More than floats can get wrong in a score of unit vectors. Pruning allows for it and loses no tie."""
     return 2.5e-7 * (rank + 3)
@@ -157,12 +146,7 @@ class TargetBlock:
                 assured = _nth_largest(candidates.subset(probes).score_limits(group, -1), depth)
                 needed = np.maximum(floors[rows], assured).min() - _UNDERFLOW
                 loss = angular_loss(candidates.directions, low, high)
-                kept = upper_bound(loss, candidates.reach) >= needed
-                if self.ranking.haste:
-                    # Haste is used only where it finishes a group, so its losses never add up.
-                    hasty = kept & (probes | (upper_bound(loss, candidates.reach, self.ranking.haste) >= needed))
-                    kept = hasty if hasty.sum() <= affordable else kept
-                candidates = candidates.subset(kept)
+                candidates = candidates.subset(candidates.reach * (1 - loss) >= needed)
             if candidates.size > affordable and len(rows) > 1:
                 ordered = rows[np.argsort(group[:, np.argmax(high - low)])]
                 pending += [(half, candidates) for half in np.array_split(ordered, 2)]

@@ -11,9 +11,6 @@ from ratingflow.operators.skew import join_lookup
 from ratingflow.operators.top_k import flatten_matches, top_matches
 from ratingflow.sources.scratch import materialize
 
-# The haste of approximate searches. See ``Ranking``.
-APPROXIMATE = 3.0
-
 
 def predict(pairs: DataFrame, model: FactorModel, keep_unknown: bool = False) -> DataFrame:
     """Add the ``prediction`` for each row's ``user_id`` and ``recipe_id``.
@@ -34,14 +31,12 @@ def for_users(model: FactorModel, users: DataFrame) -> FactorModel:
     return FactorModel(model.users.join(wanted, "id", "left_semi"), model.recipes, model.rank)
 
 
-def top_recipes(
-    model: FactorModel, k: int = LIST_LENGTH, rated: DataFrame | None = None, haste: float = 0.0
-) -> DataFrame:
+def top_recipes(model: FactorModel, k: int = LIST_LENGTH, rated: DataFrame | None = None) -> DataFrame:
     """``(user_id, pos, recipe_id, rating)``: each user's ``k`` best recipes, ties to the lower id.
 
-    Pairs in ``rated`` are ruled out before ranking. A positive ``haste`` makes the lists approximate.
+    Pairs in ``rated`` are ruled out before ranking.
     """
-    lists = top_matches(model.users, model.recipes, Ranking(k, haste=haste), _pairs(rated, "user_id", "recipe_id"))
+    lists = top_matches(model.users, model.recipes, Ranking(k), _pairs(rated, "user_id", "recipe_id"))
     return flatten_matches(lists, "user_id", "recipe_id", "rating")
 
 
@@ -65,13 +60,13 @@ def flatten_recommendations(lists: DataFrame) -> DataFrame:
     return entries.select("user_id", (F.col("pos") + 1).alias("pos"), "col.*")
 
 
-def nearest_neighbours(vectors: DataFrame, key: str, k: int = NEIGHBOUR_COUNT, haste: float = 0.0) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, key: str, k: int = NEIGHBOUR_COUNT) -> DataFrame:
     """``(key, pos, similar_id, similarity)``: each vector's ``k`` nearest others by cosine.
 
-    Zero vectors have no direction and take no part. A positive ``haste`` makes the lists approximate.
+    Zero vectors have no direction and take no part.
     """
     directed = _directed(vectors)
-    lists = top_matches(directed, directed, Ranking(k + 1, cosine=True, haste=haste))
+    lists = top_matches(directed, directed, Ranking(k + 1, cosine=True))
     others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("id")), 1, k)
     return flatten_matches(lists.withColumn("matches", others), key, "similar_id", "similarity")
 

@@ -10,12 +10,11 @@ A task never holds more than one block of targets and one of queries, however th
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -25,7 +24,7 @@ from ratingflow.kernels.arrays import gather, to_matrix
 from ratingflow.kernels.cells import LOWEST_IDS_CELL, CellTree
 from ratingflow.kernels.search import COSINE_STEPS, Ranking, TargetBlock, rounding_margin
 from ratingflow.operators.skew import join_lookup, spread_over_cores
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import materialize, share
 from ratingflow.sources.store import empty_table
 
 # The most targets that are broadcast or given to one task: about 10 MB at five floats each.
@@ -110,7 +109,7 @@ def _search_block(queries: DataFrame, targets: DataFrame, search: _Search) -> Da
     if excluded is not None:
         excluded = join_lookup(excluded, targets.select(F.col("id").alias("match_id")), "match_id", "left_semi")
     visits = spread_over_cores(queries, "id").withColumn("floor", F.lit(_NO_FLOOR))
-    shared = queries.sparkSession.sparkContext.broadcast(targets.toArrow())
+    shared = share(queries.sparkSession, targets.toArrow())
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TargetBlock(shared.value, ranking)
@@ -151,6 +150,11 @@ def _with_exclusions(visits: DataFrame, excluded: DataFrame | None, keys: list[s
     return visits.join(excluded.groupBy(*keys).agg(F.collect_set("match_id").alias("excluded")), keys, "left")
 
 
+def _shared_tree(spark: SparkSession, tree: CellTree) -> Callable[[], CellTree]:
+    fields = share(spark, vars(tree))
+    return lambda: CellTree.from_fields(fields.value)
+
+
 def _slice_of(count: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(count))
 
@@ -170,7 +174,6 @@ class _CellSearch:
     def __init__(self, targets: DataFrame, search: _Search) -> None:
         ranking, excluded, block_rows, self.carry = search
         self.ranking, self.block_rows = ranking, block_rows
-        self.context = targets.sparkSession.sparkContext
         if excluded is None:
             # Of any number of equal vectors, only those with the k lowest ids can be in a list.
             copy_number = F.row_number().over(Window.partitionBy("features").orderBy("id"))
@@ -178,8 +181,8 @@ class _CellSearch:
         targets = materialize(targets)
 
         tree = self._cut_into_cells(targets)
-        cuts = self.context.broadcast(tree)
-        cell_of = F.arrow_udf(lambda features: pa.array(cuts.value.cell_of(to_matrix(features))), "int")
+        cuts = _shared_tree(targets.sparkSession, tree)
+        cell_of = F.arrow_udf(lambda features: pa.array(cuts().cell_of(to_matrix(features))), "int")
         lowest_ids = targets.orderBy("id").limit(min(block_rows, 100 * ranking.k))
         self.targets = materialize(
             targets.withColumn("cell", cell_of("features")).union(
@@ -199,9 +202,9 @@ class _CellSearch:
         depth = min(_MAX_DEPTH, max(1, math.ceil(math.log2(2 * count / self.block_rows))))
         wanted = max(4096, _SAMPLES_PER_CELL << depth)
         sample = targets.sample(min(1.0, wanted / count), SEED).limit(2 * wanted).toArrow()
-        return CellTree(to_matrix(sample["features"]), depth, self.ranking)
+        return CellTree(to_matrix(sample["features"]), depth, self.ranking.cosine)
 
-    def _measure_cells(self, tree: CellTree) -> tuple[Broadcast, DataFrame]:
+    def _measure_cells(self, tree: CellTree) -> tuple[Callable[[], CellTree], DataFrame]:
         """The tree with each cell's true extent, and the number of shards of each cell."""
         rank = tree.low.shape[1]
         direction = [F.coalesce(F.try_divide(F.col("features")[i], "length"), F.lit(0.0)) for i in range(rank)]
@@ -219,11 +222,11 @@ class _CellSearch:
         low, high = to_matrix(cells["low"]), to_matrix(cells["high"])
         tree.set_extents(cells["cell"].to_numpy(), low, high, cells["longest"].to_numpy())
         shards = self.targets.sparkSession.createDataFrame(cells.select(["cell", "shards"]))
-        return self.context.broadcast(tree), shards
+        return _shared_tree(self.targets.sparkSession, tree), shards
 
     def run(self, queries: DataFrame) -> DataFrame:
         tree, k = self.tree, self.ranking.k
-        home_of = F.arrow_udf(lambda features: pa.array(tree.value.home_of(to_matrix(features))), "int")
+        home_of = F.arrow_udf(lambda features: pa.array(tree().home_of(to_matrix(features))), "int")
         homeward = {"floor": F.lit(_NO_FLOOR), "cell": home_of("features")}
         visits = materialize(queries.select("id", "features").withColumns(homeward))
         # A zero query that cannot fill its list from the lowest ids starts afresh in the real cells.
@@ -235,7 +238,7 @@ class _CellSearch:
             for batch in batches:
                 for start in range(0, len(batch), _QUERIES_ROUTED_AT_ONCE):
                     some = batch.slice(start, _QUERIES_ROUTED_AT_ONCE)
-                    rows, cells = tree.value.rivals_of(to_matrix(some["features"]), some["floor"].to_numpy())
+                    rows, cells = tree().rivals_of(to_matrix(some["features"]), some["floor"].to_numpy())
                     yield some.take(rows).append_column("cell", pa.array(cells))
 
         with_floors = visits.select("id", "features").join(floors, "id", "left").fillna({"floor": _NO_FLOOR})

@@ -40,8 +40,8 @@ FLATTEN_RECOMMENDATIONS_SQL = f"""
 
 
 def approx_top_recipes_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every user's 20 best recipes, from a search that prunes harder."""
-    return scoring.top_recipes(load_model(spark, data_dir), haste=scoring.APPROXIMATE)
+    """Every user's 20 best recipes without scoring all pairs. Exact pruning is as fast as allowing an error."""
+    return scoring.top_recipes(load_model(spark, data_dir))
 
 
 def top_unrated_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,8 @@ SIMILAR_RECIPES_SQL = f"""
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Others like you: about the ten nearest users of each user in the model's taste space."""
-    return scoring.nearest_neighbours(USER_FACTORS.load(spark, data_dir), "user_id", haste=scoring.APPROXIMATE)
+    """Others like you: the ten nearest users of each user in the model's taste space."""
+    return scoring.nearest_neighbours(USER_FACTORS.load(spark, data_dir), "user_id")
 
 
 def also_liked_recipes(spark: SparkSession, data_dir: str) -> DataFrame:

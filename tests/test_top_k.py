@@ -83,19 +83,6 @@ def test_block_search_equals_brute_force(monkeypatch, ranking, shape, exclude):
     assert search_block(queries, targets, ranking, excluded) == brute_force(queries, targets, ranking, excluded)
 
 
-@pytest.mark.parametrize("cosine", [False, True])
-def test_hasty_search_fills_every_list_and_loses_little(monkeypatch, cosine):
-    monkeypatch.setattr(search, "_SCORES_AT_ONCE", 512)
-    random = np.random.default_rng(2)
-    queries, targets = (make_vectors(random, count, "plain", cosine) for count in (1000, 4000))
-    exact = brute_force(queries, targets, Ranking(10, cosine), {})
-    hasty = search_block(queries, targets, Ranking(10, cosine, haste=100.0), {})
-    assert hasty != exact
-    for query_id, best in exact.items():
-        assert len(hasty[query_id]) == 10
-        assert all(got[1] >= 0.95 * wanted[1] for got, wanted in zip(hasty[query_id], best))
-
-
 @pytest.mark.parametrize("block_rows", [10_000, 64], ids=["broadcast", "cells"])
 @pytest.mark.parametrize(
     "ranking, shape, exclude",
