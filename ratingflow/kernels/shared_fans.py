@@ -1,44 +1,40 @@
-"""Count the fans that each recipe of a block shares with other recipes."""
+"""Count the fans that the recipes of one tile share."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def count_partners(fans: pa.Table, lists: pa.Table, k: int, min_shared: int) -> pa.Table:
-    """``(recipe_id, other_id, shared_fans)``, counted over the users in ``fans``.
+class _Likes:
+    """Lists of likes, one row per like in order of user. Recipes are numbered in order of id."""
 
-    ``fans`` has one row per recipe and fan, and ``lists`` holds everything that those users like. Of a
-    recipe whose fans are all here (``whole``), only the ``k`` most similar partners are returned. The
+    def __init__(self, lists: pa.Table) -> None:
+        lists = lists.sort_by("user_id")
+        self.users = np.repeat(lists["user_id"].to_numpy(), pc.list_value_length(lists["recipe_id"]).to_numpy())
+        values = {name: pc.list_flatten(lists[name]).to_numpy() for name in lists.column_names[2:]}
+        _, first, self.recipes = np.unique(values["recipe_id"], return_index=True, return_inverse=True)
+        self.facts = {name: column[first] for name, column in values.items()}
+
+
+def count_partners(own_lists: pa.Table, other_lists: pa.Table, k: int, min_shared: int) -> pa.Table:
+    """``(recipe_id, other_id, shared_fans)`` for recipes of the first lists and of the second, over their users.
+
+    Of a recipe whose fans are all here (``whole``), only the ``k`` most similar partners are returned. The
     fans behind signatures count towards that choice but are not part of ``shared_fans``.
     """
-    lists, fans = lists.sort_by("user_id"), fans.sort_by("recipe_id")
-    liked, sizes, signatures = (pc.list_flatten(lists[name]).to_numpy() for name in ("ids", "sizes", "signatures"))
-    ids, first, partners = np.unique(liked, return_index=True, return_inverse=True)
-    sizes, signatures, partners = sizes[first], signatures[first], partners.astype(np.int32)
-
-    offsets = np.append(0, np.cumsum(pc.list_value_length(lists["ids"])))
-    owners, users = lists["user_id"].to_numpy(), fans["user_id"].to_numpy()
-    starts, ends = (offsets[np.searchsorted(owners, users, side)].tolist() for side in ("left", "right"))
-
-    _, first_rows, row_counts = np.unique(fans["recipe_id"], return_index=True, return_counts=True)
-    found = []
-    for recipe, row, row_count in zip(fans.take(first_rows).to_pylist(), first_rows, row_counts):
-        also_liked = np.concatenate([partners[starts[i] : ends[i]] for i in range(row, row + row_count)])
-        others, counts = np.unique(also_liked, return_counts=True)
-        kept = np.flatnonzero(ids[others] != recipe["recipe_id"])
-        if recipe["whole"]:
-            shared = counts + np.bitwise_count(signatures[others] & recipe["signature"])
-            jaccard = shared / (recipe["fans"] + sizes[others] - shared)
-            kept = kept[shared[kept] >= min_shared]
-            kept = kept[_highest(jaccard[kept], k)]
-        found.append((np.full(len(kept), recipe["recipe_id"]), ids[others[kept]], counts[kept]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["recipe_id", "other_id", "shared_fans"])
-
-
-def _highest(values: np.ndarray, k: int) -> np.ndarray:
-    """The places of the ``k`` highest values, ties going to the earlier place."""
-    if len(values) <= k:
-        return np.arange(len(values))
-    places = np.flatnonzero(values >= np.partition(values, -k)[-k])
-    return places[np.argsort(-values[places], kind="stable")[:k]]
+    own, other = _Likes(own_lists), _Likes(other_lists)
+    starts, ends = (np.searchsorted(other.users, own.users, side) for side in ("left", "right"))
+    lengths, width = ends - starts, len(other.facts["recipe_id"])
+    partners = other.recipes[np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())]
+    pairs, counts = np.unique(np.repeat(own.recipes * width, lengths) + partners, return_counts=True)
+    left, right = np.divmod(pairs, width)
+
+    shared = counts + np.bitwise_count(own.facts["signature"][left] & other.facts["signature"][right])
+    jaccard = shared / (own.facts["fans"][left] + other.facts["fans"][right] - shared)
+    whole, differ = own.facts["whole"][left], own.facts["recipe_id"][left] != other.facts["recipe_id"][right]
+    ranked = np.flatnonzero(whole & differ & (shared >= min_shared))
+    ranked = ranked[np.lexsort((-jaccard[ranked], left[ranked]))]
+    best = ranked[np.arange(len(ranked)) - np.searchsorted(left[ranked], left[ranked]) < k]
+    kept = np.append(best, np.flatnonzero(~whole & differ))
+    columns = [own.facts["recipe_id"][left[kept]], other.facts["recipe_id"][right[kept]], counts[kept]]
+    return pa.table(columns, ["recipe_id", "other_id", "shared_fans"])

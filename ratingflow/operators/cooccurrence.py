@@ -1,8 +1,8 @@
 """Recipes that share fans, straight from the log and without a model.
 
-Pairs of a user's recipes never become rows. Recipes are dealt into blocks, each block is sent the lists
-of its recipes' fans, and a task tallies those lists and keeps each recipe's best partners. Nobody is left
-out, however skewed the log:
+Pairs of a user's recipes never become rows. The square of all pairs is cut into tiles, and a task tallies one
+tile and keeps each recipe's best partners in it. A like goes to one row and one column of tiles, so it is copied
+about as often as the root of the number of tasks, however many more its user has. Nobody is left out:
 
 * A recipe with too many fans for one task is split by fan, and its partial tallies are added up.
 * The lists of the few most prolific users are not sent at all. Each recipe gets a *signature* with one
@@ -13,7 +13,7 @@ import math
 from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ratingflow.config import LIKED_RATING, MIN_REVIEWS, NEIGHBOUR_COUNT
@@ -91,27 +91,30 @@ def _overlap() -> Column:
 def _tally_lists(likes: DataFrame, recipes: DataFrame, k: int, band_recipes: int, task_entries: int) -> DataFrame:
     """``(recipe_id, other_id, shared_fans)`` over the given likes, for the partners that might be listed."""
     all_entries = recipes.agg(F.sum("entries")).first()[0] or 0
-    blocks = max(likes.sparkSession.sparkContext.defaultParallelism, math.ceil(all_entries / task_entries))
-    slices, bands = F.ceil(F.col("entries") / task_entries), F.ceil(F.col("likes") / band_recipes)
-    described = join_lookup(likes, recipes, "recipe_id")
-
-    block = F.pmod(F.xxhash64("recipe_id", F.pmod(F.xxhash64("user_id"), slices)), F.lit(blocks))
-    fans = described.withColumns({"block": block.cast("int"), "whole": slices == 1})
-    routes = fans.select("user_id", "likes", "block").distinct()
-    routes = routes.select("user_id", "block", F.explode(F.sequence(F.lit(0), bands - 1)).alias("band"))
-    lists = (
-        described.groupBy("user_id", F.pmod(F.xxhash64("recipe_id"), bands).alias("band"))
-        .agg(F.collect_list(F.struct("recipe_id", "fans", "signature")).alias("liked"))
-        .join(routes, ["user_id", "band"])
-        .select("block", "user_id", "liked.recipe_id", "liked.fans", "liked.signature")
-        .toDF("block", "user_id", "ids", "sizes", "signatures")
-    )
-
-    def tally(block_fans: pa.Table, block_lists: pa.Table) -> pa.Table:
-        return count_partners(block_fans, block_lists, k, MIN_SHARED_FANS)
-
-    left, right = (side.repartitionById(blocks, "block").groupBy("block") for side in (fans, lists))
-    return left.cogroup(right).applyInArrow(tally, "recipe_id bigint, other_id bigint, shared_fans bigint")
+    side = math.ceil(math.sqrt(max(likes.sparkSession.sparkContext.defaultParallelism, all_entries / task_entries)))
+    slices, bands = F.ceil(F.col("entries") / task_entries), F.ceil(F.col("likes") / (band_recipes * side))
+    places = {
+        "row": F.pmod(F.hash("recipe_id", F.pmod(F.xxhash64("user_id"), slices)), F.lit(side)),
+        "column": F.pmod(F.hash("recipe_id"), F.lit(side)),
+        "band": F.pmod(F.xxhash64("recipe_id"), bands),
+        "whole": slices == 1,
+    }
+    placed = materialize(join_lookup(likes, recipes, "recipe_id").withColumns(places))
+
+    def lists_along(own: str, other: str, *fields: str) -> GroupedData:
+        """Each user's likes in one row or column, sent to the tiles of it where they meet others of that user."""
+        lists = placed.groupBy("user_id", own, "band").agg(F.collect_list(F.struct(*fields)).alias("liked"))
+        sent = join_lookup(lists, placed.select("user_id", other).distinct(), "user_id", like=placed)
+        tile = F.col("row") * side + F.col("column")
+        arrays = sent.select(tile, "user_id", *(f"liked.{name}" for name in fields)).toDF("tile", "user_id", *fields)
+        return arrays.repartitionById(side * side, "tile").groupBy("tile")
+
+    def tally(own_lists: pa.Table, other_lists: pa.Table) -> pa.Table:
+        return count_partners(own_lists, other_lists, k, MIN_SHARED_FANS)
+
+    fields = "recipe_id", "fans", "signature"
+    tiles = lists_along("row", "column", *fields, "whole").cogroup(lists_along("column", "row", *fields))
+    return tiles.applyInArrow(tally, "recipe_id bigint, other_id bigint, shared_fans bigint")
 
 
 def _signature_partners(recipes: DataFrame, k: int) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.config import MIN_REVIEWS, SIDE_KEYS
-from ratingflow.operators.skew import RepeatedJoins, join_lookup, join_summary
+from ratingflow.operators.skew import join_lookup, join_summary
 from ratingflow.sources.scratch import LoopState, materialize
+from ratingflow.sources.store import narrowed
 
 # Keeping one hash for a few passes lets a hub's winning name reach all its neighbours.
 _PASSES_PER_HASH = 3
@@ -16,28 +17,29 @@ _PASSES_PER_HASH = 3
 def dense_core(ratings: DataFrame, min_ratings: int = MIN_REVIEWS) -> DataFrame:
     """The largest selection of usable ratings in which every user and recipe has ``min_ratings`` rows.
 
-    The ratings are never rewritten. A table holds the rows left to each user and recipe, and in every
-    pass those below the minimum leave it and take their rows away from their partners.
+    The ratings are reduced once to weighted links, stored in both directions and sorted by id. A table holds the rows
+    left to each user and recipe. In every pass those below the minimum leave it, and only their links are read.
     """
 
     def ids(members: DataFrame, side: str) -> DataFrame:
         return members.where(F.col("side") == side).select(F.col("id").alias(SIDE_KEYS[side]))
 
-    def tally(rows: DataFrame, side: str, each: int) -> DataFrame:
-        return rows.select(F.lit(side), SIDE_KEYS[side], F.lit(each).cast("bigint")).toDF("side", "id", "rows")
-
     def add_up(tallies: DataFrame) -> DataFrame:
         # Those who have left have only losses, and those with no rows left have nobody to affect.
         return tallies.groupBy("side", "id").agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0)
 
+    pairs = materialize(ratings.groupBy("user_id", "recipe_id").count())
+    links = pairs.select(F.lit("user"), "user_id", F.lit("recipe"), "recipe_id", "count")
+    links = links.union(pairs.select(F.lit("recipe"), "recipe_id", F.lit("user"), "user_id", "count"))
+    links = links.toDF("side", "id", "other_side", "other_id", "rows")
+    links = materialize(links.repartitionByRange("id", "other_id").sortWithinPartitions("id"))
+
     state = LoopState(ratings.sparkSession)
-    members = state.save(add_up(tally(ratings, "user", 1).union(tally(ratings, "recipe", 1))))
+    members = state.save(add_up(links))
     stays = F.col("rows") >= min_ratings
-    with RepeatedJoins(ratings) as rated:
-        while not (leaving := members.where(~stays)).isEmpty():
-            recipe_losses = tally(rated.join(ids(leaving, "user"), "user_id", "left_semi"), "recipe", -1)
-            user_losses = tally(rated.join(ids(leaving, "recipe"), "recipe_id", "left_semi"), "user", -1)
-            members = state.save(add_up(members.where(stays).union(recipe_losses).union(user_losses)))
+    while not (leaving := members.where(~stays)).isEmpty():
+        cut = narrowed(links, leaving, "id").join(leaving.select("side", "id"), ["side", "id"], "left_semi")
+        members = state.save(add_up(members.where(stays).union(cut.select("other_side", "other_id", -F.col("rows")))))
     core = ratings
     for side, key in SIDE_KEYS.items():
         core = join_lookup(core, ids(members, side), key, "left_semi", like=ratings)

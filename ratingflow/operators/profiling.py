@@ -49,15 +49,19 @@ def profile_ratings(log: DataFrame, relative_error: float = 0.01) -> DataFrame:
     Ratings that are not finite count as missing. They are left out of the means, but not the median.
     """
     rating = F.when(is_finite(F.col("rating")), F.col("rating"))
-    of_rows = log.agg(F.count("*").alias("review_count"), F.avg(rating).alias("mean_rating"))
-    of_users = log.agg(F.count_distinct("user_id").alias("user_count"))
-    of_recipes = rows_per_id(log, "recipe_id", F.count(rating).alias("rated")).agg(
-        F.count("*").alias("recipe_count"),
-        F.avg("rated").alias("mean_reviews_per_recipe"),
+    by_recipe = log.groupBy("recipe_id").agg(
+        F.count("*").alias("all_rows"), F.count(rating).alias("rated"), F.sum(rating).alias("stars")
+    )
+    has_id = F.col("recipe_id").isNotNull()
+    of_recipes = by_recipe.withColumn("rows", F.when(has_id, F.col("all_rows"))).agg(
+        total("all_rows").alias("review_count"),
+        F.count("rows").alias("recipe_count"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).alias("mean_rating"),
+        F.avg(F.when(has_id, F.col("rated"))).alias("mean_reviews_per_recipe"),
         _median_rows(relative_error).alias("median_reviews_per_recipe"),
     )
-    figures = of_rows.unionByName(of_users, True).unionByName(of_recipes, True)
-    order = ["review_count", "recipe_count", "user_count", "mean_rating", *of_recipes.columns[1:]]
+    figures = of_recipes.unionByName(log.agg(F.count_distinct("user_id").alias("user_count")), True)
+    order = [*of_recipes.columns[:2], "user_count", *of_recipes.columns[2:]]
     return figures.agg(*[F.max(name).alias(name) for name in order])
 
 
