@@ -58,10 +58,14 @@ JOBS: tuple[Callable[..., Results], ...] = (
     training.warm_start,
     training.add_new_recipes,
     training.evaluate_model,
+    training.promote_model,
     training.backtest_export,
     training.tune_model,
     training.monitor_model,
     serving.retrain_and_serve,
+    serving.serve_newcomers,
+    serving.answer_visitor,
+    serving.credit_suggestions,
     serving.serve_from_model,
     serving.publish_top_recipes,
     serving.suggest_from_interest,

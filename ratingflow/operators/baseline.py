@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ratingflow.config import REGULARISATION
 from ratingflow.operators.selection import stored_for_passes
-from ratingflow.operators.skew import RepeatedJoins, fits_broadcast
-from ratingflow.sources.scratch import LoopState
+from ratingflow.operators.skew import RepeatedJoins
+from ratingflow.sources.scratch import LoopState, materialize
 
 BIAS_ITERATIONS = 10
 
@@ -23,15 +23,15 @@ def fit_biases(ratings: DataFrame, iterations: int = BIAS_ITERATIONS, reg: float
         F.count("*").alias("rating_count"),
         (F.avg(F.col("rating") - mean - F.col("bias")) / (1 + reg)).alias("bias"),
     ]
-    user_state, recipe_state = LoopState(ratings.sparkSession), LoopState(ratings.sparkSession)
+    state = LoopState(ratings.sparkSession)
     with RepeatedJoins(ratings) as rated:
         users = None
-        for _ in range(iterations):
+        for iteration in range(1, iterations + 1):
             with_user_bias = ratings.withColumn("bias", F.lit(0.0)) if users is None else rated.join(users, "user_id")
-            recipes = recipe_state.save(with_user_bias.groupBy("recipe_id").agg(*figures))
-            users = rated.join(recipes, "recipe_id").groupBy("user_id").agg(*figures)
-            # There are no more users than ratings, so few ratings need no write to prove the users few.
-            users = F.broadcast(users) if fits_broadcast(ratings) else user_state.save(users)
+            recipes = with_user_bias.groupBy("recipe_id").agg(*figures)
+            if iteration == iterations:
+                recipes = materialize(recipes)
+            users = state.save(rated.join(recipes, "recipe_id").groupBy("user_id").agg(*figures))
     both = users.select(F.lit("user"), "*").union(recipes.select(F.lit("recipe"), "*"))
     return both.toDF("side", "id", "rating_count", "bias").select(
         "side", "id", "rating_count", mean.alias("global_mean"), "bias"

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from ratingflow.config import ModelSettings
 from ratingflow.kernels.arrays import to_lists, to_matrix
 from ratingflow.kernels.least_squares import solve_packed
+from ratingflow.operators.selection import stored_for_passes
 from ratingflow.operators.skew import RepeatedJoins, join_lookup
 
 
@@ -76,10 +77,10 @@ def fold_in(ratings: DataFrame, key: str, vectors: DataFrame, partner_key: str,
 
 
 class Alternation(RepeatedJoins):
-    """The two half-steps of alternating least squares over one stored table of usable ratings."""
+    """The two half-steps of alternating least squares over usable ratings, which it stores once."""
 
     def __init__(self, ratings: DataFrame, settings: ModelSettings) -> None:
-        super().__init__(ratings)
+        super().__init__(stored_for_passes(ratings))
         self.settings = settings
 
     def starting_users(self, known: DataFrame | None, default: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingflow.config import CANDIDATES_BY_KIND, LIST_LENGTH
+from ratingflow.config import LIST_LENGTH
 from ratingflow.functions.preferences import label_class, preference_classes, suits_cook_time, suits_spice
 from ratingflow.kernels.search import Ranking
 from ratingflow.model import FactorModel
@@ -22,7 +22,7 @@ from ratingflow.sources.scratch import materialize
 
 def _candidates(requests: DataFrame, model: FactorModel, key: str, single_precision: bool = False) -> DataFrame:
     """``(key, pos, recipe_id, rating)``: for each vector that is asked for, as many recipes as are needed."""
-    ranking = Ranking(max(CANDIDATES_BY_KIND.values()), single_precision=single_precision)
+    ranking = Ranking(requests.agg(F.max("k")).first()[0] or 1, single_precision=single_precision)
     needs = requests.groupBy(F.col(key).alias("id")).agg(F.max("k").alias("k"))
     lists = top_matches(spread_over_cores(model.users, "id").join(needs, "id"), model.recipes, ranking, carry=["k"])
     needed = lists.withColumn("matches", F.slice("matches", 1, F.col("k")))

@@ -5,6 +5,7 @@ here are aggregates by the join key and so never qualify. Hot keys are salted in
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from contextlib import AbstractContextManager
@@ -20,7 +21,9 @@ from ratingflow.sources.scratch import materialize
 HotKeys = Mapping[Hashable, int]
 
 _SAMPLE_FRACTION = 0.01
-_MAX_HOT_KEYS = 2000
+
+# With fewer rows, a task in a loop costs more to schedule than to run.
+_FEWEST_ROWS_PER_TASK = 50_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,15 +33,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _bytes_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small input between all cores ahead of costly work. A large one is spread already."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    small_file = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    small_file = _bytes_setting(rows, "spark.sql.files.openCostInBytes")
     return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * small_file else rows
 
 
@@ -47,17 +48,19 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
     The estimate only decides how work is spread. A join's result is the same whatever it says.
     """
-    if fits_broadcast(rows):
-        return {}
+    return {} if fits_broadcast(rows) else _hot_keys(rows, key, _shuffle_partitions(rows))
+
+
+def _hot_keys(rows: DataFrame, key: str, partitions: int) -> HotKeys:
     heaviest = (
         rows.select(key)
         .sample(_SAMPLE_FRACTION, SEED)
         .rollup(key)
         .agg(F.grouping(key).alias("is_total"), F.count("*").alias("rows"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(_MAX_HOT_KEYS + 1)
+        .take(2 * partitions + 1)
     )
-    loads = {row[key]: 2 * _shuffle_partitions(rows) * row["rows"] / heaviest[0]["rows"] for row in heaviest[1:]}
+    loads = {row[key]: 2 * partitions * row["rows"] / heaviest[0]["rows"] for row in heaviest[1:]}
     return {value: 2 ** math.ceil(math.log2(load)) for value, load in loads.items() if load > 1}
 
 
@@ -99,24 +102,24 @@ def join_summary(
 class RepeatedJoins(AbstractContextManager):
     """``join_lookup`` for a loop that joins the same stored facts again and again.
 
-    The first time that a lookup is too large to broadcast, the facts are salted, partitioned and sorted
-    by its key and cached on disk. From then on only lookups are shuffled. A lost cache block is rebuilt
-    from the facts, and leaving the ``with`` block frees the cache.
+    For each key, the facts are salted and partitioned once and cached on disk. From then on only lookups are
+    shuffled. A lost cache block is rebuilt from the facts, and leaving the ``with`` block frees the cache.
     """
 
     def __init__(self, facts: DataFrame) -> None:
         self.facts = facts
+        # Spark does not count a single partition as partitioned by key.
+        self._partitions = max(2, min(_shuffle_partitions(facts), facts.count() // _FEWEST_ROWS_PER_TASK))
         self._layouts: dict[str, tuple[DataFrame, HotKeys]] = {}
 
     def join(self, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        if fits_broadcast(lookup) or fits_broadcast(self.facts):
-            return join_lookup(self.facts, lookup, key, how)
         if key not in self._layouts:
-            hot = hot_keys(self.facts, key)
-            laid_out = _salted(self.facts, key, hot).repartition(_shuffle_partitions(self.facts), key, "_slice")
-            self._layouts[key] = laid_out.sortWithinPartitions(key, "_slice").persist(StorageLevel.DISK_ONLY), hot
+            hot = _hot_keys(self.facts, key, self._partitions)
+            laid_out = _salted(self.facts, key, hot).repartition(self._partitions, key, "_slice")
+            self._layouts[key] = laid_out.persist(StorageLevel.DISK_ONLY), hot
         layout, hot = self._layouts[key]
-        return layout.join(_copied(lookup, key, hot), [key, "_slice"], how).drop("_slice")
+        copies = _copied(lookup, key, hot).repartition(self._partitions, key, "_slice")
+        return layout.join(copies.hint("shuffle_hash"), [key, "_slice"], how).drop("_slice")
 
     def __exit__(self, *error: object) -> None:
         while self._layouts:
@@ -128,10 +131,15 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _bytes_setting(rows: DataFrame, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", rows.sparkSession.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _salted(facts: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Salt by a row's ids and, to part identical rows, its input partition. A retry finds the same salt."""
-    ids = [name for name, data_type in facts.dtypes if data_type == "bigint"]
-    salt = F.hash(key, *ids).cast("bigint") + F.spark_partition_id()
+    """Salt by a row's numbers and, to part identical rows, its input partition. A retry finds the same salt."""
+    numbers = [name for name, data_type in facts.dtypes if data_type in ("bigint", "float")]
+    salt = F.hash(key, *numbers).cast("bigint") + F.spark_partition_id()
     return facts.withColumn("_slice", F.pmod(salt, _slice_count(F.col(key), hot)).cast("int"))
 
 

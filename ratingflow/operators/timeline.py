@@ -3,10 +3,11 @@
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.operators.skew import join_lookup
+from ratingflow.sources.scratch import materialize
 
 # How long after a request a review still counts as following it.
 FOLLOW_UP_HOURS = 24
@@ -53,3 +54,27 @@ def reviews_after_requests(requests: DataFrame, reviews: DataFrame) -> DataFrame
         .where(F.col("submitted_at").between(F.col("requested_at"), deadline))
         .select("request_id", "submission_id", "user_id", "recipe_id", "rating", delay.alias("delay_seconds"))
     )
+
+
+def credit_reviews(shown: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each accepted review with the ``request_id``, ``pos`` and ``delay_seconds`` of its recipe's last showing.
+
+    ``shown`` holds ``(request_id, pos, requested_at, user_id, recipe_id)``. Only showings to the same user at or before
+    the review count; ties go to the higher request and then the lower position, and without any all three are null.
+    A pair's events are sorted hour by hour and only each hour's last showing is handed on, so no pair is hot.
+    """
+    showing = F.struct("requested_at", "request_id", (-F.col("pos")).alias("prominence"))
+    showings = shown.select("user_id", "recipe_id", F.col("requested_at").alias("time"), showing.alias("showing"))
+    events = showings.unionByName(reviews.withColumnRenamed("submitted_at", "time"), allowMissingColumns=True)
+    hour = F.unix_date(F.to_date("time")) * 24 + F.hour("time")
+    events, keys = materialize(events.withColumn("hour", hour)), ["user_id", "recipe_id", "hour"]
+
+    in_order = Window.partitionBy("user_id", "recipe_id").orderBy("hour")
+    earlier_hours = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    hours = events.groupBy(*keys).agg(F.max("showing").alias("showing"))
+    handed_on = hours.select(*keys, F.max("showing").over(earlier_hours).alias("handed_on"))
+    last = F.coalesce(F.max("showing").over(Window.partitionBy(*keys).orderBy("time")), "handed_on")
+    credited = events.join(handed_on, keys).withColumn("last", last).where(F.col("submission_id").isNotNull())
+    delay = (F.col("time") - F.col("last.requested_at")).cast("bigint").alias("delay_seconds")
+    pos = (-F.col("last.prominence")).alias("pos")
+    return credited.select("submission_id", "user_id", "recipe_id", "rating", "last.request_id", pos, delay)

@@ -10,9 +10,11 @@ from ratingflow.config import CANDIDATES_BY_KIND, DEFAULT_MODEL, LIST_LENGTH, TR
 from ratingflow.model import FactorModel
 from ratingflow.operators import cleaning, intake, scoring, selection, serving
 from ratingflow.operators.catalog import display_names
-from ratingflow.operators.factorization import TrainingSet, fit_als
+from ratingflow.operators.factorization import fit_als
 from ratingflow.operators.profiling import profile_ratings
+from ratingflow.operators.timeline import credit_reviews
 from ratingflow.plans import Results
+from ratingflow.plans.intake import add_review, assign_newcomer_ids
 from ratingflow.sources.models import load_model, save_model
 from ratingflow.sources.rating_log import RatingLog, read_ratings
 from ratingflow.sources.scratch import materialize
@@ -26,8 +28,12 @@ def up_to_date_model(log: RatingLog, path: str, train_fraction: float, settings:
     inputs = {"log": log.fingerprint(), "train_fraction": train_fraction, **asdict(settings)}
     if Store(spark, path).mark("trained_on") == inputs:
         return load_model(spark, path)
-    labelled = selection.split_at_random(selection.eligible_ratings(log.read()), train_fraction, settings.seed)
-    return save_model(fit_als(selection.split_sides(labelled)[0], settings), path, {"trained_on": inputs})
+    return save_model(_fit_to_random_share(log.read(), train_fraction, settings), path, {"trained_on": inputs})
+
+
+def _fit_to_random_share(ratings: DataFrame, train_fraction: float, settings: ModelSettings) -> FactorModel:
+    labelled = selection.split_at_random(selection.eligible_ratings(ratings), train_fraction, settings.seed)
+    return fit_als(selection.split_sides(labelled)[0], settings)
 
 
 def retrain_and_serve(
@@ -53,7 +59,7 @@ def retrain_and_serve(
         if user_kind not in CANDIDATES_BY_KIND:
             raise ValueError(f"user_kind must be one of {list(CANDIDATES_BY_KIND)}, not {user_kind!r}")
         asked = asked.where(F.col("user_kind") == user_kind)
-    recipes = CATALOG.read(spark, catalog)
+    asked, recipes = materialize(asked), CATALOG.read(spark, catalog)
 
     rating_log, entries = RatingLog(spark, log), []
     if onboarding is not None:
@@ -67,6 +73,91 @@ def retrain_and_serve(
     return {"answers": publish(serving.answer_requests(asked, model, recipes, single_precision=True), out, "answers")}
 
 
+def serve_newcomers(
+    spark: SparkSession,
+    requests: str,
+    onboarding: str,
+    catalog: str,
+    log: str,
+    model: str,
+    out: str,
+    train_fraction: float = TRAIN_FRACTION,
+    settings: ModelSettings = DEFAULT_MODEL,
+) -> Results:
+    """Give newcomers ids of their own, log their starter ratings under them, retrain, and answer all new users.
+
+    New ids are known neither to the log, the requests nor the stored ``model``. The assignments, the new model and
+    the answers are saved in ``out``, and a second run keeps the ids.
+    """
+    assignments = assign_newcomer_ids(spark, requests, log, model, out)["assignments"]
+    renumbered = REQUESTS.read(spark, requests).join(assignments.drop("old_user_id"), "request_id", "left")
+    ids = {"old_user_id": F.col("user_id"), "user_id": F.coalesce("new_user_id", "user_id")}
+    asked = materialize(intake.parse_requests(renumbered.withColumns(ids)).where(F.col("user_kind") == "new"))
+
+    rating_log = RatingLog(spark, log)
+    rating_log.append_once(intake.starter_entries(asked, ONBOARDING.read(spark, onboarding)))
+    trained = up_to_date_model(rating_log, out, train_fraction, settings)
+    answers = serving.answer_requests(asked, trained, CATALOG.read(spark, catalog), single_precision=True)
+    columns = ["old_user_id" if name == "user_kind" else name for name in answers.columns]
+    answers = answers.hint("merge").join(asked.select("request_id", "old_user_id"), "request_id").select(*columns)
+    return {"assignments": assignments, "answers": publish(answers, out, "answers")}
+
+
+def answer_visitor(
+    spark: SparkSession,
+    log: str,
+    catalog: str,
+    user_kind: str,
+    user_id: int,
+    cook_time: int,
+    spicy_pref: int,
+    recipe_id: int | None = None,
+    rating: float | None = None,
+    cuisine_codes: str | None = None,
+    onboarding: str | None = None,
+    train_fraction: float = TRAIN_FRACTION,
+    settings: ModelSettings = DEFAULT_MODEL,
+) -> Results:
+    """Answer one visitor from plain values: log their ratings, retrain, and list the top recipes that suit them.
+
+    A review is a ``recipe_id`` with a ``rating``, and is optional. A new user gives ``cuisine_codes``, which take the
+    ``onboarding`` list to become starter ratings. Every call is another visit and adds its ratings again.
+    """
+    if (recipe_id is None) != (rating is None) or (cuisine_codes and onboarding is None):
+        raise ValueError("A review needs both a recipe and a rating, and cuisine codes need the onboarding list.")
+    values = None, None, user_id, user_kind, cook_time, spicy_pref, cuisine_codes
+    typed = REQUESTS.conform(spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*REQUESTS.schema.names))
+    asked, recipes = materialize(intake.parse_requests(typed)), CATALOG.read(spark, catalog)
+    if asked.isEmpty():
+        raise ValueError(f"A visitor needs an id, whole numbers as answers and a kind among {list(CANDIDATES_BY_KIND)}")
+
+    if recipe_id is not None:
+        add_review(spark, log, user_id, recipe_id, rating)
+    if cuisine_codes:
+        RatingLog(spark, log).append_once(intake.starter_entries(asked, ONBOARDING.read(spark, onboarding)))
+    model = _fit_to_random_share(read_ratings(spark, log), train_fraction, settings)
+    answer = serving.answer_requests(asked, model, recipes, single_precision=True)
+    return {"answer": answer.drop("request_id", "user_kind")}
+
+
+def credit_suggestions(
+    spark: SparkSession, requests: str, submissions: str, catalog: str, model: str, out: str
+) -> Results:
+    """Credit each submitted review to the latest request that had shown its recipe to its user.
+
+    The saved model's suggestions and the credits are stored in ``out``. The report counts both by position.
+    """
+    asked = materialize(intake.parse_requests(REQUESTS.read(spark, requests)))
+    answers = serving.answer_requests(asked, load_model(spark, model), CATALOG.read(spark, catalog)).hint("merge")
+    timed = answers.join(asked.select("request_id", "requested_at"), "request_id")
+    shown = publish(timed.select("request_id", "pos", "requested_at", "user_id", "recipe_id"), out, "shown")
+    reviews = intake.accepted_submissions(SUBMISSIONS.read(spark, submissions))
+    credits = publish(credit_reviews(shown, reviews), out, "credits")
+    offered = shown.groupBy("pos").agg(F.count("*").alias("suggestions"))
+    taken_up = credits.groupBy("pos").agg(F.count("*").alias("credited_reviews"))
+    return {"credits": credits, "by_position": offered.join(taken_up, "pos", "left").fillna(0)}
+
+
 def serve_from_model(
     spark: SparkSession, requests: str, catalog: str, model: str, out: str, filter_first: bool = False
 ) -> Results:
@@ -95,13 +186,13 @@ def suggest_from_interest(
     """Suggest new recipes from who reviewed what, so that reviews without stars count too."""
     pairs = cleaning.reviewed_pairs(RAW_REVIEWS.read(spark, export))
     train, _ = selection.split_sides(selection.split_by_pair(pairs, train_fraction, settings.seed))
-    interest = TrainingSet(
+    interest = materialize(
         selection.keep_popular(materialize(train))
         .groupBy("user_id", "recipe_id")
         .agg(F.count("*").cast("float").alias("rating"))
     )
-    model = interest.fit(replace(settings, implicit=True, nonnegative=False))
-    lists = scoring.flatten_recommendations(scoring.recommend(model, k, rated=interest.ratings))
+    model = fit_als(interest, replace(settings, implicit=True, nonnegative=False))
+    lists = scoring.flatten_recommendations(scoring.recommend(model, k, rated=interest))
     return {"lists": publish(lists.withColumnRenamed("rating", "score"), out, "lists")}
 
 

@@ -9,6 +9,7 @@ from ratingflow.operators.newcomers import answer_newcomers
 from ratingflow.operators.scoring import recommend
 from ratingflow.plans import serving as jobs
 from ratingflow.queries.common import (
+    ACCEPTED_REVIEWS,
     ALL_SCORES,
     ELIGIBLE_RATINGS,
     PARSED_REQUESTS,
@@ -50,6 +51,19 @@ def serve_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_newcomers_under_own_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cold start with a profile for each newcomer, who would otherwise share one id or have none."""
+    inputs = REQUESTS.path(data_dir), ONBOARDING.path(data_dir), CATALOG.path(data_dir), working_log(spark, data_dir)
+    return jobs.serve_newcomers(spark, *inputs, data_dir, new_path(spark, "served"))["answers"]
+
+
+def answer_one_user(spark: SparkSession, data_dir: str, user_id: int = 7, recipe_id: int = 27208) -> DataFrame:
+    """Mild recipes within an hour for one returning visitor, who has just given a recipe four and a half stars."""
+    answers = {"user_kind": "returning", "user_id": user_id, "cook_time": 2, "spicy_pref": 2}
+    log = working_log(spark, data_dir)
+    return jobs.answer_visitor(spark, log, CATALOG.path(data_dir), **answers, recipe_id=recipe_id, rating=4.5)["answer"]
+
+
 def recommend_all_users(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Train on the log and give every trained user a ranked list of recipes."""
     return recommend(fit_als(selection.eligible_ratings(RATINGS.load(spark, data_dir))), k)
@@ -84,6 +98,22 @@ SERVE_FROM_STORED_MODEL_SQL = f"""
     WHERE pos <= 20"""
 
 
+def credit_reviews_to_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each submitted review with the latest request, if any, whose answer had shown its recipe to its user."""
+    inputs = REQUESTS.path(data_dir), SUBMISSIONS.path(data_dir), CATALOG.path(data_dir)
+    return jobs.credit_suggestions(spark, *inputs, data_dir, new_path(spark, "credits"))["credits"]
+
+
+CREDIT_REVIEWS_TO_SUGGESTIONS_SQL = f"""
+    SELECT submission_id, review.user_id, review.recipe_id, rating, request_id, pos,
+           (epoch_us(submitted_at) - epoch_us(requested_at)) // 1000000 AS delay_seconds
+    FROM {ACCEPTED_REVIEWS} review
+    LEFT JOIN (SELECT request_id, pos, requested_at, user_id, recipe_id
+               FROM ({SERVE_FROM_STORED_MODEL_SQL}) JOIN {PARSED_REQUESTS} USING (request_id, user_id)) shown
+           ON shown.user_id = review.user_id AND shown.recipe_id = review.recipe_id AND requested_at <= submitted_at
+    QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY requested_at DESC, request_id DESC, pos) = 1"""
+
+
 def serve_newcomers_by_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold start without retraining: answer new users from vectors fitted to their starter ratings."""
     requests, onboarding = usable_requests(spark, data_dir), ONBOARDING.load(spark, data_dir)

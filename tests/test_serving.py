@@ -1,6 +1,7 @@
 """From requests to answers, with fixed and with freshly trained models."""
 
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from unittest import mock
 
 import numpy as np
@@ -12,6 +13,7 @@ from ratingflow.functions.preferences import decode_cuisines
 from ratingflow.model import FactorModel
 from ratingflow.operators.scoring import flatten_recommendations
 from ratingflow.operators.serving import answer_requests
+from ratingflow.operators.timeline import credit_reviews
 from ratingflow.plans import serving as jobs
 from ratingflow.queries import serving
 from ratingflow.queries.common import (
@@ -29,6 +31,7 @@ from ratingflow.sources.csv_files import write_csv
 from ratingflow.sources.models import load_model
 from ratingflow.sources.rating_log import read_ratings
 from ratingflow.sources.store import Store
+from tests.awkward_tables import write_table
 from tests.brute_force import best_vectors, fetch, stored_vectors
 from tests.support import Stop, assert_matches_sql, bag, stop_at_commit
 
@@ -144,6 +147,54 @@ def test_newcomers_are_answered_as_if_their_folded_in_vectors_were_stored(spark,
     assert assert_matches_sql(answers, serving.SERVE_FROM_STORED_MODEL_SQL, str(tmp_path)) > 0
 
 
+def test_newcomers_who_arrive_under_one_id_get_their_own_ids_and_lists(spark, tiny_dir, tmp_path):
+    arrivals = [(1, 7, "1,2"), (2, 7, "6,11"), (3, None, "3,4"), (4, 2**50, "5,9"), (5, 7, "none")]
+    requests = [(number, datetime(2024, 3, 1), user, "New", "3", "1", codes) for number, user, codes in arrivals]
+    log, inputs = working_log(spark, tiny_dir), (tables.ONBOARDING.path(tiny_dir), tables.CATALOG.path(tiny_dir))
+    requests, out = write_table(tmp_path, tables.REQUESTS, requests), str(tmp_path / "out")
+    arguments = requests, *inputs, log, tiny_dir, out, 1.0, QUICK
+    with stop_at_commit(2, after=True), pytest.raises(Stop):
+        jobs.serve_newcomers(spark, *arguments)
+    after_the_stop = bag(read_ratings(spark, log))
+    results = jobs.serve_newcomers(spark, *arguments)
+
+    given = {row.request_id: row.new_user_id for row in results["assignments"].collect()}
+    assert given.keys() == {1, 2, 3, 5} and len(set(given.values()) - {7}) == 4
+    served = {(number, user, given.get(number, user)): 20 for number, user, _ in arrivals[:4]}
+    assert bag(results["answers"].select("request_id", "old_user_id", "user_id")) == served
+    assert results["answers"].where("pos = 1").select("rating").distinct().count() == 4
+    assert bag(read_ratings(spark, log)) == after_the_stop
+    added = after_the_stop - bag(tables.RATINGS.load(spark, tiny_dir))
+    assert {user for user, _, _ in added} == {user for _, _, user in served}
+
+
+def test_one_visitor_is_answered_from_plain_values(spark, tiny_dir):
+    log, catalog = working_log(spark, tiny_dir), tables.CATALOG.path(tiny_dir)
+    options = {"train_fraction": 1.0, "settings": QUICK, "onboarding": tables.ONBOARDING.path(tiny_dir)}
+    newcomer = jobs.answer_visitor(spark, log, catalog, "NEW", -1, 3, 1, cuisine_codes="3", **options)
+    assert newcomer["answer"].count() == 20
+    rows = jobs.answer_visitor(spark, log, catalog, "returning", -2, 2, 2, 27208, 4.5, **options)["answer"].collect()
+    assert sorted(row.pos for row in rows) == list(range(1, len(rows) + 1))
+    assert {(row.user_id, row.spicy_or_no) for row in rows} == {(-2, "not spicy")}
+
+    italian = "cuisine = 'italian' AND recipe_id IS NOT NULL AND isfinite(sum_of_average_rating)"
+    starters = fetch(tiny_dir, f"SELECT -1, recipe_id, sum_of_average_rating FROM onboarding_recipes WHERE {italian}")
+    assert bag(read_ratings(spark, log)) == bag([*fetch(tiny_dir, "FROM interactions"), *starters, (-2, 27208, 4.5)])
+    with pytest.raises(ValueError, match="kind"):
+        jobs.answer_visitor(spark, log, catalog, "old", 1, 1, 1)
+
+
+def test_a_review_is_credited_to_the_last_showing_up_to_its_moment(spark):
+    at = [datetime(2024, 3, 1) + timedelta(seconds=s) for s in (0, 10, 10.000001, 20, 900_000.7)]
+    shown = [(1, 4, at[1], 7, 5), (2, 9, at[1], 7, 5), (2, 3, at[1], 7, 5), (0, 1, at[2], 7, 5), (9, 1, at[3], 7, 6)]
+    schema = "request_id long, pos int, requested_at timestamp_ntz, user_id long, recipe_id long"
+    shown = spark.createDataFrame(shown, schema)
+    reviews = [(n, at[n], 7, 5, 4.0) for n in (0, 1, 4)] + [(5, at[4], 8, 5, 4.0)]
+    schema = "submission_id long, submitted_at timestamp_ntz, user_id long, recipe_id long, rating float"
+    credits = credit_reviews(shown, spark.createDataFrame(reviews, schema)).drop("user_id", "recipe_id", "rating")
+    assert bag(credits) == bag([(0, None, None, None), (1, 2, 3, 0), (4, 0, 1, 899_990), (5, None, None, None)])
+
+
 def test_most_of_a_mixed_batch_is_answered(spark, tiny_dir):
     rows = serving.serve_request_batch(spark, tiny_dir).collect()
     assert {row.user_kind for row in rows} == {"new", "returning"}

@@ -59,7 +59,7 @@ def test_a_loop_shuffles_its_facts_only_once(spark, skewed_log, nothing_is_small
             joined = joins.join(lookup, "recipe_id")
             assert bag(joined) == bag(skewed_log.join(lookup, "recipe_id"))
         above_the_cache, cache, _ = physical_plan(joined).partition("InMemoryTableScan")
-        assert cache and "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+        assert cache and "ShuffledHashJoin" in above_the_cache and "Exchange" not in above_the_cache
     assert "InMemoryTableScan" not in physical_plan(joined.select("label"))
 
 

@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from ratingflow.config import ModelSettings
-from ratingflow.operators import evaluation, selection
-from ratingflow.operators.factorization import TrainingSet, fit_als
+from ratingflow.operators import evaluation, selection, skew
+from ratingflow.operators.factorization import fit_als
+from ratingflow.operators.refit import Alternation
 from ratingflow.plans import training as jobs
 from ratingflow.queries import training
 from ratingflow.queries.common import CLEAN_EXPORT, ELIGIBLE_RATINGS, PAIR_HASH
@@ -16,7 +18,7 @@ from ratingflow.sources.models import load_model, save_model
 from ratingflow.sources.rating_log import ratings_from_rows
 from ratingflow.sources.tables import RATINGS, RAW_REVIEWS
 from tests.brute_force import best_vectors, fetch
-from tests.support import bag
+from tests.support import Stop, bag, session_settings, stop_at_commit
 
 ELIGIBLE = f"SELECT user_id, recipe_id, rating FROM {ELIGIBLE_RATINGS}"
 
@@ -87,19 +89,28 @@ def test_any_64_bit_id_trains_reproducibly_and_survives_saving(spark, awkward_di
     assert all(np.allclose(again[user], vector, atol=1e-4) for user, vector in users.items())
 
 
-def test_ids_too_hot_for_one_task_are_fitted_by_joins(spark, awkward_dir):
-    ratings = selection.eligible_ratings(RATINGS.load(spark, awkward_dir))
-    model = TrainingSet(ratings, block_ratings=50).fit(ModelSettings(iterations=2))
-    assert_users_are_optimal(fetch(awkward_dir, ELIGIBLE), *sides_of(model.vectors()))
-    assert model.users.dtypes == [("id", "bigint"), ("features", "array<float>")]
-
-
-@pytest.mark.parametrize("block_ratings", [10_000, 50], ids=["mllib", "joins"])
-def test_implicit_fits_weigh_every_pair(spark, awkward_dir, block_ratings):
+def test_the_layout_of_the_ratings_changes_only_the_rounding(spark, awkward_dir, monkeypatch):
+    ratings, settings = selection.eligible_ratings(RATINGS.load(spark, awkward_dir)), ModelSettings(iterations=4)
+    in_one_task = fit_als(ratings, settings)
+    monkeypatch.setattr(skew, "_FEWEST_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(skew, "_SAMPLE_FRACTION", 1.0)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "13", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        spread = fit_als(ratings.repartition(5), settings)
+        with Alternation(ratings, settings) as steps:
+            hot = steps.join(spread.recipes.withColumnRenamed("id", "recipe_id"), "recipe_id")
+            places = bag(hot.select("recipe_id", spark_partition_id()))
+    tasks = [rows for (recipe, _), rows in places.items() if recipe == 27208]
+    assert max(tasks) < sum(tasks) / 2
+    assert spread.users.dtypes == [("id", "bigint"), ("features", "array<float>")]
+    for ours, theirs in zip(sides_of(spread.vectors()), sides_of(in_one_task.vectors())):
+        assert ours.keys() == theirs.keys() and all(np.allclose(ours[key], theirs[key], atol=1e-5) for key in ours)
+
+
+def test_implicit_fits_weigh_every_pair(spark, awkward_dir):
     counts = Counter(row[:2] for row in fetch(awkward_dir, ELIGIBLE))
     ratings = ratings_from_rows(spark, [(*pair, count) for pair, count in counts.items()])
     settings = ModelSettings(iterations=2, implicit=True, nonnegative=False)
-    users, recipes = sides_of(TrainingSet(ratings, block_ratings // 5).fit(settings).vectors())
+    users, recipes = sides_of(fit_als(ratings, settings).vectors())
     matrix = np.array(list(recipes.values()))
     for user, vector in users.items():
         rows = np.array([counts[user, recipe] for recipe in recipes])
@@ -127,6 +138,28 @@ def test_model_beats_the_mean_on_held_out_ratings(spark, either_dir, has_tastes)
         assert report.train_rmse < report.rmse < 0.9 * report.baseline_rmse
 
 
+def test_a_model_goes_live_only_if_it_predicts_better(spark, tiny_dir, tmp_path):
+    log, live = RATINGS.path(tiny_dir), str(tmp_path)
+    test = [row[:3] for row in fetch(tiny_dir, training.SPLIT_RATINGS_STABLE_SQL) if row[4] == "test"]
+
+    def live_errors():
+        users, recipes = sides_of(load_model(spark, live).vectors())
+        return {i: users[u] @ recipes[r] - stars for i, (u, r, stars) in enumerate(test) if u in users and r in recipes}
+
+    save_model(load_model(spark, tiny_dir), live)
+    old = live_errors()
+    hopeless = jobs.promote_model(spark, log, live, settings=ModelSettings(iterations=1, reg=1e6))["comparison"]
+    with stop_at_commit(1), pytest.raises(Stop):
+        jobs.promote_model(spark, log, live, settings=ModelSettings(iterations=2))
+    assert hopeless.where("is_live").first().model == "stored" and live_errors() == old
+
+    comparison = jobs.promote_model(spark, log, live, settings=ModelSettings(iterations=2))["comparison"].collect()
+    new = live_errors()
+    both = new.keys() & old.keys()
+    for row, errors in zip(sorted(comparison), (new, old)):
+        assert row[1:] == (len(errors), len(both), pytest.approx(rmse([errors[i] for i in both])), errors is new)
+
+
 def test_backtest_predicts_only_later_reviews(spark, either_dir, has_tastes):
     dated = fetch(either_dir, f"FROM {CLEAN_EXPORT} WHERE review_date IS NOT NULL ORDER BY review_date")
     cutoff = dated[-(-4 * len(dated) // 5) - 1][3]
