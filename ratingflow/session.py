@@ -1,17 +1,24 @@
 """The Spark session of the command line. Library functions take whichever session they are given."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from pyspark.sql import SparkSession
 
 
 def start_session(name: str) -> SparkSession:
-    """Start or join a session. Master, memory and the checkpoint folder are left to the deployment.
+    """Start or join a session. Master, memory and the checkpoint folder are left to the deployment."""
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+
 
-    Streams remember every id they have seen, so unless told otherwise they keep their state on disk.
-    """
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
-    if not spark.sparkContext.getConf().contains(_STATE_STORE_SETTING):
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    return spark
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of the settings that the deployment has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -2,5 +2,5 @@
 
 Every job works through what has arrived and then ends, or with ``every`` keeps running. Its result
 does not depend on arrival order, batch boundaries or restarts. Rows count however late they come, so
-no watermark is set and the ids seen are kept for good; use the RocksDB state store on a cluster.
+no watermark is set and the ids seen are kept for good, on disk in RocksDB.
 """

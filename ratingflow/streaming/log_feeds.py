@@ -19,7 +19,9 @@ def stream_deliveries(
     """Clean CSV files as they are delivered and append their ratings to the log, each file once."""
 
     def append(ratings: DataFrame, _: Store, marks: Marks) -> None:
-        RatingLog(spark, log, create=True).append(ratings, "delivery", marks)
+        rating_log = RatingLog(spark, log, create=True)
+        rating_log.limit_small_files()
+        rating_log.append(ratings.hint("rebalance"), "delivery", marks)
 
     ratings = clean_ratings(whole_reviews(watch_deliveries(spark, folder, files_per_batch)))
     run_stream(ratings, "deliveries", log, append, every)
@@ -44,7 +46,9 @@ def stream_intake(
     def append(events: DataFrame, *_: Store | Marks) -> None:
         asked, offered = separate(events)
         starters = intake.starter_entries(intake.parse_requests(asked), ONBOARDING.read(spark, onboarding))
-        RatingLog(spark, log).append_once(starters.union(intake.review_entries(offered)))
+        rating_log = RatingLog(spark, log)
+        rating_log.limit_small_files()
+        rating_log.append_once(starters.union(intake.review_entries(offered)))
 
     events = interleave(
         watch(spark, REQUESTS, requests, files_per_batch), watch(spark, SUBMISSIONS, submissions, files_per_batch)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.timeline import time_slices
+from ratingflow.session import default_settings
+from ratingflow.sources.keyed_table import limit_parts
 from ratingflow.sources.scratch import LoopState, scratch_scope
 from ratingflow.sources.store import ConcurrentChange, Marks, Store, empty_table
 from ratingflow.sources.tables import Table
@@ -16,6 +18,13 @@ FILES_PER_BATCH = 1000
 # How often a batch is tried while other jobs keep committing to the same folder.
 _ATTEMPTS = 10
 
+# Streams remember every id they have seen, so their state belongs on disk, and a batch saves only its changes.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Gets a batch, the opened output folder, and the marks that its commit to that folder must carry.
 BatchHandler = Callable[[DataFrame, Store, Marks], None]
 
@@ -47,15 +56,16 @@ def run_stream(stream: DataFrame, name: str, out: str, handle: BatchHandler, eve
     so the repeat is recognised. The stream's checkpoint lies in ``out``, as the two belong together.
     """
     spark = stream.sparkSession
-    inbox = LoopState(spark)
+    inbox, folder = LoopState(spark), Store(spark, out)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # Even a repeated batch has to be computed in full, for Spark to update the stream's state.
         rows = inbox.save(batch)
         for attempt in range(1, _ATTEMPTS + 1):
-            store = Store(spark, out)
+            store = folder.reopened()
             try:
                 if number > store.mark(name, -1):
+                    limit_parts(store)
                     with scratch_scope():
                         handle(rows, store, {name: number})
                 return
@@ -64,7 +74,8 @@ def run_stream(stream: DataFrame, name: str, out: str, handle: BatchHandler, eve
                     raise
 
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{out}/_streams/{name}")
-    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    with default_settings(spark, _STATE_ON_DISK):
+        query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:

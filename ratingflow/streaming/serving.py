@@ -1,17 +1,22 @@
 """Streams that answer requests and keep the model fresh."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingflow.config import DEFAULT_MODEL, REGULARISATION, ModelSettings
+from ratingflow.model import FactorModel
 from ratingflow.operators import intake, refit
-from ratingflow.operators.selection import usable_ratings
+from ratingflow.operators.factorization import fit_als
+from ratingflow.operators.selection import eligible_ratings, usable_ratings
 from ratingflow.operators.serving import answer_requests
 from ratingflow.plans import Results
-from ratingflow.plans.serving import up_to_date_model
 from ratingflow.sources.keyed_table import KeyedTable, read_table, upsert
-from ratingflow.sources.models import load_model
+from ratingflow.sources.models import load_model, model_tables
 from ratingflow.sources.rating_log import RatingLog, read_ratings
-from ratingflow.sources.store import Marks, Store
+from ratingflow.sources.scratch import materialize
+from ratingflow.sources.store import Marks, Store, narrowed
 from ratingflow.sources.tables import CATALOG, ONBOARDING, RECIPE_FACTORS, REQUESTS, SUBMISSIONS
 from ratingflow.streaming.runner import FILES_PER_BATCH, interleave, run_stream, separate, watch
 
@@ -87,23 +92,48 @@ def stream_service(
     log: str,
     out: str,
     settings: ModelSettings = DEFAULT_MODEL,
+    refit_share: float = 0.1,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> Results:
-    """Run the whole service: for each batch, record its ratings, retrain, and answer its requests.
+    """Run the whole service: record each batch's ratings, keep the model fresh, and answer its requests.
 
-    The model is fitted to all eligible ratings, so it includes those of the requests it answers. It is
-    saved in ``out`` beside the answers, and is reused for as long as no batch brings a new rating.
+    The model is fitted anew, and saved in ``out``, whenever the log has grown by ``refit_share`` or was imported again.
+    In between, those who ask are refitted to all their ratings against its recipe vectors. That takes their saved
+    normal equations and the ratings appended since, but not the rest of the log.
     """
+    sums = KeyedTable("equations", ["user_id"], refit.equation_totals(settings))
 
-    def serve(events: DataFrame, _: Store, marks: Marks) -> None:
+    def equations_of(ratings: DataFrame, recipes: DataFrame) -> DataFrame:
+        rated = refit.with_partner_vectors(usable_ratings(ratings), recipes, "recipe_id")
+        return refit.normal_equations(rated, "user_id", settings)
+
+    def refit_if_due(rating_log: RatingLog, store: Store) -> None:
+        fit = store.mark("trained_on") or {}
+        basis = {"import": rating_log.fingerprint(appends=False), **asdict(settings)}
+        if fit.get("basis") != basis or rating_log.appended(fit["version"]).count() > refit_share * fit["rows"]:
+            ratings = rating_log.read()
+            model = fit_als(eligible_ratings(ratings), settings)
+            fit = {"basis": basis, "version": rating_log.store.version, "rows": ratings.count()}
+            equations = equations_of(ratings, model.recipes).sortWithinPartitions("user_id")
+            tables = {**model_tables(model), sums.name: equations}
+            store.commit(replace=tables, marks={"rank": model.rank, "trained_on": fit})
+
+    def serve(events: DataFrame, store: Store, marks: Marks) -> None:
         asked, offered = separate(events)
         rating_log = RatingLog(spark, log)
+        rating_log.limit_small_files()
         starters = intake.starter_entries(asked, ONBOARDING.read(spark, onboarding))
         rating_log.append_once(starters.union(intake.review_entries(offered)))
-        model = up_to_date_model(rating_log, out, 1.0, settings)
+        refit_if_due(rating_log, store)
+
+        recipes = store.read(RECIPE_FACTORS.name)
+        recent = narrowed(rating_log.appended(store.mark("trained_on")["version"]), asked, "user_id")
+        equations = narrowed(store.read(sums.name), asked, "user_id").union(equations_of(recent, recipes))
+        users = refit.solve_equations(sums.fold(equations), settings).select(F.col("user_id").alias("id"), "features")
+        model = FactorModel(materialize(users), recipes, settings.rank)
         answers = answer_requests(asked, model, CATALOG.read(spark, catalog), single_precision=True)
-        Store(spark, out).commit(append={"answers": answers}, marks=marks)
+        store.commit(append={"answers": answers}, marks=marks)
 
     asked = intake.parse_requests(watch(spark, REQUESTS, requests, files_per_batch))
     run_stream(interleave(asked, watch(spark, SUBMISSIONS, submissions, files_per_batch)), "service", out, serve, every)

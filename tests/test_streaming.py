@@ -2,6 +2,9 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
+from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,6 +14,8 @@ from ratingflow.config import ModelSettings
 from ratingflow.queries import streams
 from ratingflow.queries.common import ACCEPTED_REVIEWS, PARSED_REQUESTS, working_log
 from ratingflow.queries.serving import SERVE_FROM_STORED_MODEL_SQL
+from ratingflow.sources import rating_log
+from ratingflow.sources.keyed_table import MAX_PARTS, KeyedTable, read_table, upsert
 from ratingflow.sources.models import load_model
 from ratingflow.sources.rating_log import RatingLog, read_ratings
 from ratingflow.sources.store import Store
@@ -18,8 +23,8 @@ from ratingflow.sources.tables import CATALOG, ONBOARDING, RATINGS, REQUESTS, SU
 from ratingflow.streaming import activity, log_feeds, serving
 from ratingflow.streaming.runner import run_stream, watch
 from tests.awkward_tables import HEADER, write_table
-from tests.brute_force import fetch
-from tests.support import assert_matches_sql, bag, session_settings, stop_at_commit
+from tests.brute_force import best_vectors, fetch
+from tests.support import assert_matches_sql, bag, seen_from_outside, session_settings, stop_at_commit
 
 
 @pytest.fixture
@@ -57,6 +62,7 @@ def test_intake(spark, rough_run, awkward_dir):
     results = rough_run(log_feeds.stream_intake, [REQUESTS, SUBMISSIONS], onboarding=onboarding, log=log)
     added = assert_matches_sql(results["appended"], streams.STREAM_INTAKE_TO_LOG_SQL, awkward_dir)
     assert read_ratings(spark, log).count() == RATINGS.load(spark, awkward_dir).count() + added
+    assert seen_from_outside(spark, log) == bag(read_ratings(spark, log))
 
 
 def test_preferences(rough_run, awkward_dir, out):
@@ -120,6 +126,58 @@ def test_a_newcomer_is_answered_from_a_model_with_their_starter_ratings(spark, t
     assert bag(answers.select("user_id")) == {(2**50,): 20}
 
 
+def test_one_review_changes_its_authors_answer_without_a_new_fit(spark, tiny_dir, tmp_path, out):
+    moment, log = datetime(2024, 3, 1), working_log(spark, tiny_dir)
+
+    def serve(number):
+        write_table(tmp_path / "requests", REQUESTS, [(number, moment, 7, "returning", "3", "1", None)], f"r{number}")
+        review = number, moment, moment, "7", "yes", "27208", "90"
+        write_table(tmp_path / "submissions", SUBMISSIONS, [review], f"s{number}")
+        folders = str(tmp_path / "requests"), str(tmp_path / "submissions")
+        tables = ONBOARDING.path(tiny_dir), CATALOG.path(tiny_dir), log
+        answers = serving.stream_service(spark, *folders, *tables, out, ModelSettings(iterations=2))["answers"]
+        return answers.where(answers.request_id == number).collect()
+
+    serve(1)
+    with mock.patch.object(serving, "fit_als", side_effect=AssertionError("one review is no reason to fit")):
+        answer = serve(2)
+    recipes = {row.id: np.array(row.features) for row in load_model(spark, out).recipes.collect()}
+    ratings = read_ratings(spark, log).where("user_id = 7 AND abs(rating) < 1000").collect()
+    _, vector = best_vectors(ratings, recipes)[7]
+    assert answer and all(row.rating == pytest.approx(vector @ recipes[row.recipe_id], rel=1e-4) for row in answer)
+
+
+def test_fifty_batches_leave_few_parts_and_files(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(rating_log, "MAX_SMALL_FILES", MAX_PARTS)
+    counts, log = KeyedTable("counts", ["user_id"], {"count": "sum(count)"}), str(tmp_path / "log")
+    ratings = [(number % 5, number, 1.0) for number in range(50)]
+    for row in ratings:
+        write_table(tmp_path / "inbox", RATINGS, [row], f"batch{row[1]}")
+
+    def record(rows, store, marks):
+        ledger = RatingLog(spark, log, create=True)
+        ledger.limit_small_files()
+        ledger.append(rows)
+        upsert(store, [(counts, rows.selectExpr("user_id", "1L AS count"))], marks, append={"rows": rows})
+
+    run_stream(watch(spark, RATINGS, str(tmp_path / "inbox"), 1), "copy", out, record, every=None)
+    store = Store(spark, out)
+    assert bag(store.read("rows")) == seen_from_outside(spark, log) == bag(ratings)
+    assert bag(read_table(store, "counts")) == bag((user, 10) for user in range(5))
+    assert max(map(len, [store.parts("rows"), store.parts("counts"), list(Path(log).glob("*.parquet"))])) <= MAX_PARTS
+    assert len(list(Path(out, "_parts").iterdir())) <= 4 * MAX_PARTS
+
+
+def test_a_review_exactly_a_day_late_still_counts_and_state_is_on_disk(spark, tmp_path, out):
+    sent = datetime(2024, 3, 1)
+    arrivals = {1: timedelta(days=1), 2: timedelta(days=1, microseconds=1)}
+    reviews = [(n, sent, sent + delay, "1", "yes", str(n), "5") for n, delay in arrivals.items()]
+    write_table(tmp_path / "inbox", SUBMISSIONS, reviews)
+    results = activity.stream_daily_chart(spark, str(tmp_path / "inbox"), out)
+    assert [[row.recipe_id for row in results[name].collect()] for name in ("chart", "late")] == [[1], [2]]
+    assert list(Path(out).rglob("*.changelog")) and not list(Path(out).rglob("*.delta"))
+
+
 def test_each_delivered_file_reaches_the_log_once(spark, tmp_path):
     folder, log = tmp_path / "deliveries", str(tmp_path / "log")
     folder.mkdir()
@@ -129,6 +187,7 @@ def test_each_delivered_file_reaches_the_log_once(spark, tmp_path):
             log_feeds.stream_deliveries(spark, str(folder), log)
     for _ in range(2):
         assert bag(log_feeds.stream_deliveries(spark, str(folder), log)["log"]) == {(1, 2, 5.0): 2}
+    assert seen_from_outside(spark, log) == {(1, 2, 5.0): 2}
 
 
 def test_a_batch_is_tried_again_if_another_job_commits_first(spark, awkward_dir, tmp_path, out):
