@@ -1,14 +1,13 @@
 """Order every document's shingles by the number of documents that have them, counted over the whole corpus.
 
 A row for each shingle would be several times the size of the text. Instead, documents are packed into blocks,
-each block sends every counting shard one packed list of its distinct shingles, and is told only about those that
+each block sends every counting shard one list of its distinct shingles, and is told only about those that
 some other document has too. A shingle in a third of all documents thus reaches its shard once per block.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.corpus import KEY_TYPE, keyed_texts
-from ratingflow.llm.kernels.batches import (
-    pack_ascending,
-    pack_small,
-    run_bounds,
-    stable_order,
-    text_blocks,
-    text_chunks,
-    unpack_ascending,
-    unpack_small,
-)
+from ratingflow.llm.kernels.batches import run_bounds, stable_order, text_blocks, text_chunks
 from ratingflow.llm.kernels.shingles import prefix_length, shingle_sets
 from ratingflow.llm.staging import stage, workspace
 
@@ -36,7 +26,17 @@ BLOCK_BYTES = 6 << 20
 
 _BLOCKS_PER_TASK = 1 << 32
 _BLOCKS = "block bigint, bytes bigint, texts binary"
-_COUNTS = "block bigint, keys binary, counts binary"
+
+# The leading bits of a shingle's hash are its shard, and the next few its key there.
+_COUNTS = "shard bigint, block bigint, keys array<int>, counts array<bigint>"
+
+
+class _Layout(NamedTuple):
+    """The words in a shingle, the bits of its hash that counting ignores, and the bits of its key."""
+
+    width: int
+    ignored_bits: int
+    key_bits: int
 
 
 def rare_first_sets(docs: DataFrame, width: int, percent: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -49,14 +49,16 @@ def rare_first_sets(docs: DataFrame, width: int, percent: int, block_bytes: int
         packed = keyed_texts(docs).mapInArrow(partial(_pack_blocks, block_bytes), _BLOCKS)
         blocks = stage(packed)
         total = blocks.agg(F.sum("bytes")).first()[0] or 1
-        # Shingles are counted by their leading bits only. The few that then coincide merely seem more frequent.
-        shift, shards = max(0, 60 - total.bit_length()), math.ceil(total / block_bytes)
-        asked = blocks.mapInArrow(partial(_ask, width, shift, shards), f"shard bigint, {_COUNTS}")
-        told = stage(asked.groupBy("shard").applyInArrow(_count, _COUNTS))
-        news = told.groupBy("block").agg(F.collect_list(F.struct("keys", "counts")).alias("news"))
+        shard_bits = (total // block_bytes).bit_length()
+        # Keys far outnumber a shard's shingles. The few that still coincide merely seem more frequent than they are.
+        key_bits = min(block_bytes.bit_length() + 3, 31, 63 - shard_bits)
+        layout = _Layout(width, 63 - shard_bits - key_bits, key_bits)
+        asked = blocks.mapInArrow(partial(_ask, layout), _COUNTS)
+        told = stage(asked.groupBy("shard").applyInArrow(_count, _COUNTS).where(F.array_size("keys") > 0))
+        news = told.groupBy("block").agg(F.collect_list(F.struct("shard", "keys", "counts")).alias("news"))
         schema = f"doc {KEY_TYPE}, size bigint, digest string, shared array<bigint>"
         informed = blocks.join(news.hint("merge"), "block", "left")
-        return keep(informed.mapInArrow(partial(_order, width, shift, percent), schema))
+        return keep(informed.mapInArrow(partial(_order, layout, percent), schema))
 
 
 def _pack_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,42 +77,40 @@ def _open_block(packed: pa.BinaryScalar, width: int) -> tuple[pa.Array, list[np.
     return block["doc"], [each for chunk in text_chunks([block]) for each in shingle_sets(chunk["text"], width)]
 
 
-def _ask(width: int, shift: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys_per_shard = -(-(1 << 63 - shift) // shards)
+def _ask(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, packed in zip(batch["block"].to_pylist(), batch["texts"]):
-            keys, counts = np.unique(np.concatenate(_open_block(packed, width)[1]) >> shift, return_counts=True)
-            homes = keys // keys_per_shard
-            rows = [
-                (int(homes[start]), block, pack_ascending(keys[start:stop]), pack_small(counts[start:stop]))
-                for start, stop in pairwise(run_bounds(homes))
-            ]
-            if rows:
-                yield pa.record_batch(list(map(list, zip(*rows))), ["shard", "block", "keys", "counts"])
+            _, sets = _open_block(packed, layout.width)
+            leading_bits, counts = np.unique(np.concatenate(sets) >> layout.ignored_bits, return_counts=True)
+            shards, keys = leading_bits >> layout.key_bits, leading_bits & (1 << layout.key_bits) - 1
+            bounds = run_bounds(shards)
+            yield pa.record_batch(
+                {
+                    "shard": shards[bounds[:-1]],
+                    "block": np.full(len(bounds) - 1, block),
+                    "keys": pa.ListArray.from_arrays(bounds, keys.astype(np.int32)),
+                    "counts": pa.ListArray.from_arrays(bounds, counts),
+                }
+            )
 
 
 def _count(asked: pa.Table) -> pa.Table:
     """Add up one shard's counts, and tell each block the totals above 1 among its keys."""
-    lists = [unpack_ascending(keys.as_py()) for keys in asked["keys"]]
-    keys, totals = np.concatenate(lists), np.concatenate([unpack_small(counts.as_py()) for counts in asked["counts"]])
-    order = stable_order(keys)
-    bounds = run_bounds(keys[order])
-    totals[order] = np.repeat(np.add.reduceat(totals[order], bounds[:-1]), np.diff(bounds))
-    by_block = list(zip(lists, np.split(totals, np.cumsum(list(map(len, lists))))))
-    return pa.table(
-        {
-            "block": asked["block"],
-            "keys": [pack_ascending(keys[totals > 1]) for keys, totals in by_block],
-            "counts": [pack_small(totals[totals > 1]) for _, totals in by_block],
-        }
-    )
-
-
-def _order(width: int, shift: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, totals = (pc.list_flatten(asked[name]).to_numpy().copy() for name in ("keys", "counts"))
+    order = stable_order(keys.astype(np.int64))
+    runs = run_bounds(keys[order])
+    totals[order] = np.repeat(np.add.reduceat(totals[order], runs[:-1]), np.diff(runs))
+    repeated = np.flatnonzero(totals > 1)
+    bounds = np.searchsorted(repeated, np.append(0, np.cumsum(pc.list_value_length(asked["keys"]))))
+    keys, totals = (pa.ListArray.from_arrays(bounds, values[repeated]) for values in (keys, totals))
+    return pa.table({"shard": asked["shard"], "block": asked["block"], "keys": keys, "counts": totals})
+
+
+def _order(layout: _Layout, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed, news in zip(batch["texts"], batch["news"]):
-            docs, sets = _open_block(packed, width)
-            frequencies = _frequencies(np.concatenate(sets) >> shift, news.as_py() or [])
+            docs, sets = _open_block(packed, layout.width)
+            frequencies = _frequencies(np.concatenate(sets), news.values, layout)
             frequencies = np.split(frequencies, np.cumsum(list(map(len, sets))))
             shared = [_rare_first(*each, percent) for each in zip(sets, frequencies)]
             yield pa.record_batch(
@@ -123,10 +123,13 @@ def _order(width: int, shift: int, percent: int, batches: Iterator[pa.RecordBatc
             )
 
 
-def _frequencies(keys: np.ndarray, news: list[dict]) -> np.ndarray:
-    repeated = np.concatenate([np.zeros(0, np.int64), *(unpack_ascending(each["keys"]) for each in news)])
-    totals = np.concatenate([*(unpack_small(each["counts"]) for each in news), [1]])
-    return totals[pc.index_in(keys, pa.array(repeated)).fill_null(-1).to_numpy()]
+def _frequencies(shingles: np.ndarray, news: pa.StructArray | None, layout: _Layout) -> np.ndarray:
+    if news is None:
+        return np.ones_like(shingles)
+    shards, keys, counts = news.flatten()
+    repeated = shards.take(keys.value_parent_indices()).to_numpy() << layout.key_bits | keys.flatten().to_numpy()
+    places = pc.index_in(shingles >> layout.ignored_bits, pa.array(repeated)).fill_null(-1).to_numpy()
+    return np.append(counts.flatten(), 1)[places]
 
 
 def _rare_first(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray | None:
