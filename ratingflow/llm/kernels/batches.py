@@ -26,15 +26,17 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CACHED_TEXT_
             yield batch.slice(start, stop - start)
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a little over ``min_bytes``, but for the last."""
-    waiting, size = [], 0
-    for chunk in text_chunks(batches, min(min_bytes, CACHED_TEXT_BYTES)):
-        waiting.append(chunk)
-        size += chunk.nbytes
-        if size >= min_bytes:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
+def text_blocks(batches: Iterable[pa.RecordBatch], min_bytes: int, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks that end with the document at which they reach ``min_bytes`` of text or ``max_rows``."""
+    waiting, size, rows = [], 0, 0
+    for batch in batches:
+        while len(batch):
+            sizes = size + np.cumsum(pc.binary_length(batch["text"][: max_rows - rows]).to_numpy(), dtype=np.int64)
+            count = min(int(np.searchsorted(sizes, min_bytes)) + 1, len(sizes))
+            waiting, batch, size, rows = [*waiting, batch[:count]], batch[count:], sizes[count - 1], rows + count
+            if size >= min_bytes or rows == max_rows:
+                yield pa.concat_batches(waiting)
+                waiting, size, rows = [], 0, 0
     if waiting:
         yield pa.concat_batches(waiting)
 

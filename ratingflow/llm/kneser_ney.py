@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.llm.corpus import keyed_texts
-from ratingflow.llm.kernels.batches import text_blocks, text_chunks
+from ratingflow.llm.kernels.batches import pack_ascending, pack_small, stable_order, text_blocks, text_chunks
 from ratingflow.llm.kernels.ngrams import FIRST_WORD, FOLDS, GramLayout, grams_of
 from ratingflow.llm.kernels.words import split_words
 from ratingflow.llm.staging import stage, workspace
@@ -37,11 +37,18 @@ _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 class LanguageModel(NamedTuple):
-    """The hashes of the known words, and ``(gram, weight, count)`` rows for the n-grams of both folds."""
+    """The hashes of the known words, and the weights of both folds' n-grams.
+
+    Single tokens and the most frequent longer n-grams are at hand, sorted. All others lie in ``shards``, a table with
+    one packed ``(shard, grams, weights)`` row for each.
+    """
 
     layout: GramLayout
     vocabulary: np.ndarray
-    weights: DataFrame
+    hot_grams: np.ndarray
+    hot_weights: np.ndarray
+    shards: DataFrame
+    shard_count: int
 
     @property
     def uniform_cost(self) -> float:
@@ -54,7 +61,18 @@ def folds_of(chunk: pa.RecordBatch) -> np.ndarray:
     return chunk["doc"].field("text_hash").to_numpy() % FOLDS
 
 
-def train_language_model(trusted: DataFrame, order: int = 3, vocabulary_bits: int = 12) -> LanguageModel:
+def shard_of(grams: np.ndarray | Column, shards: int) -> np.ndarray | Column:
+    """Spread n-grams by a large prime, in arithmetic that Spark and NumPy do alike."""
+    return grams % 1_000_003 % shards
+
+
+def train_language_model(
+    trusted: DataFrame,
+    order: int = 3,
+    vocabulary_bits: int = 12,
+    max_hot_grams: int = 1 << 20,
+    grams_per_shard: int = 1 << 20,
+) -> LanguageModel:
     """Train on every whole text of ``trusted``, over a closed vocabulary of at most ``2 ** vocabulary_bits`` tokens.
 
     Each of two folds gets its own model, so that no text need be scored by a model that has seen it.
@@ -81,7 +99,15 @@ def train_language_model(trusted: DataFrame, order: int = 3, vocabulary_bits: in
         for length, (table, discounts) in enumerate(zip(counts, _discounts(counts)), 1):
             lower = levels[-1] if levels else None
             levels.append(stage(_interpolate(table, lower, discounts, layout, length, vocabulary)))
-        return LanguageModel(layout, vocabulary, keep(_weights(levels, layout)))
+        weights = stage(_weights(levels, layout))
+
+        rows, total = weights.agg(F.count("*"), F.sum("count")).first()
+        # Fewer than n n-grams can each have more than an n-th of all counts.
+        is_hot = (F.col("gram") < 2 * FOLDS << vocabulary_bits) | (F.col("count") > (total or 0) / max_hot_grams)
+        hot, shards = weights.where(is_hot).toArrow().sort_by("gram"), max(1, math.ceil(rows / grams_per_shard))
+        dealt = weights.where(~is_hot).select(shard_of(F.col("gram"), shards).alias("shard"), "gram", "weight")
+        packed = keep(dealt.groupBy("shard").applyInArrow(_pack_shard, "shard bigint, grams binary, weights binary"))
+        return LanguageModel(layout, vocabulary, hot["gram"].to_numpy(), hot["weight"].to_numpy(), packed, shards)
 
 
 def _tally(texts: DataFrame, extract: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
@@ -159,3 +185,10 @@ def _weights(levels: list[DataFrame], layout: GramLayout) -> DataFrame:
     )
     both = reduce(DataFrame.union, [*shorter, *contexts]).toDF(*longest.columns)
     return longest.union(both.groupBy("gram").agg(F.sum("weight"), F.sum("count")))
+
+
+def _pack_shard(rows: pa.Table) -> pa.Table:
+    grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
+    order = stable_order(grams)
+    packed = {"grams": [pack_ascending(grams[order])], "weights": [pack_small(weights[order])]}
+    return pa.table({"shard": rows["shard"][:1], **packed})

@@ -1,8 +1,8 @@
 """Score documents with a language model, and reject those that are far less likely than is usual in their language.
 
-The model may be larger than any machine, so it is cut into shards and the documents' n-grams are joined to it.
-Each block of documents sends every shard one packed list of ``(n-gram, document, count)`` and gets partial sums
-back. The most frequent n-grams, which are the join's hot keys, are answered from a broadcast of fixed size.
+The model may be larger than any machine, so the documents' n-grams are joined to its shards. Each block of documents
+sends every shard one packed list of ``(n-gram, document, count)``, and gets one packed list of sums back.
+The most frequent n-grams, which would be the join's hot keys, are answered from a broadcast of bounded size.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.corpus import KEY_TYPE, doc_id, doc_key, group_key, keyed_texts, text_bytes, with_keys
+from ratingflow.llm.corpus import KEY_TYPE, doc_id, group_key, keyed_texts, with_keys
 from ratingflow.llm.kernels.batches import (
     pack_ascending,
     pack_small,
@@ -29,27 +29,25 @@ from ratingflow.llm.kernels.batches import (
     unpack_small,
 )
 from ratingflow.llm.kernels.ngrams import FOLDS, GramLayout, grams_of, weights_of
-from ratingflow.llm.kneser_ney import MAX_GRAM_BITS, TEXT_BYTES_AT_ONCE, UNITS_PER_NAT, LanguageModel, folds_of
-from ratingflow.llm.staging import shared, stage, workspace
+from ratingflow.llm.kneser_ney import (
+    MAX_GRAM_BITS,
+    TEXT_BYTES_AT_ONCE,
+    UNITS_PER_NAT,
+    LanguageModel,
+    folds_of,
+    shard_of,
+)
+from ratingflow.llm.staging import shared, stage
 from ratingflow.operators.skew import join_lookup
 
-HOT_GRAMS = 1 << 15
-GRAMS_PER_SHARD = 1 << 20
-
 _MAX_BROADCAST_IDS = 1_000_000
 _DOC_BITS = 63 - MAX_GRAM_BITS
 _DOC_MASK = (1 << _DOC_BITS) - 1
 
 # A shard is copied to as many *lanes* as it takes for each to answer for no more than this much text.
-_TEXT_BYTES_PER_TASK = 32 << 20
+_TEXT_BYTES_PER_TASK = 64 << 20
 
-# A prime that spreads n-grams evenly, by arithmetic that Spark and NumPy do alike.
-_SHARD_PRIME = 1_000_003
-
-_REQUEST = (
-    f"shard bigint, lane bigint, docs array<{KEY_TYPE}>, tokens array<bigint>, weights array<bigint>, "
-    "postings binary, counts binary"
-)
+_ROSTER = f"roster array<struct<doc: {KEY_TYPE}, lang: string, n_tokens: bigint, weight: bigint>>"
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -60,12 +58,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classify_by_perplexity(
-    docs: DataFrame,
-    model: LanguageModel,
-    quantile: float = 0.75,
-    reach: float = 3.0,
-    hot_grams: int = HOT_GRAMS,
-    grams_per_shard: int = GRAMS_PER_SHARD,
+    docs: DataFrame, model: LanguageModel, quantile: float = 0.75, reach: float = 3.0
 ) -> DataFrame:
     """``(doc_id, lang, n_tokens, perplexity, max_perplexity, kept, doc)`` for every row; ``doc`` is its key.
 
@@ -76,11 +69,9 @@ def classify_by_perplexity(
     A text that is null or has no words has no perplexity and is rejected. Null is a language like any other.
     Repeated rows each count and each come back, other columns are ignored, and no rows give no rows.
     """
-    language = group_key("lang").alias("lang_key")
-    with workspace(docs.sparkSession) as keep:
-        rows = stage(docs.select(doc_key(), "lang", language, F.length(text_bytes()).alias("bytes")))
-        scores = _score(docs, rows.agg(F.sum("bytes")).first()[0] or 0, model, hot_grams, grams_per_shard)
-        scored = keep(rows.join(scores, "doc"))
+    cost = F.when(F.col("n_tokens") > 1, model.uniform_cost - F.col("weight") / F.col("n_tokens") / UNITS_PER_NAT)
+    with shared(docs.sparkSession, (model.vocabulary, model.hot_grams, model.hot_weights)) as local:
+        scored = stage(_sum_weights(docs, model, local).withColumns({"cost": cost, "lang_key": group_key("lang")}))
     # Rounding bounds the number of distinct values that the exact quantiles have to count.
     low, high = (F.percentile(F.round("cost", 3), share) for share in (min(0.25, quantile), quantile))
     limits = stage(scored.groupBy("lang_key").agg((high + reach * (high - low)).alias("limit")))
@@ -100,68 +91,53 @@ def keep_likely_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_keys(docs, classify_by_perplexity(docs, model).where("kept"))
 
 
-def _score(docs: DataFrame, total_bytes: int, model: LanguageModel, hot_grams: int, grams_per_shard: int) -> DataFrame:
-    """``(doc, n_tokens, cost)`` for each distinct key, with the cost in nats per token."""
-    spark = docs.sparkSession
-    shards = max(1, math.ceil(model.weights.count() / grams_per_shard))
-    lanes = math.ceil(max(spark.sparkContext.defaultParallelism, total_bytes / _TEXT_BYTES_PER_TASK) / shards)
-    # The empty contexts come first, then single tokens, then longer n-grams by their counts.
-    shortest = F.least("gram", F.lit(2 * FOLDS << model.layout.bits))
-    hot = model.weights.orderBy(shortest, F.desc("count"), "gram").limit(FOLDS + hot_grams).toArrow().sort_by("gram")
-
-    by_shard = model.weights.select((F.col("gram") % _SHARD_PRIME % shards).alias("shard"), "gram", "weight")
-    tables = stage(by_shard.groupBy("shard").applyInArrow(_pack_shard, "shard bigint, grams binary, weights binary"))
-    copies = tables.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lanes - 1))))
-    with shared(spark, (model.vocabulary, hot["gram"].to_numpy(), hot["weight"].to_numpy())) as local:
-        requests = keyed_texts(docs).mapInArrow(partial(_request, local, model.layout, shards, lanes), _REQUEST)
-        meetings = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-        answers = meetings.applyInArrow(_answer, f"doc {KEY_TYPE}, tokens bigint, weight bigint")
-        cost = model.uniform_cost - F.sum("weight") / F.sum("tokens") / UNITS_PER_NAT
-        figures = F.max("tokens").alias("n_tokens"), F.when(F.max("tokens") > 1, cost).alias("cost")
-        return stage(answers.groupBy("doc").agg(*figures))
-
-
-def _pack_shard(rows: pa.Table) -> pa.Table:
-    grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
-    order = stable_order(grams)
-    packed = {"grams": [pack_ascending(grams[order])], "weights": [pack_small(weights[order])]}
-    return pa.table({"shard": rows["shard"][:1], **packed})
+def _sum_weights(docs: DataFrame, model: LanguageModel, local: Broadcast) -> DataFrame:
+    """``(doc, lang, n_tokens, weight)`` for every row, with the sum of the weights of all its n-grams."""
+    tasks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _TEXT_BYTES_PER_TASK
+    lanes = math.ceil(max(docs.sparkSession.sparkContext.defaultParallelism, tasks) / model.shard_count)
+    copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lanes - 1))))
+    # Sorted, a task that is run again after a failure forms the very same blocks.
+    texts = keyed_texts(docs, F.col("lang").cast("string").alias("lang")).sortWithinPartitions("doc", "lang")
+    requests = texts.mapInArrow(
+        partial(_request, local, model.layout, model.shard_count, lanes),
+        f"shard bigint, lane bigint, block bigint, {_ROSTER}, postings binary, counts binary",
+    )
+    meetings = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+    answers = meetings.applyInArrow(_answer, f"block bigint, {_ROSTER}, owners binary, sums binary")
+    return answers.groupBy("block").applyInArrow(_add_up, f"doc {KEY_TYPE}, lang string, n_tokens long, weight long")
 
 
 def _request(
     local: Broadcast, layout: GramLayout, shards: int, lanes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each block and shard, the n-grams that the broadcast cannot answer, and the documents that have them.
+    """For each block and shard, the n-grams that the broadcast cannot answer.
 
-    One more request without n-grams carries the block's token counts and its sums so far.
+    The first request of a block also carries its *roster*: the documents with their tokens and their sums so far.
     """
     task = TaskContext.get().partitionId()
-
-    def request(
-        shard: int, docs: pa.Array, figures: np.ndarray, postings: np.ndarray, counts: np.ndarray
-    ) -> pa.RecordBatch:
-        lists = (pa.ListArray.from_arrays([0, len(docs)], values) for values in (docs, *figures))
-        columns = [[shard], [task % lanes], *lists, [pack_ascending(postings)], [pack_small(counts)]]
-        return pa.record_batch(columns, ["shard", "lane", "docs", "tokens", "weights", "postings", "counts"])
-
-    for texts in text_blocks(batches, TEXT_BYTES_AT_ONCE):
-        for block in pa.table(texts).to_batches(1 << _DOC_BITS):
-            figures, postings, counts = _score_locally(block, layout, *local.value)
-            yield request(task % shards, block["doc"], figures, postings[:0], counts[:0])
-            homes = (postings >> _DOC_BITS) % _SHARD_PRIME % shards
-            order = stable_order(homes)
-            for start, stop in pairwise(run_bounds(homes[order])):
-                some = order[start:stop]
-                owners = postings[some] & _DOC_MASK
-                present = np.bincount(owners, minlength=len(block)) > 0
-                renumbered = postings[some] - owners + (np.cumsum(present) - 1)[owners]
-                nothing_yet = np.zeros((2, present.sum()), np.int64)
-                yield request(int(homes[some[0]]), block["doc"].filter(present), nothing_yet, renumbered, counts[some])
+    blocks = text_blocks(batches, TEXT_BYTES_AT_ONCE, max_rows=1 << _DOC_BITS)
+    for number, block in enumerate(blocks, task << 32):
+        tokens, sums, postings, counts = _score_locally(block, layout, *local.value)
+        roster = block.drop_columns("text").append_column("n_tokens", tokens).append_column("weight", sums)
+        homes = shard_of(postings >> _DOC_BITS, shards)
+        order = stable_order(homes)
+        for start, stop in pairwise(run_bounds(homes[order])) if len(order) else [(0, 0)]:
+            some = order[start:stop]
+            yield pa.record_batch(
+                {
+                    "shard": [homes[some].max(initial=0)],
+                    "lane": [task % lanes],
+                    "block": [number],
+                    "roster": pa.ListArray.from_arrays([0, 0 if start else len(roster)], roster.to_struct_array()),
+                    "postings": [pack_ascending(postings[some])],
+                    "counts": [pack_small(counts[some])],
+                }
+            )
 
 
 def _score_locally(
     block: pa.RecordBatch, layout: GramLayout, vocabulary: np.ndarray, hot_grams: np.ndarray, hot_weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, ...]:
     """Each text's tokens and sum of hot weights; the other n-grams, each with its text's number; and their counts."""
     found = [grams_of(chunk["text"], 1 - folds_of(chunk), vocabulary, layout) for chunk in text_chunks([block])]
     grams, lengths = map(np.concatenate, zip(*found))
@@ -173,19 +149,28 @@ def _score_locally(
         weights, answered = weights_of(postings >> _DOC_BITS, hot_grams, hot_weights)
         np.add.at(sums, postings & _DOC_MASK, weights * counts)
         unanswered.append((postings[~answered], counts[~answered]))
-    return np.stack([tokens, sums]), *map(np.concatenate, zip(*unanswered))
+    return tokens, sums, *map(np.concatenate, zip(*unanswered))
 
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-    """``(doc, tokens, weight)``: the partial sums of one shard for the requests of one lane."""
+    """For each request to one shard, the numbers of the documents that gain something there, and how much."""
     grams = weights = np.zeros(0, np.int64)
     for table in shard.to_pylist():
         grams, weights = unpack_ascending(table["grams"]), unpack_small(table["weights"])
-    sums, first = pc.list_flatten(requests["weights"]).to_numpy().copy(), 0
-    for docs, packed, counts in zip(requests["docs"], requests["postings"], requests["counts"]):
-        postings = unpack_ascending(packed.as_py())
+    owners, gains = [], []
+    for packed, counts in zip(requests["postings"], requests["counts"]):
+        postings, sums = unpack_ascending(packed.as_py()), np.zeros(1 << _DOC_BITS, np.int64)
         found, _ = weights_of(postings >> _DOC_BITS, grams, weights)
-        np.add.at(sums, first + (postings & _DOC_MASK), found * unpack_small(counts.as_py()))
-        first += len(docs)
-    docs, tokens = pc.list_flatten(requests["docs"]), pc.list_flatten(requests["tokens"])
-    return pa.table({"doc": docs, "tokens": tokens, "weight": sums})
+        np.add.at(sums, postings & _DOC_MASK, found * unpack_small(counts.as_py()))
+        owners.append(pack_ascending(np.flatnonzero(sums)))
+        gains.append(pack_small(sums[sums != 0]))
+    packed = {"owners": pa.array(owners, pa.binary()), "sums": pa.array(gains, pa.binary())}
+    return pa.table({"block": requests["block"], "roster": requests["roster"], **packed})
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    roster = pa.Table.from_struct_array(pc.list_flatten(answers["roster"]))
+    weights = roster["weight"].to_numpy().copy()
+    for owners, sums in zip(answers["owners"], answers["sums"]):
+        weights[unpack_ascending(owners.as_py())] += unpack_small(sums.as_py())
+    return roster.drop_columns("weight").append_column("weight", [weights])

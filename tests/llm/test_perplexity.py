@@ -42,8 +42,8 @@ class TextbookModel:
 def test_sharded_scores_equal_the_textbook_model(spark, many_partitions, order, bits):
     trusted = [Doc(i, prose(i, 150)) for i in range(60)] + ODD_DOCS[:3]
     docs = trusted + ODD_DOCS[3:] + [Doc(100 + i, prose(-i, 80), "de") for i in range(1, 20)]
-    model = train_language_model(corpus(spark, trusted), order, bits)
-    rows = classify_by_perplexity(corpus(spark, docs), model, hot_grams=40, grams_per_shard=3000).collect()
+    model = train_language_model(corpus(spark, trusted), order, bits, max_hot_grams=500, grams_per_shard=3000)
+    rows = classify_by_perplexity(corpus(spark, docs), model).collect()
     hashes = dict(corpus(spark, docs).select("text", F.xxhash64("text")).collect())
 
     def grams(text: str | None, fold: int) -> list[tuple]:
