@@ -74,8 +74,9 @@ def test_blocks_round_trip(count, vocabulary):
 def test_each_order_of_the_model_pays_off():
     draw, count = np.random.default_rng(0), 300_000
     by_frequency = draw.integers(0, 16, count)
-    by_last_id = np.resize(draw.permutation(1000), count)
-    by_last_two = np.resize(np.column_stack([draw.permutation(1000) + 1, np.zeros(1000, int)]), count)
+    # With a prime period, the lanes start at all places of the cycle and learn it from each other.
+    by_last_id = np.resize(draw.permutation(997), count)
+    by_last_two = np.resize(np.column_stack([draw.permutation(997) + 1, np.zeros(997, int)]).ravel()[:-1], count)
     bits = [8 * len(encode_block(ids, 50_000)) / count for ids in (by_frequency, by_last_id, by_last_two)]
     assert bits[0] < 4.5 and bits[1] < 0.5 and bits[2] < 0.6
 
