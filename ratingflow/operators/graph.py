@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.config import MIN_REVIEWS, SIDE_KEYS
-from ratingflow.operators.skew import join_lookup, join_summary
+from ratingflow.operators.skew import join_lookup, join_summary, narrowed
 from ratingflow.sources.scratch import LoopState, materialize
-from ratingflow.sources.store import narrowed
 
 # Keeping one hash for a few passes lets a hub's winning name reach all its neighbours.
 _PASSES_PER_HASH = 3
@@ -38,7 +37,7 @@ def dense_core(ratings: DataFrame, min_ratings: int = MIN_REVIEWS) -> DataFrame:
     members = state.save(add_up(links))
     stays = F.col("rows") >= min_ratings
     while not (leaving := members.where(~stays)).isEmpty():
-        cut = narrowed(links, leaving, "id").join(leaving.select("side", "id"), ["side", "id"], "left_semi")
+        cut = join_lookup(narrowed(links, leaving, "id"), leaving, "id", "left_semi", also_on=["side"])
         members = state.save(add_up(members.where(stays).union(cut.select("other_side", "other_id", -F.col("rows")))))
     core = ratings
     for side, key in SIDE_KEYS.items():

@@ -47,10 +47,13 @@ def with_partner_vectors(ratings: DataFrame, vectors: DataFrame, partner_key: st
     return join_lookup(ratings, _keyed_by(vectors, partner_key), partner_key)
 
 
+def _equation_sums(settings: ModelSettings) -> list[Column]:
+    return [F.count("*").alias("rating_count"), F.expr(_array_of_sums(_equation_terms(settings))).alias("sums")]
+
+
 def normal_equations(rated: DataFrame, key: str, settings: ModelSettings) -> DataFrame:
     """``(key, rating_count, sums)`` of rows that carry a ``rating`` and their partner's ``features``."""
-    sums = F.expr(_array_of_sums(_equation_terms(settings)))
-    return rated.groupBy(key).agg(F.count("*").alias("rating_count"), sums.alias("sums"))
+    return rated.groupBy(key).agg(*_equation_sums(settings))
 
 
 def equation_totals(settings: ModelSettings) -> dict[str, str]:
@@ -59,15 +62,19 @@ def equation_totals(settings: ModelSettings) -> dict[str, str]:
     return {"rating_count": "sum(rating_count)", "sums": _array_of_sums(f"sums[{i}]" for i in places)}
 
 
-def solve_equations(equations: DataFrame, settings: ModelSettings, shared_sums: np.ndarray | float = 0.0) -> DataFrame:
-    """Replace each row's ``sums`` by the ``features`` that minimise its regularised squared error."""
+def _solution(settings: ModelSettings, shared_sums: np.ndarray | float = 0.0) -> Column:
     rank, reg, nonnegative = settings.rank, settings.reg, settings.nonnegative
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def solve(counts: pa.Array, sums: pa.Array) -> pa.Array:
         return to_lists(solve_packed(to_matrix(sums) + shared_sums, reg * counts.to_numpy(), rank, nonnegative))
 
-    return equations.withColumn("features", solve("rating_count", "sums")).drop("sums")
+    return solve("rating_count", "sums").alias("features")
+
+
+def solve_equations(equations: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Replace each row's ``sums`` by the ``features`` that minimise its regularised squared error."""
+    return equations.select("*", _solution(settings)).drop("sums")
 
 
 def fold_in(ratings: DataFrame, key: str, vectors: DataFrame, partner_key: str, settings: ModelSettings) -> DataFrame:
@@ -81,7 +88,7 @@ class Alternation(RepeatedJoins):
 
     def __init__(self, ratings: DataFrame, settings: ModelSettings) -> None:
         super().__init__(stored_for_passes(ratings))
-        self.settings = settings
+        self.settings, self._sums, self._solution = settings, _equation_sums(settings), _solution(settings)
 
     def starting_users(self, known: DataFrame | None, default: Column) -> DataFrame:
         """A vector for every user with ratings: their ``known`` one, or else ``default``."""
@@ -97,10 +104,10 @@ class Alternation(RepeatedJoins):
         return self._half_step("user_id", recipes, "recipe_id")
 
     def _half_step(self, key: str, vectors: DataFrame, partner_key: str) -> DataFrame:
-        shared_sums = 0.0
+        solution = self._solution
         if self.settings.implicit:
             # Every partner, rated or not, counts once as lack of interest.
             (products,) = vectors.selectExpr(_array_of_sums(_product_terms(self.settings.rank))).first()
-            shared_sums = np.append(products, np.zeros(self.settings.rank))
-        equations = normal_equations(self.join(_keyed_by(vectors, partner_key), partner_key), key, self.settings)
-        return solve_equations(equations, self.settings, shared_sums).select(F.col(key).alias("id"), "features")
+            solution = _solution(self.settings, np.append(products, np.zeros(self.settings.rank)))
+        equations = self.join(_keyed_by(vectors, partner_key), partner_key).groupBy(key).agg(*self._sums)
+        return equations.select(F.col(key).alias("id"), solution)

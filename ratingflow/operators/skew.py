@@ -21,6 +21,7 @@ from ratingflow.sources.scratch import materialize
 HotKeys = Mapping[Hashable, int]
 
 _SAMPLE_FRACTION = 0.01
+_MAX_FILTER_KEYS = 200
 
 # With fewer rows, a task in a loop costs more to schedule than to run.
 _FEWEST_ROWS_PER_TASK = 50_000
@@ -84,7 +85,8 @@ def join_lookup(
     hot = hot_keys(facts if like is None else like, key)
     if not hot:
         return facts.join(lookup, keys, how)
-    return _salted(facts, key, hot).join(_copied(lookup, key, hot), [*keys, "_slice"], how).drop("_slice")
+    copies = lookup.withColumn("_slice", _every_slice(key, hot))
+    return _salted(facts, key, hot).join(copies, [*keys, "_slice"], how).drop("_slice")
 
 
 def join_summary(
@@ -99,6 +101,18 @@ def join_summary(
     return join_lookup(facts, summary, key, how, like)
 
 
+def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in ``wanted``.
+
+    A few keys become a filter, which lets a Parquet scan skip all pages that cannot hold them.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    few = keys.take(_MAX_FILTER_KEYS + 1)
+    if len(few) > _MAX_FILTER_KEYS:
+        return join_summary(stored, keys, key, "left_semi").select(*stored.columns)
+    return stored.where(F.col(key).isin([value for (value,) in few]))
+
+
 class RepeatedJoins(AbstractContextManager):
     """``join_lookup`` for a loop that joins the same stored facts again and again.
 
@@ -107,18 +121,18 @@ class RepeatedJoins(AbstractContextManager):
     """
 
     def __init__(self, facts: DataFrame) -> None:
-        self.facts = facts
+        self.facts, self.row_count = facts, facts.count()
         # Spark does not count a single partition as partitioned by key.
-        self._partitions = max(2, min(_shuffle_partitions(facts), facts.count() // _FEWEST_ROWS_PER_TASK))
-        self._layouts: dict[str, tuple[DataFrame, HotKeys]] = {}
+        self._partitions = max(2, min(_shuffle_partitions(facts), self.row_count // _FEWEST_ROWS_PER_TASK))
+        self._layouts: dict[str, tuple[DataFrame, Column]] = {}
 
     def join(self, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         if key not in self._layouts:
             hot = _hot_keys(self.facts, key, self._partitions)
             laid_out = _salted(self.facts, key, hot).repartition(self._partitions, key, "_slice")
-            self._layouts[key] = laid_out.persist(StorageLevel.DISK_ONLY), hot
-        layout, hot = self._layouts[key]
-        copies = _copied(lookup, key, hot).repartition(self._partitions, key, "_slice")
+            self._layouts[key] = laid_out.persist(StorageLevel.DISK_ONLY), _every_slice(key, hot)
+        layout, slices = self._layouts[key]
+        copies = lookup.withColumn("_slice", slices).repartition(self._partitions, key, "_slice")
         return layout.join(copies.hint("shuffle_hash"), [key, "_slice"], how).drop("_slice")
 
     def __exit__(self, *error: object) -> None:
@@ -143,8 +157,8 @@ def _salted(facts: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     return facts.withColumn("_slice", F.pmod(salt, _slice_count(F.col(key), hot)).cast("int"))
 
 
-def _copied(lookup: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    return lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), _slice_count(F.col(key), hot) - 1)))
+def _every_slice(key: str, hot: HotKeys) -> Column:
+    return F.explode(F.sequence(F.lit(0), _slice_count(F.col(key), hot) - 1))
 
 
 def _slice_count(key: Column, hot: HotKeys) -> Column:

@@ -29,10 +29,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+
 # The most of a record that may reach over from one split into the next.
 _MAX_OVERHANG_BYTES = 1 << 20
 
-_SURVEY = pa.schema(
+_SPLIT_FACTS = pa.schema(
     {
         "file": pa.int64(),
         "start": pa.int64(),
@@ -82,13 +84,16 @@ def _typed(text: Column, field: StructField) -> Column:
 
 def _read_records(spark: SparkSession, path: str, multiline: bool) -> tuple[set[bytes], DataFrame]:
     """The files' headers, and every other ``record`` that is not empty. A header is a file's first filled line."""
+    # Both passes must see the same splits, whose size would otherwise follow the executors as they come and go.
+    if spark.conf.get(_FEWEST_SPLITS, None) is None:
+        spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, lineSep="\n" if multiline else None).select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("value").cast("binary").alias("line"),
     )
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per split: its first filled line, how it ends from either start, and its share of a record begun earlier."""
         for (file, start), arrays in by_split(batches):
             first, quoted, overhang, closed = None, np.array([False, True]), b"", False
@@ -100,9 +105,9 @@ def _read_records(spark: SparkSession, path: str, multiline: bool) -> tuple[set[
                     overhang = b"\n".join([overhang, *some[: states[1].argmin() + 1 if closed else None].to_pylist()])
                 quoted = states[:, -1]
             overhang = overhang if start and len(overhang) <= _MAX_OVERHANG_BYTES else None
-            yield pa.record_batch([[value] for value in (file, start, first, quoted, overhang, closed)], schema=_SURVEY)
+            yield pa.record_batch([[file], [start], [first], [quoted], [overhang], [closed]], schema=_SPLIT_FACTS)
 
-    splits = lines.mapInArrow(survey, from_arrow_schema(_SURVEY))
+    splits = lines.mapInArrow(scout, from_arrow_schema(_SPLIT_FACTS))
     headers, plans = _chain(sorted(splits.collect(), key=lambda split: split[:2]), path)
     shared = share(spark, plans)
 

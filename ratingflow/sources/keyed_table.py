@@ -6,7 +6,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.sources.store import Marks, Part, Store, Tables, narrowed, worth_merging
+from ratingflow.operators.skew import narrowed
+from ratingflow.sources.store import Marks, Part, Store, Tables, worth_merging
 
 MAX_PARTS = 16
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratingflow.operators.skew import narrowed
 from ratingflow.sources.files import DATA_FILES
 from ratingflow.sources.plain_folder import PlainFolder
-from ratingflow.sources.store import Marks, Part, empty_table, narrowed, worth_merging
+from ratingflow.sources.store import Marks, Part, empty_table, worth_merging
 from ratingflow.sources.tables import RATINGS
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -51,7 +52,7 @@ class RatingLog(PlainFolder):
             raise FileNotFoundError(f"{path} is not a folder that holds a rating log")
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(RATINGS.schema).parquet(self.root.uri)
+        return RATINGS.conform(self._spark.read.schema(RATINGS.schema).parquet(self.root.uri))
 
     def read_with_source(self) -> DataFrame:
         """All ratings, with ``source`` saying whether each is an import, a starter or a review."""
@@ -111,6 +112,8 @@ class RatingLog(PlainFolder):
         return self._spark.read.schema(_STORED).parquet(*paths) if paths else empty_table(self._spark, _STORED)
 
     def _stage(self, ratings: DataFrame) -> Part:
+        if self.root.holds("*=*"):
+            raise ValueError(f"{self.root.uri} has partition folders, beside which readers would miss new files")
         numbered = ratings.withColumn("version", F.lit(self.store.version + 1))
         return self.store.stage(numbered.select(*(F.col(field.name).cast(field.dataType) for field in _STORED)))
 

@@ -28,8 +28,6 @@ Marks = Mapping[str, Any]
 
 PARTS = "_parts"
 
-_MAX_FILTER_KEYS = 200
-
 
 class ConcurrentChange(RuntimeError):
     """Another job committed to the folder first. Nothing was changed, and the job can be run again."""
@@ -163,18 +161,6 @@ def worth_merging(sizes: Mapping[str, int]) -> list[str]:
     return chosen
 
 
-def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose ``key`` occurs in ``wanted``.
-
-    A few keys become a filter, which lets a Parquet scan skip all pages that cannot hold them.
-    """
-    keys = wanted.select(key).dropna().distinct()
-    few = keys.take(_MAX_FILTER_KEYS + 1)
-    if len(few) > _MAX_FILTER_KEYS:
-        return stored.join(keys, key, "left_semi").select(*stored.columns)
-    return stored.where(F.col(key).isin([value for (value,) in few]))
-
-
 def publish(rows: DataFrame, path: str, name: str, marks: Marks | None = None) -> DataFrame:
     """Replace one table of the store at ``path`` and return it as read back."""
     store = Store(rows.sparkSession, path)

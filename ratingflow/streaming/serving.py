@@ -11,12 +11,13 @@ from ratingflow.operators import intake, refit
 from ratingflow.operators.factorization import fit_als
 from ratingflow.operators.selection import eligible_ratings, usable_ratings
 from ratingflow.operators.serving import answer_requests
+from ratingflow.operators.skew import narrowed
 from ratingflow.plans import Results
 from ratingflow.sources.keyed_table import KeyedTable, read_table, upsert
 from ratingflow.sources.models import load_model, model_tables
 from ratingflow.sources.rating_log import RatingLog, read_ratings
 from ratingflow.sources.scratch import materialize
-from ratingflow.sources.store import Marks, Store, narrowed
+from ratingflow.sources.store import Marks, Store
 from ratingflow.sources.tables import CATALOG, ONBOARDING, RECIPE_FACTORS, REQUESTS, SUBMISSIONS
 from ratingflow.streaming.runner import FILES_PER_BATCH, interleave, run_stream, separate, watch
 

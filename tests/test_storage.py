@@ -125,6 +125,14 @@ def test_a_mistyped_path_starts_no_new_log(spark, tmp_path):
         intake.add_review(spark, str(tmp_path / "lgo"), 1, 2, 3)
 
 
+def test_a_partitioned_folder_can_be_read_but_not_changed(spark, tmp_path):
+    log = str(tmp_path / "log")
+    ratings_from_rows(spark, [(1, 2, 3)]).withColumn("year", F.lit(2024)).write.partitionBy("year").parquet(log)
+    with pytest.raises(ValueError, match="partition folders"):
+        intake.add_review(spark, log, 1, 2, 4)
+    assert bag(read_ratings(spark, log)) == bag([(1, 2, 3.0)])
+
+
 def test_other_readers_see_the_same_log_after_every_change(spark, awkward_dir, tmp_path):
     export, onboarding = RAW_REVIEWS.path(awkward_dir), ONBOARDING.path(awkward_dir)
     foreign, new = str(tmp_path / "foreign"), str(tmp_path / "new")
