@@ -18,12 +18,13 @@ _WINDOWS_AT_ONCE = 1 << 16
 
 
 class Pieces(NamedTuple):
-    """For each piece: its text, where it lies in that, its anchor, and a hash of its bytes."""
+    """For each piece: its text, where it lies in that, its anchor and how far in that is, and a hash of its bytes."""
 
     rows: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     anchors: np.ndarray
+    leads: np.ndarray
     digests: np.ndarray
 
 
@@ -54,8 +55,9 @@ class PieceCutter:
             rows, starts, lengths = rows[whole], bounds[:-1][whole], np.diff(bounds)[whole] + self._window - 1
             content, spans = slab.tobytes(), zip(starts.tolist(), (starts + lengths).tolist())
             digests = np.array([xxhash.xxh3_64_intdigest(content[start:end]) for start, end in spans], np.uint64)
-            anchors = hashes[lowest[starts] & self._place_mask]
-            yield Pieces(rows, base + starts - offsets[rows], lengths, anchors.view(np.int64), digests.view(np.int64))
+            places = (lowest[starts] & self._place_mask).view(np.int64)
+            anchors, leads = hashes[places].view(np.int64), places - starts
+            yield Pieces(rows, base + starts - offsets[rows], lengths, anchors, leads, digests.view(np.int64))
 
     def _rolling_hashes(self, data: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(data) + 1, np.uint64)

@@ -2,8 +2,9 @@
 
 Repeats are found with suffix arrays, one per shard. So that no repeat is split between shards, texts are cut into
 overlapping pieces that are dealt by their anchor (``kernels.anchors``). Identical pieces are sorted only once, and
-a piece with no other under its anchor has nothing to be sorted against and stays at home. Each shard is sorted
-on disk (``kernels.induced_sort``), and neighbouring suffixes with a long enough common prefix are repeats.
+a piece with no other under its anchor has nothing to be sorted against and stays at home. The others travel with
+their anchor shortened to a name. Each shard is sorted on disk (``kernels.induced_sort``), and neighbouring suffixes
+with a long enough common prefix are repeats.
 """
 
 import math
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.corpus import keyed_texts, per_document
@@ -26,6 +27,7 @@ from ratingflow.llm.staging import stage, workspace
 from ratingflow.operators.skew import join_lookup
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
+_NAME_BYTES = 10
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 
 
@@ -34,6 +36,11 @@ class _Search(NamedTuple):
     anchor_bytes: int
     shard_bytes: int
 
+    @property
+    def saved_bytes(self) -> int:
+        """How much shorter a piece, and each of its windows, is with its anchor named."""
+        return self.anchor_bytes - _NAME_BYTES
+
 
 def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 4 << 20) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` for every row: the byte ranges removed from its text, and the bytes left.
@@ -60,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: in
 def _find_repeats(texts: DataFrame, search: _Search) -> DataFrame:
     """``(doc, start, length)``: ranges that together cover all repeated windows of ``(doc, text)`` rows."""
     doc_type = texts.schema["doc"].dataType.simpleString()
-    schema = f"doc {doc_type}, start int, length int, anchor bigint, digest bigint"
+    schema = f"doc {doc_type}, start int, length int, anchor bigint, lead int, digest bigint"
     with workspace(texts.sparkSession) as keep:
         pieces = stage(texts.mapInArrow(partial(_cut_into_pieces, search), schema))
         differ = (F.min("digest") < F.max("digest")).alias("mixed")
@@ -69,7 +76,7 @@ def _find_repeats(texts: DataFrame, search: _Search) -> DataFrame:
 
     # A variant stands for all pieces with the same bytes.
     mixed, place = pieces.where("mixed"), ["doc", "start", "length"]
-    example = F.min(F.struct(*place)).alias("at")
+    example = F.min(F.struct(*place, "lead")).alias("at")
     variants = stage(mixed.groupBy("anchor", "digest").agg(F.count("*").alias("n"), example))
     copied = variants.where(F.col("n") > 1).select("anchor", "digest", F.lit(0).alias("start"), "at.length")
     repeats = stage(copied.union(_compare_variants(variants, texts, search)))
@@ -80,21 +87,21 @@ def _find_repeats(texts: DataFrame, search: _Search) -> DataFrame:
 
 def _compare_variants(variants: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
     """``(anchor, digest, start, length)``: the ranges in which a variant repeats windows of other variants."""
-    loads = variants.groupBy("anchor").agg(F.sum("at.length").alias("load"))
+    loads = variants.groupBy("anchor").agg(F.sum(F.col("at.length") - search.saved_bytes).alias("load"))
     can_split = F.lit(search.anchor_bytes < search.min_bytes)
     crowded = stage(loads.where((F.col("load") > search.shard_bytes) & can_split))
-    places = F.collect_list(F.struct("anchor", "digest", "at.start", "at.length"))
+    places = F.collect_list(F.struct("anchor", "digest", "at.start", "at.length", "at.lead"))
     wanted = variants.groupBy("at.doc").agg(places.alias("all"))
     content = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
     fetched = texts.join(per_document(stage(wanted)), "doc").select("text", F.inline("all"))
-    fetched = fetched.select("anchor", "digest", content).dropDuplicates(["anchor", "digest"])
+    fetched = fetched.select("anchor", "digest", "lead", content).dropDuplicates(["anchor", "digest"])
     fetched = stage(join_lookup(fetched, crowded, "anchor", "left", like=variants))
 
-    (total,) = variants.agg(F.sum("at.length")).first()
+    (total,) = variants.agg(F.sum(F.col("at.length") - search.saved_bytes)).first()
     shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil((total or 0) / search.shard_bytes))
-    dealt = fetched.where(F.col("load").isNull()).drop("load").repartition(shards, "anchor")
+    dealt = fetched.where(F.col("load").isNull()).select("anchor", "digest", _with_anchor_named(search))
     schema = "anchor bigint, digest bigint, start int, length int"
-    found = dealt.mapInArrow(partial(_sort_shard, search.min_bytes), schema)
+    found = dealt.repartition(shards, "anchor").mapInArrow(partial(_sort_shard, search), schema)
     if crowded.isEmpty():
         return found
     # A passage with countless different surroundings would overload its shard. Longer anchors tell those apart.
@@ -103,6 +110,14 @@ def _compare_variants(variants: DataFrame, texts: DataFrame, search: _Search) ->
     return found.union(_find_repeats(crowd, longer).select("doc.*", "start", "length"))
 
 
+def _with_anchor_named(search: _Search) -> Column:
+    """A variant's text with a digest in place of its anchor's bytes, which all that it can match have anyway."""
+    anchor = F.substring("text", F.col("lead") + 1, search.anchor_bytes)
+    name = F.substring(F.unhex(F.sha2(anchor, 256)), 1, _NAME_BYTES)
+    after = F.substr("text", F.col("lead") + search.anchor_bytes + 1)
+    return F.concat(F.substring("text", 1, F.col("lead")), name, after).alias("text")
+
+
 def _cut_into_pieces(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cutter = PieceCutter(search.min_bytes, search.anchor_bytes)
     for chunk in text_chunks(batches, _TEXT_BYTES_AT_ONCE):
@@ -113,26 +128,27 @@ def _cut_into_pieces(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iter
                 "start": pieces.starts.astype(np.int32),
                 "length": pieces.lengths.astype(np.int32),
                 "anchor": pieces.anchors,
+                "lead": pieces.leads.astype(np.int32),
                 "digest": pieces.digests,
             }
         )
 
 
-def _sort_shard(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_shard(search: _Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write a shard's variants one after another, and report their runs of repeated windows."""
     disk = Disk(os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
     tapes = [Tape(disk, dtype) for dtype in (np.uint8, np.bool_, np.int64, np.int64, np.int64)]
-    written = 0
+    written, window = 0, search.min_bytes - search.saved_bytes
     for chunk in text_chunks(batches):
         data, offsets = flat_bytes(chunk["text"])
-        window_fits = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= min_bytes
+        window_fits = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data)) >= window
         columns = data, window_fits, written + offsets[:-1], chunk["anchor"].to_numpy(), chunk["digest"].to_numpy()
         for tape, values in zip(tapes, columns):
             tape.append(values)
         written += len(data)
     text, window_fits, starts, anchors, digests = (tape.finish() for tape in tapes)
 
-    repeated = _mark_repeated_windows(text, window_fits, min_bytes, disk)
+    repeated = _mark_repeated_windows(text, window_fits, window, disk)
     for part in disk.blocks(len(text)):
         positions = np.flatnonzero(repeated[part]) + part.start
         owners = np.searchsorted(starts, positions, "right") - 1
@@ -142,17 +158,17 @@ def _sort_shard(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 "anchor": anchors[owners[firsts]],
                 "digest": digests[owners[firsts]],
                 "start": (positions[firsts] - starts[owners[firsts]]).astype(np.int32),
-                "length": (np.diff(firsts, append=len(positions)) + min_bytes - 1).astype(np.int32),
+                "length": (np.diff(firsts, append=len(positions)) + search.min_bytes - 1).astype(np.int32),
             }
         )
 
 
-def _mark_repeated_windows(text: np.ndarray, window_fits: np.ndarray, min_bytes: int, disk: Disk) -> np.ndarray:
+def _mark_repeated_windows(text: np.ndarray, window_fits: np.ndarray, window: int, disk: Disk) -> np.ndarray:
     """Equal windows form a run in the suffix array, in which those that reach beyond their variant do not count."""
     repeated = disk.zeros(len(text), np.bool_)
     run, last_run, last_position = 0, -1, 0
-    for positions, prefixes in descending_suffixes(text, min_bytes, disk):
-        runs = run + np.cumsum(prefixes < min_bytes)
+    for positions, prefixes in descending_suffixes(text, window, disk):
+        runs = run + np.cumsum(prefixes < window)
         run, fits = runs[-1], window_fits.take(positions)
         positions, runs = np.append(last_position, positions[fits]), np.append(last_run, runs[fits])
         equal = runs[1:] == runs[:-1]
