@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.config import SEED
 from ratingflow.llm.corpus import doc_key, group_key, per_document
-from ratingflow.llm.prefix_sums import with_total_before
+from ratingflow.llm.prefix_sums import with_totals_before
 from ratingflow.llm.staging import stage, workspace
 from ratingflow.llm.text_statistics import text_statistics
 from ratingflow.operators.skew import join_lookup
@@ -40,7 +40,7 @@ def cyclic_weights(weights: Sequence[float]) -> Weighting:
     """Deal the weights out again and again to the sources in order of their code points, null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ranked = with_total_before(sources, F.lit(1), [F.asc_nulls_last("source")])
+        ranked = with_totals_before(sources, [F.asc_nulls_last("source")], before=F.lit(1))
         place = (F.col("before") % len(weights)).cast("int")
         return ranked.withColumn("weight", F.lit([float(weight) for weight in weights])[place]).drop("before")
 
@@ -108,7 +108,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
         )
         sources = stage(drawn.groupBy("source_key", "source").agg(F.sum("size").alias("source_size")))
         targeted = join_lookup(drawn, _targets(stage(recipe.weighting(sources)), recipe), "source_key")
-        queued = with_total_before(targeted, F.col("size"), [F.col("draw")], ["source_key"])
+        queued = with_totals_before(targeted, [F.col("draw")], ["source_key"], before=F.col("size"))
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         sampled = F.col("before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
         return keep(queued.withColumn("copies", (epochs + sampled.cast("int")).cast("int")).drop("draw", "before"))
@@ -122,10 +122,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     ceiling, weight = recipe.max_epochs * F.col("source_size"), F.greatest("weight", F.lit(0.0))
     total_size, total_weight = sources.agg(F.sum("source_size"), F.sum(weight)).first()
-    order = [ceiling / weight, F.col("source_key")]
-    filled = with_total_before(sources.where(weight > 0), ceiling, order).withColumnRenamed("before", "supplied")
-    left = recipe.budget_share * (total_size or 0) - F.col("supplied")
-    guess = F.try_divide(left, (total_weight or 0) - F.col("before"))
-    (level,) = with_total_before(filled, weight, order).agg(F.max(guess)).first()
+    filled = with_totals_before(sources.where(weight > 0), [ceiling / weight], supplied=ceiling, served=weight)
+    words_left = recipe.budget_share * (total_size or 0) - F.col("supplied")
+    (level,) = filled.agg(F.max(F.try_divide(words_left, (total_weight or 0) - F.col("served")))).first()
     target = F.least(ceiling.cast("double"), weight * (level or 0.0))
     return sources.select("source_key", "source_size", target.alias("target"))

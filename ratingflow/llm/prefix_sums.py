@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratingflow.llm.staging import stage
 
 
-def with_total_before(rows: DataFrame, amount: Column, order: Sequence[Column], group: Sequence[str] = ()) -> DataFrame:
-    """Add ``before``: the sum of ``amount`` over the rows of the same ``group`` that come earlier in ``order``.
+def with_totals_before(
+    rows: DataFrame, order: Sequence[Column], group: Sequence[str] = (), **amounts: Column
+) -> DataFrame:
+    """Add each of the named ``amounts``, summed over the rows of the same ``group`` that come earlier in ``order``.
 
     A plain window would hand a whole group to one task. Here the sorted rows are cut into ranges, each range
     is summed on its own, and only the ranges' totals meet. Null is a group like any other, and ties in
@@ -18,19 +20,20 @@ def with_total_before(rows: DataFrame, amount: Column, order: Sequence[Column],
     marked = rows.withColumns(
         {
             "_group": F.struct(F.lit(0).alias("_all"), *group),
-            "_amount": amount,
             "_tie": F.xxhash64(*rows.columns),
             "_origin": F.spark_partition_id(),
+            **amounts,
         }
     )
     # The partition of origin lets even identical rows fall into different ranges.
     ranged = marked.repartitionByRange(*group, *order, "_tie", "_origin").drop("_origin")
-    ranged = stage(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged, keys = stage(ranged.withColumn("_range", F.spark_partition_id())), ["_group", "_range"]
 
-    def sum_before(window: Window) -> Column:
-        return F.coalesce(F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    def sum_before(name: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    totals = ranged.groupBy("_group", "_range").agg(F.sum("_amount").alias("_amount"))
-    bases = totals.select("_group", "_range", sum_before(Window.partitionBy("_group").orderBy("_range")).alias("_base"))
-    within = sum_before(Window.partitionBy("_group", "_range").orderBy(*order, "_tie"))
-    return ranged.join(bases, ["_group", "_range"]).select(*rows.columns, (F.col("_base") + within).alias("before"))
+    across, within = Window.partitionBy("_group").orderBy("_range"), Window.partitionBy(*keys).orderBy(*order, "_tie")
+    totals = ranged.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    bases = totals.select(*keys, *(sum_before(name, across).alias(f"_{name}") for name in amounts))
+    sums = ((F.col(f"_{name}") + sum_before(name, within)).alias(name) for name in amounts)
+    return ranged.join(bases, keys).select(*rows.columns, *sums)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.llm.corpus import doc_id, doc_key, keyed_rows, per_document, text_bytes
-from ratingflow.llm.prefix_sums import with_total_before
+from ratingflow.llm.prefix_sums import with_totals_before
 from ratingflow.llm.staging import stage, workspace
 from ratingflow.operators.skew import join_lookup
 
@@ -57,9 +57,9 @@ def assign_shards(
         total = rows.agg(F.sum("weight")).first()[0] or 0
         quotas = [(total + shard) // shards for shard in reversed(range(shards))]
         nodes = _propagate(rows, links, quotas, max_rounds)
-        placed = _fill(stage(rows.join(nodes.select("node", "shard"), "node", "left")), quotas)
-        numbered = with_total_before(placed, F.lit(1), [F.col("doc")], ["shard"])
-        return keep(numbered.select("doc.doc_id", "row.*", "shard", F.col("before").alias("slot"), "doc"))
+        room = [quota - load for quota, load in zip(quotas, _loads(nodes, shards))]
+        placed = _seat(rows.join(per_document(nodes.select("node", "shard")), "node", "left"), room)
+        return keep(placed.select("doc.doc_id", "row.*", "shard", "slot", "doc"))
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
@@ -82,16 +82,19 @@ def _propagate(rows: DataFrame, links: DataFrame, quotas: list[int], max_rounds:
 
     loads = _loads(nodes, len(quotas))
     capacities = [max(quota, int((1 + _SLACK) * sum(loads) / len(quotas))) for quota in quotas]
+    demands = None
     for _ in range(max_rounds):
         rooms = [max(capacity - load, 0) for capacity, load in zip(capacities, loads)]
-        # Among equal gains, small groups go first and each group goes together.
-        moves = _admitted(stage(_wishes(nodes, edges)), rooms, [F.desc("gain"), F.col("pull"), F.col("eldest")])
-        if moves.isEmpty():
+        wishes = stage(_wishes(nodes, edges))
+        earlier, demands = demands, _loads(wishes, len(quotas))
+        if demands == earlier or not any(map(min, demands, rooms)):
             break
+        # Among equal gains, small groups go first and each group goes together.
+        moves = _admitted(wishes, demands, rooms, [F.desc("gain"), F.col("pull"), F.col("eldest")])
         moved = nodes.join(moves.select("node", F.col("shard").alias("target")), "node", "left")
         nodes = stage(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
         loads = _loads(nodes, len(quotas))
-    return _admitted(nodes, quotas, [F.desc("degree")])
+    return _admitted(nodes, loads, quotas, [F.desc("degree")])
 
 
 def _wishes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -117,28 +120,32 @@ def _wishes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return choices.select("node", "weight", "best.shard", "best.pull", "best.eldest", gain).where("gain > 0")
 
 
-def _admitted(applicants: DataFrame, rooms: list[int], priority: list[Column]) -> DataFrame:
+def _admitted(applicants: DataFrame, demands: list[int], rooms: list[int], priority: list[Column]) -> DataFrame:
     """Those whose ``weight`` still fits into the room of their ``shard`` when they are taken in order of priority."""
-    demands = _loads(applicants, len(rooms))
     roomy = [shard for shard, (demand, room) in enumerate(zip(demands, rooms)) if demand <= room]
     contested = [shard for shard, (demand, room) in enumerate(zip(demands, rooms)) if demand > room > 0]
     admitted = applicants.where(F.col("shard").isin(roomy))
     if contested:
         queue = applicants.where(F.col("shard").isin(contested))
-        queue = with_total_before(queue, F.col("weight"), [*priority, F.col("node")], ["shard"])
+        queue = with_totals_before(queue, [*priority, F.col("node")], ["shard"], before=F.col("weight"))
         fits = F.col("before") + F.col("weight") <= F.lit(rooms)[F.col("shard")]
         admitted = admitted.union(queue.where(fits).drop("before"))
     return admitted
 
 
-def _fill(rows: DataFrame, quotas: list[int]) -> DataFrame:
-    """Line up the rows without a shard in random order, and cut that line to fit the room left in each shard."""
-    settled = rows.where(F.col("shard").isNotNull())
-    ends = list(accumulate(quota - load for quota, load in zip(quotas, _loads(settled, len(quotas)))))
-    line = with_total_before(rows.where(F.col("shard").isNull()), F.col("weight"), [F.xxhash64("doc")])
+def _seat(rows: DataFrame, room: list[int]) -> DataFrame:
+    """Line up the rows without a shard in random order, and cut that line to fit the ``room`` left in each shard.
+
+    A shard's slots go first to the rows that it had already, and then to its part of the line.
+    """
+    lined_up = with_totals_before(rows, [F.xxhash64("doc")], ["shard"], before=F.col("weight"), place=F.lit(1))
     middle = F.col("before") + F.shiftright("weight", 1)
-    shard = F.array_size(F.filter(F.lit(ends), lambda end: end <= middle))
-    return settled.unionByName(line.withColumn("shard", shard).drop("before"))
+    cut = F.array_size(F.filter(F.lit(list(accumulate(room))), lambda end: end <= middle))
+    placed = stage(lined_up.withColumns({"fills": F.col("shard").isNull(), "shard": F.coalesce("shard", cut)}))
+    shift = F.count_if(~F.col("fills")) - F.min(F.when(F.col("fills"), F.col("place")))
+    shifts = F.broadcast(placed.groupBy("shard").agg(shift.alias("shift")))
+    slot = F.when(F.col("fills"), F.col("place") + F.col("shift")).otherwise(F.col("place"))
+    return placed.join(shifts, "shard").withColumn("slot", slot)
 
 
 def _loads(rows: DataFrame, shards: int) -> list[int]:

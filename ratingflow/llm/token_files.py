@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratingflow.llm.corpus import doc_id, text_bytes
 from ratingflow.llm.kernels.batches import binary_column, text_blocks, text_chunks
 from ratingflow.llm.kernels.range_coder import CorruptBlock, decode_block, encode_block
-from ratingflow.llm.prefix_sums import with_total_before
+from ratingflow.llm.prefix_sums import with_totals_before
 from ratingflow.llm.staging import LARGE_ROW_OPTIONS, freeing_shuffles
 from ratingflow.llm.tokenizer import shared_tokenizer
 from ratingflow.operators.skew import join_summary
@@ -65,7 +65,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     Reading a damaged block fails the job with ``CorruptBlock``.
     """
     blocks = spark.read.schema(FILE_SCHEMA).parquet(path)
-    starts = with_total_before(blocks.select("block", "n_ids"), F.col("n_ids"), [F.col("block")]).drop("n_ids")
+    starts = with_totals_before(blocks.select("block", "n_ids"), [F.col("block")], before=F.col("n_ids")).drop("n_ids")
     placed = join_summary(blocks, starts, "block")
     return placed.mapInArrow(_decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingflow.llm.mixing import Recipe, cyclic_weights, mix_sources, named_weights, plan_mix
-from ratingflow.llm.prefix_sums import with_total_before
+from ratingflow.llm.prefix_sums import with_totals_before
 from ratingflow.llm.queries import MIX
 from tests.llm.corpora import ODD_DOCS, Doc, corpus, prose, words_of
 from tests.support import NAN, bag
@@ -75,4 +75,4 @@ def test_running_totals_cross_partitions(spark, many_partitions):
     for group, n in sorted(rows.collect(), key=lambda row: -row.n):
         expected.append((group, n, totals[group]))
         totals[group] += n
-    assert bag(with_total_before(rows, F.col("n"), [F.desc("n")], ["group"])) == bag(expected)
+    assert bag(with_totals_before(rows, [F.desc("n")], ["group"], before=F.col("n"))) == bag(expected)
