@@ -6,30 +6,24 @@ from contextlib import contextmanager
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingflow.session import default_settings
 from ratingflow.sources.scratch import new_path, scratch_scope
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A write deletes its shuffle files as it ends, not whenever its plan is collected. Small batches keep workers small.
+WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Rows may hold megabytes, so the writer looks at its buffers after each one and keeps row groups small.
 LARGE_ROW_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have each write in the block delete its shuffle files as it ends, not whenever its plan is collected."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-
-
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows once and return their scan, which outlives any executor."""
     spark = rows.sparkSession
     path = path or new_path(spark, "corpus")
-    with freeing_shuffles(spark):
+    with default_settings(spark, WRITE_SETTINGS):
         rows.write.options(**LARGE_ROW_OPTIONS).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -17,9 +17,10 @@ from ratingflow.llm.corpus import doc_id, text_bytes
 from ratingflow.llm.kernels.batches import binary_column, text_blocks, text_chunks
 from ratingflow.llm.kernels.range_coder import CorruptBlock, decode_block, encode_block
 from ratingflow.llm.prefix_sums import with_totals_before
-from ratingflow.llm.staging import LARGE_ROW_OPTIONS, freeing_shuffles
+from ratingflow.llm.staging import LARGE_ROW_OPTIONS, WRITE_SETTINGS
 from ratingflow.llm.tokenizer import shared_tokenizer
 from ratingflow.operators.skew import join_summary
+from ratingflow.session import default_settings
 
 # ``block`` rises through the files, with gaps. ``lengths`` gives the number of ids of each of the ``doc_ids``.
 FILE_SCHEMA = "block bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, coded binary"
@@ -53,7 +54,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     ordered = docs.select(doc_id(), text_bytes()).repartitionByRange(*order).sortWithinPartitions(*order)
-    with shared_tokenizer(docs.sparkSession, tokenizer_file) as worker_encoder, freeing_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    with shared_tokenizer(spark, tokenizer_file) as worker_encoder, default_settings(spark, WRITE_SETTINGS):
         blocks = ordered.mapInArrow(encode_partition, FILE_SCHEMA)
         blocks.write.options(**LARGE_ROW_OPTIONS).parquet(path, compression="none")
 
