@@ -1,17 +1,31 @@
 """A pair of Bloom filters that tells hashes seen once from hashes that may have been seen again.
 
-All bits of a hash lie in one 64-bit word, so a lookup touches memory once and filters merge word by word.
+All bits of a hash lie in one 64-bit word, so a lookup touches memory once and a filter folds word by word.
 """
 
 import numpy as np
 
 _BITS_PER_HASH = 4
 
+# The low bits of a hash choose its bits within a word, six for each. The others choose the word.
+_LOW_BITS = 6 * _BITS_PER_HASH
+
 
 def _locate(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of each hash and the mask of its bits."""
     bits = [np.uint64(1) << ((hashes >> 6 * field) & 63) for field in range(_BITS_PER_HASH)]
-    return ((hashes >> 6 * _BITS_PER_HASH) % words).view(np.int64), np.bitwise_or.reduce(bits)
+    return word_of(hashes) % words, np.bitwise_or.reduce(bits)
+
+
+def word_of(hashes: np.ndarray) -> np.ndarray:
+    """The word of each hash in a filter without end."""
+    return (hashes >> _LOW_BITS).view(np.int64)
+
+
+def marks(hashes: np.ndarray, words: int, factor: int) -> np.ndarray:
+    """Stand-ins for the hashes in a filter of ``words * factor`` words, which folds into theirs of ``words``."""
+    rest, word = np.divmod(hashes >> _LOW_BITS, words)
+    return (word * factor + rest % factor) << _LOW_BITS | hashes & (1 << _LOW_BITS) - 1
 
 
 def contains(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -29,7 +43,7 @@ def add(once: np.ndarray, twice: np.ndarray, hashes: np.ndarray) -> None:
     np.bitwise_or.at(once, *_locate(ordered, len(once)))
 
 
-def merge(once: np.ndarray, twice: np.ndarray, other_once: np.ndarray, other_twice: np.ndarray) -> None:
-    """Add another pair of filters to the first. What each has seen once has now been seen twice."""
-    twice |= other_twice | (once & other_once)
-    once |= other_once
+def fold(part: np.ndarray, start: int, factor: int) -> np.ndarray:
+    """Shrink the part of a filter that begins at word ``start``: word ``i`` goes into word ``i // factor``."""
+    places = (start % factor + np.arange(len(part))) // factor
+    return np.bitwise_or.reduceat(part, np.flatnonzero(np.diff(places, prepend=-1)))

@@ -3,12 +3,17 @@
 Most lines occur once, and should not be shuffled to find that out. A first pass builds Bloom filters of the
 lines seen once and seen twice. Only lines in the second filter are shuffled, and they are then counted by
 their text, so a false suspect costs a little time and never changes the result.
+
+The pair of filters grows with the corpus and lies in slices on the executors. Only the second filter leaves them.
+It holds few lines and is mostly empty, so it can be folded to a size that is safe to broadcast.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, compress
+from itertools import chain, compress, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.corpus import KEY_TYPE, keyed_rows, keyed_texts, per_document
 from ratingflow.llm.kernels import bloom
-from ratingflow.llm.kernels.batches import text_chunks
+from ratingflow.llm.kernels.batches import run_bounds, text_blocks, text_chunks
 from ratingflow.llm.staging import shared, stage, workspace
 from ratingflow.operators.skew import join_lookup
 
@@ -28,8 +33,8 @@ MAX_FILTER_BYTES = 64 << 20
 # Sixteen bits per line make about one line in a hundred a false suspect.
 _LINES_PER_WORD = 4
 
-# The tasks' filters are merged in slices of this many words.
-_SLICE_WORDS = 1 << 15
+_MAX_SLICE_WORDS = 1 << 21
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def drop_common_lines(
@@ -44,7 +49,7 @@ def drop_common_lines(
     Lines end at line feeds and are compared by their key: without ASCII white space at the ends, and with A to Z
     in lower case. A key is common if it has ``min_chars`` code points and stands in ``min_documents`` documents.
     With ``keep_first``, its first line in the document with the lowest id stays (null ids come last).
-    ``max_filter_bytes`` bounds the broadcast filter; a corpus that outgrows it only has more false suspects.
+    ``max_filter_bytes`` bounds the broadcast filter. With under two bytes per repeated key, false suspects multiply.
 
     A null or empty text is one empty line and comes back as it is. Repeated rows each count as a document and
     are all treated alike. Other columns pass through, unless they bear the name of one of the two counts.
@@ -53,8 +58,8 @@ def drop_common_lines(
         raise ValueError("A common line must have a character and stand in at least two documents.")
     texts = keyed_texts(docs)
     (line_count,) = docs.agg(F.sum(F.array_size(F.split("text", "\n")))).first()
-    words = max(1, min((line_count or 0) // _LINES_PER_WORD, max_filter_bytes // 8))
-    with workspace(docs.sparkSession) as keep, shared(docs.sparkSession, _seen_twice(texts, words)) as twice:
+    repeats = seen_twice(texts, line_count or 0, max_filter_bytes)
+    with workspace(docs.sparkSession) as keep, shared(docs.sparkSession, repeats) as twice:
         schema = f"doc {KEY_TYPE}, hash bigint, key binary, lines array<int>"
         suspects = texts.mapInArrow(partial(_find_suspects, twice), schema)
         suspects = stage(suspects.where(F.char_length(F.col("key").cast("string")) >= min_chars))
@@ -70,33 +75,51 @@ def _hashes(keys: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64)
 
 
-def _seen_twice(texts: DataFrame, words: int) -> np.ndarray:
-    """A Bloom filter of ``words`` words that holds every key found in two or more documents."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = np.zeros((2, words), np.uint64)
-        for chunk in text_chunks(batches):
-            bloom.add(*pair, _hashes(chain.from_iterable(set(_line_keys(text)) for text in chunk["text"].to_pylist())))
-        for start in range(0, words, _SLICE_WORDS):
-            if (part := pair[:, start : start + _SLICE_WORDS]).any():
-                yield pa.record_batch({"start": [start], "bits": [part.tobytes()]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = {}
-        for batch in batches:
-            for start, bits in zip(batch["start"].to_pylist(), batch["bits"]):
-                part = np.frombuffer(bits.as_py(), np.uint64).reshape(2, -1)
-                bloom.merge(*merged.setdefault(start, np.zeros_like(part)), *part)
-        for start, (_, part) in merged.items():
-            yield pa.record_batch({"start": [start], "bits": [part.tobytes()]})
-
-    schema = "start bigint, bits binary"
+def seen_twice(texts: DataFrame, line_count: int, max_bytes: int) -> np.ndarray:
+    """A Bloom filter of at most ``max_bytes`` that holds every key found in two or more of the keyed texts."""
+    needed = max(1, line_count // _LINES_PER_WORD)
+    words = max(1, min(needed, max_bytes // 8))
+    factor = math.ceil(needed / words)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = min(math.ceil(words * factor / tasks), _MAX_SLICE_WORDS)
+    dealt = texts.mapInArrow(partial(_deal_marks, words, factor, width), "slice bigint, marks array<bigint>")
+    in_order = dealt.repartition("slice").sortWithinPartitions("slice")
     twice = np.zeros(words, np.uint64)
-    for start, bits in texts.mapInArrow(build, schema).repartition("start").mapInArrow(merge, schema).collect():
-        twice[start : start + _SLICE_WORDS] = np.frombuffer(bits, np.uint64)
+    for start, bits in in_order.mapInArrow(partial(_fill_slices, factor, width), "start bigint, bits binary").collect():
+        part = np.frombuffer(bits, np.uint64)[: words - start]
+        twice[start : start + len(part)] |= part
     return twice
 
 
+def _deal_marks(words: int, factor: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bits that each block of texts sets in each slice. However common a key, a block sends it at most twice."""
+    for block in text_blocks(batches, _TEXT_BYTES_AT_ONCE):
+        hashes = _hashes(chain.from_iterable(set(_line_keys(text)) for text in block["text"].to_pylist()))
+        marks, counts = np.unique(bloom.marks(hashes, words, factor), return_counts=True)
+        marks = np.repeat(marks, np.minimum(counts, 2))
+        slices = bloom.word_of(marks) // width
+        bounds = run_bounds(slices)
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), marks.view(np.int64))
+        yield pa.record_batch({"slice": slices[bounds[:-1]], "marks": lists})
+
+
+def _fill_slices(factor: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build one slice of both filters after another, and give each one's part of the second filter, folded."""
+
+    def runs() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in filter(len, batches):
+            slices = batch["slice"].to_numpy()
+            for start, stop in pairwise(run_bounds(slices)):
+                yield int(slices[start]), batch["marks"][start:stop].flatten().to_numpy().view(np.uint64)
+
+    for number, parts in groupby(runs(), itemgetter(0)):
+        once, twice = np.zeros((2, width), np.uint64)
+        for _, marks in parts:
+            bloom.add(once, twice, marks)
+        folded = bloom.fold(twice, number * width, factor)
+        yield pa.record_batch({"start": [number * width // factor], "bits": [folded.tobytes()]})
+
+
 def _find_suspects(twice: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each document and suspected key, with the numbers of its lines."""
     for chunk in text_chunks(batches):

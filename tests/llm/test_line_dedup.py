@@ -2,10 +2,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from ratingflow.llm.corpus import keyed_texts
 from ratingflow.llm.kernels import bloom
-from ratingflow.llm.line_dedup import drop_common_lines
+from ratingflow.llm.line_dedup import drop_common_lines, seen_twice
 from tests.llm.corpora import CLASHING_NAMES, ODD_DOCS, Doc, corpus, prose
 from tests.support import bag
 
@@ -48,17 +50,25 @@ def test_the_first_occurrence_can_stay(spark):
     assert dict(cleaned.select("doc_id", "text").collect()) == {None: "ü", 7: "ü", 3: "x\n SAME\nü", 4: "x y"}
 
 
-def test_merged_filters_miss_no_repeat_and_suspect_few_others():
+def test_filters_miss_no_repeat_and_suspect_few_others():
     hashes = np.random.default_rng(0).integers(0, 2**64, 40_000, np.uint64)
-    left, right = np.zeros((2, 2, 10_000), np.uint64)
-    bloom.add(*left, np.append(hashes[:20_000], hashes[:100]))
-    bloom.add(*left, hashes[100:200])
-    bloom.add(*right, np.append(hashes[20_000:], hashes[200:300]))
-    bloom.merge(*left, *right)
-    suspected = bloom.contains(left[1], hashes)
+    once, twice = np.zeros((2, 10_000), np.uint64)
+    bloom.add(once, twice, np.append(hashes[:20_000], hashes[:100]))
+    bloom.add(once, twice, hashes[100:200])
+    bloom.add(once, twice, np.append(hashes[20_000:], hashes[200:300]))
+    suspected = bloom.contains(twice, hashes)
     assert suspected[:300].all() and suspected[300:].mean() < 0.02
 
 
+@pytest.mark.parametrize("max_bytes", [1000, 1 << 20])
+def test_the_broadcast_filter_needs_room_only_for_repeated_lines(spark, many_partitions, max_bytes):
+    lines = [f"line {i}" for i in range(40_000)]
+    docs = [*(Doc(i, "\n".join(lines[i::200])) for i in range(200)), Doc(200, "\n".join(lines[:300]))]
+    twice = seen_twice(keyed_texts(corpus(spark, docs)), 40_300, max_bytes)
+    suspected = bloom.contains(twice, np.array([xxhash.xxh3_64_intdigest(line.encode()) for line in lines], np.uint64))
+    assert twice.nbytes <= max_bytes and suspected[:300].all() and suspected[300:].mean() < 0.02
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_common_lines(corpus(spark, [])).count() == 0
     with pytest.raises(ValueError):
