@@ -24,6 +24,7 @@ from ratingflow.llm.staging import stage
 _PIVOT_SAMPLE = 2048
 
 _CANDIDATES_PER_QUERY = 32
+_TASKS_PER_CORE = 4
 _FIRST_BATCH = 32
 
 # Distances are kept as floats. Caps are loosened by this share of their size, which is more than rounding takes.
@@ -52,7 +53,7 @@ def top_inner_products(
 
     Both tables are results of ``quantize``. A query never gets its own id, and ties go to the lower id. Shorter vectors
     count as filled up with zeros. Repeated rows are separate queries or candidates, and an empty table gives no rows.
-    A task searches one block of about ``block_rows`` candidates for one smaller block of queries.
+    A task searches one block of about ``block_rows`` candidates for a block of queries that is no larger.
     """
     if min(k, pivots, block_rows) < 1:
         raise ValueError("k, pivots and block_rows must be positive.")
@@ -61,8 +62,8 @@ def top_inner_products(
     chosen = choose_pivots(_padded(sample["vector"], width or 0), pivots)
     queries, candidates = (stage(_with_distances(table, chosen)) for table in (queries, candidates))
 
-    lanes = max(1, math.ceil(queries.count() * _CANDIDATES_PER_QUERY / block_rows))
-    blocks = max(1, math.ceil(candidates.count() / block_rows))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    lanes, blocks = block_counts(queries.count(), candidates.count(), block_rows, cores)
 
     def dealt(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
         every_other = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
@@ -86,6 +87,16 @@ def top_inner_products(
     return found.select(F.col("id").alias("query_id"), rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
+def block_counts(queries: int, candidates: int, block_rows: int, cores: int) -> tuple[int, int]:
+    """Into how many blocks the queries and the candidates are cut.
+
+    Every block of queries gets a copy of all candidates, so they are small only where cores would idle otherwise.
+    """
+    blocks = max(1, math.ceil(candidates / block_rows))
+    to_fill_cores = min(queries * _CANDIDATES_PER_QUERY / block_rows, cores * _TASKS_PER_CORE / blocks)
+    return math.ceil(max(1, queries / block_rows, to_fill_cores)), blocks
+
+
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Start at the origin, and keep adding the vector that lies farthest from all chosen so far."""
     points = np.vstack([np.zeros((1, sample.shape[1]), np.int64), sample])

@@ -4,7 +4,14 @@ from operator import mul
 import numpy as np
 import pytest
 
-from ratingflow.llm.pivot_search import PivotTable, choose_pivots, pivot_distances, quantize, top_inner_products
+from ratingflow.llm.pivot_search import (
+    PivotTable,
+    block_counts,
+    choose_pivots,
+    pivot_distances,
+    quantize,
+    top_inner_products,
+)
 from tests.support import INF, NAN, bag
 
 
@@ -40,6 +47,12 @@ def test_fewer_candidates_than_asked_for(spark, count):
     assert bag(search(spark, rows)) == bag(by_brute_force(rows))
 
 
+def test_candidates_are_copied_no_more_often_than_memory_or_idle_cores_ask():
+    assert block_counts(0, 0, 1000, cores=8) == (1, 1)
+    assert block_counts(1000, 2000, 1000, cores=8) == (16, 2)
+    assert block_counts(20_000, 1_000_000, 1000, cores=8) == (20, 1000)
+
+
 def test_pivots_spare_most_candidates_where_vectors_vary_in_few_dimensions():
     draw = np.random.default_rng(0)
     vectors = np.floor(draw.normal(size=(5000, 3)) @ draw.normal(size=(3, 64)) * 64).astype(np.int64)
