@@ -18,6 +18,20 @@ from ratingflow.kernels.arrays import to_lists, to_matrix
 from ratingflow.kernels.least_squares import solve_packed
 from ratingflow.operators.selection import stored_for_passes
 from ratingflow.operators.skew import RepeatedJoins, join_lookup
+from ratingflow.session import side_session
+
+# The loop's joins are sized and salted beforehand and it has no filters, so more planning would gain nothing.
+# All half-steps share their generated code, and all loops their Python workers.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.exchange.reuse": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 def _product_terms(rank: int) -> list[str]:
@@ -84,10 +98,15 @@ def fold_in(ratings: DataFrame, key: str, vectors: DataFrame, partner_key: str,
 
 
 class Alternation(RepeatedJoins):
-    """The two half-steps of alternating least squares over usable ratings, which it stores once."""
+    """The two half-steps of alternating least squares over usable ratings, which it stores once.
+
+    Its results belong to a session of its own. Write them and read them back before any other use.
+    """
 
     def __init__(self, ratings: DataFrame, settings: ModelSettings) -> None:
-        super().__init__(stored_for_passes(ratings))
+        session = side_session(ratings.sparkSession, _LOOP_SETTINGS)
+        super().__init__(stored_for_passes(ratings, session))
+        session.conf.set("spark.sql.shuffle.partitions", self.partitions)
         self.settings, self._sums, self._solution = settings, _equation_sums(settings), _solution(settings)
 
     def starting_users(self, known: DataFrame | None, default: Column) -> DataFrame:

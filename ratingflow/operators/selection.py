@@ -1,12 +1,12 @@
 """Choosing the ratings to train on, and splitting them for evaluation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.config import MIN_REVIEWS, SEED, TRAIN_FRACTION
 from ratingflow.functions.ratings import is_finite, pair_bucket
 from ratingflow.operators.skew import join_summary, spread_over_cores
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import new_path, write_and_read
 
 
 def usable_ratings(log: DataFrame) -> DataFrame:
@@ -44,9 +44,14 @@ def eligible_ratings(log: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFram
     return keep_popular(usable_ratings(log), min_reviews)
 
 
-def stored_for_passes(ratings: DataFrame) -> DataFrame:
-    """Write ratings to scratch space, in at least one file per core, ahead of many passes over them."""
-    return materialize(spread_over_cores(ratings.select("user_id", "recipe_id", "rating"), "user_id", "recipe_id"))
+def stored_for_passes(ratings: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write ratings to scratch space, in at least one file per core, ahead of many passes over them.
+
+    The passes run in the session ``reader``, by default that of the ratings.
+    """
+    spark = ratings.sparkSession
+    spread = spread_over_cores(ratings.select("user_id", "recipe_id", "rating"), "user_id", "recipe_id")
+    return write_and_read(reader or spark, spread, new_path(spark, "table"))
 
 
 def split_by_pair(ratings: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:

@@ -123,16 +123,16 @@ class RepeatedJoins(AbstractContextManager):
     def __init__(self, facts: DataFrame) -> None:
         self.facts, self.row_count = facts, facts.count()
         # Spark does not count a single partition as partitioned by key.
-        self._partitions = max(2, min(_shuffle_partitions(facts), self.row_count // _FEWEST_ROWS_PER_TASK))
+        self.partitions = max(2, min(_shuffle_partitions(facts), self.row_count // _FEWEST_ROWS_PER_TASK))
         self._layouts: dict[str, tuple[DataFrame, Column]] = {}
 
     def join(self, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         if key not in self._layouts:
-            hot = _hot_keys(self.facts, key, self._partitions)
-            laid_out = _salted(self.facts, key, hot).repartition(self._partitions, key, "_slice")
+            hot = _hot_keys(self.facts, key, self.partitions)
+            laid_out = _salted(self.facts, key, hot).repartition(self.partitions, key, "_slice")
             self._layouts[key] = laid_out.persist(StorageLevel.DISK_ONLY), _every_slice(key, hot)
         layout, slices = self._layouts[key]
-        copies = lookup.withColumn("_slice", slices).repartition(self._partitions, key, "_slice")
+        copies = lookup.withColumn("_slice", slices).repartition(self.partitions, key, "_slice")
         return layout.join(copies.hint("shuffle_hash"), [key, "_slice"], how).drop("_slice")
 
     def __exit__(self, *error: object) -> None:

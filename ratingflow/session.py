@@ -1,8 +1,9 @@
 """The Spark session of the command line. Library functions take whichever session they are given."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -22,3 +23,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``. Queries that run in ``spark`` meanwhile never see them."""
+    side = spark.newSession()
+    for name, value in spark.conf.getAll.items() - side.conf.getAll.items():
+        # A builder can leave settings of the whole application in a session, and those cannot be set again.
+        with suppress(AnalysisException):
+            side.conf.set(name, value)
+    for name, value in settings.items():
+        side.conf.set(name, value)
+    return side

@@ -106,6 +106,17 @@ def test_the_layout_of_the_ratings_changes_only_the_rounding(spark, awkward_dir,
         assert ours.keys() == theirs.keys() and all(np.allclose(ours[key], theirs[key], atol=1e-5) for key in ours)
 
 
+def test_the_loop_inherits_the_callers_settings_and_leaves_them_alone(spark):
+    ratings = ratings_from_rows(spark, [(1, 1, 4.0), (2, 1, 3.0)])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "77m", "spark.sql.adaptive.enabled": "true"}):
+        before = spark.conf.getAll
+        with Alternation(ratings, ModelSettings()) as steps:
+            own = steps.facts.sparkSession.conf
+            assert own.get("spark.sql.files.maxPartitionBytes") == "77m"
+            assert own.get("spark.sql.adaptive.enabled") == "false" and spark.conf.getAll == before
+        assert fit_als(ratings, ModelSettings(iterations=1)).users.sparkSession is spark
+
+
 def test_implicit_fits_weigh_every_pair(spark, awkward_dir):
     counts = Counter(row[:2] for row in fetch(awkward_dir, ELIGIBLE))
     ratings = ratings_from_rows(spark, [(*pair, count) for pair, count in counts.items()])
