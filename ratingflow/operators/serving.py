@@ -33,15 +33,31 @@ def _candidates(requests: DataFrame, model: FactorModel, key: str, single_precis
 def attach_catalog(
     candidates: DataFrame, catalog: DataFrame, condense: Callable[[DataFrame], DataFrame], how: str = "inner"
 ) -> DataFrame:
-    """Pair each scored candidate with the few rows that ``condense`` makes of its recipe's catalog rows.
+    """Pair each scored candidate with the few rows that ``condense`` makes of its recipe's catalog rows."""
+    candidates, catalog = _needed_catalog(candidates, catalog)
+    return join_summary(candidates, condense(catalog), "recipe_id", how)
+
+
+def _needed_catalog(candidates: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The candidates, and a catalog that has at least their recipes.
 
-    The same recipes are on nearly everyone's list. That makes this the most skewed join of all, but it
+    The same recipes are on nearly everyone's list. That makes the join of the two the most skewed of all, but it
     also means that the part of a large catalog which is needed is usually small enough to broadcast.
     """
-    if not fits_broadcast(catalog):
-        candidates = materialize(candidates)
-        catalog = join_summary(catalog, candidates.select("recipe_id").distinct(), "recipe_id", "left_semi")
-    return join_summary(candidates, condense(catalog), "recipe_id", how)
+    if fits_broadcast(catalog):
+        return candidates, catalog
+    candidates = materialize(candidates)
+    return candidates, join_summary(catalog, candidates.select("recipe_id").distinct(), "recipe_id", "left_semi")
+
+
+def _listings(catalog: DataFrame, limit: int) -> DataFrame:
+    """The catalog rows that an answer can show, numbered by ``listing`` within each recipe.
+
+    Of a recipe's rows that pass the same filters, no answer can show more than the first ``limit``.
+    """
+    same_class = Window.partitionBy("recipe_id", *label_class()).orderBy(*DETAIL_COLUMNS)
+    showable = catalog.withColumn("listing", F.row_number().over(same_class)).where(F.col("listing") <= limit)
+    return showable.withColumn("listing", F.row_number().over(Window.partitionBy("recipe_id").orderBy(*DETAIL_COLUMNS)))
 
 
 def _with_offers(requests: DataFrame, offers: DataFrame, key: str, columns: list[str], how: str) -> DataFrame:
@@ -77,17 +93,18 @@ def answer_requests(
     Ranking comes first, so an answer can be short or empty. A recipe that the catalog lacks vanishes,
     one that it lists twice appears twice, and a user whom the model does not know gets nothing.
     ``vector_key`` names the request column by which its vector is looked up.
-    """
 
-    def showable(rows: DataFrame) -> DataFrame:
-        """Of a recipe's rows that pass the same filters, no answer can show more than the first few."""
-        same_class = Window.partitionBy("recipe_id", *label_class()).orderBy(*DETAIL_COLUMNS)
-        return rows.withColumn("copy", F.row_number().over(same_class)).where(F.col("copy") <= limit).drop("copy")
-
-    offers = attach_catalog(_candidates(requests, model, vector_key, single_precision), catalog, showable)
-    offered = _with_offers(requests, offers, vector_key, ["recipe_id", "rating", *DETAIL_COLUMNS], "inner")
-    shown = F.slice(F.filter("offers", _suitable), 1, limit)
-    return _one_row_each(offered, F.transform(shown, lambda offer: offer.dropFields("pos")))
+    Candidates carry only their labels. Names and addresses are joined to the rows that are shown.
+    """
+    candidates, catalog = _needed_catalog(_candidates(requests, model, vector_key, single_precision), catalog)
+    listings = materialize(_listings(catalog, limit))
+    offers = join_lookup(candidates, listings.select("recipe_id", "listing", *label_class()), "recipe_id")
+    carried = ["recipe_id", "rating", "listing", "time_to_cook", "spicy_or_no"]
+    offered = _with_offers(requests, offers, vector_key, carried, "inner")
+    first = F.slice(F.filter("offers", _suitable), 1, limit)
+    shown = _one_row_each(offered, F.transform(first, lambda row: row.dropFields("pos", "time_to_cook", "spicy_or_no")))
+    detailed = join_lookup(shown, listings, "recipe_id", like=candidates, also_on=["listing"])
+    return detailed.select(*shown.drop("listing").columns, *DETAIL_COLUMNS)
 
 
 def request_funnel(
