@@ -1,91 +1,82 @@
-"""Turn texts into n-grams over a closed vocabulary, each packed into one integer.
+"""Turn texts into n-grams over an open vocabulary. Every word is known by its hash, and so is every n-gram.
 
-A word outside the vocabulary stands for its *shape*, the kinds of its first and last two bytes. A word that
-repeats the one before it stands for the number of repeats so far. Shouting, symbols and stuttering thus become
-tokens that trusted text hardly has, where a single unknown-word token would make them all look likely.
+A word that repeats the one before it stands for the number of repeats so far. Stuttering thus becomes tokens that
+trusted text hardly has, even if the word itself is a likely one.
 """
 
-import string
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from ratingflow.llm.kernels.words import Words, split_words
-
-# Lower case, upper case, digits, sentence marks and bytes beyond ASCII. All other bytes are of a sixth kind.
-_BYTE_KINDS = (
-    string.ascii_lowercase.encode(),
-    string.ascii_uppercase.encode(),
-    string.digits.encode(),
-    b".,:;?",
-    bytes(range(0x80, 0x100)),
-)
-_KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF = np.select([np.isin(np.arange(256), list(members)) for members in _BYTE_KINDS], range(1, _KINDS))
-
-# The ids: start and end of a text, the repeat counts, the shapes, and then the vocabulary.
+
+from ratingflow.llm.kernels.batches import run_bounds
+from ratingflow.llm.kernels.words import GOLDEN, Words, mix, split_words
+
+# The ids that are no hashes: start and end of a text, and then the repeat counts.
 START, END = 0, 1
 _MAX_REPEATS = 8
-_FIRST_SHAPE = END + _MAX_REPEATS + 1
-FIRST_WORD = _FIRST_SHAPE + _KINDS**3
 
-# Texts fall into two folds, each with a model of its own.
+# Texts fall into two folds, each with a model of its own. A *token* is an id with the fold as its lowest bit.
 FOLDS = 2
 
-
-class GramLayout(NamedTuple):
-    """An n-gram is the number ``FOLDS + fold`` followed by ``bits`` bits for each token, the latest one lowest.
-
-    N-grams of all lengths, down to none, are thus distinct numbers. Shifting out a token gives the context.
-    """
-
-    order: int
-    bits: int
-
-    def suffix(self, grams: np.ndarray, length: int) -> np.ndarray:
-        """The last ``length`` tokens of n-grams of full order."""
-        return grams >> self.order * self.bits << length * self.bits | grams & (1 << length * self.bits) - 1
+# For each fold, the key of the n-gram without tokens.
+EMPTY_CONTEXTS = np.arange(-FOLDS, 0)
 
 
-def token_ids(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """The id of each word, given the hashes of the vocabulary's words."""
+def token_ids(words: Words) -> np.ndarray:
+    """The id of each word."""
     hashes = words.hashes().view(np.int64)
-    ends, places = words.starts + words.lengths, np.arange(len(hashes))
-    first, second_last, last = (_KIND_OF.take(words.data.take(at)) for at in (words.starts, ends - 2, ends - 1))
-    known = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    ids = np.where(known >= 0, FIRST_WORD + known, _FIRST_SHAPE + (first * _KINDS + second_last) * _KINDS + last)
+    places = np.arange(len(hashes))
     differs = np.ones(len(hashes) + 1, dtype=bool)
     differs[1:-1] = hashes[1:] != hashes[:-1]
     differs[words.offsets] = True
     repeats = places - np.maximum.accumulate(places * differs[:-1])
-    return np.where(repeats > 0, END + np.minimum(repeats, _MAX_REPEATS), ids)
+    return np.where(repeats > 0, END + np.minimum(repeats, _MAX_REPEATS), hashes)
 
 
-def grams_of(
-    texts: pa.Array, folds: np.ndarray, vocabulary: np.ndarray, layout: GramLayout
-) -> tuple[np.ndarray, np.ndarray]:
-    """The full-order n-grams of all texts in a row, and how many each text has.
+def grams_of(texts: pa.Array, folds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The full-order n-grams of all texts, as columns of tokens with the latest last, and how many each text has.
 
     A text has one for each word, one for its end, and ahead of those one of nothing but starts.
     """
     words = split_words(texts)
     counts = words.counts + 2
-    owners = np.repeat(np.arange(len(counts)), counts)
-    tokens = np.full(len(owners), START)
-    tokens[np.arange(len(words.starts)) + 2 * words.owners() + 1] = token_ids(words, vocabulary)
-    tokens[np.cumsum(counts) - 1] = END
-    grams = np.repeat(FOLDS + folds, counts) << layout.order * layout.bits | tokens
-    for back in range(1, layout.order):
-        grams[back:] |= tokens[:-back] * (owners[:-back] == owners[back:]) << back * layout.bits
+    ends = np.cumsum(counts)
+    ids = np.full(ends[-1], START)
+    ids[np.arange(len(words.starts)) + 2 * words.owners() + 1] = token_ids(words)
+    ids[ends - 1] = END
+    grams = np.empty((order, len(ids)), np.int64)
+    grams[-1] = ids << 1 | np.repeat(folds, counts)
+    for row in reversed(range(order - 1)):
+        grams[row, 1:] = grams[row + 1, :-1]
+        grams[row, ends - counts] = START << 1 | folds
     return grams, counts
 
 
-def weights_of(grams: np.ndarray, known: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Look n-grams up in a sorted table: their weights, 0 for those it lacks, and which it has."""
+def suffix_keys(grams: np.ndarray) -> list[np.ndarray]:
+    """The 64-bit keys of the n-grams' last token, of their last two, and so on. A token is its own key."""
+    keys = []
+    for tokens in grams.view(np.uint64)[::-1]:
+        keys.append(mix((keys[-1] + 1) * GOLDEN + tokens) if keys else tokens)
+    return [some.view(np.int64) for some in keys]
+
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Each shard holds an equal range of keys."""
+    return ((keys >> 32) + (1 << 31)) * shards >> 32
+
+
+def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """Each shard that has some of the sorted keys, and where they are."""
+    homes = shard_of(keys, shards)
+    return ((int(homes[start]), slice(start, stop)) for start, stop in pairwise(run_bounds(homes)))
+
+
+def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Look keys up in a sorted table: their values, 0 for those it lacks, and which it has."""
     if not len(known):
-        return np.zeros_like(grams), np.zeros(len(grams), dtype=bool)
-    places = np.searchsorted(known, grams)
-    found = known.take(places, mode="clip") == grams
-    return weights.take(places, mode="clip") * found, found
+        return np.zeros_like(keys), np.zeros(len(keys), dtype=bool)
+    places = np.searchsorted(known, keys)
+    found = known.take(places, mode="clip") == keys
+    return values.take(places, mode="clip") * found, found

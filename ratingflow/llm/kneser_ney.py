@@ -6,45 +6,64 @@ then a sum of *weights* over its n-grams of every length, and each can be looked
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingflow.llm.corpus import keyed_texts
-from ratingflow.llm.kernels.batches import pack_ascending, pack_small, stable_order, text_blocks, text_chunks
-from ratingflow.llm.kernels.ngrams import FIRST_WORD, FOLDS, GramLayout, grams_of
-from ratingflow.llm.kernels.words import split_words
-from ratingflow.llm.staging import stage, workspace
-
-# Weights are whole ten-thousandths of a nat, so that their sums do not depend on the order of adding.
-UNITS_PER_NAT = 10_000
-
-# Scoring attaches a document's number to an n-gram, in the remaining bits of a 64-bit integer.
-MAX_GRAM_BITS = 50
+from ratingflow.llm.kernels.batches import (
+    pack_ascending,
+    pack_small,
+    run_bounds,
+    stable_order,
+    text_blocks,
+    text_chunks,
+    unpack_ascending,
+    unpack_small,
+)
+from ratingflow.llm.kernels.gram_counts import (
+    Parts,
+    in_units,
+    levels_of,
+    pack_counts,
+    partial_sums,
+    unpack_counts,
+    weigh,
+)
+from ratingflow.llm.kernels.ngrams import EMPTY_CONTEXTS, FOLDS, START, by_shard, grams_of, look_up, suffix_keys
+from ratingflow.llm.staging import shared, stage
+from ratingflow.sources.scratch import new_path, scratch_scope
 
 TEXT_BYTES_AT_ONCE = 8 << 20
 
-# Rarer words stay out of the vocabulary, so that the shapes which stand for unknown words get trained too.
-_MIN_WORD_COUNT = 3
+# More waves would need still less disk, but each reads its input anew.
+_MAX_WAVES = 8
 
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Discounts are multiples of this, so that their sums do not depend on the order of adding.
+_DISCOUNT_STEP = 2.0**-20
+
+_COUNTS = "part bigint, tokens binary, numbers binary, counts binary"
+
 
 class LanguageModel(NamedTuple):
-    """The hashes of the known words, and the weights of both folds' n-grams.
+    """The number of different tokens in the trusted text, and the weights of both folds' n-grams.
 
-    Single tokens and the most frequent longer n-grams are at hand, sorted. All others lie in ``shards``, a table with
-    one packed ``(shard, grams, weights)`` row for each.
+    The most frequent n-grams are at hand, sorted. All lie in ``shards``, a table of packed ``(shard, grams, weights)``
+    rows. An n-gram's weight is the sum of what the rows of its shard give it.
     """
 
-    layout: GramLayout
-    vocabulary: np.ndarray
+    order: int
+    vocabulary_size: int
     hot_grams: np.ndarray
     hot_weights: np.ndarray
     shards: DataFrame
@@ -53,7 +72,7 @@ class LanguageModel(NamedTuple):
     @property
     def uniform_cost(self) -> float:
         """The nats that a token costs before any weight counts."""
-        return math.log(FIRST_WORD + len(self.vocabulary))
+        return math.log(self.vocabulary_size + 1)
 
 
 def folds_of(chunk: pa.RecordBatch) -> np.ndarray:
@@ -61,134 +80,178 @@ def folds_of(chunk: pa.RecordBatch) -> np.ndarray:
     return chunk["doc"].field("text_hash").to_numpy() % FOLDS
 
 
-def shard_of(grams: np.ndarray | Column, shards: int) -> np.ndarray | Column:
-    """Spread n-grams by a large prime, in arithmetic that Spark and NumPy do alike."""
-    return grams % 1_000_003 % shards
+def waves(spark: SparkSession, shards: int) -> list[range]:
+    """Ranges of shards to join one after another, so that only one range's shuffle files are on disk at a time."""
+    count = min(_MAX_WAVES, math.ceil(shards / spark.sparkContext.defaultParallelism))
+    return [range(shards * wave // count, shards * (wave + 1) // count) for wave in range(count)]
 
 
 def train_language_model(
-    trusted: DataFrame,
-    order: int = 3,
-    vocabulary_bits: int = 12,
-    max_hot_grams: int = 1 << 20,
-    grams_per_shard: int = 1 << 20,
+    trusted: DataFrame, order: int = 3, *, max_hot_grams: int = 1 << 20, grams_per_shard: int = 1 << 20
 ) -> LanguageModel:
-    """Train on every whole text of ``trusted``, over a closed vocabulary of at most ``2 ** vocabulary_bits`` tokens.
+    """Train on every whole text of ``trusted``. Every word and n-gram counts, however rare it is.
 
-    Each of two folds gets its own model, so that no text need be scored by a model that has seen it.
+    A word that training has not seen gets the *floor*: what its contexts hold back, shared evenly between all known
+    tokens and itself. Each of two folds gets its own model, so that no text need be scored by a model that has seen it.
     A null text is empty, and without any text all tokens are equally likely.
     """
-    if order < 1 or 1 << vocabulary_bits <= FIRST_WORD or order * vocabulary_bits + FOLDS > MAX_GRAM_BITS:
-        raise ValueError(f"A token needs at least 8 bits, and an n-gram's may take at most {MAX_GRAM_BITS - FOLDS}.")
-    layout, texts = GramLayout(order, vocabulary_bits), keyed_texts(trusted)
-    with workspace(trusted.sparkSession) as keep:
-        words = _tally(texts, lambda chunk: split_words(chunk["text"]).hashes().view(np.int64))
-        frequent = words.where(F.col("count") >= _MIN_WORD_COUNT).orderBy(F.desc("count"), "gram")
-        vocabulary = np.sort(stage(frequent.limit((1 << vocabulary_bits) - FIRST_WORD)).toArrow()["gram"].to_numpy())
-
-        def predicted_grams(chunk: pa.RecordBatch) -> np.ndarray:
-            grams, lengths = grams_of(chunk["text"], folds_of(chunk), vocabulary, layout)
-            return np.delete(grams, np.cumsum(lengths) - lengths)
-
-        counts = [stage(_tally(texts, predicted_grams))]
-        for length in range(order, 1, -1):
-            # A shorter n-gram counts once for each different token that has come before it.
-            counts.insert(0, stage(counts[0].groupBy(_shorter(layout, length).alias("gram")).count()))
-
-        levels = []
-        for length, (table, discounts) in enumerate(zip(counts, _discounts(counts)), 1):
-            lower = levels[-1] if levels else None
-            levels.append(stage(_interpolate(table, lower, discounts, layout, length, vocabulary)))
-        weights = stage(_weights(levels, layout))
-
-        rows, total = weights.agg(F.count("*"), F.sum("count")).first()
-        # Fewer than n n-grams can each have more than an n-th of all counts.
-        is_hot = (F.col("gram") < 2 * FOLDS << vocabulary_bits) | (F.col("count") > (total or 0) / max_hot_grams)
-        hot, shards = weights.where(is_hot).toArrow().sort_by("gram"), max(1, math.ceil(rows / grams_per_shard))
-        dealt = weights.where(~is_hot).select(shard_of(F.col("gram"), shards).alias("shard"), "gram", "weight")
-        packed = keep(dealt.groupBy("shard").applyInArrow(_pack_shard, "shard bigint, grams binary, weights binary"))
-        return LanguageModel(layout, vocabulary, hot["gram"].to_numpy(), hot["weight"].to_numpy(), packed, shards)
-
-
-def _tally(texts: DataFrame, extract: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """``(gram, count)`` for the integers that ``extract`` finds in the texts, counted within each block first."""
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, TEXT_BYTES_AT_ONCE):
-            values = np.concatenate([extract(chunk) for chunk in text_chunks([block])])
-            yield pa.record_batch(list(np.unique(values, return_counts=True)), ["gram", "count"])
-
-    by_block = texts.mapInArrow(count_blocks, "gram bigint, count bigint")
-    return by_block.groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def _shorter(layout: GramLayout, length: int) -> Column:
-    """An n-gram of ``length`` tokens without its first."""
-    kept_bits = (length - 1) * layout.bits
-    return F.shiftleft(F.shiftright("gram", length * layout.bits), kept_bits) + F.col("gram") % (1 << kept_bits)
-
-
-def _discounts(counts: list[DataFrame]) -> list[tuple[float, ...]]:
-    """For each length, what is taken off counts of 1, 2 and more, from how many n-grams have counts of 1 to 4."""
-    tagged = (table.select(F.lit(index), "count").toDF("index", "n") for index, table in enumerate(counts))
-    rare = reduce(DataFrame.union, tagged).where(F.col("n") <= 4).groupBy("index", "n").count()
-    having = np.zeros((len(counts), 5))
-    for index, count, grams in rare.collect():
-        having[index, count] = grams
-
-    def estimate(n: np.ndarray) -> tuple[float, ...]:
-        if not n[1:].all():
-            return _DEFAULT_DISCOUNTS
-        discounts = tuple(float(k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k]) for k in (1, 2, 3))
-        return discounts if min(discounts) > 0 else _DEFAULT_DISCOUNTS
-
-    return list(map(estimate, having))
-
-
-def _interpolate(
-    counts: DataFrame,
-    lower: DataFrame | None,
-    discounts: tuple[float, ...],
-    layout: GramLayout,
-    length: int,
-    vocabulary: np.ndarray,
-) -> DataFrame:
-    """Each n-gram's ``weight`` and, below the full order, its ``probability``. One per context has its ``backoff``.
-
-    No key here is hot, however frequent: a context or a suffix has at most one n-gram for each token.
+    if order < 1:
+        raise ValueError("An n-gram needs at least one token.")
+    spark, texts = trusted.sparkSession, keyed_texts(trusted)
+    with scratch_scope():
+        by_block = texts.mapInArrow(_count_tokens, "gram bigint, count bigint")
+        tokens = stage(by_block.groupBy("gram").agg(F.sum("count").alias("count")))
+        token_id = F.shiftright("gram", 1)
+        size, total = tokens.where(token_id != START).agg(F.count_distinct(token_id), F.sum("count")).first()
+        # Fewer than n n-grams can each have more than an n-th of all occurrences.
+        hot_from = order * (total or 0) / max_hot_grams
+        hot_tokens = tokens.where(F.col("count") > hot_from).toArrow()["gram"].to_numpy()
+        parts = _plan_parts(tokens, total or 0, grams_per_shard / order)
+
+    folder = new_path(spark, "corpus")
+    with scratch_scope():
+        dealt = texts.mapInArrow(partial(_deal_grams, order, parts), _COUNTS).groupBy("part")
+        schema = f"{_COUNTS}, having array<bigint>, hot array<bigint>"
+        counts = stage(dealt.applyInArrow(lambda rows: _merge_part(hot_from, rows), schema))
+        having = _counts_of_counts(counts, order)
+        discounts = np.array([_discounts(some) for some in having])
+
+        packed = counts.drop("having", "hot")
+        sums = stage(_shared_sums(packed, parts, discounts))
+        having[0], discounts[0], empty = _single_tokens(sums)
+
+        shard_count = max(1, math.ceil(having.sum() / grams_per_shard))
+        weigh_part = partial(_weigh_part, empty, discounts, 1 / (size + 1), shard_count)
+        weights = []
+        for wave in waves(spark, parts.number):
+            left, right = (t.where(F.col("part").between(wave[0], wave[-1])).groupBy("part") for t in (packed, sums))
+            schema = "shard bigint, grams binary, weights binary"
+            rows = left.cogroup(right).applyInArrow(lambda part, its_sums: weigh_part(part, its_sums), schema)
+            weights.append(stage(rows, f"{folder}/{wave[0]}"))
+        hot_longer = counts.select(F.explode("hot").alias("gram")).toArrow()["gram"].to_numpy()
+
+    shards = reduce(DataFrame.union, weights)
+    starts = suffix_keys(np.tile(START << 1 | np.arange(FOLDS), (order, 1)))
+    hot = np.unique(np.concatenate([EMPTY_CONTEXTS, *starts, hot_tokens, hot_longer]))
+    backoffs = in_units(empty["held_back"].to_numpy() / empty["total"].to_numpy())
+    hot_weights = _gather(shards, hot) + look_up(hot, empty["gram"].to_numpy(), backoffs)[0]
+    return LanguageModel(order, size, hot, hot_weights, shards, shard_count)
+
+
+def _block_grams(block: pa.RecordBatch, order: int) -> np.ndarray:
+    return np.hstack([grams_of(chunk["text"], folds_of(chunk), order)[0] for chunk in text_chunks([block])])
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, TEXT_BYTES_AT_ONCE):
+        yield pa.record_batch(list(np.unique(_block_grams(block, 1), return_counts=True)), ["gram", "count"])
+
+
+def _plan_parts(tokens: DataFrame, total: int, tokens_per_part: float) -> Parts:
+    """A token that would be the pivot of over half of a part is spread over several."""
+    frequent = tokens.where(F.col("count") > tokens_per_part / 2).toArrow().sort_by("gram")
+    widths = np.ceil(2 * frequent["count"].to_numpy() / tokens_per_part).astype(np.int64)
+    return Parts(max(1, math.ceil(total / tokens_per_part)), frequent["gram"].to_numpy(), widths)
+
+
+def _deal_grams(order: int, parts: Parts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block and part, its packed n-grams with their counts."""
+    for block in text_blocks(batches, TEXT_BYTES_AT_ONCE):
+        grams = _block_grams(block, order)
+        grams = grams.compress(grams[-1] >> 1 != START, axis=1)
+        homes = parts.of(grams)
+        by_home = stable_order(homes)
+        for start, stop in pairwise(run_bounds(homes[by_home])):
+            packed = pack_counts(grams.take(by_home[start:stop], axis=1), np.ones(stop - start, np.int64))
+            yield pa.RecordBatch.from_pylist([{"part": homes[by_home[start]], **packed}])
+
+
+def _merge_part(hot_from: float, rows: pa.Table) -> pa.Table:
+    """A part in one row, with its hot n-grams and, by length, how many n-grams have counts of 1 to 4 and of more."""
+    packed = pack_counts(*map(np.hstack, zip(*map(unpack_counts, rows.to_pylist()))))
+    levels = levels_of(*unpack_counts(packed))
+    having = np.concatenate([np.bincount(np.minimum(level.counts, 5) - 1, minlength=5) for level in levels])
+    hot = np.concatenate([having[:0], *(level.keys[level.occurrences > hot_from] for level in levels[1:])])
+    return pa.Table.from_pylist([{"part": rows["part"][0].as_py(), **packed, "having": having, "hot": hot}])
+
+
+def _counts_of_counts(counts: DataFrame, order: int) -> np.ndarray:
+    having = np.zeros((order, 5))
+    for place, grams in counts.select(F.posexplode("having")).groupBy("pos").agg(F.sum("col")).collect():
+        having.flat[place] = grams
+    return having
+
+
+def _discounts(having: np.ndarray) -> np.ndarray:
+    """What is taken off counts of 1, 2 and more, from how many n-grams have counts of 1 to 4."""
+    if having[:4].all():
+        k = np.arange(1, 4)
+        estimates = k - (k + 1) * having[0] / (having[0] + 2 * having[1]) * having[k] / having[k - 1]
+        if estimates.min() > 0:
+            return np.ceil(estimates / _DISCOUNT_STEP) * _DISCOUNT_STEP
+    return np.array(_DEFAULT_DISCOUNTS)
+
+
+def _shared_sums(packed: DataFrame, parts: Parts, discounts: np.ndarray) -> DataFrame:
+    """``(part, gram, total, held_back, owned)``: what each part shares with others, summed over all of them.
+
+    No key here is hot, however frequent: it has at most one row for each part.
     """
-    if lower is None:
-        rows = counts.withColumn("lower", F.lit(1 / (FIRST_WORD + len(vocabulary))))
-    else:
-        lower = lower.select(F.col("gram").alias("shorter"), F.col("probability").alias("lower"))
-        rows = counts.join(lower, _shorter(layout, length) == F.col("shorter"))
-    context = Window.partitionBy(F.shiftright("gram", layout.bits))
-    discount = F.lit(list(discounts))[F.least("count", F.lit(3)).cast("int") - 1]
-    total, held_back = F.sum("count").over(context), F.sum(discount).over(context)
-    gain = 1 + (F.col("count") - discount) / (held_back * F.col("lower"))
-    backoff = F.when(F.col("gram") == F.min("gram").over(context), _in_units(held_back / total))
-    probability = F.when(F.lit(length < layout.order), gain * held_back / total * F.col("lower")).cast("float")
-    columns = {"weight": _in_units(gain), "backoff": backoff, "probability": probability}
-    return rows.withColumns(columns).select("gram", "count", *columns)
-
-
-def _in_units(factor: Column) -> Column:
-    return F.rint(F.log(factor) * UNITS_PER_NAT).cast("bigint")
-
-
-def _weights(levels: list[DataFrame], layout: GramLayout) -> DataFrame:
-    """Wherever an n-gram occurs it is also the next token's context, so it carries that context's backoff too."""
-    *shorter, longest = (level.select("gram", "weight", "count") for level in levels)
-    contexts = (
-        level.where(F.col("backoff").isNotNull()).select(F.shiftright("gram", layout.bits), "backoff", F.lit(0))
-        for level in levels
+
+    def of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for columns in partial_sums(*unpack_counts(row), parts, discounts):
+                part = np.full(len(columns[0]), row["part"])
+                yield pa.record_batch([part, *columns], ["part", "gram", "total", "held_back"])
+
+    # A single token has one sum as an n-gram and another as a context.
+    same = Window.partitionBy("gram", "is_context")
+    sums = {name: F.sum(name).over(same) for name in ("total", "held_back")}
+    rows = packed.mapInArrow(of_parts, "part bigint, gram bigint, total bigint, held_back double")
+    rows = rows.withColumn("is_context", F.col("held_back") > 0)
+    return rows.withColumns({**sums, "owned": F.col("part") == F.min("part").over(same)}).drop("is_context")
+
+
+def _single_tokens(sums: DataFrame) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """The single tokens' counts of counts, their discounts, and the sums of the empty contexts that they follow."""
+    tokens = sums.where(F.col("owned") & (F.col("held_back") == 0))
+    classes = tokens.groupBy(F.col("gram").bitwiseAND(1), F.least("total", F.lit(5)))
+    having, totals = np.zeros((FOLDS, 5)), np.zeros(FOLDS, np.int64)
+    for fold, count, grams, total in classes.agg(F.count("*"), F.sum("total")).collect():
+        having[fold, count - 1] = grams
+        totals[fold] += total
+    discounts = _discounts(having.sum(axis=0))
+    held_back = having @ discounts[[0, 1, 2, 2, 2]]
+    empty = pa.table({"gram": EMPTY_CONTEXTS, "total": totals, "held_back": held_back, "owned": [False] * FOLDS})
+    return having.sum(axis=0), discounts, empty.filter(totals > 0)
+
+
+def _weigh_part(
+    empty: pa.Table, discounts: np.ndarray, floor: float, shards: int, part: pa.Table, sums: pa.Table
+) -> pa.Table:
+    """A part's weights, in one packed row for each shard."""
+    sums = pa.concat_tables([sums.drop_columns("part").cast(empty.schema), empty])
+    grams, weights = weigh(*unpack_counts(part.to_pylist()[0]), sums, discounts, floor)
+    return pa.Table.from_pylist(
+        [
+            {"shard": shard, "grams": pack_ascending(grams[some]), "weights": pack_small(weights[some])}
+            for shard, some in by_shard(grams, shards)
+        ]
     )
-    both = reduce(DataFrame.union, [*shorter, *contexts]).toDF(*longest.columns)
-    return longest.union(both.groupBy("gram").agg(F.sum("weight"), F.sum("count")))
 
 
-def _pack_shard(rows: pa.Table) -> pa.Table:
-    grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
-    order = stable_order(grams)
-    packed = {"grams": [pack_ascending(grams[order])], "weights": [pack_small(weights[order])]}
-    return pa.table({"shard": rows["shard"][:1], **packed})
+def _gather(shards: DataFrame, grams: np.ndarray) -> np.ndarray:
+    """The weights that the shards hold for a bounded number of sorted n-grams."""
+
+    def find(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            known = unpack_ascending(row["grams"])
+            some = wanted.value[wanted.value.searchsorted(known[0]) : wanted.value.searchsorted(known[-1], "right")]
+            weights, found = look_up(some, known, unpack_small(row["weights"]))
+            yield pa.record_batch({"gram": some[found], "weight": weights[found]})
+
+    with shared(shards.sparkSession, grams) as wanted:
+        rows = shards.mapInArrow(partial(find, wanted), "gram bigint, weight bigint")
+        with scratch_scope():
+            summed = stage(rows.groupBy("gram").agg(F.sum("weight").alias("weight"))).toArrow().sort_by("gram")
+    return look_up(grams, summed["gram"].to_numpy(), summed["weight"].to_numpy())[0]

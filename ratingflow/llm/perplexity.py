@@ -1,14 +1,13 @@
 """Score documents with a language model, and reject those that are far less likely than is usual in their language.
 
 The model may be larger than any machine, so the documents' n-grams are joined to its shards. Each block of documents
-sends every shard one packed list of ``(n-gram, document, count)``, and gets one packed list of sums back.
+sends every shard one packed list of n-grams with their documents, and gets one packed list of sums back.
 The most frequent n-grams, which would be the join's hot keys, are answered from a broadcast of bounded size.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,32 +16,24 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.llm.corpus import KEY_TYPE, doc_id, group_key, keyed_texts, with_keys
+from ratingflow.llm.corpus import KEY_TYPE, doc_id, group_key, keyed_texts, per_document, with_keys
 from ratingflow.llm.kernels.batches import (
     pack_ascending,
     pack_small,
     run_bounds,
-    stable_order,
     text_blocks,
     text_chunks,
     unpack_ascending,
     unpack_small,
 )
-from ratingflow.llm.kernels.ngrams import FOLDS, GramLayout, grams_of, weights_of
-from ratingflow.llm.kneser_ney import (
-    MAX_GRAM_BITS,
-    TEXT_BYTES_AT_ONCE,
-    UNITS_PER_NAT,
-    LanguageModel,
-    folds_of,
-    shard_of,
-)
-from ratingflow.llm.staging import shared, stage
+from ratingflow.llm.kernels.gram_counts import UNITS_PER_NAT, add_by_key
+from ratingflow.llm.kernels.ngrams import EMPTY_CONTEXTS, by_shard, grams_of, look_up, shard_of, suffix_keys
+from ratingflow.llm.kneser_ney import TEXT_BYTES_AT_ONCE, LanguageModel, folds_of, waves
+from ratingflow.llm.staging import shared, stage, workspace
 from ratingflow.operators.skew import join_lookup
 
 _MAX_BROADCAST_IDS = 1_000_000
-_DOC_BITS = 63 - MAX_GRAM_BITS
-_DOC_MASK = (1 << _DOC_BITS) - 1
+_DOCS_AT_ONCE = 1 << 13
 
 # A shard is copied to as many *lanes* as it takes for each to answer for no more than this much text.
 _TEXT_BYTES_PER_TASK = 64 << 20
@@ -58,20 +49,21 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classify_by_perplexity(
-    docs: DataFrame, model: LanguageModel, quantile: float = 0.75, reach: float = 3.0
+    docs: DataFrame, model: LanguageModel, quantile: float = 0.75, reach: float = 1.5
 ) -> DataFrame:
     """``(doc_id, lang, n_tokens, perplexity, max_perplexity, kept, doc)`` for every row; ``doc`` is its key.
 
     Each text is scored, with its end as one more token, by the model of the fold that it is not in. A language's
     limit is the ``quantile`` of all its documents' log-perplexities, plus ``reach`` times the distance from their lower
-    quartile to that. With no reach a fixed share goes. The default, Tukey's outer fence, leaves a clean corpus whole.
+    quartile to that. With no reach a fixed share goes. The default is Tukey's inner fence.
 
     A text that is null or has no words has no perplexity and is rejected. Null is a language like any other.
     Repeated rows each count and each come back, other columns are ignored, and no rows give no rows.
     """
     cost = F.when(F.col("n_tokens") > 1, model.uniform_cost - F.col("weight") / F.col("n_tokens") / UNITS_PER_NAT)
-    with shared(docs.sparkSession, (model.vocabulary, model.hot_grams, model.hot_weights)) as local:
-        scored = stage(_sum_weights(docs, model, local).withColumns({"cost": cost, "lang_key": group_key("lang")}))
+    spark = docs.sparkSession
+    with workspace(spark) as keep, shared(spark, (model.hot_grams, model.hot_weights)) as local:
+        scored = keep(_sum_weights(docs, model, local).withColumns({"cost": cost, "lang_key": group_key("lang")}))
     # Rounding bounds the number of distinct values that the exact quantiles have to count.
     low, high = (F.percentile(F.round("cost", 3), share) for share in (min(0.25, quantile), quantile))
     limits = stage(scored.groupBy("lang_key").agg((high + reach * (high - low)).alias("limit")))
@@ -95,12 +87,24 @@ def _sum_weights(docs: DataFrame, model: LanguageModel, local: Broadcast) -> Dat
     """``(doc, lang, n_tokens, weight)`` for every row, with the sum of the weights of all its n-grams."""
     tasks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _TEXT_BYTES_PER_TASK
     lanes = math.ceil(max(docs.sparkSession.sparkContext.defaultParallelism, tasks) / model.shard_count)
-    copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lanes - 1))))
     # Sorted, a task that is run again after a failure forms the very same blocks.
     texts = keyed_texts(docs, F.col("lang").cast("string").alias("lang")).sortWithinPartitions("doc", "lang")
+    sums = [stage(_join_wave(texts, model, local, lanes, wave)) for wave in waves(docs.sparkSession, model.shard_count)]
+    if len(sums) == 1:
+        return sums[0]
+    # Repeated rows share their key, and have the same sum in each wave.
+    numbered = (rows.select("doc", "weight", F.lit(wave).alias("wave")) for wave, rows in enumerate(sums))
+    totals = reduce(DataFrame.union, numbered).distinct().groupBy("doc").agg(F.sum("weight").alias("weight"))
+    return sums[0].drop("weight").join(per_document(totals), "doc")
+
+
+def _join_wave(texts: DataFrame, model: LanguageModel, local: Broadcast, lanes: int, wave: range) -> DataFrame:
+    """Like ``_sum_weights``, for the n-grams that belong to the shards in ``wave``."""
+    shards = model.shards.where(F.col("shard").between(wave[0], wave[-1]))
+    copies = shards.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lanes - 1))))
     requests = texts.mapInArrow(
-        partial(_request, local, model.layout, model.shard_count, lanes),
-        f"shard bigint, lane bigint, block bigint, {_ROSTER}, postings binary, counts binary",
+        partial(_request, local, model.order, model.shard_count, wave, lanes),
+        f"shard bigint, lane bigint, block bigint, {_ROSTER}, grams binary, counts binary, owners binary",
     )
     meetings = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
     answers = meetings.applyInArrow(_answer, f"block bigint, {_ROSTER}, owners binary, sums binary")
@@ -108,60 +112,66 @@ def _sum_weights(docs: DataFrame, model: LanguageModel, local: Broadcast) -> Dat
 
 
 def _request(
-    local: Broadcast, layout: GramLayout, shards: int, lanes: int, batches: Iterator[pa.RecordBatch]
+    local: Broadcast, order: int, shards: int, wave: range, lanes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each block and shard, the n-grams that the broadcast cannot answer.
+    """For each block and shard, the n-grams that the broadcast cannot answer, how often each occurs, and where.
 
     The first request of a block also carries its *roster*: the documents with their tokens and their sums so far.
     """
     task = TaskContext.get().partitionId()
-    blocks = text_blocks(batches, TEXT_BYTES_AT_ONCE, max_rows=1 << _DOC_BITS)
+    blocks = text_blocks(batches, TEXT_BYTES_AT_ONCE, max_rows=_DOCS_AT_ONCE)
     for number, block in enumerate(blocks, task << 32):
-        tokens, sums, postings, counts = _score_locally(block, layout, *local.value)
+        tokens, sums, grams, owners = _score_locally(block, order, shards, wave, *local.value)
         roster = block.drop_columns("text").append_column("n_tokens", tokens).append_column("weight", sums)
-        homes = shard_of(postings >> _DOC_BITS, shards)
-        order = stable_order(homes)
-        for start, stop in pairwise(run_bounds(homes[order])) if len(order) else [(0, 0)]:
-            some = order[start:stop]
+        for shard, some in by_shard(grams, shards) if len(grams) else [(wave[0], slice(0, 0))]:
+            bounds = run_bounds(grams[some])
             yield pa.record_batch(
                 {
-                    "shard": [homes[some].max(initial=0)],
+                    "shard": [shard],
                     "lane": [task % lanes],
                     "block": [number],
-                    "roster": pa.ListArray.from_arrays([0, 0 if start else len(roster)], roster.to_struct_array()),
-                    "postings": [pack_ascending(postings[some])],
-                    "counts": [pack_small(counts[some])],
+                    "roster": pa.ListArray.from_arrays([0, 0 if some.start else len(roster)], roster.to_struct_array()),
+                    "grams": [pack_ascending(grams[some][bounds[:-1]])],
+                    "counts": [pack_small(np.diff(bounds))],
+                    "owners": [pack_small(owners[some])],
                 }
             )
 
 
 def _score_locally(
-    block: pa.RecordBatch, layout: GramLayout, vocabulary: np.ndarray, hot_grams: np.ndarray, hot_weights: np.ndarray
+    block: pa.RecordBatch, order: int, shards: int, wave: range, hot_grams: np.ndarray, hot_weights: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """Each text's tokens and sum of hot weights; the other n-grams, each with its text's number; and their counts."""
-    found = [grams_of(chunk["text"], 1 - folds_of(chunk), vocabulary, layout) for chunk in text_chunks([block])]
-    grams, lengths = map(np.concatenate, zip(*found))
-    owners, tokens = np.repeat(np.arange(len(block)), lengths), lengths - 1
-    empty_contexts = FOLDS + 1 - folds_of(block)
-    sums, unanswered = tokens * weights_of(empty_contexts, hot_grams, hot_weights)[0], []
-    for length in range(1, layout.order + 1):
-        postings, counts = np.unique(layout.suffix(grams, length) << _DOC_BITS | owners, return_counts=True)
-        weights, answered = weights_of(postings >> _DOC_BITS, hot_grams, hot_weights)
-        np.add.at(sums, postings & _DOC_MASK, weights * counts)
-        unanswered.append((postings[~answered], counts[~answered]))
-    return tokens, sums, *map(np.concatenate, zip(*unanswered))
+    """Each text's tokens and sum of hot weights in a wave; its other n-grams, sorted; and the text of each."""
+    found, lengths = [], []
+    for chunk in text_chunks([block]):
+        grams, counts = grams_of(chunk["text"], 1 - folds_of(chunk), order)
+        owners = np.repeat(len(lengths) + np.arange(len(chunk), dtype=np.int32), counts)
+        lengths.extend(counts)
+        for keys in suffix_keys(grams):
+            homes = shard_of(keys, shards)
+            inside = np.flatnonzero((homes >= wave.start) & (homes < wave.stop))
+            found.append((keys[inside], owners[inside]))
+    keys, owners = map(np.concatenate, zip(*found))
+    by_key = np.argsort(keys)
+    keys, owners, tokens = keys[by_key], owners[by_key], np.array(lengths) - 1
+    # Every token follows the empty context. The first wave accounts for that.
+    sums = tokens * look_up(EMPTY_CONTEXTS[1 - folds_of(block)], hot_grams, hot_weights)[0] * (wave.start == 0)
+    weights, answered = look_up(keys, hot_grams, hot_weights)
+    np.add.at(sums, owners, weights)
+    return tokens, sums, keys[~answered], owners[~answered]
 
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
     """For each request to one shard, the numbers of the documents that gain something there, and how much."""
     grams = weights = np.zeros(0, np.int64)
-    for table in shard.to_pylist():
-        grams, weights = unpack_ascending(table["grams"]), unpack_small(table["weights"])
+    if len(shard) and len(requests):
+        pieces = ((unpack_ascending(row["grams"]), unpack_small(row["weights"])) for row in shard.to_pylist())
+        grams, weights = add_by_key(*map(np.concatenate, zip(*pieces)))
     owners, gains = [], []
-    for packed, counts in zip(requests["postings"], requests["counts"]):
-        postings, sums = unpack_ascending(packed.as_py()), np.zeros(1 << _DOC_BITS, np.int64)
-        found, _ = weights_of(postings >> _DOC_BITS, grams, weights)
-        np.add.at(sums, postings & _DOC_MASK, found * unpack_small(counts.as_py()))
+    for asked, counts, texts in zip(requests["grams"], requests["counts"], requests["owners"]):
+        found, _ = look_up(unpack_ascending(asked.as_py()), grams, weights)
+        sums = np.zeros(_DOCS_AT_ONCE, np.int64)
+        np.add.at(sums, unpack_small(texts.as_py()), np.repeat(found, unpack_small(counts.as_py())))
         owners.append(pack_ascending(np.flatnonzero(sums)))
         gains.append(pack_small(sums[sums != 0]))
     packed = {"owners": pa.array(owners, pa.binary()), "sums": pa.array(gains, pa.binary())}

@@ -1,13 +1,13 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.llm.kernels.ngrams import END, FIRST_WORD, START, token_ids
-from ratingflow.llm.kernels.words import split_words
 from ratingflow.llm.kneser_ney import train_language_model
 from ratingflow.llm.perplexity import classify_by_perplexity, keep_likely_documents, trusted_documents
 from ratingflow.llm.queries import load_table
@@ -38,23 +38,28 @@ class TextbookModel:
         return (self.discounted[gram] + self.held_back[gram[:-1]] * lower) / total if total else lower
 
 
-@pytest.mark.parametrize(("order", "bits"), [(3, 9), (4, 8)])
-def test_sharded_scores_equal_the_textbook_model(spark, many_partitions, order, bits):
+def tokens_of(text: str | None) -> list[str | int]:
+    """The words, with the number of repeats so far, up to eight, for each that repeats the one before it."""
+    return [min(repeats, 8) or word for _, run in groupby(words_of(text)) for repeats, word in enumerate(run)]
+
+
+@pytest.mark.parametrize(("order", "grams_per_shard"), [(1, 3000), (3, 3000), (4, 3000), (3, 800)])
+def test_sharded_scores_equal_the_textbook_model(spark, many_partitions, order, grams_per_shard):
     trusted = [Doc(i, prose(i, 150)) for i in range(60)] + ODD_DOCS[:3]
     docs = trusted + ODD_DOCS[3:] + [Doc(100 + i, prose(-i, 80), "de") for i in range(1, 20)]
-    model = train_language_model(corpus(spark, trusted), order, bits, max_hot_grams=500, grams_per_shard=3000)
+    model = train_language_model(corpus(spark, trusted), order, max_hot_grams=500, grams_per_shard=grams_per_shard)
     rows = classify_by_perplexity(corpus(spark, docs), model).collect()
     hashes = dict(corpus(spark, docs).select("text", F.xxhash64("text")).collect())
 
     def grams(text: str | None, fold: int) -> list[tuple]:
-        ids = token_ids(split_words(pa.array([(text or "").encode()])), model.vocabulary).tolist()
-        ids = [START] * (order - 1) + ids + [END]
+        ids = [" start"] * (order - 1) + tokens_of(text) + [" end"]
         return [(fold % 2, *ids[i : i + order]) for i in range(len(ids) - order + 1)]
 
-    size = FIRST_WORD + len(model.vocabulary)
+    vocabulary = {token for doc in trusted for token in tokens_of(doc.text)} | {" end", " unseen"}
+    size = len(vocabulary)
     textbook = TextbookModel([gram for doc in trusted for gram in grams(doc.text, hashes[doc.text])], order, size)
     context = grams(trusted[0].text, hashes[trusted[0].text])[5][:-1]
-    assert sum(textbook.probability((*context, token)) for token in range(size)) == pytest.approx(1)
+    assert sum(textbook.probability((*context, token)) for token in vocabulary) == pytest.approx(1)
 
     assert bag((row.doc_id, row.lang) for row in rows) == bag((doc.doc_id, doc.lang) for doc in docs)
     texts = {value: text for text, value in hashes.items()}
@@ -70,7 +75,7 @@ def test_sharded_scores_equal_the_textbook_model(spark, many_partitions, order,
         own = [row for row in rows if row.lang == lang and row.perplexity]
         low, high = np.quantile([math.log(row.perplexity) for row in own], [0.25, 0.75])
         (limit,) = {row.max_perplexity for row in own}
-        assert math.log(limit) == pytest.approx(high + 3 * (high - low), abs=0.01)
+        assert math.log(limit) == pytest.approx(high + 1.5 * (high - low), abs=0.01)
 
 
 def test_junk_goes_and_prose_stays_among_documents_whose_labels_were_held_out(spark, data_dir):
@@ -85,6 +90,28 @@ def test_junk_goes_and_prose_stays_among_documents_whose_labels_were_held_out(sp
     assert share_kept[0] <= 0.1
 
 
+def test_random_letters_are_rejected_in_every_language(spark, data_dir):
+    docs, draw = load_table(spark, data_dir), random.Random(1)
+    model = train_language_model(trusted_documents(docs, load_table(spark, data_dir, "labels")))
+    # Gibberish made up for this test.
+    words = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9))) for _ in range(4000)]
+    noise = [Doc(-1 - i, " ".join(words[i::20]) + ".", lang) for i, lang in enumerate(["en", "de", "fr", "es"] * 5)]
+    both = docs.unionByName(corpus(spark, noise).select(*Doc._fields), allowMissingColumns=True)
+    judged = classify_by_perplexity(both, model).where(F.col("doc_id") < 0)
+    assert [row.kept for row in judged.collect()] == [False] * 20
+
+
+def test_the_order_of_rare_words_counts_in_a_large_vocabulary(spark):
+    phrases = [[f"w{i}x{j}" for j in range(100)] for i in range(700)]
+    trusted = [Doc(i, " ".join(words) + " " * blanks) for i, words in enumerate(phrases) for blanks in range(20)]
+    model = train_language_model(corpus(spark, trusted))
+    docs = [Doc(step, " ".join(words[::step])) for words in phrases for step in (1, -1)]
+    rows = classify_by_perplexity(corpus(spark, docs), model).collect()
+    assert max(row.perplexity for row in rows if row.doc_id == 1) < 2
+    assert min(row.perplexity for row in rows if row.doc_id == -1) > 70_000
+    assert model.vocabulary_size == 70_001
+
+
 def test_only_undisputed_good_labels_are_trusted(spark):
     labels = [(1, 1), (1, 1), (2, 1), (2, 0), (3, None), (4, 1), (4, None), (None, 1)]
     docs = corpus(spark, [Doc(i, "text") for i in (1, 2, 3, 4, 5, None)])
