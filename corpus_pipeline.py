@@ -25,8 +25,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more documents share, and count the characters anew."""
-    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    """Take out the lines that ten or more documents share, but for their first occurrence, and recount characters."""
+    texts = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    cleaned = drop_common_lines(texts, keep_first=True)
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
     return cleaned.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
 

@@ -59,6 +59,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     assert Counter(row.doc_id for row in pieces if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_one_copy_of_a_much_copied_text_outlasts_line_removal(spark, tiny_dir):
+    text = "first line\nsecond line"
+    docs = corpus(spark, [Doc(i, text) for i in range(12)])
+    stripped = corpus_pipeline.remove_common_lines(spark, docs, tiny_dir)
+    assert dict(stripped.select("doc_id", "text").collect()) == {0: text} | dict.fromkeys(range(1, 12), "")
+
+
 def test_the_pipeline_takes_odd_rows(spark, tmp_path):
     docs = corpus(spark, ODD_DOCS).withColumn("n_chars", F.lit(None).cast("long"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
