@@ -14,15 +14,15 @@ _OPENS = rf'(?:(?:"{_QUOTED_TEXT}")?{_UNQUOTED_REST})*"{_QUOTED_TEXT}'
 _ENDS_QUOTED = rf"\A{_OPENS}\z", rf'\A{_QUOTED_TEXT}(?:"{_UNQUOTED_REST}{_OPENS})?\z'
 
 
-def by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], Iterator[pa.Array]]]:
-    """For each ``(file, start)`` among ``(file, start, line)`` rows, its lines in one or more arrays."""
+def by_split(batches: Iterable[pa.RecordBatch], *facts: str) -> Iterator[tuple[tuple, Iterator[pa.Array]]]:
+    """For each split among ``(file, start, line, *facts)`` rows: ``(file, start, *facts)``, and its lines in arrays."""
 
-    def runs() -> Iterator[tuple[tuple[int, int], pa.Array]]:
+    def runs() -> Iterator[tuple[tuple, pa.Array]]:
         for batch in filter(len, batches):
             files, starts = batch["file"].to_numpy(), batch["start"].to_numpy()
             changes = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])) + 1
             for first, last in pairwise([0, *changes, len(batch)]):
-                yield (int(files[first]), int(starts[first])), batch["line"][first:last]
+                yield tuple(batch[name][first].as_py() for name in ("file", "start", *facts)), batch["line"][first:last]
 
     return ((split, (lines for _, lines in group)) for split, group in groupby(runs(), lambda run: run[0]))
 

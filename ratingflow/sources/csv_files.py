@@ -1,8 +1,8 @@
 """CSV files with a header, read under a declared schema and written without damage to their text.
 
 Spark reads a file whose values may hold line breaks in a single task, since a task in its middle cannot tell whether
-it starts inside quotes. Here a first pass works out both cases for every split. Chaining these few results gives
-each split its true start, and all of them can then put their lines together into records at the same time.
+it starts inside quotes. Here a first pass works out both cases for every split. A window over each file's results
+gives each split its true start, and all of them can then put their lines together into records at the same time.
 """
 
 import csv
@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
@@ -19,7 +19,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ratingflow.functions import csv_text
 from ratingflow.functions.text import parse_export_id
 from ratingflow.kernels.quotes import by_split, ends_quoted
-from ratingflow.sources.scratch import share
+from ratingflow.operators.skew import fits_broadcast
+from ratingflow.sources.scratch import materialize
 
 # Quotes are escaped by doubling, backslashes are ordinary and white space is part of a value.
 _DIALECT = {
@@ -34,6 +35,8 @@ _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 # The most of a record that may reach over from one split into the next.
 _MAX_OVERHANG_BYTES = 1 << 20
 
+_SPLIT = ["file", "start"]
+
 _SPLIT_FACTS = pa.schema(
     {
         "file": pa.int64(),
@@ -107,44 +110,60 @@ def _read_records(spark: SparkSession, path: str, multiline: bool) -> tuple[set[
             overhang = overhang if start and len(overhang) <= _MAX_OVERHANG_BYTES else None
             yield pa.record_batch([[file], [start], [first], [quoted], [overhang], [closed]], schema=_SPLIT_FACTS)
 
-    splits = lines.mapInArrow(scout, from_arrow_schema(_SPLIT_FACTS))
-    headers, plans = _chain(sorted(splits.collect(), key=lambda split: split[:2]), path)
-    shared = share(spark, plans)
+    plans = _with_starts(materialize(lines.mapInArrow(scout, from_arrow_schema(_SPLIT_FACTS))))
+    headers, too_long = plans.agg(
+        F.collect_set(F.when(F.col("header"), F.col("first"))),
+        F.min(F.when(F.col("quoted") & F.col("overhang").isNull(), F.col("start"))),
+    ).first()
+    if too_long is not None:
+        raise ValueError(f"A quote in {path} stays open for too long after byte {too_long}.")
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def filled(records: pa.Array) -> pa.RecordBatch:
-            records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
-            return pa.record_batch({"record": records.filter(pc.not_equal(pc.binary_length(records), 0))})
+        def filled(split: tuple[int, int], records: pa.Array, is_open: bool = False) -> pa.RecordBatch:
+            records = records.filter(pc.invert(pc.is_in(records, pa.array([b"", b"\r"]))))
+            labels = [np.full(len(records), value) for value in (*split, is_open)]
+            return pa.record_batch([*labels, records], [*_SPLIT, "open", "record"])
 
-        for split, arrays in by_split(batches):
-            plan, unfinished = shared.value[split], []
-            quoted, foreign, header = plan["quoted"], int(plan["quoted"]), int(plan["header"])
+        for (*split, quoted, header), arrays in by_split(batches, "quoted", "header"):
+            unfinished, foreign, header = [], int(quoted), int(header)
             for some in arrays:
                 (states,) = ends_quoted(some, np.array([quoted])) & multiline
                 some, quoted = pa.concat_arrays([*unfinished, some]), states[-1]
                 ends = np.append(0, np.flatnonzero(~states) + 1 + len(some) - len(states))
                 unfinished = [some[ends[-1] :]]
                 if len(ends) > 1:
-                    records = filled(pc.binary_join(pa.ListArray.from_arrays(ends, some), b"\n")[foreign:])
+                    records = filled(split, pc.binary_join(pa.ListArray.from_arrays(ends, some), b"\n")[foreign:])
                     yield records[header:]
                     foreign, header = 0, int(header and not len(records))
             if quoted and not foreign:
-                yield filled(pa.array([b"\n".join(unfinished[0].to_pylist()) + plan["rest"]]))
-
-    return headers, lines.mapInArrow(join_lines, "record binary")
-
-
-def _chain(splits: list, path: str) -> tuple[set[bytes], dict[tuple[int, int], dict]]:
-    """The headers, and per split: whether it starts ``quoted`` or with a ``header``, and its last record's ``rest``."""
-    headers, quoted, plans, owner = {}, {}, {}, None
-    for split in splits:
-        inside = quoted.get(split.file, False)
-        plan = plans[split.file, split.start] = {"quoted": inside, "header": not headers.get(split.file), "rest": b""}
-        if inside and split.overhang is None:
-            raise ValueError(f"A quote in {path} stays open for too long after byte {split.start}.")
-        if inside:
-            owner["rest"] += split.overhang
-        if split.closed or not inside:
-            owner = plan
-        headers[split.file], quoted[split.file] = headers.get(split.file) or split.first, split.ends[inside]
-    return {bytes(header) for header in headers.values() if header}, plans
+                yield filled(split, pa.array([b"\n".join(unfinished[0].to_pylist())]), is_open=True)
+
+    begun = _with_plans(lines, plans).mapInArrow(join_lines, "file bigint, start bigint, open boolean, record binary")
+    rests = plans.where("quoted").groupBy("file", F.col("owner").alias("start"), F.lit(True).alias("open"))
+    overhangs = F.array_sort(F.collect_list(F.struct("start", "overhang")))["overhang"]
+    rests = materialize(rests.agg(F.aggregate(overhangs, F.lit(b""), lambda a, b: F.concat(a, b)).alias("rest")))
+    whole = F.concat("record", F.coalesce("rest", F.lit(b"")))
+    trimmed = F.substring(whole, 1, F.length(whole) - F.endswith(whole, F.lit(b"\r")).cast("int"))
+    return set(map(bytes, headers)), begun.join(rests, [*_SPLIT, "open"], "left").select(trimmed.alias("record"))
+
+
+def _with_starts(splits: DataFrame) -> DataFrame:
+    """Add whether each split starts ``quoted`` or with a ``header``, and the ``owner`` of the record it starts in."""
+    in_file = Window.partitionBy("file").orderBy("start")
+    so_far, before = (in_file.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    # A split keeps the state, flips it, or settles it whatever it was.
+    from_outside, from_inside = F.col("ends")[0], F.col("ends")[1]
+    splits = splits.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
+    settled = F.last(F.when(from_outside == from_inside, from_outside != F.col("flipped")), True).over(before)
+    splits = splits.withColumn("quoted", F.coalesce(settled, F.lit(False)) != F.lag("flipped", 1, False).over(in_file))
+    owner = F.max(F.when(F.col("closed") | ~F.col("quoted"), F.col("start"))).over(before)
+    return splits.withColumns({"header": F.count("first").over(before) == 0, "owner": owner})
+
+
+def _with_plans(lines: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each split's lines, together and in order, with how the split starts."""
+    starts = materialize(plans.select(*_SPLIT, "quoted", "header"))
+    if fits_broadcast(starts):
+        return lines.join(F.broadcast(starts), _SPLIT, "left")
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    return numbered.join(starts, _SPLIT, "left").repartition(*_SPLIT).sortWithinPartitions(*_SPLIT, "number")

@@ -149,6 +149,27 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path)
         assert bag(reviews) == bag(map(five_fields, csv_records(text)[1:]))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_records_that_cross_splits_are_never_collected(spark, tmp_path, monkeypatch, broadcast_limit):
+    # The reviews are made up, and each spans several splits.
+    reviews = "".join(f'{user},2,,5,"' + 'more, ""and"" more\r\n' * 60 + '"\r\n' for user in range(20))
+    text = f"user_id,recipe_id,date,rating,review\n{reviews}"
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+
+    def watched(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    settings = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with session_settings(spark, settings):
+        monkeypatch.setattr(frame, "collect", watched)
+        read = RAW_REVIEWS.read(spark, str(tmp_path / "export.csv"))
+        assert sum(map(len, collected)) == 1
+        assert bag(read) == bag(map(five_fields, csv_records(text)[1:]))
+
+
 def test_files_with_other_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,name\n1,x\n")
     (tmp_path / "b.csv").write_text("name,id\nx,1\n")
