@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -105,3 +106,25 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that holds, after the block, the number of tasks of each stage of its jobs."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    sizes += [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage]
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What a local session has written to shuffle files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
