@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from ratingflow.config import ModelSettings
-from ratingflow.operators import refit, skew
+from ratingflow.operators import evaluation, refit, skew
 from ratingflow.operators.factorization import fit_als
+from ratingflow.sources.scratch import checkpoint_folder
 from ratingflow.sources.tables import RATINGS
 from tests.awkward_tables import write_table
 from tests.support import bag, shuffled_bytes
@@ -45,3 +46,12 @@ def test_hot_ids_and_repeated_rows_are_spread_over_blocks(spark, tmp_path, monke
     assert max(blocks.values()) < blocks.total() / 3
     for ours, theirs in zip(sorted(fit_als(ratings, settings).vectors().collect()), expected, strict=True):
         assert ours[:2] == theirs[:2] and np.allclose(ours[2], theirs[2], atol=1e-6)
+
+
+def test_tuning_keeps_only_the_folds_and_the_errors_of_each_trial(spark, log):
+    def tables():
+        return set(Path(checkpoint_folder(spark).removeprefix("file:")).rglob("_SUCCESS"))
+
+    earlier = tables()
+    assert evaluation.tune_als(RATINGS.read(spark, log), [2], [0.1], 2, ModelSettings(iterations=1)).count() == 1
+    assert len(tables() - earlier) == 1 + 2
