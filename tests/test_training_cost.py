@@ -55,3 +55,9 @@ def test_tuning_keeps_only_the_folds_and_the_errors_of_each_trial(spark, log):
     earlier = tables()
     assert evaluation.tune_als(RATINGS.read(spark, log), [2], [0.1], 2, ModelSettings(iterations=1)).count() == 1
     assert len(tables() - earlier) == 1 + 2
+
+
+def test_an_implicit_iteration_shuffles_a_few_bytes_per_rating(spark, log):
+    before = shuffled_bytes(spark)
+    fit_als(RATINGS.read(spark, log), ModelSettings(iterations=9, implicit=True, nonnegative=False))
+    assert 0 < shuffled_bytes(spark) - before < 9 * 10 * ROWS
