@@ -1,40 +1,82 @@
-"""Count the fans that the recipes of one tile share."""
+"""Deal likes to tiles, and count the fans that the recipes of one tile share.
+
+Recipes fall into ``groups`` groups. Tile ``low * groups + high`` holds the pairs between two of them, both ways.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ratingflow.kernels.arrays import pack, runs, unpack, unpack_all
+
+# What a tile must know of a recipe. It is ``whole`` if all its fans are in one group.
+FACTS = "recipe_id", "fans", "signature", "whole"
+
+_ENTRIES_AT_ONCE = 1 << 19
+
+
+def deal_likes(likes: pa.Table, groups: int) -> pa.Table:
+    """For a bucket of users, one packed row per tile and group: the likes that meet another of their user there."""
+    likes = likes.combine_chunks().sort_by([("group", "ascending"), ("user_id", "ascending")])
+    users = np.unique(likes["user_id"].to_numpy(), return_inverse=True)[1]
+    facts = {name: likes[name].to_numpy() for name in FACTS}
+    homes, bucket, pieces = likes["group"].to_numpy(), likes["bucket"][0].as_py(), []
+    for other, theirs in runs(homes):
+        partners = np.bincount(users[theirs], minlength=users.max() + 1)[users]
+        partners[theirs] -= 1
+        meeting = np.flatnonzero(partners)
+        for group, some in runs(homes[meeting]):
+            place = {"tile": min(group, other) * groups + max(group, other), "group": group, "bucket": bucket}
+            packed = {name: pack(values[meeting[some]]) for name, values in facts.items()}
+            pieces.append({**place, "user_gaps": pack(np.diff(users[meeting[some]], prepend=0)), **packed})
+    return pa.Table.from_pylist(pieces)
+
 
 class _Likes:
-    """Lists of likes, one row per like in order of user. Recipes are numbered in order of id."""
+    """One group's likes in a tile, in order of user. Recipes are numbered in order of id."""
 
-    def __init__(self, lists: pa.Table) -> None:
-        lists = lists.sort_by("user_id")
-        self.users = np.repeat(lists["user_id"].to_numpy(), pc.list_value_length(lists["recipe_id"]).to_numpy())
-        values = {name: pc.list_flatten(lists[name]).to_numpy() for name in lists.column_names[2:]}
-        _, first, self.recipes = np.unique(values["recipe_id"], return_index=True, return_inverse=True)
-        self.facts = {name: column[first] for name, column in values.items()}
+    def __init__(self, pieces: pa.Table) -> None:
+        pieces = pieces.sort_by("bucket")
+        buckets = zip(pieces["bucket"].to_pylist(), pieces["user_gaps"].to_pylist())
+        self.users = np.concatenate([(bucket << 32) + np.cumsum(unpack(gaps)) for bucket, gaps in buckets])
+        ids, self.recipes = np.unique(unpack_all(pieces["recipe_id"]), return_inverse=True)
+        examples = np.empty_like(ids)
+        examples[self.recipes] = np.arange(len(self.recipes))
+        self.ids, self.fans, self.signatures, self.whole = (unpack_all(pieces[name])[examples] for name in FACTS)
 
 
-def count_partners(own_lists: pa.Table, other_lists: pa.Table, k: int, min_shared: int) -> pa.Table:
-    """``(recipe_id, other_id, shared_fans)`` for recipes of the first lists and of the second, over their users.
+def count_partners(pieces: pa.Table, k: int, min_shared: int) -> pa.Table:
+    """``(recipe_id, other_id, shared_fans, overlap, all_fans)`` for the pairs of one tile.
 
-    Of a recipe whose fans are all here (``whole``), only the ``k`` most similar partners are returned. The
-    fans behind signatures count towards that choice but are not part of ``shared_fans``.
+    Of pairs of whole recipes, only each recipe's ``k`` most similar are returned. The fans behind signatures
+    count towards that choice, but are given as ``overlap``. ``all_fans`` is the sum of both recipes' fans.
     """
-    own, other = _Likes(own_lists), _Likes(other_lists)
+    sides = [_Likes(pieces.filter(pc.field("group") == group)) for group in pieces["group"].unique()]
+    both_ways = zip(sides, sides[::-1])
+    return pa.concat_tables(some for own, other in both_ways for some in _tally(own, other, k, min_shared))
+
+
+def _tally(own: _Likes, other: _Likes, k: int, min_shared: int) -> Iterator[pa.Table]:
+    """Count for a few recipes at a time. A single one meets no more likes than the other side has."""
     starts, ends = (np.searchsorted(other.users, own.users, side) for side in ("left", "right"))
-    lengths, width = ends - starts, len(other.facts["recipe_id"])
-    partners = other.recipes[np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())]
-    pairs, counts = np.unique(np.repeat(own.recipes * width, lengths) + partners, return_counts=True)
-    left, right = np.divmod(pairs, width)
-
-    shared = counts + np.bitwise_count(own.facts["signature"][left] & other.facts["signature"][right])
-    jaccard = shared / (own.facts["fans"][left] + other.facts["fans"][right] - shared)
-    whole, differ = own.facts["whole"][left], own.facts["recipe_id"][left] != other.facts["recipe_id"][right]
-    ranked = np.flatnonzero(whole & differ & (shared >= min_shared))
-    ranked = ranked[np.lexsort((-jaccard[ranked], left[ranked]))]
-    best = ranked[np.arange(len(ranked)) - np.searchsorted(left[ranked], left[ranked]) < k]
-    kept = np.append(best, np.flatnonzero(~whole & differ))
-    columns = [own.facts["recipe_id"][left[kept]], other.facts["recipe_id"][right[kept]], counts[kept]]
-    return pa.table(columns, ["recipe_id", "other_id", "shared_fans"])
+    entries = np.bincount(own.recipes, ends - starts).astype(np.int64)
+    turns, by_recipe = (np.cumsum(entries) - entries) // _ENTRIES_AT_ONCE, np.argsort(own.recipes)
+    for _, some in runs(turns[own.recipes[by_recipe]]):
+        likes, width = by_recipe[some], len(other.ids)
+        lengths = ends[likes] - starts[likes]
+        partners = other.recipes[np.repeat(ends[likes] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())]
+        pairs, counts = np.unique(np.repeat(own.recipes[likes] * width, lengths) + partners, return_counts=True)
+        left, right = np.divmod(pairs, width)
+
+        overlap = np.int32(np.bitwise_count(own.signatures[left] & other.signatures[right]))
+        shared, all_fans = counts + overlap, own.fans[left] + other.fans[right]
+        whole, differ = own.whole[left] & other.whole[right], own.ids[left] != other.ids[right]
+        ranked = np.flatnonzero(whole & differ & (shared >= min_shared))
+        jaccard = shared[ranked] / (all_fans[ranked] - shared[ranked])
+        ranked = ranked[np.lexsort((-jaccard, left[ranked]))]
+        best = ranked[np.arange(len(ranked)) - np.searchsorted(left[ranked], left[ranked]) < k]
+        kept = np.append(best, np.flatnonzero(~whole & differ))
+        columns = [own.ids[left[kept]], other.ids[right[kept]], counts[kept], overlap[kept], all_fans[kept]]
+        yield pa.table(columns, ["recipe_id", "other_id", "shared_fans", "overlap", "all_fans"])

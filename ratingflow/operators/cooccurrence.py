@@ -1,8 +1,8 @@
 """Recipes that share fans, straight from the log and without a model.
 
-Pairs of a user's recipes never become rows. The square of all pairs is cut into tiles, and a task tallies one
-tile and keeps each recipe's best partners in it. A like goes to one row and one column of tiles, so it is copied
-about as often as the root of the number of tasks, however many more its user has. Nobody is left out:
+Pairs of a user's recipes never become rows. Recipes are dealt to groups, and a task tallies the *tile* of pairs
+between two groups and keeps each recipe's best partners in it. A like travels, packed into a few bytes, once for
+each group in which its user likes another recipe. Nobody is left out:
 
 * A recipe with too many fans for one task is split by fan, and its partial tallies are added up.
 * The lists of the few most prolific users are not sent at all. Each recipe gets a *signature* with one
@@ -12,25 +12,24 @@ about as often as the root of the number of tasks, however many more its user ha
 import math
 from itertools import takewhile
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.config import LIKED_RATING, MIN_REVIEWS, NEIGHBOUR_COUNT
-from ratingflow.kernels.shared_fans import count_partners
-from ratingflow.operators.selection import keep_popular
-from ratingflow.operators.skew import join_lookup, join_summary, spread_over_cores
+from ratingflow.kernels.shared_fans import FACTS, count_partners, deal_likes
+from ratingflow.operators.skew import join_lookup
 from ratingflow.sources.scratch import materialize
 
 MIN_SHARED_FANS = 2
 
-# The most recipes of a user's list that travel in one row. A user with fewer is never prolific.
+# A user who likes no more recipes than this is never prolific.
 BAND_RECIPES = 1000
 
-# The list entries that one task should tally at most.
+# The likes of one group, of which a task holds two. A quarter as many are dealt to tiles at a time.
 TASK_ENTRIES = 4_000_000
 
 _SIGNATURE_BITS = 16
+_TILES_PER_CORE = 2
 
 
 def also_liked(
@@ -41,32 +40,24 @@ def also_liked(
     task_entries: int = TASK_ENTRIES,
 ) -> DataFrame:
     """Each recipe's ``k`` best partners by the Jaccard similarity of their fans in usable ratings."""
-    liked = ratings.where(F.col("rating") >= LIKED_RATING).select("user_id", "recipe_id")
-    likes = keep_popular(materialize(spread_over_cores(liked, *liked.columns).distinct()), min_fans)
-    likes = materialize(join_summary(likes, likes.groupBy("user_id").agg(F.count("*").alias("likes")), "user_id"))
+    liked = ratings.where(F.col("rating") >= LIKED_RATING).select("user_id", F.col("recipe_id").cast("bigint"))
+    likes = materialize(liked.distinct())
 
     prolific = _prolific_users(likes, band_recipes)
     bit = F.coalesce(*[F.when(F.col("user_id") == user, 1 << i) for i, user in enumerate(prolific)], F.lit(0))
-    recipes = materialize(
-        likes.groupBy("recipe_id").agg(
-            F.count("*").alias("fans"),
-            F.bit_or(bit).alias("signature"),
-            F.sum(F.when(bit == 0, F.col("likes"))).alias("entries"),
-        )
-    )
-    pairs = _tally_lists(likes.where(bit == 0), recipes, k, band_recipes, task_entries)
+    figures = F.count("*").alias("fans"), F.bit_or(bit).alias("signature")
+    recipes = materialize(likes.groupBy("recipe_id").agg(*figures).where(F.col("fans") >= min_fans))
+    pairs = _tally_lists(likes.where(bit == 0), recipes, k, task_entries)
     if len(prolific) >= MIN_SHARED_FANS:
-        pairs = pairs.union(_signature_partners(recipes, k).withColumn("shared_fans", F.lit(0)))
-    counts = pairs.groupBy("recipe_id", "other_id").agg(F.sum("shared_fans").alias("shared_fans"))
+        pairs = pairs.union(_signature_partners(recipes, k))
+    counts = pairs.groupBy("recipe_id", "other_id", "overlap", "all_fans").agg(F.sum("shared_fans").alias("tallied"))
 
-    sized = join_lookup(counts, recipes, "recipe_id", like=likes)
-    sized = join_lookup(sized, _as_other(recipes), "other_id", like=likes.withColumnRenamed("recipe_id", "other_id"))
     shared = F.col("shared_fans")
     best_first = Window.partitionBy("recipe_id").orderBy(F.desc("jaccard"), "other_id")
     return (
-        sized.withColumn("shared_fans", shared + _overlap())
+        counts.withColumn("shared_fans", F.col("tallied") + F.col("overlap"))
         .where(shared >= MIN_SHARED_FANS)
-        .withColumn("jaccard", shared / (F.col("fans") + F.col("other_fans") - shared))
+        .withColumn("jaccard", shared / (F.col("all_fans") - shared))
         .select("recipe_id", F.row_number().over(best_first).alias("pos"), "other_id", "shared_fans", "jaccard")
         .where(F.col("pos") <= k)
     )
@@ -74,7 +65,7 @@ def also_liked(
 
 def _prolific_users(likes: DataFrame, band_recipes: int) -> list[int]:
     """The most active users, for as long as one more bit of signature costs less than tallying their list."""
-    busy = likes.where(F.col("likes") > band_recipes).select("user_id", "likes").distinct()
+    busy = likes.groupBy("user_id").agg(F.count("*").alias("likes")).where(F.col("likes") > band_recipes)
     busiest = enumerate(busy.orderBy(F.desc("likes")).take(_SIGNATURE_BITS))
     worthwhile = takewhile(lambda entry: entry[1]["likes"] > (band_recipes << entry[0]) / 8, busiest)
     return [row["user_id"] for _, row in worthwhile]
@@ -88,33 +79,28 @@ def _overlap() -> Column:
     return F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature")))
 
 
-def _tally_lists(likes: DataFrame, recipes: DataFrame, k: int, band_recipes: int, task_entries: int) -> DataFrame:
-    """``(recipe_id, other_id, shared_fans)`` over the given likes, for the partners that might be listed."""
-    all_entries = recipes.agg(F.sum("entries")).first()[0] or 0
-    side = math.ceil(math.sqrt(max(likes.sparkSession.sparkContext.defaultParallelism, all_entries / task_entries)))
-    slices, bands = F.ceil(F.col("entries") / task_entries), F.ceil(F.col("likes") / (band_recipes * side))
+def _tally_lists(likes: DataFrame, recipes: DataFrame, k: int, task_entries: int) -> DataFrame:
+    """The rows of ``count_partners`` over the given likes, for the partners that might be listed."""
+    cores = likes.sparkSession.sparkContext.defaultParallelism
+    all_likes = recipes.agg(F.sum("fans")).first()[0] or 0
+    groups = math.ceil(max(math.sqrt(_TILES_PER_CORE * 2 * cores), all_likes / task_entries))
+    buckets = max(cores, math.ceil(4 * all_likes / task_entries))
+    slices = F.ceil(F.col("fans") / task_entries)
+    placed = join_lookup(likes, recipes, "recipe_id").withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(buckets)))
     places = {
-        "row": F.pmod(F.hash("recipe_id", F.pmod(F.xxhash64("user_id"), slices)), F.lit(side)),
-        "column": F.pmod(F.hash("recipe_id"), F.lit(side)),
-        "band": F.pmod(F.xxhash64("recipe_id"), bands),
+        "group": F.pmod(F.hash("recipe_id", F.pmod(F.xxhash64("user_id"), slices)), F.lit(groups)),
         "whole": slices == 1,
     }
-    placed = materialize(join_lookup(likes, recipes, "recipe_id").withColumns(places))
-
-    def lists_along(own: str, other: str, *fields: str) -> GroupedData:
-        """Each user's likes in one row or column, sent to the tiles of it where they meet others of that user."""
-        lists = placed.groupBy("user_id", own, "band").agg(F.collect_list(F.struct(*fields)).alias("liked"))
-        sent = join_lookup(lists, placed.select("user_id", other).distinct(), "user_id", like=placed)
-        tile = F.col("row") * side + F.col("column")
-        arrays = sent.select(tile, "user_id", *(f"liked.{name}" for name in fields)).toDF("tile", "user_id", *fields)
-        return arrays.repartitionById(side * side, "tile").groupBy("tile")
-
-    def tally(own_lists: pa.Table, other_lists: pa.Table) -> pa.Table:
-        return count_partners(own_lists, other_lists, k, MIN_SHARED_FANS)
-
-    fields = "recipe_id", "fans", "signature"
-    tiles = lists_along("row", "column", *fields, "whole").cogroup(lists_along("column", "row", *fields))
-    return tiles.applyInArrow(tally, "recipe_id bigint, other_id bigint, shared_fans bigint")
+    packed = ", ".join(f"{name} binary" for name in ("user_gaps", *FACTS))
+    pieces = (
+        placed.repartitionById(buckets, "bucket")
+        .withColumns(places)
+        .groupBy("bucket")
+        .applyInArrow(lambda some: deal_likes(some, groups), f"tile bigint, group bigint, bucket bigint, {packed}")
+    )
+    counted = "recipe_id bigint, other_id bigint, shared_fans bigint, overlap int, all_fans bigint"
+    tiles = pieces.repartition(groups * groups, "tile").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: count_partners(tile, k, MIN_SHARED_FANS), counted)
 
 
 def _signature_partners(recipes: DataFrame, k: int) -> DataFrame:
@@ -137,4 +123,5 @@ def _signature_partners(recipes: DataFrame, k: int) -> DataFrame:
     meetings = join_lookup(per_bit(signed.select("signature").distinct(), "signature"), contenders, "bit")
     partners = smallest(meetings.where(_overlap() >= MIN_SHARED_FANS).drop("bit").distinct(), "signature", _overlap())
     pairs = join_lookup(signed, partners, "signature")
-    return pairs.where(F.col("recipe_id") != F.col("other_id")).select("recipe_id", "other_id")
+    untallied = F.lit(0), _overlap(), F.col("fans") + F.col("other_fans")
+    return pairs.where(F.col("recipe_id") != F.col("other_id")).select("recipe_id", "other_id", *untallied)

@@ -13,7 +13,7 @@ from ratingflow.queries.training import dense_rating_core
 from ratingflow.sources.tables import RATINGS
 from tests import brute_force
 from tests.awkward_tables import write_table
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, shuffled_bytes
 
 
 def stored(spark, folder, rows):
@@ -61,3 +61,12 @@ def test_prolific_fans_and_hot_recipes_count_exactly(spark, tmp_path, appetites,
         rows += [(user, recipe, 4.0) for recipe in range(150) if chance.random() < share]
     result = cooccurrence.also_liked(stored(spark, tmp_path, rows), band_recipes=8, task_entries=task_entries)
     assert assert_matches_sql(result, ALSO_LIKED_RECIPES_SQL, str(tmp_path)) > 500
+
+
+def test_long_lists_of_likes_do_not_multiply_the_shuffle(spark, tmp_path):
+    chance = random.Random(3)
+    rows = [(user, recipe, 5.0) for user in range(1000) for recipe in chance.sample(range(200), 40)]
+    before = shuffled_bytes(spark)
+    result = cooccurrence.also_liked(stored(spark, tmp_path, rows), task_entries=10_000)
+    assert assert_matches_sql(result, ALSO_LIKED_RECIPES_SQL, str(tmp_path)) == 2000
+    assert shuffled_bytes(spark) - before < 100 * len(rows)
