@@ -114,19 +114,21 @@ class TargetBlock:
         # Searching as much deeper as a query has exclusions leaves it k matches after removing them.
         depths = self.ranking.k + np.bincount(owners, minlength=len(vectors))
         tiers = np.floor(np.log2(depths / self.ranking.k)) * 2 + (lengths == 0)
-        found = []
+        shape = len(vectors), min(self.ranking.k, len(self.ids))
+        ids, scores, filled = np.empty(shape, np.int64), np.empty(shape), np.zeros(shape, bool)
         for tier in np.unique(tiers):
             members = np.flatnonzero(tiers == tier)
             for rows, columns in self._shortlists(directions, floors, members, depths[members].max()):
                 pairs = rows * len(self.ids) + columns
                 allowed = banned[np.searchsorted(banned, pairs)] != pairs
-                found.append(self._best(vectors, lengths, rows[allowed], columns[allowed]))
-
-        rows, columns, scores = (np.concatenate(arrays) for arrays in zip(*found))
-        order = np.argsort(rows, kind="stable")
-        offsets = np.searchsorted(rows[order], np.arange(len(vectors) + 1)).astype(np.int32)
-        entries = pa.StructArray.from_arrays([self.ids[columns[order]], scores[order]], ["id", "score"])
-        return pa.ListArray.from_arrays(offsets, entries)
+                rows, columns, best = self._best(vectors, lengths, rows[allowed], columns[allowed])
+                places = rows, _place_in_run(rows)
+                ids[places], scores[places], filled[places] = self.ids[columns], best, True
+
+        # Lists are written in place, and full ones reach Arrow without a copy.
+        kept = slice(None) if filled.all() else filled.ravel()
+        entries = pa.StructArray.from_arrays([ids.ravel()[kept], scores.ravel()[kept]], ["id", "score"])
+        return pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32), entries)
 
     def _shortlists(
         self, directions: np.ndarray, floors: np.ndarray, members: np.ndarray, depth: int
