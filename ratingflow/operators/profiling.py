@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ratingflow.config import HIGHEST_RATING, LIST_LENGTH, LOWEST_RATING, MIN_REVIEWS, SIDE_KEYS
 from ratingflow.functions.ratings import is_finite, total
 from ratingflow.operators.selection import reviews_per_recipe, usable_ratings
-from ratingflow.operators.skew import join_summary
+from ratingflow.operators.skew import aggregate_small_groups, join_summary
 from ratingflow.sources.scratch import materialize
 
 SWEEP_THRESHOLDS = (1, 2, 3, 5, 10, 20, 50, 100)
@@ -149,7 +149,9 @@ def rating_distribution(log: DataFrame) -> DataFrame:
 def repeated_pairs(log: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """Users who rated a recipe more than once, and whether only repeats make that recipe popular."""
     ratings = usable_ratings(log)
-    pairs = ratings.groupBy("user_id", "recipe_id").agg(
+    pairs = aggregate_small_groups(
+        ratings,
+        ["user_id", "recipe_id"],
         F.count("*").alias("row_count"),
         F.count_distinct("rating").alias("distinct_ratings"),
         F.min("rating").alias("min_rating"),

@@ -4,9 +4,26 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ratingflow.kernels.arrays import to_lists
 from ratingflow.kernels.search import Ranking, TargetBlock
+from ratingflow.operators import skew
+from ratingflow.operators.profiling import repeated_pairs
+from ratingflow.sources.tables import RATINGS
+from tests.awkward_tables import write_table
+from tests.support import bag, stage_sizes
+
+ROWS = [(i % 59, i // 8, 5.0) for i in range(400)] + [(0, 0, 4.0)] * 300 + [(99, 99, 4.0), (99, 99, 5.0)]
+TASKS = 39
+
+
+@pytest.fixture
+def ratings(spark, tmp_path, monkeypatch, nothing_is_small):
+    """A log with one hot pair that counts as too large for fewer than ``TASKS`` tasks."""
+    monkeypatch.setattr(skew, "_MOST_ROWS_PER_TASK", len(ROWS) // TASKS, raising=False)
+    monkeypatch.setattr(skew, "_SAMPLE_FRACTION", 1.0)
+    return RATINGS.read(spark, write_table(tmp_path, RATINGS, ROWS))
 
 
 def test_a_search_needs_less_than_three_times_the_memory_of_its_lists():
@@ -20,3 +37,9 @@ def test_a_search_needs_less_than_three_times_the_memory_of_its_lists():
     finally:
         tracemalloc.stop()
     assert len(lists.flatten()) == 20 * count and peak < 3 * lists.nbytes
+
+
+def test_repeated_pairs_are_counted_in_more_tasks_as_the_log_grows(spark, ratings):
+    with stage_sizes(spark) as sizes:
+        assert bag(repeated_pairs(ratings)) == bag([(0, 0, 301, 2, 4.0, 5.0, False), (99, 99, 2, 2, 4.0, 5.0, False)])
+    assert max(sizes) >= TASKS
