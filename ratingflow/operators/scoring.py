@@ -7,7 +7,7 @@ from ratingflow.config import LIKED_RATING, LIST_LENGTH, NEIGHBOUR_COUNT
 from ratingflow.functions.ratings import dot_product
 from ratingflow.kernels.search import COSINE_STEPS, Ranking
 from ratingflow.model import FactorModel
-from ratingflow.operators.skew import join_lookup
+from ratingflow.operators.skew import join_lookup, task_count
 from ratingflow.operators.top_k import flatten_matches, top_matches
 from ratingflow.sources.scratch import materialize
 
@@ -78,19 +78,22 @@ def explain_suggestions(suggestions: DataFrame, ratings: DataFrame, model: Facto
     the user liked no recipe with a direction in the model. A user should have only a few suggestions.
     """
     vectors = _directed(model.recipes).withColumn("length", F.sqrt(dot_product("features", "features", model.rank)))
-    suggested = materialize(
-        join_lookup(materialize(suggestions), vectors.withColumnRenamed("id", "recipe_id"), "recipe_id", "left")
-    )
+    stored, by_recipe = materialize(suggestions), vectors.withColumnRenamed("id", "recipe_id")
     likes = ratings.where(F.col("rating") >= LIKED_RATING).select("user_id", F.col("recipe_id").alias("because_of"))
-    reasons = join_lookup(likes, vectors.toDF("because_of", "liked_features", "liked_length"), "because_of")
+    tasks, pair = max(task_count(likes), task_count(stored)), ["user_id", "recipe_id"]
+    suggested = materialize(join_lookup(stored, by_recipe, "recipe_id", "left", tasks=tasks))
+    liked_vectors = vectors.toDF("because_of", "liked_features", "liked_length")
+    reasons = join_lookup(likes, liked_vectors, "because_of", tasks=tasks)
     cosine = dot_product("features", "liked_features", model.rank) / (F.col("length") * F.col("liked_length"))
-    closest = F.min(F.struct(-F.rint(cosine * COSINE_STEPS), "because_of", cosine.alias("similarity")))
+    closest = F.min(F.struct(-F.rint(F.col("similarity") * COSINE_STEPS), "because_of", "similarity"))
+    # The aggregate sorts its input. A generator is not merged into it, so the vectors are dropped before that sort.
     best = (
-        join_lookup(reasons, suggested.dropna(subset=["length"]), "user_id", like=likes)
-        .groupBy("user_id", "recipe_id")
+        join_lookup(reasons, suggested.dropna(subset=["length"]), "user_id", like=likes, tasks=tasks)
+        .select(*pair, "because_of", F.explode_outer(F.array(cosine)).alias("similarity"))
+        .groupBy(*pair)
         .agg(closest.alias("best"))
     )
-    explained = suggested.join(best, ["user_id", "recipe_id"], "left")
+    explained = stored.repartition(task_count(stored), *pair).join(best, pair, "left")
     return explained.select(*suggestions.columns, "best.because_of", "best.similarity")
 
 

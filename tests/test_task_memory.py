@@ -8,8 +8,10 @@ import pytest
 
 from ratingflow.kernels.arrays import to_lists
 from ratingflow.kernels.search import Ranking, TargetBlock
+from ratingflow.model import FactorModel
 from ratingflow.operators import skew
 from ratingflow.operators.profiling import repeated_pairs
+from ratingflow.operators.scoring import explain_suggestions
 from ratingflow.sources.tables import RATINGS
 from tests.awkward_tables import write_table
 from tests.support import bag, stage_sizes
@@ -43,3 +45,12 @@ def test_repeated_pairs_are_counted_in_more_tasks_as_the_log_grows(spark, rating
     with stage_sizes(spark) as sizes:
         assert bag(repeated_pairs(ratings)) == bag([(0, 0, 301, 2, 4.0, 5.0, False), (99, 99, 2, 2, 4.0, 5.0, False)])
     assert max(sizes) >= TASKS
+
+
+def test_suggestions_are_explained_in_more_tasks_as_the_log_grows(spark, ratings):
+    vectors = spark.range(100).selectExpr("id", "array(float(id), float(50)) AS features")
+    suggestions = spark.createDataFrame([(99, 3), (500, 3)], "user_id bigint, recipe_id bigint")
+    with stage_sizes(spark) as sizes:
+        explained = explain_suggestions(suggestions, ratings, FactorModel(vectors, vectors, 2))
+        assert bag(explained.drop("similarity")) == bag([(99, 3, 99), (500, 3, None)])
+    assert max(sizes) >= TASKS
