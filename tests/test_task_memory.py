@@ -10,6 +10,7 @@ from ratingflow.kernels.arrays import to_lists
 from ratingflow.kernels.search import Ranking, TargetBlock
 from ratingflow.model import FactorModel
 from ratingflow.operators import skew
+from ratingflow.operators.graph import dense_core
 from ratingflow.operators.profiling import repeated_pairs
 from ratingflow.operators.scoring import explain_suggestions
 from ratingflow.sources.tables import RATINGS
@@ -54,3 +55,9 @@ def test_suggestions_are_explained_in_more_tasks_as_the_log_grows(spark, ratings
         explained = explain_suggestions(suggestions, ratings, FactorModel(vectors, vectors, 2))
         assert bag(explained.drop("similarity")) == bag([(99, 3, 99), (500, 3, None)])
     assert max(sizes) >= TASKS
+
+
+def test_the_dense_core_is_found_in_more_tasks_as_the_log_grows(spark, ratings):
+    with stage_sizes(spark) as sizes:
+        assert bag(dense_core(ratings)) == bag(ROWS[:-2])
+    assert max(sizes) >= TASKS
