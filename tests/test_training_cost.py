@@ -8,7 +8,7 @@ import pytest
 from ratingflow.config import ModelSettings
 from ratingflow.operators import evaluation, refit, skew
 from ratingflow.operators.factorization import fit_als
-from ratingflow.sources.scratch import checkpoint_folder
+from ratingflow.sources.scratch import new_path
 from ratingflow.sources.tables import RATINGS
 from tests.awkward_tables import write_table
 from tests.support import bag, shuffled_bytes
@@ -50,7 +50,7 @@ def test_hot_ids_and_repeated_rows_are_spread_over_blocks(spark, tmp_path, monke
 
 def test_tuning_keeps_only_the_folds_and_the_errors_of_each_trial(spark, log):
     def tables():
-        return set(Path(checkpoint_folder(spark).removeprefix("file:")).rglob("_SUCCESS"))
+        return set(Path(new_path(spark, "table").removeprefix("file:")).parent.rglob("_SUCCESS"))
 
     earlier = tables()
     assert evaluation.tune_als(RATINGS.read(spark, log), [2], [0.1], 2, ModelSettings(iterations=1)).count() == 1
