@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingflow.llm.kernels.batches import pack_ascending, pack_small, unpack_ascending, unpack_small
 from ratingflow.llm.kneser_ney import train_language_model
 from ratingflow.llm.perplexity import classify_by_perplexity, keep_likely_documents, trusted_documents
 from ratingflow.llm.queries import load_table
 from tests.llm.corpora import ODD_DOCS, Doc, corpus, prose, words_of
-from tests.support import bag
+from tests.support import bag, shuffled_bytes
 
 
 class TextbookModel:
@@ -124,3 +125,20 @@ def test_without_trusted_text_all_documents_with_words_stay(spark):
     with_words = corpus(spark, [doc for doc in ODD_DOCS if words_of(doc.text)])
     assert bag(keep_likely_documents(corpus(spark, ODD_DOCS), model)) == bag(with_words)
     assert classify_by_perplexity(corpus(spark, []), model).count() == 0
+
+
+def test_unknown_grams_stay_out_of_the_shuffle(spark):
+    model = train_language_model(corpus(spark, [Doc(i, prose(i, 150)) for i in range(20)]))
+    # Gibberish made up for this test.
+    words = random.Random(2).choices([a + b for a in string.ascii_uppercase for b in string.digits], k=200_000)
+    docs = corpus(spark, [Doc(i, " ".join(words[i::100])) for i in range(100)])
+    before = shuffled_bytes(spark)
+    assert classify_by_perplexity(docs, model).count() == 100
+    assert shuffled_bytes(spark) - before < 10 * len(words)
+
+
+@pytest.mark.parametrize("values", [[], [0], [-5, -5], [-3, 0, 70_000], [-(2**63), -1, 2**63 - 1]])
+def test_packed_integers_come_back(values):
+    values = np.array(values, np.int64)
+    assert unpack_small(pack_small(values)).tolist() == values.tolist()
+    assert unpack_ascending(pack_ascending(values)).tolist() == values.tolist()
