@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ratingflow.config import ModelSettings
-from ratingflow.operators import evaluation, refit, skew
+from ratingflow.operators import evaluation, factorization, refit, skew
 from ratingflow.operators.factorization import fit_als
 from ratingflow.sources.scratch import new_path
 from ratingflow.sources.tables import RATINGS
@@ -61,3 +61,17 @@ def test_an_implicit_iteration_shuffles_a_few_bytes_per_rating(spark, log):
     before = shuffled_bytes(spark)
     fit_als(RATINGS.read(spark, log), ModelSettings(iterations=9, implicit=True, nonnegative=False))
     assert 0 < shuffled_bytes(spark) - before < 9 * 10 * ROWS
+
+
+def test_a_large_log_has_one_iteration_on_disk_at_a_time(spark, log, monkeypatch):
+    ratings, settings, jobs = RATINGS.read(spark, log), ModelSettings(iterations=3), []
+    expected, recipes_after = sorted(fit_als(ratings, settings).vectors().collect()), refit.Alternation.recipes_after
+
+    def noted(steps, recipes, iterations):
+        jobs.append(iterations)
+        return recipes_after(steps, recipes, iterations)
+
+    monkeypatch.setattr(refit.Alternation, "recipes_after", noted)
+    monkeypatch.setattr(factorization, "_RATINGS_PER_WRITE", ROWS, raising=False)
+    assert sorted(fit_als(ratings, settings).vectors().collect()) == expected
+    assert jobs == [1, 1]
