@@ -1,12 +1,13 @@
 """What training shuffles and leaves on disk. The ratings are made up for these tests."""
 
+import time
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from ratingflow.config import ModelSettings
-from ratingflow.operators import evaluation, factorization, refit, skew
+from ratingflow.operators import evaluation, factorization, refit, selection, skew
 from ratingflow.operators.factorization import fit_als
 from ratingflow.sources.scratch import new_path
 from ratingflow.sources.tables import RATINGS
@@ -75,3 +76,18 @@ def test_a_large_log_has_one_iteration_on_disk_at_a_time(spark, log, monkeypatch
     monkeypatch.setattr(factorization, "_RATINGS_PER_WRITE", ROWS, raising=False)
     assert sorted(fit_als(ratings, settings).vectors().collect()) == expected
     assert jobs == [1, 1]
+
+
+def test_choosing_the_ratings_leaves_no_copy_of_them_in_shuffle_files(spark, log, nothing_is_small):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    ratings = selection.eligible_ratings(RATINGS.read(spark, log))
+    earlier = shuffle_files()
+    selection.stored_for_passes(ratings)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
