@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from ratingflow.config import ModelSettings
+from ratingflow.kernels.arrays import pack, unpack
 from ratingflow.operators import evaluation, factorization, refit, selection, skew
 from ratingflow.operators.factorization import fit_als
 from ratingflow.sources.scratch import new_path
@@ -91,3 +92,10 @@ def test_choosing_the_ratings_leaves_no_copy_of_them_in_shuffle_files(spark, log
     while shuffle_files() - earlier and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - earlier
+
+
+def test_zeros_in_packed_vectors_cost_a_bit_each_and_nothing_is_lost():
+    vectors = np.maximum(np.random.default_rng(1).normal(size=(2000, 5)), 0)
+    assert len(pack(vectors)) < 7.3 * np.count_nonzero(vectors) + vectors.size / 8
+    for values in (vectors, np.array([-0.0, 0.0, np.nan, 5e-324]), np.int32([0, -1]), np.zeros(3), np.zeros(0)):
+        assert unpack(pack(values)).tobytes() == values.tobytes()
