@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingflow.llm import perplexity
+from ratingflow.llm.kernels import batches
 from ratingflow.llm.kernels.batches import pack_ascending, pack_small, unpack_ascending, unpack_small
 from ratingflow.llm.kneser_ney import train_language_model
 from ratingflow.llm.perplexity import classify_by_perplexity, keep_likely_documents, trusted_documents
@@ -137,6 +139,27 @@ def test_unknown_grams_stay_out_of_the_shuffle(spark):
     assert shuffled_bytes(spark) - before < 10 * len(words)
 
 
+def test_a_document_is_read_only_by_the_waves_of_the_fold_that_scores_it(spark, monkeypatch):
+    docs, join_wave, rows_by_wave = corpus(spark, [Doc(i, prose(i, 150)) for i in range(20)]), perplexity._join_wave, []
+    model = train_language_model(docs, grams_per_shard=4000 // spark.sparkContext.defaultParallelism)
+
+    def counted(texts, *others):
+        rows_by_wave.append(texts.count())
+        return join_wave(texts, *others)
+
+    monkeypatch.setattr(perplexity, "_join_wave", counted)
+    assert classify_by_perplexity(docs, model).count() == 20
+    assert len(rows_by_wave) > 1 and sum(rows_by_wave) == 10 * len(rows_by_wave)
+
+
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_wide_keys_are_sorted_by_their_last_bits_too(count):
+    draw = np.random.default_rng(3)
+    keys = draw.choice([-(2**63), -9, 0, 2**63 - 20], count) + draw.integers(20, size=count)
+    assert batches.wide_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+    assert all(map(np.array_equal, batches.ranked(keys), np.unique(keys, return_index=True, return_inverse=True)[1:]))
+
+
 @pytest.mark.parametrize("values", [[], [0], [-5, -5], [-3, 0, 70_000], [-(2**63), -1, 2**63 - 1]])
 def test_packed_integers_come_back(values):
     values = np.array(values, np.int64)
