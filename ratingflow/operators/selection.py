@@ -44,14 +44,14 @@ def eligible_ratings(log: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFram
     return keep_popular(usable_ratings(log), min_reviews)
 
 
-def stored_for_passes(ratings: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stored_for_passes(ratings: DataFrame, reader: SparkSession | None = None, path: str | None = None) -> DataFrame:
     """Write ratings to scratch space, in at least one file per core, ahead of many passes over them.
 
-    The passes run in the session ``reader``, by default that of the ratings.
+    The passes run in the session ``reader``, by default that of the ratings. A given ``path`` must not exist yet.
     """
     spark = ratings.sparkSession
     spread = spread_over_cores(ratings.select("user_id", "recipe_id", "rating"), "user_id", "recipe_id")
-    return write_and_read(reader or spark, spread, new_path(spark, "table"))
+    return write_and_read(reader or spark, spread, path or new_path(spark, "table"))
 
 
 def split_by_pair(ratings: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratingflow.config import ModelSettings
 from ratingflow.kernels.arrays import pack, unpack
 from ratingflow.operators import evaluation, factorization, refit, selection, skew
 from ratingflow.operators.factorization import fit_als
-from ratingflow.sources.scratch import new_path
+from ratingflow.sources.scratch import materialize, new_path
 from ratingflow.sources.tables import RATINGS
 from tests.awkward_tables import write_table
 from tests.support import bag, shuffled_bytes
@@ -99,3 +100,23 @@ def test_zeros_in_packed_vectors_cost_a_bit_each_and_nothing_is_lost():
     assert len(pack(vectors)) < 7.3 * np.count_nonzero(vectors) + vectors.size / 8
     for values in (vectors, np.array([-0.0, 0.0, np.nan, 5e-324]), np.int32([0, -1]), np.zeros(3), np.zeros(0)):
         assert unpack(pack(values)).tobytes() == values.tobytes()
+
+
+def test_blocks_are_the_only_local_copy_of_the_ratings_and_can_be_rebuilt(spark, log):
+    manager, context = spark._jvm.org.apache.spark.SparkEnv.get().blockManager(), spark.sparkContext._jsc
+    folders = manager.diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, cached = shuffle_files(), set(context.getPersistentRDDs())
+    with refit.Alternation(RATINGS.read(spark, log), ModelSettings()) as steps:
+        users, stored = materialize(steps.starting_users(None, F.lit([1.0] * 5))), steps.facts.inputFiles()
+        recipes, deadline = materialize(steps.recipes_from(users)), time.monotonic() + 10
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not shuffle_files() - earlier
+        for lost in set(context.getPersistentRDDs()) - cached:
+            manager.master().removeRdd(lost, True)
+        assert sorted(materialize(steps.recipes_from(users)).collect()) == sorted(recipes.collect())
+    assert not any(Path(file.removeprefix("file:")).exists() for file in stored)
