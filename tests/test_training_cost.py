@@ -120,3 +120,20 @@ def test_blocks_are_the_only_local_copy_of_the_ratings_and_can_be_rebuilt(spark,
             manager.master().removeRdd(lost, True)
         assert sorted(materialize(steps.recipes_from(users)).collect()) == sorted(recipes.collect())
     assert not any(Path(file.removeprefix("file:")).exists() for file in stored)
+
+
+@pytest.fixture
+def favourites(spark, tmp_path):
+    """6,000 users who each rate 10 of 40 recipes, and a vector for each recipe."""
+    draw = np.random.default_rng(2)
+    rows = [(i // 10, recipe, 1.0 + i % 5) for i, recipe in enumerate(draw.integers(40, size=ROWS).tolist())]
+    vectors = spark.createDataFrame(list(enumerate(draw.random((40, 5)).tolist())), "id long, features array<float>")
+    return RATINGS.read(spark, write_table(tmp_path, RATINGS, rows)), vectors
+
+
+def test_much_rated_recipes_get_sums_and_not_the_vectors_of_their_users(spark, favourites):
+    ratings, recipes = favourites
+    with refit.Alternation(ratings, ModelSettings(implicit=True, nonnegative=False)) as steps:
+        before = shuffled_bytes(spark)
+        assert materialize(steps.recipes_after(recipes, 1)).count() == 40
+        assert shuffled_bytes(spark) - before < 10 * 6000
