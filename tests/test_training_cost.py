@@ -137,3 +137,11 @@ def test_much_rated_recipes_get_sums_and_not_the_vectors_of_their_users(spark, f
         before = shuffled_bytes(spark)
         assert materialize(steps.recipes_after(recipes, 1)).count() == 40
         assert shuffled_bytes(spark) - before < 10 * 6000
+
+
+def test_fitted_vectors_are_written_without_another_shuffle(spark, favourites):
+    ratings, recipes = favourites
+    with refit.Alternation(ratings, ModelSettings()) as steps:
+        before = shuffled_bytes(spark)
+        assert materialize(steps.users_from(recipes)).count() == 6000
+        assert shuffled_bytes(spark) - before < 10 * 6000
