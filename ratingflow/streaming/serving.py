@@ -114,9 +114,12 @@ def stream_service(
         basis = {"import": rating_log.fingerprint(appends=False), **asdict(settings)}
         if fit.get("basis") != basis or rating_log.appended(fit["version"]).count() > refit_share * fit["rows"]:
             ratings = rating_log.read()
-            model = fit_als(eligible_ratings(ratings), settings)
+            eligible = eligible_ratings(ratings)
+            model = fit_als(eligible, settings)
             fit = {"basis": basis, "version": rating_log.store.version, "rows": ratings.count()}
-            equations = equations_of(ratings, model.recipes).sortWithinPartitions("user_id")
+            # A join would shuffle a row of sums for nearly every rating of the log.
+            with refit.Alternation(eligible, settings) as steps:
+                equations = store.stage(steps.user_equations(model.recipes).sortWithinPartitions("user_id"))
             tables = {**model_tables(model), sums.name: equations}
             store.commit(replace=tables, marks={"rank": model.rank, "trained_on": fit})
 

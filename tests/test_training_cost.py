@@ -145,3 +145,18 @@ def test_fitted_vectors_are_written_without_another_shuffle(spark, favourites):
         before = shuffled_bytes(spark)
         assert materialize(steps.users_from(recipes)).count() == 6000
         assert shuffled_bytes(spark) - before < 10 * 6000
+
+
+def test_user_equations_equal_those_of_a_join_and_shuffle_no_ratings(spark, favourites):
+    ratings, recipes = favourites
+    ratings = ratings.union(ratings.withColumn("user_id", F.lit(-1)))
+    rated = refit.with_partner_vectors(ratings, recipes, "recipe_id")
+    with refit.Alternation(ratings, ModelSettings()) as steps:
+        before = shuffled_bytes(spark)
+        ours = materialize(steps.user_equations(recipes))
+        assert shuffled_bytes(spark) - before < ROWS
+    joined, totals = refit.normal_equations(rated, "user_id", ModelSettings()), np.zeros((2, 6001, 21))
+    for total, equations in zip(totals, (ours, joined)):
+        for user, count, sums in equations.collect():
+            total[user] += [count, *sums]
+    assert ours.dtypes == joined.dtypes and np.allclose(*totals, rtol=1e-10)
