@@ -160,3 +160,32 @@ def test_user_equations_equal_those_of_a_join_and_shuffle_no_ratings(spark, favo
         for user, count, sums in equations.collect():
             total[user] += [count, *sums]
     assert ours.dtypes == joined.dtypes and np.allclose(*totals, rtol=1e-10)
+
+
+@pytest.fixture
+def twelve_blocks(monkeypatch):
+    monkeypatch.setattr(refit, "_RATINGS_PER_BLOCK", ROWS // 12)
+
+
+def test_a_group_of_blocks_is_sent_one_copy_of_each_vector(spark, log, twelve_blocks, monkeypatch):
+    def fitted():
+        before = shuffled_bytes(spark)
+        model = fit_als(RATINGS.read(spark, log), ModelSettings(rank=20, iterations=3, nonnegative=False))
+        return sorted(model.vectors().collect()), shuffled_bytes(spark) - before
+
+    expected, block_by_block = fitted()
+    monkeypatch.setattr(refit, "_FEWEST_RATINGS_FOR_GROUPS", ROWS, raising=False)
+    vectors, in_groups = fitted()
+    assert vectors == expected and in_groups < block_by_block / 2
+
+
+def test_uneven_groups_with_hot_ids_and_empty_blocks_fit_the_same_vectors(spark, tmp_path, monkeypatch):
+    rows = [(user, recipe, 1.0 + user % 5) for user in range(100) for recipe in (-1, user % 3)] + [(7, -1, 5.0)] * 300
+    ratings = RATINGS.read(spark, write_table(tmp_path, RATINGS, rows))
+    settings = ModelSettings(iterations=2, implicit=True, nonnegative=False)
+    expected = sorted(fit_als(ratings, settings).vectors().collect())
+    monkeypatch.setattr(refit, "_RATINGS_PER_BLOCK", len(rows) // 5)
+    monkeypatch.setattr(refit, "_FEWEST_RATINGS_FOR_GROUPS", 0)
+    monkeypatch.setattr(skew, "_SAMPLE_FRACTION", 1.0)
+    for ours, theirs in zip(sorted(fit_als(ratings, settings).vectors().collect()), expected, strict=True):
+        assert ours[:2] == theirs[:2] and np.allclose(ours[2], theirs[2], atol=1e-6)
