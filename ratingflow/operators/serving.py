@@ -4,7 +4,7 @@ Each user is scored once however often they ask. Their list then travels as one
 or recipe that occurs in a third of all rows is never gathered in a window or a single task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,9 +75,9 @@ def _suitable(offer: Column) -> Column:
     return _in_time(offer) & suits_spice(F.col("spicy_pref"), offer["spicy_or_no"])
 
 
-def _one_row_each(requests: DataFrame, entries: Column) -> DataFrame:
-    rows = requests.select("request_id", "user_kind", "user_id", F.posexplode(entries))
-    return rows.select("request_id", (F.col("pos") + 1).alias("pos"), "user_kind", "user_id", "col.*")
+def _one_row_each(requests: DataFrame, entries: Column, carry: Sequence[str] = ("user_kind",)) -> DataFrame:
+    rows = requests.select("request_id", *carry, "user_id", F.posexplode(entries))
+    return rows.select("request_id", (F.col("pos") + 1).alias("pos"), *carry, "user_id", "col.*")
 
 
 def answer_requests(
@@ -87,12 +87,13 @@ def answer_requests(
     limit: int = LIST_LENGTH,
     single_precision: bool = False,
     vector_key: str = "user_id",
+    carry: Sequence[str] = ("user_kind",),
 ) -> DataFrame:
     """Take each request's ``k`` best recipes, add catalog details, filter, and show the first ``limit``.
 
     Ranking comes first, so an answer can be short or empty. A recipe that the catalog lacks vanishes,
     one that it lists twice appears twice, and a user whom the model does not know gets nothing.
-    ``vector_key`` names the request column by which its vector is looked up.
+    ``vector_key`` names the request column by which its vector is looked up, and ``carry`` those that its rows repeat.
 
     Candidates carry only their labels. Names and addresses are joined to the rows that are shown.
     """
@@ -102,7 +103,8 @@ def answer_requests(
     carried = ["recipe_id", "rating", "listing", "time_to_cook", "spicy_or_no"]
     offered = _with_offers(requests, offers, vector_key, carried, "inner")
     first = F.slice(F.filter("offers", _suitable), 1, limit)
-    shown = _one_row_each(offered, F.transform(first, lambda row: row.dropFields("pos", "time_to_cook", "spicy_or_no")))
+    entries = F.transform(first, lambda row: row.dropFields("pos", "time_to_cook", "spicy_or_no"))
+    shown = _one_row_each(offered, entries, carry)
     detailed = join_lookup(shown, listings, "recipe_id", like=candidates, also_on=["listing"])
     return detailed.select(*shown.drop("listing").columns, *DETAIL_COLUMNS)
 

@@ -97,9 +97,8 @@ def serve_newcomers(
     rating_log = RatingLog(spark, log)
     rating_log.append_once(intake.starter_entries(asked, ONBOARDING.read(spark, onboarding)))
     trained = up_to_date_model(rating_log, out, train_fraction, settings)
-    answers = serving.answer_requests(asked, trained, CATALOG.read(spark, catalog), single_precision=True)
-    columns = ["old_user_id" if name == "user_kind" else name for name in answers.columns]
-    answers = answers.hint("merge").join(asked.select("request_id", "old_user_id"), "request_id").select(*columns)
+    asked, recipes = asked.dropna(subset="request_id"), CATALOG.read(spark, catalog)
+    answers = serving.answer_requests(asked, trained, recipes, single_precision=True, carry=["old_user_id"])
     return {"assignments": assignments, "answers": publish(answers, out, "answers")}
 
 

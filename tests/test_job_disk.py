@@ -7,11 +7,14 @@ import pytest
 
 from ratingflow.config import ModelSettings
 from ratingflow.operators.factorization import fit_als
-from ratingflow.plans import training
+from ratingflow.plans import serving, training
 from ratingflow.sources.models import load_model, save_model
+from ratingflow.sources.rating_log import RatingLog
 from ratingflow.sources.scratch import new_path
-from ratingflow.sources.tables import RATINGS
+from ratingflow.sources.store import publish
+from ratingflow.sources.tables import CATALOG, ONBOARDING, RATINGS, REQUESTS
 from tests.awkward_tables import write_table
+from tests.support import bag, physical_plan
 
 QUICK = ModelSettings(iterations=1)
 
@@ -42,3 +45,24 @@ def test_promotion_stores_only_the_held_out_ratings(spark, awkward_dir, tmp_path
     comparison = training.promote_model(spark, log, live, settings=QUICK)["comparison"]
     assert held == [comparison.where("model = 'candidate'").first().scored_rows] and 0 < held[0] < len(rows) / 4
     assert scratch_rows("rating") == scratch_rows("features") == 0
+
+
+@pytest.fixture
+def log(spark, awkward_dir, tmp_path):
+    path = str(tmp_path / "log")
+    RatingLog(spark, path, create=True).overwrite(RATINGS.load(spark, awkward_dir))
+    return path
+
+
+def test_newcomers_answers_get_their_old_ids_without_another_join(spark, awkward_dir, log, tmp_path, monkeypatch):
+    inputs, plans = [table.path(awkward_dir) for table in (REQUESTS, ONBOARDING, CATALOG)], {}
+
+    def noted(rows, path, name):
+        plans[name] = physical_plan(rows)
+        return publish(rows, path, name)
+
+    monkeypatch.setattr(serving, "publish", noted)
+    served = serving.serve_newcomers(spark, *inputs, log, awkward_dir, str(tmp_path / "out"), settings=QUICK)
+    old_ids = bag(served["answers"].select("request_id", "old_user_id"))
+    assert old_ids and old_ids.keys() <= bag(REQUESTS.load(spark, awkward_dir).select("request_id", "user_id")).keys()
+    assert "Join [request_id" not in plans["answers"]
