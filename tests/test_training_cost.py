@@ -189,3 +189,12 @@ def test_uneven_groups_with_hot_ids_and_empty_blocks_fit_the_same_vectors(spark,
     monkeypatch.setattr(skew, "_SAMPLE_FRACTION", 1.0)
     for ours, theirs in zip(sorted(fit_als(ratings, settings).vectors().collect()), expected, strict=True):
         assert ours[:2] == theirs[:2] and np.allclose(ours[2], theirs[2], atol=1e-6)
+
+
+def test_the_users_to_start_from_are_listed_without_a_shuffle(spark, favourites):
+    ratings, _ = favourites
+    with refit.Alternation(ratings.union(ratings.withColumn("user_id", F.lit(-1))), ModelSettings()) as steps:
+        before = shuffled_bytes(spark)
+        users = bag(steps.starting_users(None, F.lit([1.0] * 5)).select("id"))
+        assert shuffled_bytes(spark) == before
+    assert users == bag((user,) for user in range(-1, 6000))
