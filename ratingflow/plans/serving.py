@@ -17,7 +17,7 @@ from ratingflow.plans import Results
 from ratingflow.plans.intake import add_review, assign_newcomer_ids
 from ratingflow.sources.models import load_model, save_model
 from ratingflow.sources.rating_log import RatingLog, read_ratings
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import materialize, scratch_scope
 from ratingflow.sources.store import Store, publish
 from ratingflow.sources.tables import CATALOG, ONBOARDING, RAW_REVIEWS, REQUESTS, SUBMISSIONS
 
@@ -28,7 +28,8 @@ def up_to_date_model(log: RatingLog, path: str, train_fraction: float, settings:
     inputs = {"log": log.fingerprint(), "train_fraction": train_fraction, **asdict(settings)}
     if Store(spark, path).mark("trained_on") == inputs:
         return load_model(spark, path)
-    return save_model(_fit_to_random_share(log.read(), train_fraction, settings), path, {"trained_on": inputs})
+    with scratch_scope():
+        return save_model(_fit_to_random_share(log.read(), train_fraction, settings), path, {"trained_on": inputs})
 
 
 def _fit_to_random_share(ratings: DataFrame, train_fraction: float, settings: ModelSettings) -> FactorModel:
@@ -70,7 +71,9 @@ def retrain_and_serve(
         rating_log.append_once(reduce(DataFrame.union, entries))
 
     model = up_to_date_model(rating_log, out, train_fraction, settings)
-    return {"answers": publish(serving.answer_requests(asked, model, recipes, single_precision=True), out, "answers")}
+    with scratch_scope():
+        answers = serving.answer_requests(asked, model, recipes, single_precision=True)
+        return {"answers": publish(answers, out, "answers")}
 
 
 def serve_newcomers(

@@ -12,7 +12,7 @@ from ratingflow.sources.models import load_model, save_model
 from ratingflow.sources.rating_log import RatingLog
 from ratingflow.sources.scratch import new_path
 from ratingflow.sources.store import publish
-from ratingflow.sources.tables import CATALOG, ONBOARDING, RATINGS, REQUESTS
+from ratingflow.sources.tables import CATALOG, ONBOARDING, RATINGS, REQUESTS, SUBMISSIONS
 from tests.awkward_tables import write_table
 from tests.support import bag, physical_plan
 
@@ -66,3 +66,12 @@ def test_newcomers_answers_get_their_old_ids_without_another_join(spark, awkward
     old_ids = bag(served["answers"].select("request_id", "old_user_id"))
     assert old_ids and old_ids.keys() <= bag(REQUESTS.load(spark, awkward_dir).select("request_id", "user_id")).keys()
     assert "Join [request_id" not in plans["answers"]
+
+
+def test_serving_keeps_no_second_model_and_no_candidates(
+    spark, awkward_dir, log, tmp_path, scratch_rows, nothing_is_small
+):
+    paths = REQUESTS.path(awkward_dir), CATALOG.path(awkward_dir), log, str(tmp_path / "out")
+    options = {"submissions": SUBMISSIONS.path(awkward_dir), "user_kind": "returning", "settings": QUICK}
+    assert serving.retrain_and_serve(spark, *paths, **options)["answers"].count() > 0
+    assert scratch_rows("features") == scratch_rows("recipe_id") == 0
