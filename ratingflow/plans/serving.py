@@ -17,7 +17,7 @@ from ratingflow.plans import Results
 from ratingflow.plans.intake import add_review, assign_newcomer_ids
 from ratingflow.sources.models import load_model, save_model
 from ratingflow.sources.rating_log import RatingLog, read_ratings
-from ratingflow.sources.scratch import materialize, scratch_scope
+from ratingflow.sources.scratch import materialize, new_path, scratch_scope, write_and_read
 from ratingflow.sources.store import Store, publish
 from ratingflow.sources.tables import CATALOG, ONBOARDING, RAW_REVIEWS, REQUESTS, SUBMISSIONS
 
@@ -137,9 +137,11 @@ def answer_visitor(
         add_review(spark, log, user_id, recipe_id, rating)
     if cuisine_codes:
         RatingLog(spark, log).append_once(intake.starter_entries(asked, ONBOARDING.read(spark, onboarding)))
-    model = _fit_to_random_share(read_ratings(spark, log), train_fraction, settings)
-    answer = serving.answer_requests(asked, model, recipes, single_precision=True)
-    return {"answer": answer.drop("request_id", "user_kind")}
+    kept = new_path(spark, "table")
+    with scratch_scope():
+        model = _fit_to_random_share(read_ratings(spark, log), train_fraction, settings)
+        answer = serving.answer_requests(asked, model, recipes, single_precision=True)
+        return {"answer": write_and_read(spark, answer.drop("request_id", "user_kind"), kept)}
 
 
 def credit_suggestions(

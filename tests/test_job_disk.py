@@ -75,3 +75,15 @@ def test_serving_keeps_no_second_model_and_no_candidates(
     options = {"submissions": SUBMISSIONS.path(awkward_dir), "user_kind": "returning", "settings": QUICK}
     assert serving.retrain_and_serve(spark, *paths, **options)["answers"].count() > 0
     assert scratch_rows("features") == scratch_rows("recipe_id") == 0
+
+
+def test_a_visit_leaves_its_answer_but_not_its_model(spark, awkward_dir, log, scratch_rows):
+    visit = serving.answer_visitor(spark, log, CATALOG.path(awkward_dir), "returning", 7, 3, 1, settings=QUICK)
+    assert scratch_rows("features") == 0
+    assert len(visit["answer"].collect()) == scratch_rows("recipe_id") > 0
+
+
+def test_fitted_users_are_stored_as_the_floats_that_the_model_holds(spark, tmp_path):
+    ratings = RATINGS.read(spark, write_table(tmp_path, RATINGS, [(1, 1, 4.0), (2, 1, 3.0)]))
+    users = fit_als(ratings, QUICK).users
+    assert spark.read.parquet(*users.inputFiles()).dtypes == [("id", "bigint"), ("features", "array<float>")]
